@@ -1,0 +1,28 @@
+"""The few file operations that DataFrames lack, on whatever file system Spark is set up for."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in ascending order."""
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def touch(spark: SparkSession, file: str) -> None:
+    """Create a new, empty file."""
+    file_system, path = _locate(spark, file)
+    file_system.create(path, False).close()
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this process itself created under a unique name."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
