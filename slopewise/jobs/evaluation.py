@@ -80,8 +80,10 @@ STATE_SCORES_SQL = f"""
 SELECT state_id, score.*, (rank() OVER (ORDER BY score.mse))::INT AS loss_rank
 FROM (
     SELECT state_id, (
-        SELECT struct_pack(mse := avg(e * e), mae := avg(e), max_error := max(e))
-        FROM (SELECT abs(list_dot_product(features, weights) - label) AS e FROM {USABLE_PAIRS_SQL})
+        SELECT struct_pack(mse := avg(e * e ORDER BY e), mae := avg(e), max_error := max(e))
+        FROM (
+            SELECT abs(list_sum(list_transform(features, lambda x, j: x * weights[j])) - label) AS e
+            FROM {USABLE_PAIRS_SQL})
     ) AS score
     FROM start_states
     WHERE {is_vector_sql("weights", PAIR_WIDTH)})"""

@@ -8,7 +8,7 @@ from slopewise import sources
 from slopewise.jobs.inputs import PAIR_WIDTH, POINT_FEATURES, USABLE_POINTS_SQL, is_vector_sql, pair_examples
 from slopewise.sinks import LoadedTables, OutputFolder, set_aside
 from slopewise.sources.records import NUMBER_PATTERN, RECORD_FIELDS, parse_lines
-from slopewise.sources.tables import read_table, table_path
+from slopewise.sources.tables import SCHEMAS, read_table, table_path
 
 
 def linear_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +46,13 @@ def to_examples(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def pair_tables(folder: OutputFolder) -> LoadedTables:
     """The tables that pairs are loaded into."""
-    columns = ["pair_id", "source_id", "features", "label"]
-    return LoadedTables(folder, columns, columns)
+    return LoadedTables(folder, SCHEMAS["labelled_pairs"], SCHEMAS["labelled_pairs"])
 
 
-def record_tables(folder: OutputFolder) -> LoadedTables:
+def record_tables(folder: OutputFolder, streamed: bool = False) -> LoadedTables:
     """The tables that text lines are loaded into."""
-    return LoadedTables(folder, ["record_id", "file_name", *RECORD_FIELDS], ["record_id", "file_name", "raw_line"])
+    typed = "record_id bigint, file_name string, x1 double, x2 double, y double"
+    return LoadedTables(folder, typed, SCHEMAS["raw_records"], streamed)
 
 
 LINEAR_TABLE_SQL = """

@@ -29,7 +29,7 @@ def stream_load_records(spark: SparkSession, data_dir: str, output: str | None =
     """Load raw lines into a typed table as they arrive, quarantine the bad ones, and keep counts per file."""
     folder = OutputFolder(spark, output)
     lines = read_stream(spark, data_dir, "raw_records")
-    return streaming.load_lines(lines, record_tables(folder), folder).catch_up()
+    return streaming.load_lines(lines, record_tables(folder, streamed=True), folder).catch_up()
 
 
 def stream_fit_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

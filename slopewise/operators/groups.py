@@ -88,16 +88,17 @@ def state_after(update: UpdateMap, summary: Column, state: Column, times: int =
     """
     size = update.size
 
-    @F.arrow_udf("array<double>", F.ArrowUDFType.SCALAR)
-    def apply_update(summaries, states):
+    @F.arrow_udf("array<double>")
+    def apply_update(summaries: pa.Array, states: pa.Array) -> pa.Array:
         maps, factors = update.split(to_matrix(summaries).reshape(-1, *update.shape))
-        states = to_matrix(states)
-        if not update.scored:
-            return to_vectors(affine.repeat(maps, states, times))
-        states, errors = states[:, :size], states[:, size]
-        for _ in range(times):
-            states, errors = affine.apply(maps, states), errors + squared_error(factors, states)
-        return to_vectors(np.column_stack([states, errors]))
+        before, errors = np.hsplit(to_matrix(states), [size])
+        after = before
+        with np.errstate(all="ignore"):
+            for _ in range(times):
+                after, errors = affine.apply(maps, after), errors + squared_error(factors, after)[:, None]
+            # A map has the rate folded in, so it can stay finite where the gradients themselves overflow.
+            overflowed = np.isinf((after - before) / update.rate)
+        return to_vectors(np.hstack([np.where(overflowed, np.nan, after), errors]))
 
     no_change = np.zeros(update.shape)
     no_change[:size] = affine.identity(size)
@@ -106,8 +107,8 @@ def state_after(update: UpdateMap, summary: Column, state: Column, times: int =
 
 
 def _squared_error(factor: str, weights: str) -> Column:
-    @F.arrow_udf("double", F.ArrowUDFType.SCALAR)
-    def factor_error(factors, states):
+    @F.arrow_udf("double")
+    def factor_error(factors: pa.Array, states: pa.Array) -> pa.Array:
         states = to_matrix(states)
         return pa.array(squared_error(to_matrix(factors).reshape(len(states), -1, states.shape[1] + 1), states))
 

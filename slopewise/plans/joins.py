@@ -14,6 +14,9 @@ from slopewise.sinks.folders import checkpointed
 BROADCAST_VALUES = 4_000_000
 """The most numbers, at eight bytes each, in a table that is sent to every executor."""
 
+ROW_OVERHEAD = 6
+"""What Spark adds to a row with a few arrays or structs in it, counted in numbers."""
+
 PAGE_VERSIONS = 128
 """The most versions of one key that are gathered in one row."""
 
@@ -73,19 +76,23 @@ def as_of_join(
     if most <= PAGE_VERSIONS:
         on, pages = [key], versions.groupBy(key).agg(entries)
     else:
-        on = [key, "_page"]
-        pages = checkpointed(_numbered_pages(versions, key, order, n_versions).groupBy(*on).agg(entries))
+        # The versions may themselves be first entries, which already carry a page number.
+        page = "_page_of_pages" if "_page" in fields else "_page"
+        on, numbered = [key, page], _with_page_numbers(versions, key, order, n_versions, page)
+        pages = checkpointed(numbered.groupBy(*on).agg(entries))
         firsts = pages.select(*on, *(F.col("_entries")[0][name].alias(name) for name in order))
-        rows = as_of_join(rows, firsts, key, at, order, len(firsts.columns))
-        rows = rows.selectExpr("* EXCEPT (version)", "version._page")
+        rows = as_of_join(rows, firsts, key, at, order, len(firsts.columns) + ROW_OVERHEAD)
+        rows = rows.selectExpr("* EXCEPT (version)", f"version.{page}")
     n_begun = bisect_sql(lambda i: f"get(_entries, {i}).`{order[0]}` <= `{at}`", 0, min(most, PAGE_VERSIONS))
     joined = lookup_join(rows, pages, on, "left", n_versions * version_size)
     return joined.selectExpr("*", f"get(_entries, {n_begun} - 1) AS version").drop("_entries", *on[1:])
 
 
-def _numbered_pages(versions: DataFrame, key: str, order: Sequence[str], n_versions: int) -> DataFrame:
-    """``versions`` with a ``_page`` number that up to ``PAGE_VERSIONS`` consecutive ones of a key share."""
+def _with_page_numbers(
+    versions: DataFrame, key: str, order: Sequence[str], n_versions: int, page: str
+) -> DataFrame:
+    """``versions`` with a number ``page`` that up to ``PAGE_VERSIONS`` consecutive ones of a key share."""
     n_parts = n_versions // (PAGE_VERSIONS * PAGES_PER_TASK) + 1
     parts = range_sorted(versions, [key, *order], n_parts).selectExpr("*", "spark_partition_id() AS _part")
     place = F.row_number().over(Window.partitionBy(key, "_part").orderBy(*order)) - 1
-    return parts.withColumn("_page", F.floor(place / PAGE_VERSIONS) * n_parts + F.col("_part"))
+    return parts.withColumn(page, F.floor(place / PAGE_VERSIONS) * n_parts + F.col("_part"))

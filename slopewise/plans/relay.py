@@ -186,8 +186,8 @@ def _packed(rows: DataFrame, by: str) -> DataFrame:
 def _after_rows(rule: AdaptiveRule, width: int, epochs: int) -> Callable[..., Column]:
     """A function of two columns, packed examples (or null) and a state, that gives the state after them."""
 
-    @F.arrow_udf("array<double>", F.ArrowUDFType.SCALAR)
-    def after_rows(examples, states):
+    @F.arrow_udf("array<double>")
+    def after_rows(examples: pa.Array, states: pa.Array) -> pa.Array:
         legs = [leg or b"" for leg in examples.to_pylist()]
         values = np.frombuffer(b"".join(legs)).reshape(-1, width + 1)
         runs = Runs(values, np.array([len(leg) // (8 * (width + 1)) for leg in legs]))

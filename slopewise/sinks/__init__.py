@@ -2,7 +2,7 @@
 
 from slopewise.sinks.folders import OutputFolder, scratch_folder, shared_folder
 from slopewise.sinks.models import load_model, save_fits, save_models
-from slopewise.sinks.quarantine import LoadedTables, report_rejected, set_aside
+from slopewise.sinks.quarantine import LoadedTables, set_aside
 from slopewise.sinks.versioned import VersionedTable
 
 __all__ = [
@@ -10,7 +10,6 @@ __all__ = [
     "OutputFolder",
     "VersionedTable",
     "load_model",
-    "report_rejected",
     "save_fits",
     "save_models",
     "scratch_folder",

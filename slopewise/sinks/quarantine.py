@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slopewise.sinks.folders import OutputFolder
 from slopewise.sources.examples import OK, Screening
@@ -14,12 +14,6 @@ from slopewise.sources.examples import OK, Screening
 log = logging.getLogger(__name__)
 
 
-def report_rejected(n_rejected: int, n_input: int, what: str = "rows") -> None:
-    """Log how many of the input's rows were set aside; as a warning if there are any."""
-    level = logging.WARNING if n_rejected else logging.INFO
-    log.log(level, "set aside %d of %d %s as unusable", n_rejected, n_input, what)
-
-
 def set_aside(screening: Screening, folder: OutputFolder | None = None, n_used: int | None = None) -> int:
     """Report the number of unusable rows and return it. With a folder, keep them in its table ``rejected``.
 
@@ -33,7 +27,8 @@ def set_aside(screening: Screening, folder: OutputFolder | None = None, n_used:
         n_rejected = folder.table("rejected", "status string").read().count()
     else:
         n_rejected = screening.rejected.count()
-    report_rejected(n_rejected, screening.n_input)
+    level = logging.WARNING if n_rejected else logging.INFO
+    log.log(level, "set aside %d of %d rows as unusable", n_rejected, screening.n_input)
     return n_rejected
 
 
@@ -41,33 +36,36 @@ class LoadedTables:
     """The two tables that a load fills: ``examples``, and the ``quarantine`` of rejected rows.
 
     They are two partitions of the folder's table ``loaded``, so the input is read once and the two
-    are committed together.
+    are committed together. If ``streamed``, each load adds to them; otherwise it replaces them.
     """
 
     def __init__(
-        self, folder: OutputFolder, example_columns: Sequence[str], quarantine_columns: Sequence[str]
+        self, folder: OutputFolder, example_schema: str, quarantine_schema: str, streamed: bool = False
     ) -> None:
-        self._table = folder.table("loaded")
-        self._example_columns = list(example_columns)
-        self._quarantine_columns = list(quarantine_columns)
-
-    def load(self, screening: Screening) -> DataFrame:
-        """Replace both tables by this input. Returns the stored rows of both, with their ``status``."""
-        self._table.replace(self._sorted_out(screening), partition_by=["part"])
+        examples, quarantine = StructType.fromDDL(example_schema), StructType.fromDDL(quarantine_schema)
+        stored = StructType(list({field.name: field for field in (*examples, *quarantine)}.values()))
+        self._table = folder.table("loaded", stored.add("status", "string").add("part", "string"))
+        self._example_columns = examples.names
+        self._quarantine_columns = quarantine.names
+        self._streamed = streamed
+
+    def load(self, screening: Screening, batch_id: int | None = None) -> DataFrame:
+        """Store an input, or one batch of a stream. Returns its stored rows, with their ``status``."""
+        write = self._table.append if self._streamed else self._table.replace
+        write(self._sorted_out(screening), batch_id, partition_by=["part"])
         return self._table.read()
 
-    def append(self, screening: Screening, batch_id: int) -> DataFrame:
-        """Add one batch of a stream to both tables. Returns the batch's stored rows."""
-        self._table.append(self._sorted_out(screening), batch_id, partition_by=["part"])
-        return self._table.read_appended(batch_id)
+    def examples(self) -> DataFrame:
+        """The accepted rows."""
+        return self._part("examples").select(*self._example_columns)
 
-    def examples(self, stored: DataFrame) -> DataFrame:
-        """The accepted rows among ``stored``."""
-        return stored.where(F.col("part") == "examples").select(*self._example_columns)
+    def quarantine(self) -> DataFrame:
+        """The rejected rows, with the reason in ``status``."""
+        return self._part("quarantine").select(*self._quarantine_columns, "status")
 
-    def quarantine(self, stored: DataFrame) -> DataFrame:
-        """The rejected rows among ``stored``, with the reason in ``status``."""
-        return stored.where(F.col("part") == "quarantine").select(*self._quarantine_columns, "status")
+    def _part(self, name: str) -> DataFrame:
+        stored = self._table.read_appended() if self._streamed else self._table.read()
+        return stored.where(F.col("part") == name)
 
     def _sorted_out(self, screening: Screening) -> DataFrame:
         """Every row with its destination; a column that the destination lacks is left null."""

@@ -40,10 +40,9 @@ class VersionedTable:
         """The latest version, or the latest below ``before``; no rows if there is none."""
         return self._load(list(self._versions(before).values())[-1:])
 
-    def read_appended(self, version: int | None = None) -> DataFrame:
-        """The rows of all versions together, or of the one given."""
-        folders = self._versions()
-        return self._load(list(folders.values()) if version is None else [folders[version]])
+    def read_appended(self) -> DataFrame:
+        """The rows of all versions together."""
+        return self._load(list(self._versions().values()))
 
     def append(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to those that ``read_appended`` gives."""
@@ -67,7 +66,7 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, version: int | None, partition_by: Sequence[str]) -> str:
         if version is None:
             version = max(self._versions(), default=-1) + 1
-        folder = f"{self.path}/v{version:010d}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/_version={version:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         files.touch(self.spark, f"{folder}/{COMMIT_MARKER}")
         self._schema = self._schema or rows.schema
@@ -76,16 +75,17 @@ class VersionedTable:
     def _versions(self, before: int | None = None) -> dict[int, str]:
         """The folder of every complete version, by ascending number."""
         folders = {}
-        for marker in files.matching(self.spark, f"{self.path}/v*/{COMMIT_MARKER}"):
+        for marker in files.matching(self.spark, f"{self.path}/_version=*/{COMMIT_MARKER}"):
             name = marker.split("/")[-2]
-            number = int(name.removeprefix("v").partition("-")[0])
+            number = int(name.removeprefix("_version=").partition("-")[0])
             if before is None or number < before:
                 folders[number] = f"{self.path}/{name}"
         return folders
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        if self._schema is not None:
-            return self.spark.read.schema(self._schema).parquet(*folders)
-        if not folders:
+        if self._schema is None and not folders:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self.spark.read.parquet(*folders)
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        if len(folders) <= 1:
+            return reader.parquet(*folders)
+        return reader.option("basePath", self.path).parquet(*folders).drop("_version")

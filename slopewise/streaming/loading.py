@@ -19,7 +19,7 @@ def load_lines(lines: DataFrame, tables: LoadedTables, folder: OutputFolder) ->
 
     def load(batch: DataFrame, batch_id: int) -> None:
         # Counting from the stored rows reads two small columns instead of parsing the lines again.
-        added = tables.append(parse_lines(batch), batch_id).selectExpr(
+        added = tables.load(parse_lines(batch), batch_id).selectExpr(
             "file_name", "bigint(status = 'ok') AS n_accepted", "bigint(status != 'ok') AS n_rejected"
         )
         so_far = added.unionByName(counts.read(before=batch_id)).groupBy("file_name")
