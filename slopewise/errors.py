@@ -1,4 +1,11 @@
-"""The ways in which a fit can fail."""
+"""The ways in which a fit can fail, and the checks that find them."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from numpy.typing import ArrayLike
 
 
 class NoExamplesError(ValueError):
@@ -10,3 +17,15 @@ class NoExamplesError(ValueError):
 
 class DivergedError(ArithmeticError):
     """Training reached weights that are NaN or infinite, usually because the rate is too high."""
+
+
+def require_positive(name: str, value: float) -> None:
+    """Raise ``ValueError`` unless ``value`` is a finite number above zero."""
+    if not 0 < value < math.inf:
+        raise ValueError(f"{name} must be positive and finite, not {value!r}")
+
+
+def require_finite(weights: ArrayLike, where: str) -> None:
+    """Raise ``DivergedError``, naming the place, if a weight is NaN or infinite."""
+    if not np.isfinite(weights).all():
+        raise DivergedError(f"the weights are not finite after {where}; try a lower rate")

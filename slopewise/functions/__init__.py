@@ -2,7 +2,7 @@
 
 from slopewise.functions.checks import all_finite, is_finite, is_vector
 from slopewise.functions.keys import hash_block, modulo_block, range_block, utc_day, utc_hour
-from slopewise.functions.poisson import keyed_uniform, poisson, poisson_of_copies
+from slopewise.functions.poisson import keyed_uniform, poisson
 from slopewise.functions.vectors import (
     same_length,
     vec_add,
@@ -23,7 +23,6 @@ __all__ = [
     "keyed_uniform",
     "modulo_block",
     "poisson",
-    "poisson_of_copies",
     "range_block",
     "same_length",
     "utc_day",

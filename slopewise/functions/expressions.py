@@ -7,8 +7,6 @@ call however many terms it has.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,15 +22,3 @@ def as_column(column: Column | str) -> Column:
 def double_sql(value: float) -> str:
     """SQL for exactly this double."""
     return f"double('{float(value)!r}')"
-
-
-def bisect_sql(holds: Callable[[int], str], low: int, high: int) -> str:
-    """SQL for the first ``i`` in ``[low, high)`` at which ``holds(i)`` is not true, else ``high``.
-
-    The condition must hold up to some point and not after it. A row evaluates only
-    ``log2(high − low)`` of the conditions.
-    """
-    if low == high:
-        return str(low)
-    middle = (low + high) // 2
-    return f"if({holds(middle)}, {bisect_sql(holds, middle + 1, high)}, {bisect_sql(holds, low, middle)})"

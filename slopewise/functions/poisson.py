@@ -8,21 +8,21 @@ retried tasks always draw alike.
 from __future__ import annotations
 
 import math
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slopewise.functions.expressions import bisect_sql, double_sql
-from slopewise.optimizers import require_positive
+from slopewise.errors import require_positive
+from slopewise.functions.expressions import double_sql
 
-LARGE_MEAN = 600.0
-"""From this mean on ``exp(−mean)`` nears underflow, and a skew-corrected normal law takes over."""
+UNIFORM_BITS = 52
 
 TAIL = 9
-"""Counts further than ``TAIL·(√mean + 1)`` from the mean are rarer than the hash can resolve."""
+"""Counts further than ``TAIL·(√mean + 1)`` from the mean are rarer than the uniform numbers can resolve."""
 
-UNIFORM_BITS = 52
+UNROLLED_COUNTS = 256
+"""The longest table of chances that is written out as a tree of comparisons."""
 
 
 def keyed_uniform(seed: int, *key: Column | str) -> Column:
@@ -31,47 +31,27 @@ def keyed_uniform(seed: int, *key: Column | str) -> Column:
     return (bits + 0.5) * 2.0**-UNIFORM_BITS
 
 
-def poisson(uniform: str, mean: float) -> Column:
-    """The Poisson count with this mean that belongs to the named column of uniform numbers."""
-    return F.expr(_fixed_mean_sql(uniform, mean))
-
-
-def poisson_of_copies(uniform: str, copies: str, mean: float) -> Column:
-    """The total of one independent Poisson count per copy, at a cost that does not grow with the copies."""
-    total = f"({copies} * {double_sql(mean)})"
-    return F.expr(
-        f"""CASE WHEN {copies} = 1 THEN {_fixed_mean_sql(uniform, mean)}
-                 WHEN {total} < {LARGE_MEAN}D THEN {_small_mean_sql(uniform, total)}
-                 ELSE {_large_mean_sql(uniform, total)} END"""
-    )
-
-
-def _fixed_mean_sql(uniform: str, mean: float) -> str:
-    """Bisect a table of the cumulative distribution."""
+def poisson_table(mean: float) -> tuple[int, np.ndarray]:
+    """The lowest count that can occur, and the chance of at most that count, of at most one more, and so on."""
     require_positive("the mean number of draws", mean)
-    if mean >= LARGE_MEAN:
-        return _large_mean_sql(uniform, double_sql(mean))
     reach = TAIL * (math.sqrt(mean) + 1)
-    counts = range(max(0, int(mean - reach)), int(mean + reach))
-    chances = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in counts)
-    at_most = dict(zip(counts, accumulate(chances)))
-    count = bisect_sql(lambda k: f"{uniform} > {double_sql(at_most[k])}", counts.start, counts.stop)
-    return f"bigint({count})"
-
-
-def _small_mean_sql(uniform: str, mean: str) -> str:
-    """Take the chances of 0, 1, 2, ... off the uniform number until it is used up."""
-    return f"""aggregate(
-        sequence(1L, bigint({mean} + {TAIL} * (sqrt({mean}) + 1))),
-        named_struct('count', 0L, 'chance', exp(-{mean}), 'rest', {uniform}),
-        (walk, k) -> if(
-            walk.rest <= walk.chance,
-            walk,
-            named_struct('count', k, 'chance', walk.chance * {mean} / k, 'rest', walk.rest - walk.chance)),
-        walk -> walk.count)"""
-
-
-def _large_mean_sql(uniform: str, mean: str) -> str:
-    """Cornish-Fisher expansion of a Box-Muller normal, whose angle is the number's lower bits."""
-    normal = f"(sqrt(-2 * ln({uniform})) * cos(2 * pi() * (({uniform} * {2 ** (UNIFORM_BITS // 2)}) % 1)))"
-    return f"bigint(rint({mean} + sqrt({mean}) * {normal} + (pow({normal}, 2) - 1) / 6))"
+    lowest = max(0, int(mean - reach))
+    log_ratios = np.log(mean / np.arange(lowest + 1, int(mean + reach) + 1))
+    at_most = np.cumsum(np.exp(np.cumsum(np.append(0.0, log_ratios))))
+    return lowest, at_most[:-1] / at_most[-1]
+
+
+def poisson(uniform: str, mean: float) -> Column:
+    """The Poisson count with this mean that belongs to the named column of uniform numbers."""
+    lowest, at_most = poisson_table(mean)
+    if len(at_most) > UNROLLED_COUNTS:
+        chances = ", ".join(map(double_sql, at_most))
+        return F.expr(f"{lowest} + size(filter(array({chances}), chance -> chance < `{uniform}`))")
+
+    def bisect(low: int, high: int) -> str:
+        if low == high:
+            return str(lowest + low)
+        middle = (low + high) // 2
+        return f"if({double_sql(at_most[middle])} < `{uniform}`, {bisect(middle + 1, high)}, {bisect(low, middle)})"
+
+    return F.expr(bisect(0, len(at_most)))

@@ -11,9 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slopewise.errors import require_positive
 from slopewise.functions.checks import is_finite
 from slopewise.functions.expressions import UNROLLED_WIDTH, double_sql
-from slopewise.optimizers import require_positive
 
 
 def vec_literal(values: Sequence[float]) -> Column:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from slopewise.errors import DivergedError
+from slopewise.errors import require_finite
 from slopewise.frames import local_frame
 from slopewise.optimizers import Optimizer
 
@@ -76,12 +76,6 @@ def split_vector(vector: np.ndarray, width: int) -> tuple[tuple[float, ...], tup
     return tuple(vector[:width].tolist()), tuple(vector[width:].tolist())
 
 
-def require_finite(weights: Sequence[float], where: str) -> None:
-    """Raise ``DivergedError``, naming the place, if a weight is NaN or infinite."""
-    if not np.isfinite(weights).all():
-        raise DivergedError(f"the weights are not finite after {where}; try a lower rate")
-
-
 @dataclass(frozen=True)
 class Fit:
     """A finished training run over ``n_blocks`` blocks. Every step has finite weights."""

@@ -9,14 +9,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.errors import NoExamplesError
-from slopewise.model import WHOLE_TABLE, Fit, Model, Step, require_finite, split_vector, starting_model
+from slopewise.errors import NoExamplesError, require_finite
+from slopewise.model import WHOLE_TABLE, Fit, Model, Step, split_vector, starting_model
 from slopewise.operators.training import Trainer
-from slopewise.optimizers import AdaptiveRule, LinearRule
+from slopewise.optimizers import LinearRule, RowRule
 from slopewise.plans import affine
 from slopewise.plans.pieces import Pieces
 from slopewise.plans.relay import group_relay
-from slopewise.plans.summaries import UpdateMap
+from slopewise.plans.summaries import UpdateMap, composable
 from slopewise.sources.examples import Examples
 
 
@@ -28,18 +28,18 @@ class BlockMean(NamedTuple):
     value: np.ndarray
 
 
-def fit_averaged(examples: Examples, optimizer: LinearRule | AdaptiveRule, start: Model | None = None) -> Fit:
+def fit_averaged(examples: Examples, optimizer: RowRule, start: Model | None = None) -> Fit:
     """In each epoch every block trains from the same state; their states are then averaged by row count.
 
     The weights differ from those of visiting the blocks in turn, but every rule scales out this
     way, the adaptive ones too. The fit has one step per epoch and counts only non-empty blocks.
     """
     start = starting_model(start, optimizer, examples.width)
-    if isinstance(optimizer, LinearRule):
+    if composable(optimizer, examples.width):
         # The mean of affine maps is an affine map, so one pass serves all epochs.
         mean = _mean_map(examples, optimizer)
         return _run_epochs(examples, optimizer, start, lambda s: mean._replace(value=affine.apply(mean.value, s)))
-    if not isinstance(optimizer, AdaptiveRule):
+    if not isinstance(optimizer, RowRule):
         raise TypeError(f"{optimizer.name} does not update row by row, so there is nothing to average")
     with group_relay(examples, "block_id", reused=optimizer.epochs > 1) as blocks:
         return _run_epochs(examples, optimizer, start, lambda s: _mean(blocks.run(optimizer, s, 1), "state"))
@@ -47,7 +47,7 @@ def fit_averaged(examples: Examples, optimizer: LinearRule | AdaptiveRule, start
 
 def _run_epochs(
     examples: Examples,
-    optimizer: LinearRule | AdaptiveRule,
+    optimizer: RowRule,
     start: Model,
     run_epoch: Callable[[np.ndarray], BlockMean],
 ) -> Fit:

@@ -14,11 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.errors import NoExamplesError
+from slopewise.errors import NoExamplesError, require_finite
 from slopewise.frames import local_frame
 from slopewise.functions import vec_literal, vec_sub
 from slopewise.functions.expressions import UNROLLED_WIDTH, double_sql
-from slopewise.model import Model, require_finite, split_vector
+from slopewise.model import Model, split_vector
 from slopewise.operators.diagnostics import feature_sizes
 from slopewise.operators.training import Trainer
 from slopewise.optimizers import Batch
@@ -137,7 +137,7 @@ def learn(examples: Examples, tolerance: float = 1e-10) -> LearnedModel:
     conjugate gradients. It first runs on the features as they are, which leads to the shortest of
     equally good models; if that stalls, it is tried on features scaled to equal size as well.
     """
-    whole = next(iter(Pieces.as_stored(examples).collect({"factor": LossFactor(examples.width)})), None)
+    whole = Pieces.as_stored(examples).collect_whole({"factor": LossFactor(examples.width)})
     if whole is None:
         raise NoExamplesError()
     factor, n_rows = whole["factor"], whole["n_rows"]

@@ -9,15 +9,14 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from slopewise.errors import NoExamplesError
+from slopewise.errors import NoExamplesError, require_finite
 from slopewise.frames import local_frame
-from slopewise.model import require_finite
-from slopewise.operators.sampling import resamples
 from slopewise.operators.training import Trainer
 from slopewise.optimizers import Batch, Optimizer
 from slopewise.plans import affine
-from slopewise.plans.moments import GroupMoments, scan_moments
+from slopewise.plans.moments import GroupMoments
 from slopewise.plans.pieces import Pieces
+from slopewise.plans.resampling import Resamples
 from slopewise.plans.summaries import LossFactor, Reduction, cross_products, squared_error
 from slopewise.sources.examples import Examples
 from slopewise.threads import concurrently
@@ -46,7 +45,7 @@ def step_size_limits(examples: Examples, rate: float = 1e-6) -> StepSizeLimits:
         "longest": Reduction((1,), lambda rows: _squared_lengths(rows).max(), np.maximum),
         "n_overshooting": Reduction((1,), lambda rows: (_squared_lengths(rows) > 1 / rate).sum()),
     }
-    whole = next(iter(Pieces.as_stored(examples).collect(summaries)), None)
+    whole = Pieces.as_stored(examples).collect_whole(summaries)
     if whole is None:
         return StepSizeLimits(0, None, None, None, 0)
     n_rows, longest, n_overshooting = whole["n_rows"], whole["longest"].item(), int(whole["n_overshooting"][0])
@@ -74,7 +73,7 @@ def gradient_noise(examples: Examples, rule: Batch) -> DataFrame:
     weights = np.array([np.zeros(examples.width), *(step.weights for step in trainer.fit(rule).steps)])
     means = affine.apply(trainer.moments.total.gradient_map, weights)
     scatter = Reduction((len(weights),), partial(_gradient_scatter, weights, means))
-    (whole,) = Pieces.as_stored(examples).collect({"scatter": scatter})
+    whole = Pieces.as_stored(examples).collect_whole({"scatter": scatter})
     measures = zip(np.square(means).sum(axis=1).tolist(), (whole["scatter"] / whole["n_rows"]).tolist())
     rows = [(i, signal, noise, noise / signal if signal else None) for i, (signal, noise) in enumerate(measures)]
     return local_frame(examples.spark, rows, "epoch int, signal double, noise double, noise_ratio double")
@@ -123,11 +122,9 @@ def bootstrap_weights(examples: Examples, rule: Batch, n_resamples: int = 100, s
 
     All resamples are weighed in the same pass; none is ever materialised.
     """
-    drawn = resamples(examples, 1.0, seed, range(1, n_resamples + 1))
+    examples, resamples = examples.in_blocks(1), Resamples(1.0, seed, range(1, n_resamples + 1))
     fit, moments = concurrently(
-        examples.spark,
-        lambda: Trainer(examples).fit(rule),
-        lambda: scan_moments(drawn, ["resample"], n_resamples, drawn=True),
+        examples.spark, lambda: Trainer(examples).fit(rule), lambda: resamples.moments(examples)
     )
     maps = np.array([moments[number].step_map(rule) for number in sorted(moments)])
     refits = affine.repeat(maps, np.zeros(maps.shape[:2]), rule.epochs)[:, : examples.width]

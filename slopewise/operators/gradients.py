@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.frames import local_frame
 from slopewise.functions import vec_scale, weighted_sum
 from slopewise.functions.expressions import UNROLLED_WIDTH
 from slopewise.operators.blocks import every_block
-from slopewise.operators.sampling import resamples
 from slopewise.plans.pieces import Pieces
+from slopewise.plans.resampling import Resamples, Total
 from slopewise.plans.summaries import Reduction
 from slopewise.sources.examples import Examples
 
@@ -29,7 +30,16 @@ def row_gradients(examples: Examples, weights: Sequence[float]) -> DataFrame:
 
 def block_gradients(examples: Examples, weights: Sequence[float]) -> DataFrame:
     """Per ``block_id`` and ``coord``: ``n_rows`` and the ``gradient_sum``, both zero for an empty block."""
-    return _by_block_and_coord(examples, weights).agg(
+    elements = (
+        _with_residual(examples, weights)
+        .selectExpr("block_id", "residual", "posexplode(features) AS (position, x)")
+        .selectExpr("block_id", "position + 1 AS coord", "2 * residual * x AS g")
+    )
+    if examples.n_blocks is not None:
+        blocks = every_block(examples.spark, examples.n_blocks)
+        grid = blocks.selectExpr("block_id", f"explode(sequence(1, {examples.width})) AS coord")
+        elements = elements.unionByName(grid, allowMissingColumns=True)
+    return elements.groupBy("block_id", "coord").agg(
         F.expr("count(g) AS n_rows"), F.expr("coalesce(sum(g), 0D) AS gradient_sum")
     )
 
@@ -41,31 +51,41 @@ def minibatch_gradients(
 
     ``n_draws`` and ``n_rows`` are what they are the means of; a mean of nothing is null.
     """
-    drawn = resamples(examples, draws_per_row, seed, range(1, 2))
-    return _by_block_and_coord(drawn, weights, "copies", "draws").agg(
-        F.expr("coalesce(sum(copies), 0) AS n_rows"),
-        F.expr("coalesce(sum(draws), 0) AS n_draws"),
-        F.expr("try_divide(sum(if(draws > 0, draws * g, 0)), sum(draws)) AS gradient"),
-        F.expr("try_divide(sum(copies * g), sum(copies)) AS exact_gradient"),
-    )
-
-
-def gradient_total(examples: Examples, weights: Sequence[float]) -> tuple[int, np.ndarray]:
-    """The number of examples and the sum of their gradients, by two matrix products per batch."""
-    point = _checked(examples, weights)
-    total = Reduction((examples.width,), lambda z: 2 * (z[:, :-1] @ point - z[:, -1]) @ z[:, :-1])
-    for whole in Pieces.as_stored(examples).collect({"total": total}):
-        return whole["n_rows"], whole["total"]
-    return 0, np.zeros(examples.width)
+    resample = Resamples(draws_per_row, seed, range(1, 2))
+    totals = resample.totals(examples, (examples.width,), partial(gradient_sum, _checked(examples, weights)))
+    nothing, rows = Total(0, np.zeros(examples.width)), []
+    for block in examples.blocks:
+        exact, drawn = totals.get(block, (nothing, nothing))
+        means = enumerate(zip(_mean(drawn), _mean(exact)), start=1)
+        rows += [(block, coord, exact.count, drawn.count, *pair) for coord, pair in means]
+    schema = "block_id int, coord int, n_rows bigint, n_draws bigint, gradient double, exact_gradient double"
+    return local_frame(examples.spark, rows, schema)
 
 
 def mean_gradient(examples: Examples, weights: Sequence[float]) -> DataFrame:
     """Per ``coord``: ``n_rows`` and the mean ``gradient`` over all examples, null if there are none."""
-    n_rows, total = gradient_total(examples, weights)
-    rows = [(coord, n_rows, value / n_rows if n_rows else None) for coord, value in enumerate(total, start=1)]
+    total = gradient_total(examples, weights)
+    rows = [(coord, total.count, mean) for coord, mean in enumerate(_mean(total), start=1)]
     return local_frame(examples.spark, rows, "coord int, n_rows bigint, gradient double")
 
 
+def gradient_total(examples: Examples, weights: Sequence[float]) -> Total:
+    """The number of examples and the sum of their gradients, from one scan."""
+    summary = Reduction((examples.width,), partial(gradient_sum, _checked(examples, weights)))
+    whole = Pieces.as_stored(examples).collect_whole({"total": summary})
+    return Total(whole["n_rows"], whole["total"]) if whole else Total(0, np.zeros(examples.width))
+
+
+def gradient_sum(weights: np.ndarray, rows: np.ndarray, times: np.ndarray | float = 1.0) -> np.ndarray:
+    """The sum of the gradients of a matrix of examples, each counted ``times`` times."""
+    features, labels = rows[:, :-1], rows[:, -1]
+    return (2 * times * (features @ weights - labels)) @ features
+
+
+def _mean(total: Total) -> list[float | None]:
+    return (total.value / total.count).tolist() if total.count else [None] * len(total.value)
+
+
 def _checked(examples: Examples, weights: Sequence[float]) -> np.ndarray:
     if len(weights) != examples.width:
         raise ValueError(f"{examples.width} features need as many weights, not {len(weights)}")
@@ -75,17 +95,3 @@ def _checked(examples: Examples, weights: Sequence[float]) -> np.ndarray:
 def _with_residual(examples: Examples, weights: Sequence[float]) -> DataFrame:
     prediction = weighted_sum("features", _checked(examples, weights))
     return examples.rows.withColumn("residual", prediction - F.col("label"))
-
-
-def _by_block_and_coord(examples: Examples, weights: Sequence[float], *carried: str) -> GroupedData:
-    """Every gradient element ``g``, grouped. A row of nulls in each group makes empty blocks show."""
-    elements = (
-        _with_residual(examples, weights)
-        .selectExpr("block_id", *carried, "residual", "posexplode(features) AS (position, x)")
-        .selectExpr("block_id", *carried, "position + 1 AS coord", "2 * residual * x AS g")
-    )
-    if examples.n_blocks is not None:
-        blocks = every_block(examples.spark, examples.n_blocks)
-        grid = blocks.selectExpr("block_id", f"explode(sequence(1, {examples.width})) AS coord")
-        elements = elements.unionByName(grid, allowMissingColumns=True)
-    return elements.groupBy("block_id", "coord")

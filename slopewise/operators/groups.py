@@ -10,19 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.functions import all_finite, is_finite, vec_literal
-from slopewise.optimizers import AdaptiveRule, LinearRule
+from slopewise.optimizers import LinearRule, RowRule
 from slopewise.plans import affine
 from slopewise.plans.pieces import Pieces
 from slopewise.plans.relay import group_relay
 from slopewise.plans.runs import to_matrix, to_vectors
-from slopewise.plans.summaries import LossFactor, Summary, UpdateMap, squared_error
+from slopewise.plans.summaries import LossFactor, Summary, UpdateMap, composable, squared_error
 from slopewise.sources.examples import Examples
 
 
 def fit_groups(
     examples: Examples,
     by: str,
-    optimizers: Sequence[LinearRule | AdaptiveRule],
+    optimizers: Sequence[RowRule],
     start_weights: Sequence[float] | None = None,
     with_loss: bool = False,
 ) -> DataFrame:
@@ -37,7 +37,7 @@ def fit_groups(
     starts = {rule: np.pad(weights, (0, width * rule.has_memory)) for rule in optimizers}
     names = {rule: f"_rule_{number}" for number, rule in enumerate(optimizers)}
 
-    linear = {rule: UpdateMap.for_rule(rule, width) for rule in optimizers if isinstance(rule, LinearRule)}
+    linear = {rule: UpdateMap.for_rule(rule, width) for rule in optimizers if composable(rule, width)}
     summaries: dict[str, Summary] = {names[rule]: update for rule, update in linear.items()}
     if with_loss:
         summaries["_factor"] = LossFactor(width)
@@ -47,10 +47,10 @@ def fit_groups(
         for rule, update in linear.items():
             state = state_after(update, F.col(names[rule]), vec_literal(starts[rule]), rule.epochs)
             groups = groups.withColumn(names[rule], state)
-    adaptive = [rule for rule in optimizers if rule not in linear]
-    if adaptive:
+    relayed = [rule for rule in optimizers if rule not in linear]
+    if relayed:
         with group_relay(examples, by) as relay:
-            for rule in adaptive:
+            for rule in relayed:
                 states = relay.run(rule, starts[rule], rule.epochs).withColumnRenamed("state", names[rule])
                 groups = states if groups is None else groups.join(states.drop("n_rows"), by)
 

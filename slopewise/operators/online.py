@@ -7,8 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from slopewise.errors import NoExamplesError
-from slopewise.model import require_finite
+from slopewise.errors import NoExamplesError, require_finite
 from slopewise.optimizers import LinearRule
 from slopewise.plans import affine
 from slopewise.plans.pieces import Pieces

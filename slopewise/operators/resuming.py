@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from slopewise.errors import DivergedError, NoExamplesError
+from slopewise.errors import DivergedError, NoExamplesError, require_finite
 from slopewise.frames import local_frame
 from slopewise.functions import all_finite, utc_day
-from slopewise.model import HISTORY_SCHEMA, Model, require_finite
+from slopewise.model import HISTORY_SCHEMA, Model
 from slopewise.operators.source_models import momentum_state
 from slopewise.operators.training import Trainer
 from slopewise.optimizers import Batch, Momentum, Optimizer

@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from slopewise.functions import keyed_uniform, poisson, poisson_of_copies
-from slopewise.functions.expressions import UNROLLED_WIDTH
+from slopewise.functions import keyed_uniform, poisson
 from slopewise.operators.blocks import assign_blocks
-from slopewise.sources.examples import DEFAULT_BLOCKS, Examples, column_names
+from slopewise.sources.examples import DEFAULT_BLOCKS, column_names
 
 
 def resample_rows(
@@ -22,7 +20,7 @@ def resample_rows(
     """
     drawn = (
         table.withColumn("_uniform", keyed_uniform(seed, *column_names(key)))
-        .withColumn("draws", poisson("_uniform", draws_per_row).cast("int"))
+        .withColumn("draws", poisson("_uniform", draws_per_row))
         .drop("_uniform")
     )
     if not expand:
@@ -40,34 +38,3 @@ def resample_blocks(
 ) -> DataFrame:
     """Like ``resample_rows``, but adds ``block_id`` and draws the rows of a block together."""
     return resample_rows(assign_blocks(table, key, n_blocks), "block_id", draws_per_block, seed, expand)
-
-
-def resamples(examples: Examples, draws_per_row: float, seed: int, numbers: range) -> Examples:
-    """Independent resamples: one row per ``resample`` number and distinct example, with its ``draws``.
-
-    Nothing tells copies apart, yet each must be drawn on its own, or one much repeated example
-    would swing the whole sample. So ``copies`` are counted first and get one draw for them all.
-    """
-    identity = examples.key or ("block_id", "features", "label")
-    rows = (
-        _distinct_examples(examples)
-        .selectExpr("*", f"explode(sequence({numbers[0]}, {numbers[-1]})) AS resample")
-        .withColumn("_uniform", keyed_uniform(seed, "resample", *identity))
-        .withColumn("draws", poisson_of_copies("_uniform", "copies", draws_per_row))
-    )
-    return examples.with_rows(rows.drop("_uniform"))
-
-
-def _distinct_examples(examples: Examples) -> DataFrame:
-    labels = ["block_id", *(f"`{name}`" for name in examples.key), "label"]
-    copies = F.count("*").alias("copies")
-    if examples.width > UNROLLED_WIDTH:
-        return examples.rows.groupBy(*labels, "features").agg(copies)
-    # Grouping by plain numbers keeps the aggregate compiled; an array key would not.
-    names = [f"_x{j}" for j in range(examples.width)]
-    return (
-        examples.rows.selectExpr(*labels, *(f"get(features, {j}) AS {name}" for j, name in enumerate(names)))
-        .groupBy(*labels, *names)
-        .agg(copies)
-        .selectExpr(*labels, "copies", f"array({', '.join(names)}) AS features")
-    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,14 @@ from slopewise.sources.examples import Examples
 CANDIDATES_PER_PASS = 256
 
 
+class Errors(NamedTuple):
+    """The mean square, the mean and the largest of a model's absolute errors."""
+
+    mse: float
+    mae: float
+    max_error: float
+
+
 def predict(
     table: DataFrame, weights: Sequence[float], features: str = "features", label: str | None = "label"
 ) -> DataFrame:
@@ -64,28 +73,29 @@ def score_candidates(examples: Examples, candidates: DataFrame, key: str) -> Dat
     ``candidates`` is a table of settings with sound ``weights``. One scan scores a page of them by
     a matrix product. Equal weights are scored once, so they are sure to share a rank.
     """
-    scores: dict[tuple[float, ...], Sequence[float]] = {}
+    scores: dict[tuple[float, ...], Errors] = {}
     named = []
     for page in pages(candidates.select(key, "weights"), CANDIDATES_PER_PASS):
         named += [(name, tuple(weights)) for name, weights in page]
         new = list(dict.fromkeys(weights for _, weights in named[-len(page) :] if weights not in scores))
         if new:
-            scores |= zip(new, _error_measures(examples, np.array(new)))
+            scores |= zip(new, error_measures(examples, np.array(new)))
     if not named and examples.rows.isEmpty():
         raise NoExamplesError()
-    losses = np.sort([scores[weights][0] for _, weights in named])
-    rows = [(name, *scores[w], 1 + int(np.searchsorted(losses, scores[w][0]))) for name, w in named]
+    losses = np.sort([scores[weights].mse for _, weights in named])
+    rows = [(name, *scores[w], 1 + int(np.searchsorted(losses, scores[w].mse))) for name, w in named]
     key_type = candidates.schema[key].dataType.simpleString()
     schema = f"`{key}` {key_type}, mse double, mae double, max_error double, loss_rank int"
     return local_frame(examples.spark, rows, schema)
 
 
-def _error_measures(examples: Examples, weights: np.ndarray) -> list[list[float]]:
-    """The mean square, the mean and the largest of the absolute errors, for each row of ``weights``."""
+def error_measures(examples: Examples, weights: np.ndarray) -> list[Errors]:
+    """The errors of each row of ``weights`` on all examples, from one scan."""
     totals = Reduction((len(weights), 3), partial(_error_totals, weights), _merge_error_totals)
-    for whole in Pieces.as_stored(examples).collect({"totals": totals}):
-        return (whole["totals"] / [whole["n_rows"], whole["n_rows"], 1]).tolist()
-    raise NoExamplesError()
+    whole = Pieces.as_stored(examples).collect_whole({"totals": totals})
+    if whole is None:
+        raise NoExamplesError()
+    return [Errors(*row) for row in (whole["totals"] / [whole["n_rows"], whole["n_rows"], 1]).tolist()]
 
 
 def _error_totals(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from slopewise.functions import all_finite, is_finite, is_vector
 from slopewise.operators.groups import continue_groups
 from slopewise.operators.scoring import with_prediction
 from slopewise.optimizers import Momentum
-from slopewise.plans.joins import ROW_OVERHEAD, as_of_join, lookup_join
+from slopewise.plans.joins import as_of_join, lookup_join
 from slopewise.sources.examples import Examples, Screening
 
 
@@ -95,11 +95,11 @@ class SourceModels:
     @property
     def _version_size(self) -> int:
         """The numbers in a version without its velocity."""
-        return len(self.features) + 3 + ROW_OVERHEAD
+        return len(self.features) + 3
 
     def _with_current(self, rows: DataFrame, how: str, *columns: str) -> DataFrame:
-        n_values = self.screening.n_input * self._version_size
-        return lookup_join(rows, self.current(*columns), ["source_id"], how, n_values)
+        models = self.current(*columns)
+        return lookup_join(rows, models, ["source_id"], how, self.screening.n_input, self._version_size)
 
     def _scored(self, rows: DataFrame, label: str | None) -> DataFrame:
         usable = reduce(operator.and_, map(is_finite, self.features))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -10,13 +10,15 @@ import numpy as np
 
 from slopewise.errors import NoExamplesError
 from slopewise.model import WHOLE_TABLE, Fit, Model, Step, split_vector, starting_model
-from slopewise.operators.sampling import resamples
-from slopewise.optimizers import AdaptiveRule, Batch, BlockBatch, LinearRule, MiniBatch, Optimizer
+from slopewise.operators.gradients import gradient_sum, gradient_total
+from slopewise.operators.scoring import error_measures
+from slopewise.optimizers import Batch, BlockBatch, LinearRule, MeanRule, MiniBatch, Optimizer, RowRule
 from slopewise.plans import affine
-from slopewise.plans.moments import NATIVE_WIDTH, GroupMoments, Moments, scan_moments
+from slopewise.plans.moments import NATIVE_WIDTH, GroupMoments, Moments
 from slopewise.plans.pieces import Pieces
-from slopewise.plans.relay import relay_blocks
-from slopewise.plans.summaries import Summary, UpdateMap, cross_products
+from slopewise.plans.relay import BlockRelay, block_relay
+from slopewise.plans.resampling import Resamples, Total
+from slopewise.plans.summaries import Summary, UpdateMap, composable, cross_products, fits_in_matrix
 from slopewise.sources.examples import Examples
 from slopewise.threads import concurrently
 
@@ -40,19 +42,21 @@ class Effect(NamedTuple):
     map: np.ndarray
 
 
+Outcome = tuple[int, int, np.ndarray]
+"""The rows and draws of a visit, and the state after it."""
+
+
 class Trainer:
     """Fits models to one set of examples, reading them as few times as the rules allow.
 
-    Except for the adaptive rules, the examples are reduced to one affine map per block in a single
-    pass, however many epochs follow. The trainer keeps these, so further fits with the same rule,
-    from any start, and the loss at any weights, cost no more reading.
+    Except for the adaptive rules and for very long vectors, the examples are reduced to one affine
+    map per block in a single pass, however many epochs follow. The trainer keeps these, so further
+    fits with the same rule, from any start, and the loss at any weights, cost no more reading.
     """
 
     def __init__(self, examples: Examples, moments: GroupMoments | None = None) -> None:
-        if examples.n_blocks is None:
-            raise ValueError("visiting blocks in turn needs a fixed number of them; see fit_averaged")
         self.examples = examples
-        self._blocks = range(examples.n_blocks)
+        self._blocks = examples.blocks
         self._moments = moments
         self._row_effects: dict[UpdateMap, dict[int, Effect]] = {}
 
@@ -65,7 +69,9 @@ class Trainer:
 
     def loss(self, weights: Sequence[float]) -> float:
         """The mean squared error of all examples at these weights."""
-        return self.moments.mse(weights)
+        if fits_in_matrix(self.examples.width):
+            return self.moments.mse(weights)
+        return error_measures(self.examples, np.array([weights]))[0].mse
 
     def fit(self, optimizer: Optimizer, start: Model | None = None, until: int | None = None) -> Fit:
         """Train from zeros or from ``start``, for the optimizer's epochs or up to the step ``until``.
@@ -73,22 +79,10 @@ class Trainer:
         A run that continues a model also continues its count of epochs and steps. Raises
         ``NoExamplesError`` without examples, and ``DivergedError`` at the first non-finite step.
         """
-        start = starting_model(start, optimizer, self.examples.width)
-        visits = self._visits(optimizer, start, until)
-        state = start.vector
-        if isinstance(optimizer, AdaptiveRule):
-            relayed = relay_blocks(self.examples, optimizer, state, [visit.block_id for visit in visits])
-            outcomes = [(n_rows, n_rows, after) for n_rows, after in relayed]
-        else:
-            effects = self._effects_of(optimizer, visits)
-            outcomes = [(e.n_rows, e.n_draws, state := affine.apply(e.map, state)) for e in effects]
-        steps = [
-            Step(*visit, n_rows, n_draws, *split_vector(after, self.examples.width))
-            for visit, (n_rows, n_draws, after) in zip(visits, outcomes)
-        ]
-        if not any(step.n_rows for step in steps) and self.examples.rows.isEmpty():
-            raise NoExamplesError()
-        return Fit(self.examples.spark, optimizer, len(self._blocks), steps)
+        if not self._needs_relay(optimizer):
+            return self._fit(optimizer, start, until)
+        with block_relay(self.examples) as relay:
+            return self._fit(optimizer, start, until, relay)
 
     def fit_all(
         self, optimizers: Sequence[Optimizer], warm_starts: Mapping[Optimizer, Optimizer] | None = None
@@ -97,17 +91,26 @@ class Trainer:
 
         ``warm_starts`` maps an optimizer to the one whose final weights it starts from.
         """
-        warm_starts = warm_starts or {}
+        spark, warm_starts, fits = self.examples.spark, warm_starts or {}, {}
         cold = [optimizer for optimizer in optimizers if optimizer not in warm_starts]
-        own_pass = [optimizer for optimizer in cold if isinstance(optimizer, AdaptiveRule | MiniBatch)]
+        relayed = [optimizer for optimizer in cold if self._needs_relay(optimizer)]
+        sampled = [optimizer for optimizer in cold if isinstance(optimizer, MiniBatch)]
 
-        def fit_the_rest() -> dict[Optimizer, Fit]:
+        def fit(optimizer: Optimizer, relay: BlockRelay | None = None) -> None:
+            fits[optimizer] = self._fit(optimizer, relay=relay)
+
+        def fit_relayed() -> None:
+            with block_relay(self.examples) as relay:
+                concurrently(spark, *(partial(fit, optimizer, relay) for optimizer in relayed))
+
+        def fit_from_maps() -> None:
             self.prepare(optimizers)
-            return {optimizer: self.fit(optimizer) for optimizer in cold if optimizer not in own_pass}
+            for optimizer in cold:
+                if optimizer not in (*relayed, *sampled):
+                    fit(optimizer)
 
-        calls = [partial(self.fit, optimizer) for optimizer in own_pass]
-        *separate, fits = concurrently(self.examples.spark, *calls, fit_the_rest)
-        fits |= zip(own_pass, separate)
+        calls = [fit_from_maps, *(partial(fit, optimizer) for optimizer in sampled)]
+        concurrently(spark, *([fit_relayed] if relayed else []), *calls)
         for follower, leader in warm_starts.items():
             fits[follower] = self.fit(follower, Model(fits[leader].model.weights))
         return [fits[optimizer] for optimizer in optimizers]
@@ -129,54 +132,103 @@ class Trainer:
             return {WHOLE_TABLE: _mean_step(optimizer, self.moments.total)}
         if isinstance(optimizer, BlockBatch):
             return {block: _mean_step(optimizer, self.moments[block]) for block in self._blocks}
-        if not isinstance(optimizer, LinearRule):
-            raise TypeError(f"the epochs of {optimizer.name} are not one fixed affine map")
+        if not composable(optimizer, self.examples.width):
+            raise TypeError(f"an epoch of {optimizer.name} on these examples cannot be kept as an affine map")
         self.prepare([optimizer])
         return self._row_effects[UpdateMap.for_rule(optimizer, self.examples.width)]
 
     def prepare(self, optimizers: Iterable[Optimizer]) -> None:
         """Work out the block maps of all the linear per-row rules among these in one sorted pass."""
-        examples = self.examples
-        wanted = (UpdateMap.for_rule(o, examples.width) for o in optimizers if isinstance(o, LinearRule))
-        missing = [update for update in dict.fromkeys(wanted) if update not in self._row_effects]
-        if not missing:
+        width = self.examples.width
+        wanted = dict.fromkeys(UpdateMap.for_rule(rule, width) for rule in optimizers if composable(rule, width))
+        updates = {f"update_{i}": update for i, update in enumerate(wanted) if update not in self._row_effects}
+        if not updates:
             return
-        updates = {f"update_{number}": update for number, update in enumerate(missing)}
         # For short vectors the moments cost next to nothing here, and save a scan if they are needed.
-        with_moments = self._moments is None and examples.width <= NATIVE_WIDTH
-        summaries = updates | ({"products": cross_products(examples.width)} if with_moments else {})
+        with_moments = self._moments is None and width <= NATIVE_WIDTH
+        summaries = updates | ({"products": cross_products(width)} if with_moments else {})
         records = self._sorted_pieces(summaries).collect(summaries)
         if with_moments:
-            self._moments = GroupMoments.of_records(examples, "block_id", records)
+            self._moments = GroupMoments.of_records(self.examples, "block_id", records)
         for name, update in updates.items():
             effects = dict.fromkeys(self._blocks, Effect(0, 0, affine.identity(update.size)))
             effects |= {r["block_id"]: Effect(r["n_rows"], r["n_rows"], r[name]) for r in records}
             self._row_effects[update] = effects
 
+    def _needs_relay(self, optimizer: Optimizer) -> bool:
+        return isinstance(optimizer, RowRule) and not composable(optimizer, self.examples.width)
+
     def _sorted_pieces(self, summaries: Mapping[str, Summary]) -> Pieces:
         n_bytes = len(self._blocks) * sum(summary.n_bytes for summary in summaries.values())
         if n_bytes <= MIXED_BLOCK_BYTES:
             return Pieces.by_key(self.examples, ["block_id"], len(self._blocks))
         return Pieces.by_group(self.examples, ["block_id"])
 
+    def _fit(
+        self,
+        optimizer: Optimizer,
+        start: Model | None = None,
+        until: int | None = None,
+        relay: BlockRelay | None = None,
+    ) -> Fit:
+        start = starting_model(start, optimizer, self.examples.width)
+        visits = self._visits(optimizer, start, until)
+        if relay is not None:
+            relayed = relay.run(optimizer, start.vector, [visit.block_id for visit in visits])
+            outcomes = ((n_rows, n_rows, state) for n_rows, state in relayed)
+        elif fits_in_matrix(self.examples.width):
+            outcomes = self._apply_maps(optimizer, start.vector, visits)
+        else:
+            outcomes = self._scan_per_step(optimizer, start.vector, visits)
+        steps = [
+            Step(*visit, n_rows, n_draws, *split_vector(state, self.examples.width))
+            for visit, (n_rows, n_draws, state) in zip(visits, outcomes)
+        ]
+        if not any(step.n_rows for step in steps) and self.examples.rows.isEmpty():
+            raise NoExamplesError()
+        return Fit(self.examples.spark, optimizer, len(self._blocks), steps)
+
     def _visits(self, optimizer: Optimizer, start: Model, until: int | None) -> list[Visit]:
         blocks = [WHOLE_TABLE] if isinstance(optimizer, Batch) else self._blocks
         n_done = start.epochs * len(blocks) + start.next_block
         last = (start.epochs + optimizer.epochs) * len(blocks) if until is None else until
         if last <= n_done:
-            raise ValueError(f"the starting model is already past step {last}")
+            raise ValueError(f"the starting model has already taken step {last}")
         return [Visit(i + 1, i // len(blocks) + 1, blocks[i % len(blocks)]) for i in range(n_done, last)]
 
-    def _effects_of(self, optimizer: Optimizer, visits: Sequence[Visit]) -> list[Effect]:
-        if not isinstance(optimizer, MiniBatch):
-            effects = self.epoch_effects(optimizer)
-            return [effects[visit.block_id] for visit in visits]
-        epochs = range(visits[0].epoch, visits[-1].epoch + 1)
-        drawn = resamples(self.examples, optimizer.draws_per_row, optimizer.seed, epochs)
-        moments = scan_moments(drawn, ["resample", "block_id"], len(epochs) * len(self._blocks), drawn=True)
-        nothing = Moments.empty(self.examples.width)
-        return [_mean_step(optimizer, moments.get((v.epoch, v.block_id), nothing)) for v in visits]
-
-
-def _mean_step(rule: Batch | BlockBatch | MiniBatch, moments: Moments) -> Effect:
+    def _apply_maps(self, rule: MeanRule | LinearRule, state: np.ndarray, visits: list[Visit]) -> Iterator[Outcome]:
+        if isinstance(rule, MiniBatch):
+            moments = _resamples(rule, visits).moments(self.examples)
+            nothing = Moments.empty(self.examples.width)
+            effects = (_mean_step(rule, moments.get((v.epoch, v.block_id), nothing)) for v in visits)
+        else:
+            effects = map(self.epoch_effects(rule).get, (visit.block_id for visit in visits))
+        for effect in effects:
+            state = affine.apply(effect.map, state)
+            yield effect.n_rows, effect.n_draws, state
+
+    def _scan_per_step(self, rule: MeanRule, state: np.ndarray, visits: list[Visit]) -> Iterator[Outcome]:
+        """Mean steps on vectors too long for a matrix of moments: each sums its gradients anew."""
+        weights, carried = np.split(state, [self.examples.width])
+        for visit in visits:
+            examples = self.examples
+            if visit.block_id != WHOLE_TABLE:
+                examples = examples.where(f"block_id = {visit.block_id}")
+            if isinstance(rule, MiniBatch):
+                totals = _resamples(rule, [visit]).totals(examples, weights.shape, partial(gradient_sum, weights))
+                rows, drawn = totals.get(visit.block_id, [Total(0, np.zeros_like(weights))] * 2)
+            else:
+                rows = drawn = gradient_total(examples, weights)
+            with np.errstate(all="ignore"):
+                mean = (drawn.value + (carried if rule.has_memory else 0.0)) / max(drawn.count, 1)
+                weights, carried = weights - rule.rate * mean, mean[: len(carried)]
+            yield rows.count, drawn.count, np.append(weights, carried)
+
+
+def _resamples(rule: MiniBatch, visits: Sequence[Visit]) -> Resamples:
+    """One resample per epoch, numbered by it, so that a continued fit never repeats its draws."""
+    return Resamples(rule.draws_per_row, rule.seed, range(visits[0].epoch, visits[-1].epoch + 1))
+
+
+def _mean_step(rule: MeanRule, moments: Moments) -> Effect:
     return Effect(moments.n_rows, moments.n_draws, moments.step_map(rule))

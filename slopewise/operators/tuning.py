@@ -6,16 +6,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
-from itertools import groupby
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.errors import NoExamplesError
+from slopewise.errors import NoExamplesError, require_finite
 from slopewise.frames import local_frame
-from slopewise.model import require_finite
 from slopewise.operators.averaging import local_mean
 from slopewise.operators.training import Trainer
 from slopewise.optimizers import Batch, BlockBatch, LinearRule
@@ -74,18 +73,16 @@ def sweep_block_counts(
     if not examples.key:
         raise ValueError("comparing block counts needs examples with a key")
     width, block_counts = examples.width, sorted(set(block_counts))
-    blocks = [
-        F.struct(F.lit(count).alias("n_blocks"), block_of(examples.rows, examples.key, count).alias("block_id"))
-        for count in block_counts
-    ]
-    pieces = Pieces.by_key(examples, ["n_blocks", "block_id"], sum(block_counts))
-    pieces = replace(pieces, rows=pieces.rows.select("features", "label", F.inline(F.array(*blocks))))
+    # The blocks of all counts are numbered through, so that a row can list the ones it is in.
+    firsts = dict(zip(block_counts, accumulate(block_counts, initial=0)))
+    blocks = F.array(*(block_of(examples.rows, examples.key, count) + first for count, first in firsts.items()))
+    pieces = Pieces.by_key(examples.with_column("number", blocks), ["number"], sum(block_counts))
     records = pieces.collect({"update": UpdateMap(width, rate), "products": cross_products(width)})
     if not records:
         raise NoExamplesError()
     rule, rows, judge = BlockBatch(rate, epochs), [], None
-    for count, group in groupby(records, key=lambda record: record["n_blocks"]):
-        group = list(group)
+    for count, first in firsts.items():
+        group = [r | {"block_id": r["number"] - first} for r in records if 0 <= r["number"] - first < count]
         moments = GroupMoments.of_records(examples.in_blocks(count), "block_id", group)
         judge = judge or moments
         epoch_maps = {

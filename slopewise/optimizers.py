@@ -14,11 +14,9 @@ from collections.abc import Callable, Iterable, MutableSequence, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
 
-def require_positive(name: str, value: float) -> None:
-    """Raise ``ValueError`` unless ``value`` is a finite number above zero."""
-    if not 0 < value < math.inf:
-        raise ValueError(f"{name} must be positive and finite, not {value!r}")
+from slopewise.errors import require_positive
 
 
 @dataclass(frozen=True)
@@ -88,8 +86,20 @@ class MiniBatch(MeanRule):
 
 
 @dataclass(frozen=True)
-class LinearRule(Optimizer):
-    """A rule that steps after every row, by an amount that is linear in the row's error."""
+class RowRule(Optimizer):
+    """A rule that steps after every row."""
+
+    def learn(self, rows: Iterable[Sequence], state: MutableSequence, sqrt: Callable = math.sqrt) -> None:
+        """Update ``state`` (weights, then memory) in place from ``rows`` (features, then label).
+
+        The entries are floats, or arrays with one element per model to train several models at once.
+        """
+        raise NotImplementedError
+
+
+@dataclass(frozen=True)
+class LinearRule(RowRule):
+    """A per-row rule whose step is linear in the row's error, so that steps compose into affine maps."""
 
 
 @dataclass(frozen=True)
@@ -98,6 +108,12 @@ class Sgd(LinearRule):
 
     name: ClassVar[str] = "sgd"
 
+    def learn(self, rows: Iterable[Sequence], state: MutableSequence, sqrt: Callable = math.sqrt) -> None:
+        weights = np.array(state)
+        for row in rows:
+            weights -= self.rate * _gradient(row, weights)
+        state[:] = weights
+
 
 @dataclass(frozen=True)
 class Momentum(LinearRule):
@@ -116,10 +132,27 @@ class Momentum(LinearRule):
     def has_memory(self) -> bool:
         return True
 
+    def learn(self, rows: Iterable[Sequence], state: MutableSequence, sqrt: Callable = math.sqrt) -> None:
+        weights, velocity = np.split(np.array(state), 2)
+        for row in rows:
+            velocity = self.beta * velocity + self.rate * _gradient(row, weights)
+            weights -= velocity
+        state[:] = np.concatenate([weights, velocity])
+
+
+def _gradient(row: Sequence, weights: np.ndarray) -> np.ndarray:
+    features = np.array(row[:-1])
+    return 2.0 * ((features * weights).sum(axis=0) - row[-1]) * features
+
 
 @dataclass(frozen=True)
-class AdaptiveRule(Optimizer):
-    """A rule that steps after every row and scales the step by the size of the gradients."""
+class AdaptiveRule(RowRule):
+    """A per-row rule that scales its step by the size of the gradients.
+
+    Such rules can magnify rounding, so they add strictly left to right and give the same bits on
+    floats as on arrays. Their loop is the one part of training that cannot be spread over tasks,
+    which is why each also spells out the common case of two features: that halves its time.
+    """
 
     eps: float = 1e-8
 
@@ -127,14 +160,6 @@ class AdaptiveRule(Optimizer):
         super().__post_init__()
         require_positive("eps", self.eps)
 
-    def learn(self, rows: Iterable[Sequence], state: MutableSequence, sqrt: Callable = math.sqrt) -> None:
-        """Update ``state`` (weights, then memory) in place from ``rows`` (features, then label).
-
-        The entries are floats, or arrays with one element per model to train several models at
-        once. Either way sums run left to right, so both give the same bits.
-        """
-        raise NotImplementedError
-
 
 @dataclass(frozen=True)
 class Normalized(AdaptiveRule):
@@ -146,6 +171,15 @@ class Normalized(AdaptiveRule):
 
     def learn(self, rows: Iterable[Sequence], state: MutableSequence, sqrt: Callable = math.sqrt) -> None:
         rate, eps, width = self.rate, self.eps, len(state)
+        if width == 2:
+            w1, w2 = state
+            for x1, x2, y in rows:
+                slope = 2.0 * (x1 * w1 + x2 * w2 - y)
+                g1, g2 = x1 * slope, x2 * slope
+                scale = rate * (1.0 / sqrt(g1 * g1 + g2 * g2 + eps))
+                w1, w2 = w1 - g1 * scale, w2 - g2 * scale
+            state[:] = w1, w2
+            return
         coords = tuple(range(width))
         for row in rows:
             prediction = squared_length = 0.0
@@ -177,6 +211,15 @@ class Adagrad(AdaptiveRule):
 
     def learn(self, rows: Iterable[Sequence], state: MutableSequence, sqrt: Callable = math.sqrt) -> None:
         rate, eps, width = self.rate, self.eps, len(state) // 2
+        if width == 2:
+            w1, w2, h1, h2 = state
+            for x1, x2, y in rows:
+                slope = 2.0 * (x1 * w1 + x2 * w2 - y)
+                g1, g2 = x1 * slope, x2 * slope
+                h1, h2 = h1 + g1 * g1, h2 + g2 * g2
+                w1, w2 = w1 - rate * g1 / sqrt(h1 + eps), w2 - rate * g2 / sqrt(h2 + eps)
+            state[:] = w1, w2, h1, h2
+            return
         coords = tuple(range(width))
         for row in rows:
             prediction = 0.0

@@ -3,6 +3,7 @@
 ``pieces``     cuts a table into per-task pieces, summarises them and merges the summaries in a tree.
 ``summaries``  says what a run of examples is reduced to, and how two such results combine.
 ``moments``    gives the sums that decide every mean gradient and loss: one scan for all epochs.
+``resampling`` gives such sums over many resamples with replacement at once.
 ``affine``     turns a run of per-row updates into one affine map, so ordered descent runs in parallel.
 ``relay``      hands a model from task to task for the rules that allow no such shortcut.
 ``joins``      looks up per-key values, now or as of a time, without a hot key landing on one task.

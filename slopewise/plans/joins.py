@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopewise.functions.expressions import bisect_sql
 from slopewise.plans.pieces import range_sorted, task_limit
 from slopewise.sinks.folders import checkpointed
 
@@ -17,22 +17,25 @@ BROADCAST_VALUES = 4_000_000
 ROW_OVERHEAD = 6
 """What Spark adds to a row with a few arrays or structs in it, counted in numbers."""
 
-PAGE_VERSIONS = 128
-"""The most versions of one key that are gathered in one row."""
+PAGE_VERSIONS = 127
+"""The most versions of one key that are gathered in one row; seven probes find any of them."""
 
-PAGES_PER_TASK = 4096
+PAGES_PER_TASK = 1024
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, n_values: int) -> DataFrame:
-    """Join ``rows`` to a ``table`` with at most one row per key and at most ``n_values`` numbers in all.
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, n_entries: int, entry_size: int
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has at most one row per key.
 
-    A table that is thereby known to be small is broadcast. Otherwise both sides are shuffled, and
-    a key with more than one task's share of the rows is split over as many tasks as it needs.
-    ``how`` is a join that keeps no unmatched row of the table: inner, left, left_semi or left_anti.
+    The caller has measured that the table holds at most ``n_entries`` entries of ``entry_size``
+    numbers. If that is small, it is broadcast. Otherwise both sides are shuffled, and a key with
+    more than one task's share of the rows is split over as many tasks as it needs. ``how`` is a
+    join that keeps no unmatched row of the table: inner, left, left_semi or left_anti.
     """
     spark = rows.sparkSession
     broadcasts_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if broadcasts_allowed and n_values <= BROADCAST_VALUES:
+    if broadcasts_allowed and n_entries * (entry_size + ROW_OVERHEAD) <= BROADCAST_VALUES:
         return rows.join(F.broadcast(table), list(on), how)
     hot_keys = F.broadcast(_hot_keys(rows, on))
     # Rows without a key match nothing, so any salt will do to spread them.
@@ -57,6 +60,27 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(hot.toArrow(), hot.schema)
 
 
+class SizeSplit(NamedTuple):
+    """A table's rows in ``small`` groups and those in ``large`` groups, which is None if there are none."""
+
+    small: DataFrame
+    large: DataFrame | None
+    n_rows: int
+    n_large_rows: int
+
+
+def split_by_size(rows: DataFrame, key: str, most_rows: int) -> SizeSplit:
+    """Tell the groups of up to ``most_rows`` rows from the larger ones. The key must not be null."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_size")).selectExpr("*", f"_size > {most_rows} AS _large")
+    totals = sizes.selectExpr("sum(_size)", "sum(if(_large, _size, 0))", "count_if(_large)").first()
+    n_rows, n_large_rows, n_large = (total or 0 for total in totals)
+    if not n_large:
+        return SizeSplit(rows, None, n_rows, 0)
+    large_keys = checkpointed(sizes.where("_large").select(key))
+    small, large = (lookup_join(rows, large_keys, [key], how, n_large, 1) for how in ("left_anti", "left_semi"))
+    return SizeSplit(small, large, n_rows, n_large_rows)
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, key: str, at: str, order: Sequence[str], version_size: int
 ) -> DataFrame:
@@ -65,27 +89,29 @@ def as_of_join(
     That is the last by ``order``, whose first column is the time from which a version holds; it is
     null if there is none. A version consists of at most ``version_size`` numbers.
 
-    A key's versions are gathered in a sorted page that each row bisects, so rows are never paired
-    with more than one row. Keys with too many versions get several pages; which page a row needs
-    is then the same question on the pages' first entries, and is answered in the same way.
+    A key's versions are gathered in a sorted page that each row bisects, so a row is never paired
+    with more than one row. A key with too many versions gets several pages; which of them a row
+    needs is the same question again, about the pages' first entries, and is answered the same way.
     """
     fields = [*order, *(name for name in versions.columns if name not in (key, *order))]
     entries = F.sort_array(F.collect_list(F.struct(*fields))).alias("_entries")
-    n_versions, most = versions.groupBy(key).count().selectExpr("sum(count)", "max(count)").first()
-    n_versions, most = n_versions or 0, most or 0
-    if most <= PAGE_VERSIONS:
-        on, pages = [key], versions.groupBy(key).agg(entries)
-    else:
+    keys = split_by_size(versions.dropna(subset=[key, order[0]]), key, PAGE_VERSIONS)
+    on, pages = [key], keys.small.groupBy(key).agg(entries)
+    if keys.large is not None:
         # The versions may themselves be first entries, which already carry a page number.
         page = "_page_of_pages" if "_page" in fields else "_page"
-        on, numbered = [key, page], _with_page_numbers(versions, key, order, n_versions, page)
-        pages = checkpointed(numbered.groupBy(*on).agg(entries))
-        firsts = pages.select(*on, *(F.col("_entries")[0][name].alias(name) for name in order))
-        rows = as_of_join(rows, firsts, key, at, order, len(firsts.columns) + ROW_OVERHEAD)
-        rows = rows.selectExpr("* EXCEPT (version)", f"version.{page}")
-    n_begun = bisect_sql(lambda i: f"get(_entries, {i}).`{order[0]}` <= `{at}`", 0, min(most, PAGE_VERSIONS))
-    joined = lookup_join(rows, pages, on, "left", n_versions * version_size)
-    return joined.selectExpr("*", f"get(_entries, {n_begun} - 1) AS version").drop("_entries", *on[1:])
+        on, only_page = [key, page], F.lit(-1).cast("bigint")
+        numbered = _with_page_numbers(keys.large, key, order, keys.n_large_rows, page)
+        several = checkpointed(numbered.groupBy(*on).agg(entries))
+        firsts = several.select(*on, *(F.col("_entries")[0][name].alias(name) for name in order))
+        rows = as_of_join(rows, firsts, key, at, order, len(firsts.columns))
+        rows = rows.withColumn(page, F.coalesce(f"version.{page}", only_page)).drop("version")
+        pages = pages.withColumn(page, only_page).unionByName(several)
+    found = lookup_join(rows, pages, on, "left", keys.n_rows, version_size).withColumn("_last", F.lit(-1))
+    for power in reversed(range(PAGE_VERSIONS.bit_length())):
+        probe = f"_last + {2**power}"
+        found = found.withColumn("_last", F.expr(f"if(get(_entries, {probe}).`{order[0]}` <= `{at}`, {probe}, _last)"))
+    return found.selectExpr("*", "get(_entries, _last) AS version").drop("_entries", "_last", *on[1:])
 
 
 def _with_page_numbers(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Hashable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from slopewise.errors import NoExamplesError
 from slopewise.optimizers import MeanRule
 from slopewise.plans import affine
-from slopewise.plans.pieces import EXAMPLE_COLUMNS, Pieces
-from slopewise.plans.summaries import LossFactor, Reduction, cross_products, squared_error
+from slopewise.plans.pieces import Pieces
+from slopewise.plans.summaries import LossFactor, cross_products, squared_error
 from slopewise.sources.examples import Examples
 
 NATIVE_WIDTH = 12
@@ -78,48 +78,16 @@ class Moments:
         return math.isinf(terms) or self.mse(weights) * self.n_draws >= TRUSTED_SHARE * terms
 
 
-def scan_moments(
-    examples: Examples, by: Sequence[str], n_groups: int, drawn: bool = False
-) -> dict[tuple, Moments]:
-    """The moments of each of about ``n_groups`` groups, from one scan that shuffles only sums.
+def moment_sums(examples: Examples, by: Sequence[str]) -> DataFrame:
+    """Per group, ``n_rows`` and the upper triangle of the ``products``, as a plain Spark aggregate.
 
-    If ``drawn``, a row stands for ``copies`` rows and counts ``draws`` times.
+    It suits short vectors, and works on streams as well.
     """
     width = examples.width
-    if width <= NATIVE_WIDTH:
-        sums = moment_sums(examples, by, drawn).collect()
-        return {tuple(row[: len(by)]): moments_of_row(row, width) for row in sums}
-    pieces = Pieces.as_stored(examples, by, n_groups)
-    summaries = {"products": cross_products(width)}
-    if drawn:
-        pieces = replace(pieces, columns=(*EXAMPLE_COLUMNS, "copies", "draws"))
-        summaries = {
-            "products": Reduction((width + 1, width + 1), lambda z: (z[:, :-2].T * z[:, -1]) @ z[:, :-2]),
-            "counts": Reduction((2,), lambda z: z[:, -2:].sum(axis=0)),
-        }
-    return {
-        tuple(group[name] for name in by): Moments(
-            *(map(int, group["counts"]) if drawn else [group["n_rows"]] * 2), group["products"]
-        )
-        for group in pieces.collect(summaries)
-    }
-
-
-def moment_sums(examples: Examples, by: Sequence[str], drawn: bool = False) -> DataFrame:
-    """The aggregate behind ``scan_moments`` for short vectors. It works on streams as well."""
-    width = examples.width
     values = [f"get(features, {j}) AS z{j}" for j in range(width)] + [f"label AS z{width}"]
-    times, counts = ("draws * ", ("sum(copies)", "sum(draws)")) if drawn else ("", ("count(*)", "count(*)"))
-    products = ", ".join(f"sum({times}z{i} * z{j})" for i, j in zip(*np.triu_indices(width + 1)))
-    return (
-        examples.rows.selectExpr(*by, *values, *(["copies", "draws"] if drawn else []))
-        .groupBy(*by)
-        .agg(
-            F.expr(f"{counts[0]} AS n_rows"),
-            F.expr(f"{counts[1]} AS n_draws"),
-            F.expr(f"array({products}) AS products"),
-        )
-    )
+    products = ", ".join(f"sum(z{i} * z{j})" for i, j in zip(*np.triu_indices(width + 1)))
+    groups = examples.rows.selectExpr(*by, *values).groupBy(*by)
+    return groups.agg(F.expr("count(*) AS n_rows"), F.expr(f"array({products}) AS products"))
 
 
 def moments_of_row(row: Row, width: int) -> Moments:
@@ -129,7 +97,7 @@ def moments_of_row(row: Row, width: int) -> Moments:
     products = np.empty((width + 1, width + 1))
     upper = np.triu_indices(width + 1)
     products[upper] = products.T[upper] = row.products
-    return Moments(row.n_rows, row.n_draws, products)
+    return Moments(row.n_rows, row.n_rows, products)
 
 
 class GroupMoments:
@@ -143,9 +111,12 @@ class GroupMoments:
 
     @classmethod
     def scan(cls, examples: Examples, by: str, n_groups: int) -> GroupMoments:
-        """Measure the groups that the column ``by`` tells apart."""
-        groups = scan_moments(examples, [by], n_groups)
-        return cls(examples, by, {group: moments for (group,), moments in groups.items()})
+        """Measure the about ``n_groups`` groups of the column ``by``, in one scan that shuffles only sums."""
+        if examples.width <= NATIVE_WIDTH:
+            sums = moment_sums(examples, [by]).collect()
+            return cls(examples, by, {row[by]: moments_of_row(row, examples.width) for row in sums})
+        pieces = Pieces.as_stored(examples, [by], n_groups)
+        return cls.of_records(examples, by, pieces.collect({"products": cross_products(examples.width)}))
 
     @classmethod
     def scan_with_factors(cls, examples: Examples, by: str, n_groups: int) -> GroupMoments:

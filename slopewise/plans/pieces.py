@@ -14,12 +14,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from slopewise.plans.runs import enlarged, fold_runs, run_lengths, to_matrix, to_runs, to_vectors
+from slopewise.plans.runs import Runs, enlarged, fold_runs, run_lengths, side_by_side, to_matrix, to_vectors
 from slopewise.plans.summaries import Summary
 from slopewise.sources.examples import Examples
 
@@ -57,7 +58,8 @@ class Pieces:
     """Examples laid out for summarising the groups that the columns ``by`` tell apart.
 
     Either each group's rows are consecutive, or up to ``n_mixed`` groups are mixed in every piece.
-    Summaries see the ``columns`` side by side.
+    Summaries see the ``columns`` side by side. If groups are mixed and ``by`` is a single array
+    column, a row counts in every group that it lists, but is sorted and sent to Python only once.
     """
 
     rows: DataFrame
@@ -104,21 +106,25 @@ class Pieces:
         columns |= {name: merger.values(groups, name) for name in summaries}
         return [dict(zip(columns, record)) for record in zip(*columns.values())]
 
+    def collect_whole(self, summaries: Mapping[str, Summary]) -> dict[str, Any] | None:
+        """The one record of examples that are not grouped, or None if there are no examples."""
+        return next(iter(self.collect(summaries)), None)
+
     def _partials(self, merger: _Merger) -> DataFrame:
         """One row per piece and group."""
         columns, mixed = self.columns, self.n_mixed > 1
 
         def summarize_piece(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             piece = TaskContext.get().partitionId()
-            grouped = map(merger.grouped, enlarged(batches)) if mixed else enlarged(batches)
-            partials = (merger.summarized(batch, columns, piece) for batch in grouped)
+            partials = (merger.summarized(batch, columns, piece, mixed) for batch in enlarged(batches))
             return merger.merge_mixed(partials) if mixed else merger.merge_consecutive(partials)
 
         rows = self.rows.select(*merger.labels, *columns)
-        fields = [StructField(name, rows.schema[name].dataType) for name in merger.labels]
-        fields += [StructField(name, LongType()) for name in ("piece", "n_rows")]
-        fields += [StructField(name, ArrayType(DoubleType())) for name in merger.summaries]
-        return rows.mapInArrow(summarize_piece, StructType(fields))
+        types = {name: rows.schema[name].dataType for name in merger.labels}
+        types = {name: kind.elementType if isinstance(kind, ArrayType) else kind for name, kind in types.items()}
+        types |= dict.fromkeys(["piece", "n_rows"], LongType())
+        types |= dict.fromkeys(merger.summaries, ArrayType(DoubleType()))
+        return rows.mapInArrow(summarize_piece, StructType([StructField(*field) for field in types.items()]))
 
     def _thinned(self, partials: DataFrame, merger: _Merger, most_pieces: int) -> DataFrame:
         """Merge neighbouring pieces on the executors until at most ``most_pieces`` are left."""
@@ -164,14 +170,22 @@ class _Merger:
     def values(self, partials: pa.RecordBatch, name: str) -> np.ndarray:
         return to_matrix(partials[name]).reshape(-1, *self.summaries[name].shape)
 
-    def grouped(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Bring each group's rows together. The sort is stable, so they keep their order."""
-        return batch.sort_by([(name, "ascending") for name in self.by])
-
-    def summarized(self, batch: pa.RecordBatch, columns: Sequence[str], piece: int) -> pa.RecordBatch:
-        """One row per run of examples."""
-        runs = to_runs(batch, self.by, columns)
-        partials = {name: batch[name].take(runs.starts + runs.lengths - 1) for name in self.labels}
+    def group_order(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The row numbers that bring each group together. The sort is stable, so rows keep their order."""
+        return pc.sort_indices(batch, [(name, "ascending") for name in self.by]).to_numpy()
+
+    def summarized(self, batch: pa.RecordBatch, columns: Sequence[str], piece: int, mixed: bool) -> pa.RecordBatch:
+        """One row per group in a batch of examples."""
+        labels, values = batch.select(self.labels), side_by_side(batch, columns)
+        if self.by and pa.types.is_nested(labels[0].type):
+            listed = pa.record_batch([labels[0].flatten()], names=self.by)
+            order = self.group_order(listed)
+            labels, values = listed.take(order), values[pc.list_parent_indices(labels[0]).to_numpy()[order]]
+        elif mixed:
+            order = self.group_order(labels)
+            labels, values = labels.take(order), values[order]
+        runs = Runs(values, run_lengths(labels, self.by))
+        partials = {name: labels[name].take(runs.starts + runs.lengths - 1) for name in self.labels}
         partials |= {"piece": np.full(len(runs), piece), "n_rows": runs.lengths}
         with np.errstate(all="ignore"):
             partials |= {name: to_vectors(summary.of(runs)) for name, summary in self.summaries.items()}
@@ -207,5 +221,6 @@ class _Merger:
         """Merge a stream in which a few groups keep coming back."""
         held = []
         for batch in batches:
-            held = [self.merged(self.grouped(pa.concat_batches([*held, batch])))]
+            both = pa.concat_batches([*held, batch])
+            held = [self.merged(both.take(self.group_order(both)))]
         yield from held

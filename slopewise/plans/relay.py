@@ -9,7 +9,8 @@ the time for one model grows with its rows. Different models run side by side.
 from __future__ import annotations
 
 import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import groupby
@@ -17,16 +18,16 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from slopewise.frames import cached
 from slopewise.functions import vec_literal
-from slopewise.optimizers import AdaptiveRule
-from slopewise.plans.joins import lookup_join
+from slopewise.optimizers import RowRule
+from slopewise.plans.joins import lookup_join, split_by_size
 from slopewise.plans.pieces import EXAMPLE_COLUMNS, range_sorted
-from slopewise.plans.runs import Runs, enlarged, run_lengths, to_matrix, to_runs, to_vectors
+from slopewise.plans.runs import Runs, enlarged, run_lengths, side_by_side, to_matrix, to_vectors
 from slopewise.sinks.folders import checkpointed, scratch_folder
 from slopewise.sources.examples import Examples
 
@@ -42,58 +43,68 @@ def leg_rows(width: int) -> int:
     return max(1, LEG_VALUES // (width + 1))
 
 
-def relay_blocks(
-    examples: Examples, rule: AdaptiveRule, start: np.ndarray, visits: Sequence[int]
-) -> list[tuple[int, np.ndarray]]:
-    """Take one model through the blocks ``visits``; gives each visit's row count and the state after it."""
+@dataclass(frozen=True, eq=False)
+class BlockRelay:
+    """Examples packed for taking one model through their blocks: which legs a block lies in, and their rows."""
+
+    width: int
+    legs_of: Mapping[int, range]
+    read_leg: Callable[[int], DataFrame]
+
+    def run(self, rule: RowRule, start: np.ndarray, blocks: Sequence[int]) -> list[tuple[int, np.ndarray]]:
+        """Visit these blocks in turn; gives each visit's number of rows and the state after it."""
+        route = ((leg, visit) for visit, block in enumerate(blocks) for leg in self.legs_of.get(block, ()))
+        state, n_rows, after = start, Counter(), {}
+        for leg, stops in groupby(route, key=lambda stop: stop[0]):
+            visits = [visit for _, visit in stops]
+            for visit, result in zip(visits, self._run_leg(leg, rule, state, [blocks[v] for v in visits])):
+                n_rows[visit] += result.n_rows
+                after[visit] = state = np.array(result.state)
+        state = start
+        return [(n_rows[visit], state := after.get(visit, state)) for visit in range(len(blocks))]
+
+    def _run_leg(self, leg: int, rule: RowRule, start: np.ndarray, blocks: Sequence[int]) -> list[Row]:
+        """One task: visit the parts of these blocks that lie in the leg."""
+        width = self.width
+
+        def visit_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = {part["block_id"]: part for batch in batches for part in batch.to_pylist()}
+            state, results = start.tolist(), []
+            for block in blocks:
+                part = parts.get(block, {"n_rows": 0, "examples": b""})
+                rule.learn(_unpacked(part["examples"], width), state)
+                results.append({"n_rows": part["n_rows"], "state": list(state)})
+            yield pa.RecordBatch.from_pylist(results)
+
+        rows = self.read_leg(leg).coalesce(1)
+        return rows.mapInArrow(visit_blocks, "n_rows bigint, state array<double>").collect()
+
+
+@contextmanager
+def block_relay(examples: Examples) -> Iterator[BlockRelay]:
+    """Sort and pack ``examples`` once, in parallel, for any number of runs inside the block."""
     n_legs = examples.screening.n_input // leg_rows(examples.width) + 1
     packed = _packed(range_sorted(examples.rows, ["block_id", *examples.key], n_legs), "block_id")
     if n_legs == 1:
-        return _run_leg(packed, rule, examples.width, start, visits)
+        yield BlockRelay(examples.width, dict.fromkeys(examples.blocks, range(1)), lambda _: packed)
+        return
     with scratch_folder(examples.spark) as folder:
         packed.write.parquet(folder, partitionBy="leg")
-        reader = examples.spark.read.schema(packed.schema)
-        spans = reader.parquet(folder).groupBy("block_id").agg(F.min("leg"), F.max("leg"), F.sum("n_rows"))
-        legs, sizes = {}, {}
-        for block, first, last, n_rows in spans.collect():
-            legs[block], sizes[block] = range(first, last + 1), n_rows
-        route = ((leg, visit) for visit, block in enumerate(visits) for leg in legs.get(block, ()))
-        state, after = start, {}
-        for leg, stops in groupby(route, key=lambda stop: stop[0]):
-            served = [visit for _, visit in stops]
-            rows = reader.parquet(f"{folder}/leg={leg}")
-            results = _run_leg(rows, rule, examples.width, state, [visits[visit] for visit in served])
-            for visit, (_, state) in zip(served, results):
-                after[visit] = state
-    state = start
-    return [(sizes.get(block, 0), state := after.get(visit, state)) for visit, block in enumerate(visits)]
-
-
-def _run_leg(
-    leg: DataFrame, rule: AdaptiveRule, width: int, start: np.ndarray, visits: Sequence[int]
-) -> list[tuple[int, np.ndarray]]:
-    """One task's share of ``relay_blocks``: visit the parts of blocks that lie in this leg."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = {row["block_id"]: row for batch in batches for row in batch.to_pylist()}
-        state, sizes, states = start.tolist(), [], []
-        for block in visits:
-            part = blocks.get(block, {"n_rows": 0, "examples": b""})
-            rule.learn(struct.iter_unpack(f"{width + 1}d", part["examples"]), state)
-            sizes.append(part["n_rows"])
-            states.append(list(state))
-        yield pa.record_batch({"n_rows": sizes, "state": states})
-
-    results = leg.coalesce(1).mapInArrow(run, "n_rows bigint, state array<double>").collect()
-    return [(row.n_rows, np.array(row.state)) for row in results]
+
+        def read(path: str) -> DataFrame:
+            return examples.spark.read.schema(packed.schema).parquet(path)
+
+        spans = read(folder).groupBy("block_id").agg(F.min("leg"), F.max("leg")).collect()
+        legs_of = {block: range(first, last + 1) for block, first, last in spans}
+        yield BlockRelay(examples.width, legs_of, lambda leg: read(f"{folder}/leg={leg}"))
 
 
 @dataclass(frozen=True, eq=False)
 class GroupRelay:
     """Examples packed for training one model per value of the column ``by``.
 
-    ``short`` holds the groups that fit in one leg. ``long`` holds the others, in ``n_waves``
-    numbered legs each at most; a wave runs the next leg of all of them at once.
+    ``short`` holds the groups that fit in one leg. ``long`` holds the others, in up to ``n_waves``
+    numbered legs each; a wave runs the next leg of all of them at once.
     """
 
     by: str
@@ -102,7 +113,7 @@ class GroupRelay:
     long: DataFrame | None = None
     n_waves: int = 0
 
-    def run(self, rule: AdaptiveRule, start: np.ndarray, epochs: int) -> DataFrame:
+    def run(self, rule: RowRule, start: np.ndarray, epochs: int) -> DataFrame:
         """One row per group: ``by``, ``n_rows`` and the ``state`` after ``epochs`` passes from ``start``."""
         first_state = vec_literal(start)
         state = _after_rows(rule, self.width, epochs)("examples", first_state)
@@ -112,7 +123,7 @@ class GroupRelay:
         states = self.long.groupBy(self.by).agg(F.sum("n_rows").alias("n_rows"), first_state.alias("state"))
         advanced = _after_rows(rule, self.width, 1)("examples", "state").alias("state")
         for wave in [*range(self.n_waves)] * epochs:
-            legs = self.long.where(F.col("wave") == wave).select(self.by, "examples")
+            legs = self.long.where(f"wave = {wave}").select(self.by, "examples")
             # Legs are few rows of much work each, so they must be spread by a shuffle, never broadcast.
             ready = states.hint("merge").join(legs, self.by, "left")
             states = checkpointed(ready.select(self.by, "n_rows", advanced))
@@ -129,11 +140,8 @@ def group_relay(examples: Examples, by: str, reused: bool = False) -> Iterator[G
     rows, long, n_waves = examples.rows, None, 0
     with ExitStack() as resources:
         if examples.screening.n_input > most_rows:
-            sizes = checkpointed(rows.groupBy(by).count().where(F.col("count") > most_rows))
-            n_long, n_long_rows = sizes.selectExpr("count(*)", "sum(count)").first()
-            if n_long:
-                long_rows = lookup_join(rows, sizes.select(by), [by], "left_semi", n_long)
-                rows = lookup_join(rows, sizes.select(by), [by], "left_anti", n_long)
+            rows, long_rows, _, n_long_rows = split_by_size(rows, by, most_rows)
+            if long_rows is not None:
                 in_order = range_sorted(long_rows, [by, *examples.key], n_long_rows // most_rows + 1)
                 folder = resources.enter_context(scratch_folder(examples.spark))
                 long, n_waves = _staged_waves(_packed(in_order, by), by, folder)
@@ -144,14 +152,17 @@ def group_relay(examples: Examples, by: str, reused: bool = False) -> Iterator[G
 
 
 def _staged_waves(packed: DataFrame, by: str, folder: str) -> tuple[DataFrame, int]:
-    """Number each group's legs from 0 and store them by that number, so a wave reads only its own."""
-    packed = checkpointed(packed)
-    firsts = packed.groupBy(by).agg(F.min("leg").alias("_first"), F.max("leg").alias("_last"))
-    n_groups, n_waves = firsts.selectExpr("count(*)", "max(_last - _first) + 1").first()
-    numbered = lookup_join(packed, firsts, [by], "inner", 3 * n_groups)
+    """Number each group's legs from 0 and store them by that number, so that a wave reads only its own."""
+    spark = packed.sparkSession
+    # Range boundaries come from a sample, so the legs must be fixed before they are looked at twice.
+    packed.write.parquet(f"{folder}/legs")
+    legs = spark.read.schema(packed.schema).parquet(f"{folder}/legs")
+    spans = legs.groupBy(by).agg(F.min("leg").alias("_first"), F.max("leg").alias("_last"))
+    n_groups, n_waves = spans.selectExpr("count(*)", "max(_last - _first) + 1").first()
+    numbered = lookup_join(legs, spans, [by], "inner", n_groups, len(spans.columns))
     numbered = numbered.selectExpr(f"`{by}`", "n_rows", "examples", "leg - _first AS wave")
-    numbered.write.parquet(folder, partitionBy="wave")
-    return packed.sparkSession.read.schema(numbered.schema).parquet(folder), n_waves
+    numbered.write.parquet(f"{folder}/waves", partitionBy="wave")
+    return spark.read.schema(numbered.schema).parquet(f"{folder}/waves"), n_waves
 
 
 def _packed(rows: DataFrame, by: str) -> DataFrame:
@@ -159,31 +170,35 @@ def _packed(rows: DataFrame, by: str) -> DataFrame:
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leg = TaskContext.get().partitionId()
-
-        def packed(batch: pa.RecordBatch) -> pa.RecordBatch:
-            runs = to_runs(batch, [by], EXAMPLE_COLUMNS)
+        for batch in _whole_groups(enlarged(batches), by):
+            runs = Runs(side_by_side(batch, EXAMPLE_COLUMNS), run_lengths(batch, [by]))
             examples = pa.array([run.tobytes() for run in runs], pa.binary())
-            group = batch[by].take(runs.starts)
-            return pa.record_batch(
-                {by: group, "n_rows": runs.lengths, "examples": examples, "leg": np.full(len(runs), leg)}
-            )
-
-        open_group = []
-        for batch in enlarged(batches):
-            n_closed = len(batch) - int(run_lengths(batch, [by])[-1])
-            if n_closed or (open_group and open_group[-1][by][-1] != batch[by][0]):
-                yield packed(pa.concat_batches([*open_group, batch[:n_closed]]))
-                open_group = []
-            open_group.append(batch[n_closed:])
-        if open_group:
-            yield packed(pa.concat_batches(open_group))
+            columns = [batch[by].take(runs.starts), runs.lengths, examples, np.full(len(runs), leg)]
+            yield pa.record_batch(columns, names=[by, "n_rows", "examples", "leg"])
 
     types = {by: rows.schema[by].dataType, "n_rows": LongType(), "examples": BinaryType(), "leg": LongType()}
     schema = StructType([StructField(name, kind) for name, kind in types.items()])
     return rows.select(by, *EXAMPLE_COLUMNS).mapInArrow(pack, schema)
 
 
-def _after_rows(rule: AdaptiveRule, width: int, epochs: int) -> Callable[..., Column]:
+def _whole_groups(batches: Iterable[pa.RecordBatch], by: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that end only where a group does."""
+    open_group = []
+    for batch in batches:
+        n_closed = len(batch) - int(run_lengths(batch, [by])[-1])
+        if n_closed or (open_group and open_group[-1][by][-1] != batch[by][0]):
+            yield pa.concat_batches([*open_group, batch[:n_closed]])
+            open_group = []
+        open_group.append(batch[n_closed:])
+    if open_group:
+        yield pa.concat_batches(open_group)
+
+
+def _unpacked(examples: bytes | np.ndarray, width: int) -> Iterator[tuple[float, ...]]:
+    return struct.iter_unpack(f"{width + 1}d", examples)
+
+
+def _after_rows(rule: RowRule, width: int, epochs: int) -> Callable[..., Column]:
     """A function of two columns, packed examples (or null) and a state, that gives the state after them."""
 
     @F.arrow_udf("array<double>")
@@ -192,22 +207,23 @@ def _after_rows(rule: AdaptiveRule, width: int, epochs: int) -> Callable[..., Co
         values = np.frombuffer(b"".join(legs)).reshape(-1, width + 1)
         runs = Runs(values, np.array([len(leg) // (8 * (width + 1)) for leg in legs]))
         states = to_matrix(states)
-        for _ in range(epochs):
-            states = _learn_runs(rule, runs, states)
+        with np.errstate(all="ignore"):
+            for _ in range(epochs):
+                states = _learn_runs(rule, runs, states)
         return to_vectors(states)
 
     return after_rows
 
 
-def _learn_runs(rule: AdaptiveRule, runs: Runs, states: np.ndarray) -> np.ndarray:
+def _learn_runs(rule: RowRule, runs: Runs, states: np.ndarray) -> np.ndarray:
     """Each run's state after one pass: abreast while many runs last, then the few longest one by one."""
     columns, n_done = states[runs.longest_first].T.copy(), 0
-    with np.errstate(all="ignore"):
-        for n_done, rows in enumerate(runs.abreast(MIN_ABREAST), start=1):
-            rule.learn([list(rows)], columns[:, : rows.shape[1]], np.sqrt)
+    for rows in runs.abreast(MIN_ABREAST):
+        rule.learn([list(rows)], columns[:, : rows.shape[1]], np.sqrt)
+        n_done += 1
     states = columns.T[np.argsort(runs.longest_first)]
     for run in np.flatnonzero(runs.lengths > n_done):
         state = states[run].tolist()
-        rule.learn(struct.iter_unpack(f"{runs.values.shape[1]}d", runs[run][n_done:]), state)
+        rule.learn(_unpacked(runs[run][n_done:], runs.values.shape[1] - 1), state)
         states[run] = state
     return states

@@ -93,9 +93,9 @@ def to_vectors(arrays: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, arrays.ravel())
 
 
-def to_runs(batch: pa.RecordBatch, by: Sequence[str], columns: Sequence[str]) -> Runs:
-    """The given columns side by side, cut wherever one of ``by`` changes."""
-    return Runs(np.hstack([to_matrix(batch[name]) for name in columns], dtype=float), run_lengths(batch, by))
+def side_by_side(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """The given columns of numbers and vectors as one matrix."""
+    return np.hstack([to_matrix(batch[name]) for name in columns], dtype=float)
 
 
 def enlarged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

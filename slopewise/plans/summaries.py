@@ -12,13 +12,26 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from slopewise.optimizers import LinearRule, Momentum
+from slopewise.optimizers import LinearRule, Momentum, Optimizer
 from slopewise.plans import affine
 from slopewise.plans.runs import Runs, fold_runs
 
 LANE_WIDTH = 16
 """Up to this many features, many short lanes are faster than matrix products on whole runs."""
 
+MATRIX_WIDTH = 1024
+"""Beyond this many features, summaries that hold a matrix grow too large to keep one per block."""
+
+
+def fits_in_matrix(width: int) -> bool:
+    """Whether vectors of this length can be summarised by moments and maps."""
+    return width <= MATRIX_WIDTH
+
+
+def composable(rule: Optimizer, width: int) -> bool:
+    """Whether the rule's row updates on vectors of this length can be worked into an ``UpdateMap``."""
+    return isinstance(rule, LinearRule) and fits_in_matrix(width)
+
 
 class Summary:
     """An array of fixed ``shape`` that stands for a run of examples."""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import operator
+import threading
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 
 from pyspark import RDD
@@ -12,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType
 
+from slopewise.errors import require_positive
 from slopewise.functions import all_finite, hash_block, is_finite, modulo_block, range_block
-from slopewise.optimizers import require_positive
 
 DEFAULT_BLOCKS = 10
 OK = "ok"
@@ -28,10 +29,16 @@ class Screening:
 
     table: DataFrame
     checks: Mapping[str, Column]
+    _counting: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
-    @cached_property
+    @property
     def n_input(self) -> int:
-        """The number of input rows. For a Parquet table this reads no column."""
+        """The number of input rows, counted once. For a Parquet table this reads no column."""
+        with self._counting:
+            return self._count
+
+    @cached_property
+    def _count(self) -> int:
         return self.table.count()
 
     @property
@@ -74,6 +81,13 @@ class Examples:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def blocks(self) -> range:
+        """The ids of all blocks, empty ones included."""
+        if self.n_blocks is None:
+            raise ValueError("this needs a fixed number of blocks; key ranges are for packing and averaging")
+        return range(self.n_blocks)
+
     def in_blocks(self, n_blocks: int = DEFAULT_BLOCKS) -> Examples:
         """Deal the rows to a fixed number of blocks: by their key, or in turn if there is none."""
         require_positive("n_blocks", n_blocks)

@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slopewise.errors import require_finite
 from slopewise.frames import local_frame
 from slopewise.functions import utc_hour
-from slopewise.model import require_finite, starting_model
+from slopewise.model import starting_model
 from slopewise.optimizers import Batch, BlockBatch
 from slopewise.plans import affine
 from slopewise.plans.moments import moment_sums, moments_of_row
