@@ -10,21 +10,16 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slopewise.functions.expressions import as_column
-
 
 def is_finite(number: Column | str) -> Column:
     """True unless the number is null, NaN or infinite. Spark orders NaN above infinity."""
-    number = as_column(number)
-    return (number > -math.inf) & (number < math.inf)
+    return F.abs(number) < math.inf
 
 
 def all_finite(vector: Column | str) -> Column:
     """True unless the vector is null or holds a null, NaN or infinite element."""
     # array_contains gives null, not false, when it finds nothing in an array that holds a null.
-    vector = as_column(vector)
-    nan, above, below = (F.array_contains(vector, value) for value in (math.nan, math.inf, -math.inf))
-    return ~(nan | above | below)
+    return ~F.array_contains(vector, -math.inf) & (F.coalesce(F.array_max(vector), F.lit(0.0)) < math.inf)
 
 
 def is_vector(vector: Column | str, width: int) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.frames import by_coord
 from slopewise.jobs.inputs import PAIR_WIDTH, POINT_WEIGHTS, pair_examples, point_examples
@@ -25,7 +26,7 @@ def training_history(spark: SparkSession, data_dir: str, output: str | None = No
     trainer = Trainer(point_examples(spark, data_dir).in_blocks())
     table = OutputFolder(spark, output).table("history", HISTORY_SCHEMA)
     for optimizer in (Batch(), BlockBatch(epochs=5), BlockBatch(epochs=3)):
-        table.upsert(trainer.fit(optimizer).history.coalesce(1), "optimizer")
+        table.replace_where(F.col("optimizer") == optimizer.name, trainer.fit(optimizer).history)
     stored = by_coord(table.read(), weight="weights")
     return stored.select("optimizer", "step", "coord", "epoch", "block_id", "weight")
 

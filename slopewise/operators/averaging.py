@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from slopewise.operators.training import Trainer
 from slopewise.optimizers import LinearRule, RowRule
 from slopewise.plans import affine
 from slopewise.plans.pieces import Pieces
-from slopewise.plans.relay import group_relay
+from slopewise.plans.relay import Course, group_relay
 from slopewise.plans.summaries import UpdateMap, composable
 from slopewise.sources.examples import Examples
 
@@ -42,7 +43,11 @@ def fit_averaged(examples: Examples, optimizer: RowRule, start: Model | None = N
     if not isinstance(optimizer, RowRule):
         raise TypeError(f"{optimizer.name} does not update row by row, so there is nothing to average")
     with group_relay(examples, "block_id", reused=optimizer.epochs > 1) as blocks:
-        return _run_epochs(examples, optimizer, start, lambda s: _mean(blocks.run(optimizer, s, 1), "state"))
+
+        def run_epoch(state: np.ndarray) -> BlockMean:
+            return _mean(blocks.run({"state": Course(replace(optimizer, epochs=1), state)}, {}), "state")
+
+        return _run_epochs(examples, optimizer, start, run_epoch)
 
 
 def _run_epochs(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.functions.expressions import UNROLLED_WIDTH
 from slopewise.model import WHOLE_TABLE
 from slopewise.sources.examples import DEFAULT_BLOCKS, Examples, Screening, block_of, column_names
 
@@ -61,9 +62,15 @@ def pack_blocks(examples: Examples) -> DataFrame:
     A block has to fit in one row, so use blocks from ``in_key_ranges``. Copies travel as a count:
     what is gathered is then bounded by the span of keys, and they are spelled out only at the end.
     """
-    fields = ", ".join(f"`{name}`" for name in (*examples.key, "features", "label"))
+    if not examples.key:
+        raise ValueError("packing examples in training order needs a key")
+    features = "first(features)"
+    if examples.width <= UNROLLED_WIDTH:
+        # An aggregate of plain numbers is hashed and compiled; one that holds an array has to sort.
+        features = f"array({', '.join(f'first(get(features, {j}))' for j in range(examples.width))})"
+    fields = ", ".join([*(f"`{name}`" for name in examples.key), f"{features} AS features", "first(label) AS label"])
     counted = examples.rows.groupBy("block_id", *examples.key).agg(
-        F.expr(f"struct(first(struct({fields})) AS example, count(*) AS copies) AS entry")
+        F.expr(f"struct(struct({fields}) AS example, count(*) AS copies) AS entry")
     )
     return counted.groupBy("block_id").agg(
         F.expr("sum(entry.copies) AS n_rows"),

@@ -13,9 +13,9 @@ from slopewise.functions import all_finite, is_finite, vec_literal
 from slopewise.optimizers import LinearRule, RowRule
 from slopewise.plans import affine
 from slopewise.plans.pieces import Pieces
-from slopewise.plans.relay import group_relay
+from slopewise.plans.relay import Course, group_relay
 from slopewise.plans.runs import to_matrix, to_vectors
-from slopewise.plans.summaries import LossFactor, Summary, UpdateMap, composable, squared_error
+from slopewise.plans.summaries import LossFactor, UpdateMap, composable, squared_error
 from slopewise.sources.examples import Examples
 
 
@@ -34,28 +34,24 @@ def fit_groups(
     examples = examples.where(F.col(by).isNotNull())
     width = examples.width
     weights = np.zeros(width) if start_weights is None else np.asarray(start_weights, dtype=float)
-    starts = {rule: np.pad(weights, (0, width * rule.has_memory)) for rule in optimizers}
-    names = {rule: f"_rule_{number}" for number, rule in enumerate(optimizers)}
-
-    linear = {rule: UpdateMap.for_rule(rule, width) for rule in optimizers if composable(rule, width)}
-    summaries: dict[str, Summary] = {names[rule]: update for rule, update in linear.items()}
-    if with_loss:
-        summaries["_factor"] = LossFactor(width)
-    groups = None
-    if summaries:
-        groups = Pieces.by_group(examples, [by]).summarize(summaries)
-        for rule, update in linear.items():
-            state = state_after(update, F.col(names[rule]), vec_literal(starts[rule]), rule.epochs)
-            groups = groups.withColumn(names[rule], state)
-    relayed = [rule for rule in optimizers if rule not in linear]
+    courses = {
+        f"_rule_{number}": Course(rule, np.pad(weights, (0, width * rule.has_memory)))
+        for number, rule in enumerate(optimizers)
+    }
+    updates = {name: UpdateMap.for_rule(rule, width) for name, (rule, _) in courses.items() if composable(rule, width)}
+    relayed = {name: course for name, course in courses.items() if name not in updates}
+    summaries = updates | ({"_factor": LossFactor(width)} if with_loss else {})
     if relayed:
         with group_relay(examples, by) as relay:
-            for rule in relayed:
-                states = relay.run(rule, starts[rule], rule.epochs).withColumnRenamed("state", names[rule])
-                groups = states if groups is None else groups.join(states.drop("n_rows"), by)
+            groups = relay.run(relayed, summaries)
+    else:
+        groups = Pieces.by_group(examples, [by]).summarize(summaries)
+    for name, update in updates.items():
+        rule, start = courses[name]
+        groups = groups.withColumn(name, state_after(update, F.col(name), vec_literal(start), rule.epochs))
 
-    results = ", ".join(f"'{rule.name}', slice({name}, 1, {width})" for rule, name in names.items())
-    models = groups.selectExpr("*", f"stack({len(names)}, {results}) AS (optimizer, weights)")
+    results = ", ".join(f"'{rule.name}', slice({name}, 1, {width})" for name, (rule, _) in courses.items())
+    models = groups.selectExpr("*", f"stack({len(courses)}, {results}) AS (optimizer, weights)")
     measures, sound = ["weights"], all_finite("weights")
     if with_loss:
         models = models.withColumn("mse", _squared_error("_factor", "weights") / F.col("n_rows"))

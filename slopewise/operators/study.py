@@ -45,7 +45,7 @@ def run_study(
         raise ValueError("a study tells its fits apart by the kind of optimizer; use a sweep for settings")
     folder = OutputFolder(examples.spark, output)
     fits = _run(examples, lambda: Trainer(examples).fit_all(optimizers, warm_starts), folder)
-    return weights_side_by_side(histories(fits), names)
+    return weights_side_by_side(histories(fits).coalesce(1), names)
 
 
 def _run(examples: Examples, fit: Callable[[], list[Fit]], folder: OutputFolder | None) -> list[Fit]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -14,11 +15,11 @@ from slopewise.operators.gradients import gradient_sum, gradient_total
 from slopewise.operators.scoring import error_measures
 from slopewise.optimizers import Batch, BlockBatch, LinearRule, MeanRule, MiniBatch, Optimizer, RowRule
 from slopewise.plans import affine
-from slopewise.plans.moments import NATIVE_WIDTH, GroupMoments, Moments
+from slopewise.plans.moments import GroupMoments, Moments
 from slopewise.plans.pieces import Pieces
 from slopewise.plans.relay import BlockRelay, block_relay
 from slopewise.plans.resampling import Resamples, Total
-from slopewise.plans.summaries import Summary, UpdateMap, composable, cross_products, fits_in_matrix
+from slopewise.plans.summaries import LANE_WIDTH, Summary, UpdateMap, composable, cross_products, fits_in_matrix
 from slopewise.sources.examples import Examples
 from slopewise.threads import concurrently
 
@@ -79,40 +80,33 @@ class Trainer:
         A run that continues a model also continues its count of epochs and steps. Raises
         ``NoExamplesError`` without examples, and ``DivergedError`` at the first non-finite step.
         """
-        if not self._needs_relay(optimizer):
-            return self._fit(optimizer, start, until)
-        with block_relay(self.examples) as relay:
-            return self._fit(optimizer, start, until, relay)
+        with self._relay_for([optimizer]) as relay:
+            return self._fit(optimizer, relay, start, until)
 
     def fit_all(
         self, optimizers: Sequence[Optimizer], warm_starts: Mapping[Optimizer, Optimizer] | None = None
     ) -> list[Fit]:
-        """One fit per optimizer. They share passes where they can, and run side by side where not.
+        """One fit per optimizer. They share one sort, and those that need a pass of their own run side by side.
 
         ``warm_starts`` maps an optimizer to the one whose final weights it starts from.
         """
-        spark, warm_starts, fits = self.examples.spark, warm_starts or {}, {}
+        warm_starts, fits = warm_starts or {}, {}
         cold = [optimizer for optimizer in optimizers if optimizer not in warm_starts]
-        relayed = [optimizer for optimizer in cold if self._needs_relay(optimizer)]
-        sampled = [optimizer for optimizer in cold if isinstance(optimizer, MiniBatch)]
-
-        def fit(optimizer: Optimizer, relay: BlockRelay | None = None) -> None:
-            fits[optimizer] = self._fit(optimizer, relay=relay)
-
-        def fit_relayed() -> None:
-            with block_relay(self.examples) as relay:
-                concurrently(spark, *(partial(fit, optimizer, relay) for optimizer in relayed))
-
-        def fit_from_maps() -> None:
-            self.prepare(optimizers)
-            for optimizer in cold:
-                if optimizer not in (*relayed, *sampled):
-                    fit(optimizer)
-
-        calls = [fit_from_maps, *(partial(fit, optimizer) for optimizer in sampled)]
-        concurrently(spark, *([fit_relayed] if relayed else []), *calls)
-        for follower, leader in warm_starts.items():
-            fits[follower] = self.fit(follower, Model(fits[leader].model.weights))
+        alone = [optimizer for optimizer in cold if self._needs_relay(optimizer) or isinstance(optimizer, MiniBatch)]
+        with self._relay_for(optimizers) as relay:
+
+            def fit(optimizer: Optimizer, start: Model | None = None) -> None:
+                fits[optimizer] = self._fit(optimizer, relay, start)
+
+            def fit_together() -> None:
+                self.prepare(optimizers, relay.pieces if relay and relay.stored else None)
+                for optimizer in cold:
+                    if optimizer not in alone:
+                        fit(optimizer)
+
+            concurrently(self.examples.spark, fit_together, *(partial(fit, optimizer) for optimizer in alone))
+            for follower, leader in warm_starts.items():
+                fit(follower, Model(fits[leader].model.weights))
         return [fits[optimizer] for optimizer in optimizers]
 
     def final_weights(self, optimizer: Optimizer, blocks: Iterable[int] | None = None) -> np.ndarray:
@@ -137,17 +131,20 @@ class Trainer:
         self.prepare([optimizer])
         return self._row_effects[UpdateMap.for_rule(optimizer, self.examples.width)]
 
-    def prepare(self, optimizers: Iterable[Optimizer]) -> None:
-        """Work out the block maps of all the linear per-row rules among these in one sorted pass."""
+    def prepare(self, optimizers: Iterable[Optimizer], pieces: Pieces | None = None) -> None:
+        """Work out the block maps of all the linear per-row rules among these in one pass.
+
+        The pass sorts the examples, unless they are at hand as sorted ``pieces``.
+        """
         width = self.examples.width
         wanted = dict.fromkeys(UpdateMap.for_rule(rule, width) for rule in optimizers if composable(rule, width))
         updates = {f"update_{i}": update for i, update in enumerate(wanted) if update not in self._row_effects}
         if not updates:
             return
         # For short vectors the moments cost next to nothing here, and save a scan if they are needed.
-        with_moments = self._moments is None and width <= NATIVE_WIDTH
+        with_moments = self._moments is None and width <= LANE_WIDTH
         summaries = updates | ({"products": cross_products(width)} if with_moments else {})
-        records = self._sorted_pieces(summaries).collect(summaries)
+        records = (pieces or self._sorted_pieces(summaries)).collect(summaries)
         if with_moments:
             self._moments = GroupMoments.of_records(self.examples, "block_id", records)
         for name, update in updates.items():
@@ -158,6 +155,9 @@ class Trainer:
     def _needs_relay(self, optimizer: Optimizer) -> bool:
         return isinstance(optimizer, RowRule) and not composable(optimizer, self.examples.width)
 
+    def _relay_for(self, optimizers: Iterable[Optimizer]) -> AbstractContextManager[BlockRelay | None]:
+        return block_relay(self.examples) if any(map(self._needs_relay, optimizers)) else nullcontext()
+
     def _sorted_pieces(self, summaries: Mapping[str, Summary]) -> Pieces:
         n_bytes = len(self._blocks) * sum(summary.n_bytes for summary in summaries.values())
         if n_bytes <= MIXED_BLOCK_BYTES:
@@ -165,15 +165,11 @@ class Trainer:
         return Pieces.by_group(self.examples, ["block_id"])
 
     def _fit(
-        self,
-        optimizer: Optimizer,
-        start: Model | None = None,
-        until: int | None = None,
-        relay: BlockRelay | None = None,
+        self, optimizer: Optimizer, relay: BlockRelay | None, start: Model | None, until: int | None = None
     ) -> Fit:
         start = starting_model(start, optimizer, self.examples.width)
         visits = self._visits(optimizer, start, until)
-        if relay is not None:
+        if self._needs_relay(optimizer):
             relayed = relay.run(optimizer, start.vector, [visit.block_id for visit in visits])
             outcomes = ((n_rows, n_rows, state) for n_rows, state in relayed)
         elif fits_in_matrix(self.examples.width):

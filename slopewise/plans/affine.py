@@ -27,8 +27,10 @@ def identity(size: int) -> np.ndarray:
 def apply(maps: np.ndarray, states: np.ndarray) -> np.ndarray:
     """``A·s + c``. A zero in the state adds nothing, even where ``A`` has overflowed."""
     with np.errstate(all="ignore"):
-        linear = np.where(states[..., None, :] == 0, 0.0, maps[..., :-1])
-        return (linear @ states[..., None])[..., 0] + maps[..., -1]
+        products = maps[..., :-1] @ states[..., None]
+        if np.isnan(products).any():
+            products = np.where(states[..., None, :] == 0, 0.0, maps[..., :-1]) @ states[..., None]
+        return products[..., 0] + maps[..., -1]
 
 
 def compose(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slopewise.plans.pieces import range_sorted, task_limit
+from slopewise.frames import cached
+from slopewise.plans.layout import range_sorted, task_limit
 from slopewise.sinks.folders import checkpointed
 
 BROADCAST_VALUES = 4_000_000
@@ -17,10 +18,13 @@ BROADCAST_VALUES = 4_000_000
 ROW_OVERHEAD = 6
 """What Spark adds to a row with a few arrays or structs in it, counted in numbers."""
 
-PAGE_VERSIONS = 127
-"""The most versions of one key that are gathered in one row; seven probes find any of them."""
+SALTS_PER_TASK = 8
+"""Parts of a hot key land on tasks by hash, so each must be well below one task's share to even out."""
 
-PAGES_PER_TASK = 1024
+PAGE_VERSIONS = 4095
+"""The most versions of one key that are gathered in one row; twelve probes find any of them."""
+
+PAGES_PER_TASK = 64
 
 
 def lookup_join(
@@ -29,9 +33,9 @@ def lookup_join(
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
     The caller has measured that the table holds at most ``n_entries`` entries of ``entry_size``
-    numbers. If that is small, it is broadcast. Otherwise both sides are shuffled, and a key with
-    more than one task's share of the rows is split over as many tasks as it needs. ``how`` is a
-    join that keeps no unmatched row of the table: inner, left, left_semi or left_anti.
+    numbers. If that is small, it is broadcast. Otherwise both sides are shuffled, and the rows of
+    a frequent key are salted over as many tasks as they need. ``how`` is a join that keeps no
+    unmatched row of the table: inner, left, left_semi or left_anti.
     """
     spark = rows.sparkSession
     broadcasts_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
@@ -53,11 +57,18 @@ def lookup_join(
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more than one task's share of the rows, of which there are fewer than tasks."""
+    """The keys that have to be split, with their number of parts ``_n_salts``.
+
+    Of ``n`` rows, only the ``k`` most frequent keys can have more than ``n / k``. So one count finds
+    all that matter, and their number is bounded by that of the tasks.
+    """
     spark = rows.sparkSession
-    share = rows.count() // task_limit(spark) + 1
-    hot = rows.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {share})) AS _n_salts")).where("_n_salts > 1")
-    return spark.createDataFrame(hot.toArrow(), hot.schema)
+    n_parts = SALTS_PER_TASK * task_limit(spark)
+    ranking = rows.groupBy(*on).agg(F.expr("count(*) AS _size")).orderBy(F.desc("_size"))
+    largest = ranking.limit(n_parts).toArrow()
+    part_size = sum(largest["_size"].to_pylist()) // n_parts + 1
+    hot = spark.createDataFrame(largest, ranking.schema).where(f"_size > {part_size}")
+    return hot.selectExpr("* EXCEPT (_size)", f"int(ceil(_size / {part_size})) AS _n_salts")
 
 
 class SizeSplit(NamedTuple):
@@ -67,18 +78,20 @@ class SizeSplit(NamedTuple):
     large: DataFrame | None
     n_rows: int
     n_large_rows: int
+    largest_size: int
 
 
 def split_by_size(rows: DataFrame, key: str, most_rows: int) -> SizeSplit:
     """Tell the groups of up to ``most_rows`` rows from the larger ones. The key must not be null."""
     sizes = rows.groupBy(key).agg(F.count("*").alias("_size")).selectExpr("*", f"_size > {most_rows} AS _large")
-    totals = sizes.selectExpr("sum(_size)", "sum(if(_large, _size, 0))", "count_if(_large)").first()
-    n_rows, n_large_rows, n_large = (total or 0 for total in totals)
-    if not n_large:
-        return SizeSplit(rows, None, n_rows, 0)
-    large_keys = checkpointed(sizes.where("_large").select(key))
+    with cached(sizes):
+        totals = sizes.selectExpr("sum(_size)", "sum(if(_large, _size, 0))", "max(_size)", "count_if(_large)")
+        *measures, n_large = (total or 0 for total in totals.first())
+        if not n_large:
+            return SizeSplit(rows, None, *measures)
+        large_keys = checkpointed(sizes.where("_large").select(key))
     small, large = (lookup_join(rows, large_keys, [key], how, n_large, 1) for how in ("left_anti", "left_semi"))
-    return SizeSplit(small, large, n_rows, n_large_rows)
+    return SizeSplit(small, large, *measures)
 
 
 def as_of_join(
@@ -107,11 +120,12 @@ def as_of_join(
         rows = as_of_join(rows, firsts, key, at, order, len(firsts.columns))
         rows = rows.withColumn(page, F.coalesce(f"version.{page}", only_page)).drop("version")
         pages = pages.withColumn(page, only_page).unionByName(several)
-    found = lookup_join(rows, pages, on, "left", keys.n_rows, version_size).withColumn("_last", F.lit(-1))
-    for power in reversed(range(PAGE_VERSIONS.bit_length())):
+    pages = pages.withColumn("_times", F.col("_entries")[order[0]])
+    found = lookup_join(rows, pages, on, "left", keys.n_rows, version_size + 1).withColumn("_last", F.lit(-1))
+    for power in reversed(range(min(keys.largest_size, PAGE_VERSIONS).bit_length())):
         probe = f"_last + {2**power}"
-        found = found.withColumn("_last", F.expr(f"if(get(_entries, {probe}).`{order[0]}` <= `{at}`, {probe}, _last)"))
-    return found.selectExpr("*", "get(_entries, _last) AS version").drop("_entries", "_last", *on[1:])
+        found = found.withColumn("_last", F.expr(f"if(get(_times, {probe}) <= `{at}`, {probe}, _last)"))
+    return found.selectExpr("*", "get(_entries, _last) AS version").drop("_entries", "_times", "_last", *on[1:])
 
 
 def _with_page_numbers(

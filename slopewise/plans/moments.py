@@ -22,8 +22,8 @@ from slopewise.plans.pieces import Pieces
 from slopewise.plans.summaries import LossFactor, cross_products, squared_error
 from slopewise.sources.examples import Examples
 
-NATIVE_WIDTH = 12
-"""Up to this many features the sums fit in one compiled Spark aggregate; beyond it BLAS is faster."""
+NATIVE_WIDTH = 4
+"""Up to this many features a plain Spark aggregate gives the sums sooner; beyond it a matrix product does."""
 
 TRUSTED_SHARE = 1e-6
 """A loss below this share of the terms that it is the difference of has lost too many digits."""

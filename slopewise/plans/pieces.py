@@ -8,6 +8,7 @@ spans a third of the pieces.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -16,46 +17,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from slopewise.plans.layout import range_sorted, rows_of_known_size, sort_tasks, task_limit
+from slopewise.plans.packing import packed_summary
 from slopewise.plans.runs import Runs, enlarged, fold_runs, run_lengths, side_by_side, to_matrix, to_vectors
 from slopewise.plans.summaries import Summary
-from slopewise.sources.examples import Examples
+from slopewise.sources.examples import EXAMPLE_COLUMNS, Examples
 
 MERGE_BYTES = 64 << 20
 """The most bytes of unmerged summaries that are brought together in one place."""
 
-EXAMPLE_COLUMNS = ("features", "label")
-
-
-def task_limit(spark: SparkSession) -> int:
-    """The most partitions that a shuffle of this session has, or its number of cores if that is more."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(initial or 0), int(usual), spark.sparkContext.defaultParallelism)
-
-
-def range_sorted(rows: DataFrame, order: Sequence[str], n_partitions: int | None = None) -> DataFrame:
-    """``rows`` in ascending order, nulls last, in partitions of about equal size.
-
-    Rows that tie are split by the partition they came from, so even a flood of copies is spread,
-    and a retried task still sends every row to the same place.
-    """
-    ascending = [F.asc_nulls_last(name) for name in order]
-    count = [] if n_partitions is None else [n_partitions]
-    return (
-        rows.selectExpr("*", "spark_partition_id() AS _origin")
-        .repartitionByRange(*count, *ascending, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*ascending)
-    )
-
 
 @dataclass(frozen=True, eq=False)
 class Pieces:
-    """Examples laid out for summarising the groups that the columns ``by`` tell apart.
+    """Examples of ``width`` features in up to ``n_pieces`` partitions, grouped by the columns ``by``.
 
     Either each group's rows are consecutive, or up to ``n_mixed`` groups are mixed in every piece.
     Summaries see the ``columns`` side by side. If groups are mixed and ``by`` is a single array
@@ -63,6 +41,8 @@ class Pieces:
     """
 
     rows: DataFrame
+    width: int
+    n_pieces: int
     by: tuple[str, ...]
     n_mixed: int = 1
     columns: tuple[str, ...] = EXAMPLE_COLUMNS
@@ -70,19 +50,21 @@ class Pieces:
     @classmethod
     def as_stored(cls, examples: Examples, by: Sequence[str] = (), n_groups: int = 1) -> Pieces:
         """A few groups, with rows in the order in which they are read. Needs no shuffle."""
-        return cls(examples.rows.coalesce(task_limit(examples.spark)), tuple(by), n_groups)
+        n_pieces = task_limit(examples.spark)
+        return cls(examples.rows.coalesce(n_pieces), examples.width, n_pieces, tuple(by), n_groups)
 
     @classmethod
     def by_key(cls, examples: Examples, by: Sequence[str] = (), n_groups: int = 1) -> Pieces:
         """A few groups, with rows in the order of their key."""
         if not examples.key:
             return cls.as_stored(examples, by, n_groups)
-        return cls(range_sorted(examples.rows, examples.key), tuple(by), n_groups)
+        n_pieces = sort_tasks(examples)
+        return cls(range_sorted(examples.rows, examples.key, n_pieces), examples.width, n_pieces, tuple(by), n_groups)
 
     @classmethod
     def by_group(cls, examples: Examples, by: Sequence[str]) -> Pieces:
         """Any number of groups, each with its rows in the order of their key."""
-        return cls(range_sorted(examples.rows, [*by, *examples.key]), tuple(by))
+        return cls.by_key(examples.ordered_by(*by), by)
 
     def summarize(self, summaries: Mapping[str, Summary], last: Sequence[str] = ()) -> DataFrame:
         """One row per group: ``by``, the ``last`` columns of its last row, ``n_rows`` and the summaries.
@@ -90,14 +72,15 @@ class Pieces:
         Each summary is a flattened ``array<double>`` under its name.
         """
         merger = _Merger(self.by, tuple(last), dict(summaries))
-        partials = self._thinned(self._partials(merger), merger, merger.fan_in)
-        return _merge_neighbours(partials, merger, "0L").drop("piece")
+        return _merge_neighbours(self._thinned(merger, merger.fan_in), merger, "0L").drop("piece")
 
     def collect(self, summaries: Mapping[str, Summary]) -> list[dict[str, Any]]:
         """The same as local records in ascending order of ``by``, for groups whose number is bounded."""
         merger = _Merger(self.by, (), dict(summaries))
         affordable = max(1, MERGE_BYTES // (merger.n_bytes * self.n_mixed))
-        partials = self._thinned(self._partials(merger), merger, affordable).toArrow()
+        longest_row = max(self._row_bytes, merger.n_bytes if self.n_pieces > affordable else 0)
+        with rows_of_known_size(self.rows.sparkSession, longest_row):
+            partials = self._thinned(merger, affordable).toArrow()
         if not partials.num_rows:
             return []
         in_order = partials.sort_by([(name, "ascending") for name in (*self.by, "piece")])
@@ -110,6 +93,10 @@ class Pieces:
         """The one record of examples that are not grouped, or None if there are no examples."""
         return next(iter(self.collect(summaries)), None)
 
+    @property
+    def _row_bytes(self) -> float:
+        return 8 * (self.width + len(self.by) + len(self.columns))
+
     def _partials(self, merger: _Merger) -> DataFrame:
         """One row per piece and group."""
         columns, mixed = self.columns, self.n_mixed > 1
@@ -126,15 +113,25 @@ class Pieces:
         types |= dict.fromkeys(merger.summaries, ArrayType(DoubleType()))
         return rows.mapInArrow(summarize_piece, StructType([StructField(*field) for field in types.items()]))
 
-    def _thinned(self, partials: DataFrame, merger: _Merger, most_pieces: int) -> DataFrame:
-        """Merge neighbouring pieces on the executors until at most ``most_pieces`` are left."""
-        n_pieces = task_limit(self.rows.sparkSession)
+    def _thinned(self, merger: _Merger, most_pieces: int) -> DataFrame:
+        """The partial summaries, with neighbours merged on the executors until ``most_pieces`` or fewer are left."""
+        partials, n_pieces = self._partials(merger), self.n_pieces
         while n_pieces > most_pieces:
             partials = _merge_neighbours(partials, merger, f"piece div {merger.fan_in}")
-            n_pieces = -(-n_pieces // merger.fan_in)
+            n_pieces = math.ceil(n_pieces / merger.fan_in)
         return partials
 
 
+class PackedPieces(Pieces):
+    """Pieces whose ``rows`` come from ``pack``, so that they need no further sort."""
+
+    _row_bytes = math.inf
+
+    def _partials(self, merger: _Merger) -> DataFrame:
+        summaries = (packed_summary(summary, self.width).alias(name) for name, summary in merger.summaries.items())
+        return self.rows.select(*self.by, "piece", "n_rows", *summaries)
+
+
 def _merge_neighbours(partials: DataFrame, merger: _Merger, new_piece: str) -> DataFrame:
     """One level of the tree: merge, per group, the pieces that get the same new number."""
     within_piece = replace(merger, by=(*merger.by, "piece"))
@@ -161,7 +158,8 @@ class _Merger:
 
     @property
     def n_bytes(self) -> int:
-        return sum(summary.n_bytes for summary in self.summaries.values())
+        """The size of one group's count and summaries."""
+        return 8 + sum(summary.n_bytes for summary in self.summaries.values())
 
     @property
     def fan_in(self) -> int:

@@ -8,48 +8,57 @@ the time for one model grows with its rows. Different models run side by side.
 
 from __future__ import annotations
 
+import math
 import struct
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import dataclass, replace
+from itertools import groupby, product
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from slopewise.frames import cached
 from slopewise.functions import vec_literal
 from slopewise.optimizers import RowRule
 from slopewise.plans.joins import lookup_join, split_by_size
-from slopewise.plans.pieces import EXAMPLE_COLUMNS, range_sorted
-from slopewise.plans.runs import Runs, enlarged, run_lengths, side_by_side, to_matrix, to_vectors
+from slopewise.plans.layout import range_sorted, rows_of_known_size, sort_tasks
+from slopewise.plans.packing import pack, packed_summary, unpack
+from slopewise.plans.pieces import PackedPieces
+from slopewise.plans.runs import Runs, to_matrix, to_vectors
+from slopewise.plans.summaries import Summary
 from slopewise.sinks.folders import checkpointed, scratch_folder
 from slopewise.sources.examples import Examples
 
-LEG_VALUES = 1 << 20
-"""How many numbers a leg holds: enough work to outweigh the cost of a Spark job."""
+SHORT_VALUES = 1 << 20
+"""A model's examples that come to no more numbers than this are sorted and learned from in one go."""
 
-MIN_ABREAST = 24
-"""With fewer models than this in a task, plain floats are faster than NumPy arrays."""
+LEG_VALUES = 1 << 21
+"""About how many numbers a leg holds: enough work to outweigh the cost of a Spark job."""
 
+MOST_LEG_PIECES = 8
+"""While there are fewer legs than cores, up to this many tasks share the sorting of one."""
 
-def leg_rows(width: int) -> int:
-    """How many examples a leg holds."""
-    return max(1, LEG_VALUES // (width + 1))
+MIN_ABREAST = 24
+"""With fewer models than this in a task, plain floats are faster than NumPy arrays."""
 
 
 @dataclass(frozen=True, eq=False)
 class BlockRelay:
-    """Examples packed for taking one model through their blocks: which legs a block lies in, and their rows."""
+    """Examples packed for taking one model through their blocks, and the legs that each block lies in.
 
-    width: int
+    A leg is ``leg_pieces`` consecutive pieces. If these are ``stored``, other rules can share their sort.
+    """
+
+    pieces: PackedPieces
     legs_of: Mapping[int, range]
-    read_leg: Callable[[int], DataFrame]
+    leg_pieces: int = 1
+    stored: bool = False
 
     def run(self, rule: RowRule, start: np.ndarray, blocks: Sequence[int]) -> list[tuple[int, np.ndarray]]:
         """Visit these blocks in turn; gives each visit's number of rows and the state after it."""
@@ -65,70 +74,92 @@ class BlockRelay:
 
     def _run_leg(self, leg: int, rule: RowRule, start: np.ndarray, blocks: Sequence[int]) -> list[Row]:
         """One task: visit the parts of these blocks that lie in the leg."""
-        width = self.width
+        width = self.pieces.width
 
         def visit_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = {part["block_id"]: part for batch in batches for part in batch.to_pylist()}
+            parts_of = defaultdict(list)
+            for part in sorted((part for batch in batches for part in batch.to_pylist()), key=itemgetter("piece")):
+                parts_of[part["block_id"]].append(part)
             state, results = start.tolist(), []
             for block in blocks:
-                part = parts.get(block, {"n_rows": 0, "examples": b""})
-                rule.learn(_unpacked(part["examples"], width), state)
-                results.append({"n_rows": part["n_rows"], "state": list(state)})
+                for part in parts_of[block]:
+                    rule.learn(_as_tuples(part["examples"], width), state)
+                results.append({"n_rows": sum(part["n_rows"] for part in parts_of[block]), "state": list(state)})
             yield pa.RecordBatch.from_pylist(results)
 
-        rows = self.read_leg(leg).coalesce(1)
-        return rows.mapInArrow(visit_blocks, "n_rows bigint, state array<double>").collect()
+        rows = self.pieces.rows.where(f"piece div {self.leg_pieces} = {leg}").coalesce(1)
+        # A leg is bounded as a whole, so no batch needs measuring.
+        with rows_of_known_size(rows.sparkSession, 0):
+            return rows.mapInArrow(visit_blocks, "n_rows bigint, state array<double>").collect()
 
 
 @contextmanager
 def block_relay(examples: Examples) -> Iterator[BlockRelay]:
     """Sort and pack ``examples`` once, in parallel, for any number of runs inside the block."""
-    n_legs = examples.screening.n_input // leg_rows(examples.width) + 1
-    packed = _packed(range_sorted(examples.rows, ["block_id", *examples.key], n_legs), "block_id")
-    if n_legs == 1:
-        yield BlockRelay(examples.width, dict.fromkeys(examples.blocks, range(1)), lambda _: packed)
+    n_values = examples.screening.n_input * (examples.width + 1)
+    if n_values <= SHORT_VALUES:
+        yield BlockRelay(_packed(examples, "block_id", 1), dict.fromkeys(examples.blocks, range(1)))
         return
+    n_legs = math.ceil(n_values / LEG_VALUES)
+    leg_pieces = min(math.ceil(sort_tasks(examples) / n_legs), MOST_LEG_PIECES)
     with scratch_folder(examples.spark) as folder:
-        packed.write.parquet(folder, partitionBy="leg")
+        pieces = _stored(_packed(examples, "block_id", n_legs * leg_pieces), folder)
+        spans = pieces.rows.groupBy("block_id").agg(F.min("piece"), F.max("piece")).collect()
+        legs_of = {block: range(first // leg_pieces, last // leg_pieces + 1) for block, first, last in spans}
+        yield BlockRelay(pieces, legs_of, leg_pieces, stored=True)
+
 
-        def read(path: str) -> DataFrame:
-            return examples.spark.read.schema(packed.schema).parquet(path)
+class Course(NamedTuple):
+    """A rule, to be run for its epochs, and the state that every group starts it from."""
 
-        spans = read(folder).groupBy("block_id").agg(F.min("leg"), F.max("leg")).collect()
-        legs_of = {block: range(first, last + 1) for block, first, last in spans}
-        yield BlockRelay(examples.width, legs_of, lambda leg: read(f"{folder}/leg={leg}"))
+    rule: RowRule
+    start: np.ndarray
 
 
 @dataclass(frozen=True, eq=False)
 class GroupRelay:
     """Examples packed for training one model per value of the column ``by``.
 
-    ``short`` holds the groups that fit in one leg. ``long`` holds the others, in up to ``n_waves``
-    numbered legs each; a wave runs the next leg of all of them at once.
+    ``short`` holds the groups that fit in one row. ``long`` holds the others, with each group's legs
+    numbered from 0 as its pieces; a *wave* runs the next leg of all of them at once.
     """
 
     by: str
     width: int
     short: DataFrame
-    long: DataFrame | None = None
-    n_waves: int = 0
-
-    def run(self, rule: RowRule, start: np.ndarray, epochs: int) -> DataFrame:
-        """One row per group: ``by``, ``n_rows`` and the ``state`` after ``epochs`` passes from ``start``."""
-        first_state = vec_literal(start)
-        state = _after_rows(rule, self.width, epochs)("examples", first_state)
-        finished = self.short.select(self.by, "n_rows", state.alias("state"))
+    long: PackedPieces | None = None
+
+    def run(self, courses: Mapping[str, Course], summaries: Mapping[str, Summary]) -> DataFrame:
+        """One row per group: ``by``, ``n_rows``, and under their names the courses' final states and the summaries."""
+        starts = {name: vec_literal(course.start) for name, course in courses.items()}
+        results = {name: packed_summary(summary, self.width) for name, summary in summaries.items()}
+        results |= {name: self._after(rule, starts[name], rule.epochs) for name, (rule, _) in courses.items()}
+        finished = self.short.withColumns(results).select(self.by, "n_rows", *results)
         if self.long is None:
             return finished
-        states = self.long.groupBy(self.by).agg(F.sum("n_rows").alias("n_rows"), first_state.alias("state"))
-        advanced = _after_rows(rule, self.width, 1)("examples", "state").alias("state")
-        for wave in [*range(self.n_waves)] * epochs:
-            legs = self.long.where(f"wave = {wave}").select(self.by, "examples")
+        states = self.long.summarize(summaries).withColumns(starts)
+        n_epochs = max(rule.epochs for rule, _ in courses.values())
+        for epoch, wave in product(range(n_epochs), range(self.long.n_pieces)):
+            legs = self.long.rows.where(f"piece = {wave}").select(self.by, "examples")
+            going = {name: self._after(rule, F.col(name)) for name, (rule, _) in courses.items() if epoch < rule.epochs}
             # Legs are few rows of much work each, so they must be spread by a shuffle, never broadcast.
-            ready = states.hint("merge").join(legs, self.by, "left")
-            states = checkpointed(ready.select(self.by, "n_rows", advanced))
+            states = checkpointed(states.hint("merge").join(legs, self.by, "left").withColumns(going).drop("examples"))
         return finished.unionByName(states)
 
+    def _after(self, rule: RowRule, state: Column, epochs: int = 1) -> Column:
+        """The state after each row's packed ``examples``, which may be null."""
+        width = self.width
+
+        @F.arrow_udf("array<double>")
+        def after_rows(examples: pa.Array, states: pa.Array) -> pa.Array:
+            runs, states = unpack(examples, width), to_matrix(states)
+            with np.errstate(all="ignore"):
+                for _ in range(epochs):
+                    states = _learn_runs(rule, runs, states)
+            return to_vectors(states)
+
+        return after_rows("examples", state)
+
 
 @contextmanager
 def group_relay(examples: Examples, by: str, reused: bool = False) -> Iterator[GroupRelay]:
@@ -136,83 +167,49 @@ def group_relay(examples: Examples, by: str, reused: bool = False) -> Iterator[G
 
     Results of ``run`` stay valid after the block.
     """
-    most_rows = leg_rows(examples.width)
-    rows, long, n_waves = examples.rows, None, 0
+    most_rows = max(1, SHORT_VALUES // (examples.width + 1))
+    rows, long = examples.rows, None
     with ExitStack() as resources:
         if examples.screening.n_input > most_rows:
-            rows, long_rows, _, n_long_rows = split_by_size(rows, by, most_rows)
-            if long_rows is not None:
-                in_order = range_sorted(long_rows, [by, *examples.key], n_long_rows // most_rows + 1)
+            groups = split_by_size(rows, by, most_rows)
+            if groups.large is not None:
                 folder = resources.enter_context(scratch_folder(examples.spark))
-                long, n_waves = _staged_waves(_packed(in_order, by), by, folder)
-        short = _packed(rows.repartition(by).sortWithinPartitions(by, *examples.key), by)
+                n_legs = math.ceil(groups.n_large_rows * (examples.width + 1) / LEG_VALUES)
+                rows, long = groups.small, _in_waves(examples.with_rows(groups.large), by, n_legs, folder)
+        short = pack(rows.repartition(by).sortWithinPartitions(by, *map(F.asc_nulls_last, examples.key)), by)
         if reused:
             resources.enter_context(cached(short))
-        yield GroupRelay(by, examples.width, short, long, n_waves)
+        yield GroupRelay(by, examples.width, short, long)
 
 
-def _staged_waves(packed: DataFrame, by: str, folder: str) -> tuple[DataFrame, int]:
+def _in_waves(examples: Examples, by: str, n_legs: int, folder: str) -> PackedPieces:
     """Number each group's legs from 0 and store them by that number, so that a wave reads only its own."""
-    spark = packed.sparkSession
     # Range boundaries come from a sample, so the legs must be fixed before they are looked at twice.
-    packed.write.parquet(f"{folder}/legs")
-    legs = spark.read.schema(packed.schema).parquet(f"{folder}/legs")
-    spans = legs.groupBy(by).agg(F.min("leg").alias("_first"), F.max("leg").alias("_last"))
+    legs = _stored(_packed(examples, by, n_legs), f"{folder}/legs")
+    spans = legs.rows.groupBy(by).agg(F.min("piece").alias("_first"), F.max("piece").alias("_last"))
     n_groups, n_waves = spans.selectExpr("count(*)", "max(_last - _first) + 1").first()
-    numbered = lookup_join(legs, spans, [by], "inner", n_groups, len(spans.columns))
-    numbered = numbered.selectExpr(f"`{by}`", "n_rows", "examples", "leg - _first AS wave")
-    numbered.write.parquet(f"{folder}/waves", partitionBy="wave")
-    return spark.read.schema(numbered.schema).parquet(f"{folder}/waves"), n_waves
-
-
-def _packed(rows: DataFrame, by: str) -> DataFrame:
-    """One row per partition (``leg``) and group, with the group's sorted ``examples`` as raw doubles."""
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leg = TaskContext.get().partitionId()
-        for batch in _whole_groups(enlarged(batches), by):
-            runs = Runs(side_by_side(batch, EXAMPLE_COLUMNS), run_lengths(batch, [by]))
-            examples = pa.array([run.tobytes() for run in runs], pa.binary())
-            columns = [batch[by].take(runs.starts), runs.lengths, examples, np.full(len(runs), leg)]
-            yield pa.record_batch(columns, names=[by, "n_rows", "examples", "leg"])
-
-    types = {by: rows.schema[by].dataType, "n_rows": LongType(), "examples": BinaryType(), "leg": LongType()}
-    schema = StructType([StructField(name, kind) for name, kind in types.items()])
-    return rows.select(by, *EXAMPLE_COLUMNS).mapInArrow(pack, schema)
-
-
-def _whole_groups(batches: Iterable[pa.RecordBatch], by: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that end only where a group does."""
-    open_group = []
-    for batch in batches:
-        n_closed = len(batch) - int(run_lengths(batch, [by])[-1])
-        if n_closed or (open_group and open_group[-1][by][-1] != batch[by][0]):
-            yield pa.concat_batches([*open_group, batch[:n_closed]])
-            open_group = []
-        open_group.append(batch[n_closed:])
-    if open_group:
-        yield pa.concat_batches(open_group)
-
-
-def _unpacked(examples: bytes | np.ndarray, width: int) -> Iterator[tuple[float, ...]]:
-    return struct.iter_unpack(f"{width + 1}d", examples)
+    numbered = lookup_join(legs.rows, spans, [by], "inner", n_groups, len(spans.columns))
+    numbered = numbered.selectExpr(f"`{by}`", "n_rows", "examples", "piece - _first AS piece")
+    return _stored(replace(legs, rows=numbered, n_pieces=n_waves), f"{folder}/waves")
+
 
+def _packed(examples: Examples, by: str, n_pieces: int) -> PackedPieces:
+    rows = pack(range_sorted(examples.rows, [by, *examples.key], n_pieces), by)
+    return PackedPieces(rows, examples.width, n_pieces, (by,))
 
-def _after_rows(rule: RowRule, width: int, epochs: int) -> Callable[..., Column]:
-    """A function of two columns, packed examples (or null) and a state, that gives the state after them."""
 
-    @F.arrow_udf("array<double>")
-    def after_rows(examples: pa.Array, states: pa.Array) -> pa.Array:
-        legs = [leg or b"" for leg in examples.to_pylist()]
-        values = np.frombuffer(b"".join(legs)).reshape(-1, width + 1)
-        runs = Runs(values, np.array([len(leg) // (8 * (width + 1)) for leg in legs]))
-        states = to_matrix(states)
-        with np.errstate(all="ignore"):
-            for _ in range(epochs):
-                states = _learn_runs(rule, runs, states)
-        return to_vectors(states)
+def _stored(pieces: PackedPieces, folder: str) -> PackedPieces:
+    """The same pieces, each written to a subfolder of its own and read from there."""
+    spark = pieces.rows.sparkSession
+    with rows_of_known_size(spark, 8 * (pieces.width + 1)):
+        # Raw doubles barely compress, and reading them back is on the one path that cannot be spread out.
+        writer = pieces.rows.write.option("parquet.enable.dictionary", False)
+        writer.parquet(folder, partitionBy="piece", compression="none")
+    return replace(pieces, rows=spark.read.schema(pieces.rows.schema).parquet(folder))
 
-    return after_rows
+
+def _as_tuples(examples: bytes | np.ndarray, width: int) -> Iterator[tuple[float, ...]]:
+    return struct.iter_unpack(f"{width + 1}d", examples)
 
 
 def _learn_runs(rule: RowRule, runs: Runs, states: np.ndarray) -> np.ndarray:
@@ -224,6 +221,6 @@ def _learn_runs(rule: RowRule, runs: Runs, states: np.ndarray) -> np.ndarray:
     states = columns.T[np.argsort(runs.longest_first)]
     for run in np.flatnonzero(runs.lengths > n_done):
         state = states[run].tolist()
-        rule.learn(_unpacked(runs[run][n_done:], runs.values.shape[1] - 1), state)
+        rule.learn(_as_tuples(runs[run][n_done:], runs.values.shape[1] - 1), state)
         states[run] = state
     return states

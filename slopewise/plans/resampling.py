@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from slopewise.functions.expressions import UNROLLED_WIDTH
 from slopewise.functions.poisson import UNIFORM_BITS, keyed_uniform, poisson_table
 from slopewise.plans.moments import Moments
-from slopewise.plans.pieces import EXAMPLE_COLUMNS, Pieces
+from slopewise.plans.pieces import Pieces
 from slopewise.plans.summaries import Reduction
-from slopewise.sources.examples import Examples
+from slopewise.sources.examples import EXAMPLE_COLUMNS, Examples
 
 # The increment and the (shift, multiplier) steps of SplitMix64 (Steele, Lea and Flood, 2014).
 SPLITMIX_INCREMENT = 0x9E3779B97F4A7C15

@@ -22,13 +22,12 @@ def set_aside(screening: Screening, folder: OutputFolder | None = None, n_used:
     if folder is not None:
         folder.table("rejected").replace(screening.rejected)
     if n_used is not None:
-        n_rejected = screening.n_input - n_used
+        n_input, n_rejected = screening.n_input, screening.n_input - n_used
     elif folder is not None:
-        n_rejected = folder.table("rejected", "status string").read().count()
+        n_input, n_rejected = screening.n_input, folder.table("rejected", "status string").read().count()
     else:
-        n_rejected = screening.rejected.count()
-    level = logging.WARNING if n_rejected else logging.INFO
-    log.log(level, "set aside %d of %d rows as unusable", n_rejected, screening.n_input)
+        n_input, n_rejected = screening.table.agg(F.count("*"), F.count_if(screening.status != OK)).first()
+    log.log(logging.WARNING if n_rejected else logging.INFO, "set aside %d of %d rows as unusable", n_rejected, n_input)
     return n_rejected
 
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from slopewise.frames import cached
 from slopewise.sinks import files
 
 COMMIT_MARKER = "_COMMITTED"
@@ -22,8 +21,8 @@ class VersionedTable:
 
     Nothing is overwritten, so a writer that dies leaves the table as it was. A stream passes its
     batch id as ``version``: a replayed batch then takes the place of its first attempt instead of
-    adding to it. A table has one writer at a time, and is used either with ``replace``, ``upsert``
-    and ``read``, or with ``append`` and ``read_appended``.
+    adding to it. A table has one writer at a time. If it is written with ``append``, its versions
+    are parts and ``read_appended`` gives the whole; otherwise each version is a whole snapshot.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
@@ -32,17 +31,17 @@ class VersionedTable:
         self._schema = schema
         self._own_snapshots: list[str] = []
 
-    def exists(self) -> bool:
-        """Whether any version is complete."""
-        return bool(self._versions())
+    def exists(self, before: int | None = None) -> bool:
+        """Whether any version, or any below ``before``, is complete."""
+        return bool(self._versions(before))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest below ``before``; no rows if there is none."""
         return self._load(list(self._versions(before).values())[-1:])
 
-    def read_appended(self) -> DataFrame:
-        """The rows of all versions together."""
-        return self._load(list(self._versions().values()))
+    def read_appended(self, before: int | None = None) -> DataFrame:
+        """The rows of all versions together, or of all below ``before``."""
+        return self._load(list(self._versions(before).values()))
 
     def append(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to those that ``read_appended`` gives."""
@@ -54,14 +53,19 @@ class VersionedTable:
         if len(self._own_snapshots) > KEPT_SNAPSHOTS:
             files.remove_own_folder(self.spark, self._own_snapshots.pop(0))
 
+    def replace_where(self, outdated: Column, rows: DataFrame, version: int | None = None) -> None:
+        """Put ``rows`` in the place of those that are ``outdated``, in a table small enough for one file."""
+        if self.exists(version):
+            rows = self.read(version).where(~outdated.eqNullSafe(True)).unionByName(rows)
+        self.replace(rows.coalesce(1), version)
+
     def upsert(self, changes: DataFrame, key: str, version: int | None = None) -> None:
-        """Put ``changes`` in the place of all rows that have one of their keys, and keep the others."""
-        if not self._versions(version):
-            self.replace(changes, version)
-            return
-        with cached(changes):
-            kept = self.read(version).join(changes.select(key), key, "left_anti")
-            self.replace(changes.unionByName(kept).hint("rebalance"), version)
+        """Put each row of ``changes`` in the place of the one with its key, or add it."""
+        if self.exists(version):
+            both = changes.selectExpr("*", "0 AS _age").unionByName(self.read(version).selectExpr("*", "1 AS _age"))
+            place = f"row_number() OVER (PARTITION BY `{key}` ORDER BY _age) AS _place"
+            changes = both.selectExpr("*", place).where("_place = 1").drop("_age", "_place")
+        self.replace(changes, version)
 
     def _commit(self, rows: DataFrame, version: int | None, partition_by: Sequence[str]) -> str:
         if version is None:

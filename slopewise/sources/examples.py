@@ -17,6 +17,7 @@ from slopewise.errors import require_positive
 from slopewise.functions import all_finite, hash_block, is_finite, modulo_block, range_block
 
 DEFAULT_BLOCKS = 10
+EXAMPLE_COLUMNS = ("features", "label")
 OK = "ok"
 
 
@@ -25,10 +26,12 @@ class Screening:
     """Every row of an input, and the checks that tell the usable ones from the rest.
 
     ``checks`` maps a reason for rejection to the condition that a row must meet to escape it.
+    If ``table`` is costly to derive, ``raw`` is what it was derived from, row for row.
     """
 
     table: DataFrame
     checks: Mapping[str, Column]
+    raw: DataFrame | None = None
     _counting: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @property
@@ -39,12 +42,12 @@ class Screening:
 
     @cached_property
     def _count(self) -> int:
-        return self.table.count()
+        return (self.table if self.raw is None else self.raw).count()
 
     @property
     def is_usable(self) -> Column:
         """True for the rows that pass every check."""
-        return reduce(operator.and_, self.checks.values())
+        return reduce(operator.and_, self.checks.values()) if self.checks else F.lit(True)
 
     @property
     def status(self) -> Column:
@@ -122,6 +125,10 @@ class Examples:
         """The same width, key and blocks over rows derived from these."""
         return replace(self, rows=rows)
 
+    def of_batch(self, rows: DataFrame) -> Examples:
+        """Like ``with_rows``, for one batch of a stream of examples: the batch counts as the whole input."""
+        return replace(self, rows=rows, screening=Screening(rows, {}))
+
 
 def block_of(table: DataFrame, key: Sequence[str], n_blocks: int) -> Column:
     """A row's block: the remainder of an integer key, or of a hash of any other key."""

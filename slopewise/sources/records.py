@@ -57,7 +57,7 @@ def parse_lines(lines: DataFrame, line: str = "raw_line", fields: Sequence[str]
         "field_count": has_numbers | F.expr(f"size(split({text}, ',')) = {len(fields)}"),
         "bad_number": reduce(operator.and_, map(is_finite, fields)),
     }
-    return Screening(parsed, checks)
+    return Screening(parsed, checks, raw=lines)
 
 
 def from_lines(

@@ -6,10 +6,11 @@ them, and the model is worked out from them anew. Arrival order and batch sizes
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from slopewise.errors import require_finite
@@ -24,7 +25,7 @@ from slopewise.sources import Examples
 from slopewise.streaming.feed import Feed
 
 MODEL_SCHEMA = "n_rows bigint, weights array<double>, mse double"
-HOURLY_SCHEMA = "hour_start timestamp, n_rows bigint, mse_before double, weights array<double>"
+HOURLY_SCHEMA = "hour_start timestamp, n_rows bigint, mse_before double, weights array<double>, products array<double>"
 
 
 def keep_batch_model(examples: Examples, rule: Batch, folder: OutputFolder) -> Feed:
@@ -53,20 +54,32 @@ def keep_batch_model(examples: Examples, rule: Batch, folder: OutputFolder) -> F
 def keep_hourly_steps(examples: Examples, rate: float, folder: OutputFolder, at: str = "loaded_at") -> Feed:
     """Take one step per UTC hour of ``at`` along its examples' mean gradient, recorded in the table ``history``.
 
-    An hour's row has ``n_rows``, the loss ``mse_before`` its step and the ``weights`` after it. The
-    latest hour's row is revised while the hour fills. State and history grow by one row per hour,
-    however many examples there are.
+    An hour's row has ``n_rows``, the loss ``mse_before`` its step and the ``weights`` after it. It
+    also keeps its moments, so a batch redoes only the steps from the first hour that it adds to:
+    on a stream in time order, that is the hour that was still filling.
     """
     table, rule = folder.table("history", HOURLY_SCHEMA), BlockBatch(rate)
-    hourly = moment_sums(examples.with_column("hour", F.unix_seconds(utc_hour(at))), ["hour"])
+    timed = examples.where(F.col(at).isNotNull()).with_column("hour", F.unix_seconds(utc_hour(at)))
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        weights, history = np.zeros(examples.width), []
-        for sums in sorted(batch.collect(), key=lambda row: row.hour):
-            hour_start, moments = datetime.fromtimestamp(sums.hour, UTC), moments_of_row(sums, examples.width)
-            mse_before, weights = moments.mse(weights), affine.apply(moments.step_map(rule), weights)
-            require_finite(weights, f"the hour from {hour_start}")
-            history.append((hour_start, moments.n_rows, mse_before, weights))
-        table.replace(local_frame(folder.spark, history, HOURLY_SCHEMA).coalesce(1), batch_id)
-
-    return Feed(hourly, folder, record, table.read, "complete")
+        hours = {sums.hour: sums for sums in batch.collect()}
+        if not hours:
+            return
+        weights, redone = np.zeros(examples.width), F.unix_seconds("hour_start") >= min(hours)
+        if table.exists(before=batch_id):
+            stored = table.read(before=batch_id).withColumn("hour", F.unix_seconds("hour_start"))
+            hours = {sums.hour: sums for sums in stored.where(redone).collect()} | hours
+            if last_kept := stored.where(~redone).orderBy(F.desc("hour")).first():
+                weights = np.array(last_kept.weights)
+        steps = _hourly_steps(rule, weights, [hours[hour] for hour in sorted(hours)])
+        table.replace_where(redone, local_frame(folder.spark, steps, HOURLY_SCHEMA), batch_id)
+
+    return Feed(moment_sums(timed, ["hour"]), folder, record, lambda: table.read().drop("products"), "update")
+
+
+def _hourly_steps(rule: BlockBatch, weights: np.ndarray, hours: Iterable[Row]) -> Iterator[tuple]:
+    for sums in hours:
+        hour_start, moments = datetime.fromtimestamp(sums.hour, UTC), moments_of_row(sums, len(weights))
+        mse_before, weights = moments.mse(weights), affine.apply(moments.step_map(rule), weights)
+        require_finite(weights, f"the hour from {hour_start}")
+        yield hour_start, sums.n_rows, mse_before, weights, sums.products

@@ -17,6 +17,7 @@ from slopewise.frames import cached
 from slopewise.functions import all_finite
 from slopewise.operators.groups import state_after
 from slopewise.optimizers import LinearRule
+from slopewise.plans.layout import rows_of_known_size
 from slopewise.plans.pieces import Pieces
 from slopewise.plans.summaries import UpdateMap
 from slopewise.sinks import OutputFolder
@@ -47,14 +48,15 @@ def keep_group_models(
         with cached(batch.unionByName(open_rows.read(before=batch_id)).distinct()) as rows:
             latest = rows.agg(F.max(F.unix_micros(at))).first()[0]
             is_open = F.unix_micros(at) == F.lit(latest).cast("bigint")
-            pieces = Pieces.by_group(examples.with_rows(rows.withColumn("is_open", is_open)), [by, "is_open"])
+            pieces = Pieces.by_group(examples.of_batch(rows.withColumn("is_open", is_open)), [by, "is_open"])
             updates = pieces.summarize({"update": update}, last=[at])
             changed = _changed_models(updates, models.read(before=batch_id), by, at, update)
-            concurrently(
-                batch.sparkSession,
-                lambda: open_rows.replace(rows.where(is_open), batch_id),
-                lambda: models.upsert(changed, by, batch_id),
-            )
+            with rows_of_known_size(batch.sparkSession, 2 * update.n_bytes):
+                concurrently(
+                    batch.sparkSession,
+                    lambda: open_rows.replace(rows.where(is_open), batch_id),
+                    lambda: models.upsert(changed, by, batch_id),
+                )
 
     def published() -> DataFrame:
         return models.read().withColumn("state", F.when(all_finite("state"), F.col("state"))).selectExpr(

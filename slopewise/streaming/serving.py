@@ -14,6 +14,8 @@ from slopewise.sinks import OutputFolder
 from slopewise.sources import Examples
 from slopewise.streaming.feed import Feed
 
+HOURLY_LOSS_SCHEMA = "hour_start timestamp, n_rows bigint, mse double, gradient array<double>"
+
 
 def score_arrivals(rows: DataFrame, models: SourceModels, key: str, folder: OutputFolder) -> Feed:
     """Append each row's ``key``, ``model_id`` and ``prediction`` to the table ``predictions``.
@@ -36,23 +38,43 @@ def watch_hourly_loss(
     """Keep the table ``hourly_loss``: per UTC hour of ``at``, ``n_rows``, ``mse`` and the mean ``gradient``.
 
     A gradient that stays away from zero says that the weights need retraining. A repeated row
-    counts once, and a late one revises its hour however late it is. So there is no watermark and
-    the state holds every key seen; on a long stream, have Spark keep it in RocksDB.
+    counts once, and a late one revises its hour however late it is, so no key may ever be forgotten.
+    The keys are therefore kept in the table ``counted`` rather than in the executors' memory; as
+    copies share their hour, a batch looks only at the hours that it touches.
     """
     if not examples.key:
         raise ValueError("telling repeated rows apart from new ones needs examples with a key")
-    table = folder.table("hourly_loss", "hour_start timestamp, n_rows bigint, mse double, gradient array<double>")
-    timed = examples.rows.where(F.col(at).isNotNull())
-    once = timed.select(*examples.key, "features", "label", utc_hour(at).alias("hour_start"))
-    scored = row_gradients(examples.with_rows(once.dropDuplicates(list(examples.key))), weights)
-    means = ", ".join(f"avg(get(gradient, {j}))" for j in range(examples.width))
-    hourly = scored.groupBy("hour_start").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("avg(residual * residual) AS mse"),
-        F.expr(f"array({means}) AS gradient"),
+    key, coords = list(examples.key), [f"g{j}" for j in range(examples.width)]
+    scored = row_gradients(examples.where(F.col(at).isNotNull()), weights).select(
+        *key,
+        F.unix_seconds(utc_hour(at)).alias("hour"),
+        "residual",
+        *(F.get("gradient", j).alias(name) for j, name in enumerate(coords)),
     )
+    counted, table = folder.table("counted", scored.schema), folder.table("hourly_loss", HOURLY_LOSS_SCHEMA)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, "hour_start", batch_id)
+        fresh = batch.dropDuplicates(key)
+        if counted.exists(before=batch_id):
+            touched = F.col("hour").isin([row.hour for row in batch.select("hour").distinct().collect()])
+            fresh = fresh.join(counted.read_appended(before=batch_id).where(touched), key, "left_anti")
+        counted.append(fresh, batch_id)
+        added = counted.read().selectExpr(
+            "timestamp_seconds(hour) AS hour_start",
+            "1L AS n_rows",
+            "residual * residual AS mse",
+            f"array({', '.join(coords)}) AS gradient",
+        )
+        table.replace(_pooled_by_hour(added.unionByName(table.read(before=batch_id)), examples.width), batch_id)
+
+    return Feed(scored, folder, revise, table.read)
 
-    return Feed(hourly, folder, revise, table.read, "update")
+
+def _pooled_by_hour(parts: DataFrame, width: int) -> DataFrame:
+    """One row per hour from any number of rows that each describe some of its examples."""
+    means = ", ".join(f"sum(n_rows * get(gradient, {j})) / sum(n_rows)" for j in range(width))
+    return parts.groupBy("hour_start").agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("sum(n_rows * mse) / sum(n_rows) AS mse"),
+        F.expr(f"array({means}) AS gradient"),
+    )

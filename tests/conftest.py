@@ -78,6 +78,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     """Shrink every size limit, so that small tables take the paths that large ones do."""
     monkeypatch.setattr(runs, "MIN_BATCH_BYTES", 1)
     monkeypatch.setattr(pieces, "MERGE_BYTES", 300)
+    monkeypatch.setattr(relay, "SHORT_VALUES", 600)
     monkeypatch.setattr(relay, "LEG_VALUES", 600)
     monkeypatch.setattr(joins, "PAGE_VERSIONS", 4)
     monkeypatch.setattr(joins, "PAGES_PER_TASK", 5)
