@@ -3,3 +3,51 @@
 Each is a function of a session and a data folder that returns a DataFrame. Those that write
 tables also take an ``output`` folder.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from slopewise.jobs import (
+    blocking,
+    comparisons,
+    evaluation,
+    gradients,
+    loading,
+    per_source,
+    resuming,
+    streams,
+    studies,
+    training,
+    tuning,
+    vectors,
+)
+
+MODULES = (
+    studies,
+    training,
+    resuming,
+    per_source,
+    comparisons,
+    tuning,
+    evaluation,
+    streams,
+    loading,
+    blocking,
+    gradients,
+    vectors,
+)
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of a data folder that the job modules define."""
+    return {
+        name: member
+        for module in MODULES
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_") and "data_dir" in inspect.signature(member).parameters
+    }

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.frames import local_frame
-from slopewise.jobs.inputs import POINT_WEIGHTS, as_point_examples, point_examples
+from slopewise.jobs.inputs import POINT_WEIGHTS, SMALL_BLOCK_SPAN, as_point_examples, point_examples
 from slopewise.operators import comparison, online
 from slopewise.operators.training import Trainer
 from slopewise.optimizers import Adagrad, Batch, BlockBatch, MiniBatch, Momentum, Normalized, Sgd
@@ -54,6 +54,23 @@ def compare_optimizers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.selectExpr("optimizer", *POINT_WEIGHTS, "mse", "loss_rank")
 
 
+def compare_averaged_optimizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the four per-row optimizers when many small blocks are trained side by side and averaged.
+
+    Unlike in ``compare_optimizers``, no optimizer has to take the whole table's rows in turn, so this
+    is the comparison to run on a very large table.
+    """
+    examples = point_examples(spark, data_dir).in_key_ranges(SMALL_BLOCK_SPAN)
+    ranking = comparison.rank_averaged(examples, [Sgd(), Momentum(), Normalized(), Adagrad()])
+    return ranking.selectExpr("optimizer", *POINT_WEIGHTS, "mse", "loss_rank")
+
+
+def steps_to_target_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many steps and rows four optimizers need to remove 90% to 99.99% of the removable loss."""
+    examples, optimizers = point_examples(spark, data_dir).in_blocks(), [Batch(), BlockBatch(), Sgd(), Momentum()]
+    return comparison.steps_to_targets(examples, optimizers, shares_left=[0.1, 0.01, 0.001, 0.0001])
+
+
 def compare_row_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much one pass of stochastic descent depends on the order of the rows.
 

@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.frames import by_coord
-from slopewise.jobs.inputs import POINT_WEIGHTS, pair_examples, point_examples, revenue_examples, wide_examples
+from slopewise.jobs.inputs import (
+    POINT_WEIGHTS,
+    SMALL_BLOCK_SPAN,
+    pair_examples,
+    point_examples,
+    revenue_examples,
+    wide_examples,
+)
 from slopewise.model import Fit
 from slopewise.operators.study import train
 from slopewise.optimizers import Adagrad, Batch, BlockBatch, MiniBatch, Momentum, Normalized, Sgd
 
-SMALL_BLOCK_SPAN = 1000
-"""How many consecutive ids make a block when many small blocks are trained side by side."""
-
 VISIT = ("epoch", "block_id", "n_rows")
 POINT_VELOCITY = ("get(state, 0) AS v1", "get(state, 1) AS v2")
 REVENUE_WEIGHTS = tuple(f"get(weights, {j}) AS w{j}" for j in range(3))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -36,32 +36,45 @@ def fit_averaged(examples: Examples, optimizer: RowRule, start: Model | None = N
     way, the adaptive ones too. The fit has one step per epoch and counts only non-empty blocks.
     """
     start = starting_model(start, optimizer, examples.width)
-    if composable(optimizer, examples.width):
-        # The mean of affine maps is an affine map, so one pass serves all epochs.
-        mean = _mean_map(examples, optimizer)
-        return _run_epochs(examples, optimizer, start, lambda s: mean._replace(value=affine.apply(mean.value, s)))
-    if not isinstance(optimizer, RowRule):
-        raise TypeError(f"{optimizer.name} does not update row by row, so there is nothing to average")
-    with group_relay(examples, "block_id", reused=optimizer.epochs > 1) as blocks:
-
-        def run_epoch(state: np.ndarray) -> BlockMean:
-            return _mean(blocks.run({"state": Course(replace(optimizer, epochs=1), state)}, {}), "state")
-
-        return _run_epochs(examples, optimizer, start, run_epoch)
-
-
-def _run_epochs(
-    examples: Examples,
-    optimizer: RowRule,
-    start: Model,
-    run_epoch: Callable[[np.ndarray], BlockMean],
-) -> Fit:
-    state, steps = start.vector, []
-    for epoch in range(start.epochs + 1, start.epochs + optimizer.epochs + 1):
-        n_blocks, n_rows, state = run_epoch(state)
-        steps.append(Step(epoch, epoch, WHOLE_TABLE, n_rows, n_rows, *split_vector(state, examples.width)))
-        require_finite(steps[-1].weights, f"epoch {epoch} of averaged {optimizer.name}")
-    return Fit(examples.spark, optimizer, n_blocks, steps)
+    if not composable(optimizer, examples.width):
+        return _relayed_fits(examples, {optimizer: start})[0]
+    # The mean of affine maps is an affine map, so one pass serves all epochs.
+    mean, state, epochs = _mean_map(examples, optimizer), start.vector, []
+    for _ in range(optimizer.epochs):
+        state = affine.apply(mean.value, state)
+        epochs.append(mean._replace(value=state))
+    return _as_fit(examples, optimizer, start, epochs)
+
+
+def fit_all_averaged(examples: Examples, optimizers: Sequence[RowRule]) -> list[Fit]:
+    """``fit_averaged`` from zeros for each optimizer. They share one sort, and one pass per epoch."""
+    return _relayed_fits(examples, {rule: starting_model(None, rule, examples.width) for rule in optimizers})
+
+
+def _relayed_fits(examples: Examples, starts: Mapping[RowRule, Model]) -> list[Fit]:
+    for rule in starts:
+        if not isinstance(rule, RowRule):
+            raise TypeError(f"{rule.name} does not update row by row, so there is nothing to average")
+    states = {rule: start.vector for rule, start in starts.items()}
+    epochs, n_epochs = {rule: [] for rule in starts}, max(rule.epochs for rule in starts)
+    with group_relay(examples, "block_id", reused=n_epochs > 1) as blocks:
+        for n_done in range(n_epochs):
+            going = [rule for rule in starts if n_done < rule.epochs]
+            courses = {f"state_{i}": Course(replace(rule, epochs=1), states[rule]) for i, rule in enumerate(going)}
+            mean = _mean(blocks.run(courses, {}).withColumn("states", F.concat(*courses)), "states")
+            for rule, state in zip(going, np.split(mean.value, np.cumsum([len(states[rule]) for rule in going]))):
+                require_finite(state[: examples.width], f"epoch {n_done + 1} of averaged {rule.name}")
+                states[rule] = state
+                epochs[rule].append(mean._replace(value=state))
+    return [_as_fit(examples, rule, start, epochs[rule]) for rule, start in starts.items()]
+
+
+def _as_fit(examples: Examples, rule: RowRule, start: Model, epochs: Sequence[BlockMean]) -> Fit:
+    steps = [
+        Step(epoch, epoch, WHOLE_TABLE, mean.n_rows, mean.n_rows, *split_vector(mean.value, examples.width))
+        for epoch, mean in enumerate(epochs, start=start.epochs + 1)
+    ]
+    return Fit(examples.spark, rule, epochs[-1].n_blocks, steps)
 
 
 def _mean_map(examples: Examples, rule: LinearRule) -> BlockMean:

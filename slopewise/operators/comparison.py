@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate, product
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.frames import by_coord, local_frame
+from slopewise.model import Fit
+from slopewise.operators.averaging import fit_all_averaged
+from slopewise.operators.diagnostics import least_squares
 from slopewise.operators.training import Trainer
-from slopewise.optimizers import Optimizer
+from slopewise.optimizers import Optimizer, RowRule
 from slopewise.sources.examples import Examples
 
 
@@ -34,9 +39,36 @@ def loss_curves(examples: Examples, optimizers: Sequence[Optimizer]) -> DataFram
 def rank_optimizers(examples: Examples, optimizers: Sequence[Optimizer]) -> DataFrame:
     """Each ``optimizer`` with its final ``weights``, their ``mse`` and its ``loss_rank``; ties go by name."""
     trainer = Trainer(examples)
-    models = [fit.model for fit in trainer.fit_all(optimizers)]
-    results = [(model.optimizer, model.weights, trainer.loss(model.weights)) for model in models]
+    return _ranking(trainer, trainer.fit_all(optimizers))
+
+
+def rank_averaged(examples: Examples, optimizers: Sequence[RowRule]) -> DataFrame:
+    """Like ``rank_optimizers``, with the blocks trained side by side and averaged instead of taken in turn."""
+    return _ranking(Trainer(examples.in_blocks(1)), fit_all_averaged(examples, optimizers))
+
+
+def _ranking(trainer: Trainer, fits: Sequence[Fit]) -> DataFrame:
+    results = [(fit.optimizer.name, fit.model.weights, trainer.loss(fit.model.weights)) for fit in fits]
     results.sort(key=lambda result: (math.inf if math.isnan(result[2]) else result[2], result[0]))
     rows = [(*result, rank) for rank, result in enumerate(results, start=1)]
     schema = "optimizer string, weights array<double>, mse double, loss_rank int"
+    return local_frame(trainer.examples.spark, rows, schema)
+
+
+def steps_to_targets(examples: Examples, optimizers: Sequence[Optimizer], shares_left: Sequence[float]) -> DataFrame:
+    """How soon each ``optimizer`` has only ``share_left`` of the loss that training can remove still to go.
+
+    ``target_mse`` is that loss. ``step`` is the first to reach it and ``rows_seen`` counts the rows
+    visited up to then, which puts steps of any size on one scale. Both are null if none does.
+    """
+    trainer = Trainer(examples)
+    fits = trainer.fit_all(optimizers)
+    untrained, least = map(trainer.loss, (np.zeros(examples.width), least_squares(trainer.moments.total_factor)))
+    rows = []
+    for fit, share in product(fits, shares_left):
+        target = least + share * (untrained - least)
+        progress = zip(fit.steps, accumulate(step.n_rows for step in fit.steps))
+        reached = ((step.step, n_seen) for step, n_seen in progress if trainer.loss(step.weights) <= target)
+        rows.append((fit.optimizer.name, share, target, *next(reached, (None, None))))
+    schema = "optimizer string, share_left double, target_mse double, step int, rows_seen bigint"
     return local_frame(examples.spark, rows, schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from slopewise.plans import affine
 from slopewise.plans.moments import GroupMoments
 from slopewise.plans.pieces import Pieces
 from slopewise.plans.resampling import Resamples
-from slopewise.plans.summaries import LossFactor, Reduction, cross_products, squared_error
+from slopewise.plans.summaries import Reduction, cross_products, squared_error
 from slopewise.sources.examples import Examples
 from slopewise.threads import concurrently
 
@@ -90,7 +90,7 @@ def gap_to_optimum(examples: Examples, optimizer: Optimizer) -> DataFrame:
     """Per ``coord``, the exact least-squares weight beside the one that descent reaches, with both losses."""
     moments = GroupMoments.scan_with_factors(examples, "block_id", examples.n_blocks)
     reached = np.array(Trainer(examples, moments).fit(optimizer).model.weights)
-    factor = reduce(LossFactor(examples.width).combine, moments.loss_factors.values())
+    factor = moments.total_factor
     optimum = least_squares(factor)
     least, loss = squared_error(factor, np.array([optimum, reached])) / moments.total.n_rows
     rows = [(j + 1, optimum[j], reached[j], min(least, loss), loss) for j in range(examples.width)]

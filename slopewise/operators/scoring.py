@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slopewise.errors import NoExamplesError
 from slopewise.frames import local_frame, pages
 from slopewise.functions import is_finite, is_vector, weighted_sum
+from slopewise.plans.layout import task_limit
 from slopewise.plans.pieces import Pieces
 from slopewise.plans.summaries import Reduction
 from slopewise.sources.examples import Examples
@@ -63,7 +64,9 @@ def residual_quantiles(
     Mergeable sketches keep the memory fixed; a value's rank is off by at most ``n_rows / accuracy``.
     """
     sketched = F.percentile_approx(F.abs("residual"), list(quantiles.values()), accuracy)
-    groups = scored.groupBy(by).agg(F.count("residual").alias("n_rows"), sketched.alias("_quantiles"))
+    # A busy group's task merges one sketch per task before it, so there must not be one per input file.
+    sketching = scored.coalesce(task_limit(scored.sparkSession))
+    groups = sketching.groupBy(by).agg(F.count("residual").alias("n_rows"), sketched.alias("_quantiles"))
     return groups.select(by, "n_rows", *(F.get("_quantiles", i).alias(name) for i, name in enumerate(quantiles)))
 
 

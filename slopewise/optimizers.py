@@ -230,3 +230,6 @@ class Adagrad(AdaptiveRule):
                 gradient = row[j] * slope
                 state[width + j] = squares = state[width + j] + gradient * gradient
                 state[j] -= rate * gradient / sqrt(squares + eps)
+
+
+OPTIMIZERS = {rule.name: rule for rule in (Batch, BlockBatch, MiniBatch, Sgd, Momentum, Normalized, Adagrad)}

@@ -84,7 +84,7 @@ class SizeSplit(NamedTuple):
 def split_by_size(rows: DataFrame, key: str, most_rows: int) -> SizeSplit:
     """Tell the groups of up to ``most_rows`` rows from the larger ones. The key must not be null."""
     sizes = rows.groupBy(key).agg(F.count("*").alias("_size")).selectExpr("*", f"_size > {most_rows} AS _large")
-    with cached(sizes):
+    with cached(sizes.coalesce(rows.sparkSession.sparkContext.defaultParallelism)) as sizes:
         totals = sizes.selectExpr("sum(_size)", "sum(if(_large, _size, 0))", "max(_size)", "count_if(_large)")
         *measures, n_large = (total or 0 for total in totals.first())
         if not n_large:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -148,6 +148,11 @@ class GroupMoments:
             self._factors = self.scan_with_factors(self._examples, self._by, len(self.groups)).loss_factors
         return self._factors
 
+    @property
+    def total_factor(self) -> np.ndarray:
+        """The ``LossFactor`` of all groups together."""
+        return reduce(LossFactor(self._examples.width).combine, self.loss_factors.values())
+
     def mse(self, weights: Sequence[float], groups: Iterable[Hashable] | None = None) -> float:
         """The mean squared error over the given groups, or over all.
 

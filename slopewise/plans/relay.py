@@ -176,7 +176,8 @@ def group_relay(examples: Examples, by: str, reused: bool = False) -> Iterator[G
                 folder = resources.enter_context(scratch_folder(examples.spark))
                 n_legs = math.ceil(groups.n_large_rows * (examples.width + 1) / LEG_VALUES)
                 rows, long = groups.small, _in_waves(examples.with_rows(groups.large), by, n_legs, folder)
-        short = pack(rows.repartition(by).sortWithinPartitions(by, *map(F.asc_nulls_last, examples.key)), by)
+        together = rows.repartition(sort_tasks(examples), by)
+        short = pack(together.sortWithinPartitions(by, *map(F.asc_nulls_last, examples.key)), by)
         if reused:
             resources.enter_context(cached(short))
         yield GroupRelay(by, examples.width, short, long)
