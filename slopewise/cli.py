@@ -15,7 +15,7 @@ from slopewise.errors import DivergedError, NoExamplesError
 from slopewise.jobs import all_jobs
 from slopewise.operators.study import train
 from slopewise.optimizers import OPTIMIZERS, Optimizer
-from slopewise.sources import from_columns, from_pairs
+from slopewise.sources import Examples, from_columns, from_pairs
 from slopewise.sources.examples import DEFAULT_BLOCKS
 
 log = logging.getLogger(__name__)
@@ -110,22 +110,26 @@ def _add_training_options(parser: argparse.ArgumentParser) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fit one model to any Parquet table; gives the weights after every step."""
-    optimizer, table = _optimizer(options), spark.read.parquet(options.table)
-    if options.width is None:
-        examples = from_columns(table, options.features, options.label, options.key, options.intercept)
-    elif len(options.features) > 1 or options.intercept:
-        options.refuse("--width goes with one column of vectors, and without --intercept")
-    else:
-        examples = from_pairs(table, options.width, options.key, options.features[0], options.label)
-    return train(examples.in_blocks(options.blocks), optimizer, options.output, options.averaged).history
+    try:
+        optimizer, examples = _optimizer(options), _examples(spark.read.parquet(options.table), options)
+    except (TypeError, ValueError) as reason:
+        options.refuse(str(reason))
+    return train(examples, optimizer, options.output, options.averaged).history
 
 
 def _optimizer(options: argparse.Namespace) -> Optimizer:
     rule = OPTIMIZERS[options.optimizer]
     given = {name: getattr(options, name) for name in SETTINGS if getattr(options, name) is not None}
     if foreign := sorted(given.keys() - {field.name for field in fields(rule)}):
-        options.refuse(f"{rule.name} does not take {', '.join(map(_flag, foreign))}")
-    try:
-        return rule(**given)
-    except ValueError as reason:
-        options.refuse(str(reason))
+        raise ValueError(f"{rule.name} does not take {', '.join(map(_flag, foreign))}")
+    return rule(**given)
+
+
+def _examples(table: DataFrame, options: argparse.Namespace) -> Examples:
+    if options.width is None:
+        examples = from_columns(table, options.features, options.label, options.key, options.intercept)
+    elif len(options.features) == 1 and not options.intercept:
+        examples = from_pairs(table, options.width, options.key, options.features[0], options.label)
+    else:
+        raise ValueError("--width goes with one column of vectors, and without --intercept")
+    return examples.in_blocks(options.blocks)

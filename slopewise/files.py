@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def escaped(path: str) -> str:
+    """A glob pattern that matches only this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[][{}*?]", r"\\\g<0>", str(path))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order."""
     file_system, path = _locate(spark, pattern)

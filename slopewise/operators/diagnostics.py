@@ -107,7 +107,8 @@ def least_squares(factor: np.ndarray) -> np.ndarray:
     left, singular, right = np.linalg.svd(factor[:, :-1] / sizes, full_matrices=False)
     rank = int((singular > RANK_TOLERANCE * singular[0]).sum())
     weights = right[:rank].T @ (-factor[:, -1] @ left[:, :rank] / singular[:rank]) / sizes
-    idle, _ = np.linalg.qr(right[rank:].T / sizes[:, None])
+    # Rounding left in a direction without effect would be magnified by a small feature's unit.
+    idle, _ = np.linalg.qr(np.where(np.abs(right[rank:]) > RANK_TOLERANCE, right[rank:] / sizes, 0.0).T)
     return weights - idle @ (idle.T @ weights)
 
 

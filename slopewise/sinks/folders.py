@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slopewise.sinks import files
+from slopewise import files
 from slopewise.sinks.versioned import VersionedTable
 
 log = logging.getLogger(__name__)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from slopewise.sinks import files
+from slopewise import files
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -79,7 +79,7 @@ class VersionedTable:
     def _versions(self, before: int | None = None) -> dict[int, str]:
         """The folder of every complete version, by ascending number."""
         folders = {}
-        for marker in files.matching(self.spark, f"{self.path}/_version=*/{COMMIT_MARKER}"):
+        for marker in files.matching(self.spark, f"{files.escaped(self.path)}/_version=*/{COMMIT_MARKER}"):
             name = marker.split("/")[-2]
             number = int(name.removeprefix("_version=").partition("-")[0])
             if before is None or number < before:
@@ -90,6 +90,7 @@ class VersionedTable:
         if self._schema is None and not folders:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        if len(folders) <= 1:
-            return reader.parquet(*folders)
-        return reader.option("basePath", self.path).parquet(*folders).drop("_version")
+        patterns = [files.escaped(folder) for folder in folders]
+        if len(patterns) <= 1:
+            return reader.parquet(*patterns)
+        return reader.option("basePath", self.path).parquet(*patterns).drop("_version")

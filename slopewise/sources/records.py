@@ -6,6 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,8 +32,12 @@ def from_records(
     missing = [name for name in struct.names if name not in table.columns]
     if missing:
         raise ValueError(f"the table lacks the declared fields {', '.join(missing)}")
+    try:
+        records = table.to(struct)
+    except AnalysisException as mismatch:
+        raise TypeError(f"the table does not hold records of the type {struct.simpleString()}") from mismatch
     features = [name for name in struct.names if name not in (label, *column_names(key))]
-    return from_columns(table.to(struct), features, label, key)
+    return from_columns(records, features, label, key)
 
 
 def parse_lines(lines: DataFrame, line: str = "raw_line", fields: Sequence[str] = RECORD_FIELDS) -> Screening:

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from slopewise.jobs import comparisons
@@ -29,6 +30,27 @@ def test_compare_optimizers(spark, data):
     assert_table(comparisons.compare_optimizers(spark, data), schema, expected)
 
 
+def test_compare_averaged_optimizers(spark, data):
+    examples, names = by_hand.points(data), ("sgd", "momentum", "normalized", "adagrad")
+    finals = {n: by_hand.averaged(examples, getattr(by_hand, n)(), lambda key: key // 1000)[-1][2] for n in names}
+    ranking = sorted((by_hand.mse(examples, w), name, w) for name, w in finals.items())
+    expected = [(name, *w, mse, rank) for rank, (mse, name, w) in enumerate(ranking, start=1)]
+    schema = "optimizer string, w1 double, w2 double, mse double, loss_rank int"
+    assert_table(comparisons.compare_averaged_optimizers(spark, data), schema, expected)
+
+
+def test_steps_to_target_loss(spark, data):
+    examples, expected = by_hand.points(data), []
+    untrained, least = (by_hand.mse(examples, w) for w in ([0, 0], np.linalg.lstsq(*by_hand.arrays(examples))[0]))
+    for name, history in histories(examples, "sgd", "momentum").items():
+        for share in (0.1, 0.01, 0.001, 0.0001):
+            target = least + share * (untrained - least)
+            step = next((visit.step for visit in history if by_hand.mse(examples, visit.w) <= target), None)
+            expected.append((name, share, target, step, step and sum(visit.n_rows for visit in history[:step])))
+    schema = "optimizer string, share_left double, target_mse double, step int, rows_seen bigint"
+    assert_table(comparisons.steps_to_target_loss(spark, data), schema, expected)
+
+
 def test_compare_row_orders(spark, data):
     orders = {
         "key": lambda e: e.key,

@@ -2,11 +2,10 @@ from pathlib import Path
 
 import pytest
 
-from slopewise import DivergedError, Momentum, NoExamplesError, OutputFolder
+from slopewise import DivergedError, Momentum, NoExamplesError, OutputFolder, files
 from slopewise.jobs import resuming
 from slopewise.jobs.inputs import pair_examples
 from slopewise.operators.resuming import fit_restartable
-from slopewise.sinks import files
 from tests import by_hand
 from tests.by_hand import coords
 from tests.helpers import add_file, assert_rows, assert_table, read_rows
