@@ -81,7 +81,7 @@ def fit_normalized(spark: SparkSession, data_dir: str, output: str | None = None
 def fit_adagrad(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the labelled pairs row by row with a rate per feature that shrinks from 0.1.
 
-    The steps cannot overlap, so the time grows with the rows; ``fit_averaged_adagrad`` scales out.
+    A large table takes about a dozen parallel passes; ``fit_averaged_adagrad`` needs one per epoch.
     """
     fit = train(pair_examples(spark, data_dir).in_blocks(), Adagrad(), output)
     coords = by_coord(fit.history, weight="weights", accumulator="state")

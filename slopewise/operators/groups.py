@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from slopewise.plans import affine
 from slopewise.plans.pieces import Pieces
 from slopewise.plans.relay import Course, group_relay
 from slopewise.plans.runs import to_matrix, to_vectors
-from slopewise.plans.summaries import LossFactor, UpdateMap, composable, squared_error
+from slopewise.plans.summaries import LossFactor, Summary, UpdateMap, composable
 from slopewise.sources.examples import Examples
 
 
@@ -38,27 +38,34 @@ def fit_groups(
         f"_rule_{number}": Course(rule, np.pad(weights, (0, width * rule.has_memory)))
         for number, rule in enumerate(optimizers)
     }
-    updates = {name: UpdateMap.for_rule(rule, width) for name, (rule, _) in courses.items() if composable(rule, width)}
-    relayed = {name: course for name, course in courses.items() if name not in updates}
-    summaries = updates | ({"_factor": LossFactor(width)} if with_loss else {})
-    if relayed:
-        with group_relay(examples, by) as relay:
-            groups = relay.run(relayed, summaries)
+    summaries = {"_factor": LossFactor(width)} if with_loss else {}
+    if all(composable(rule, width) for rule in optimizers):
+        groups = _from_maps(examples, by, courses, summaries)
     else:
-        groups = Pieces.by_group(examples, [by]).summarize(summaries)
-    for name, update in updates.items():
-        rule, start = courses[name]
-        groups = groups.withColumn(name, state_after(update, F.col(name), vec_literal(start), rule.epochs))
+        with group_relay(examples, by) as relay:
+            groups = relay.run(courses, summaries)
 
     results = ", ".join(f"'{rule.name}', slice({name}, 1, {width})" for name, (rule, _) in courses.items())
     models = groups.selectExpr("*", f"stack({len(courses)}, {results}) AS (optimizer, weights)")
     measures, sound = ["weights"], all_finite("weights")
     if with_loss:
-        models = models.withColumn("mse", _squared_error("_factor", "weights") / F.col("n_rows"))
+        models = models.withColumn("mse", _squared_error("_factor", "weights", width) / F.col("n_rows"))
         measures, sound = ["weights", "mse"], sound & is_finite("mse")
     return models.select(by, "optimizer", "n_rows", *(F.when(sound, F.col(m)).alias(m) for m in measures))
 
 
+def _from_maps(
+    examples: Examples, by: str, courses: Mapping[str, Course], summaries: Mapping[str, Summary]
+) -> DataFrame:
+    """What ``GroupRelay.run`` gives, for rules that let even the largest group be trained in parallel."""
+    updates = {name: UpdateMap.for_rule(course.rule, examples.width) for name, course in courses.items()}
+    states = {
+        name: state_after(updates[name], F.col(name), vec_literal(start), rule.epochs)
+        for name, (rule, start) in courses.items()
+    }
+    return Pieces.by_group(examples, [by]).summarize({**updates, **summaries}).withColumns(states)
+
+
 def continue_groups(
     examples: Examples, by: str, rule: LinearRule, models: DataFrame, last: Sequence[str] = ()
 ) -> DataFrame:
@@ -78,34 +85,20 @@ def continue_groups(
 
 
 def state_after(update: UpdateMap, summary: Column, state: Column, times: int = 1) -> Column:
-    """Each row's state after its update map. A null map changes nothing; a null state is zeros.
-
-    With a scored map, the state has one more element, to which the run's squared errors are added.
-    """
-    size = update.size
+    """``UpdateMap.advance`` on columns. A null map changes nothing, and a null state is zeros."""
 
     @F.arrow_udf("array<double>")
-    def apply_update(summaries: pa.Array, states: pa.Array) -> pa.Array:
-        maps, factors = update.split(to_matrix(summaries).reshape(-1, *update.shape))
-        before, errors = np.hsplit(to_matrix(states), [size])
-        after = before
-        with np.errstate(all="ignore"):
-            for _ in range(times):
-                after, errors = affine.apply(maps, after), errors + squared_error(factors, after)[:, None]
-            # A map has the rate folded in, so it can stay finite where the gradients themselves overflow.
-            overflowed = np.isinf((after - before) / update.rate)
-        return to_vectors(np.hstack([np.where(overflowed, np.nan, after), errors]))
+    def advance(summaries: pa.Array, states: pa.Array) -> pa.Array:
+        return to_vectors(update.advance(to_matrix(summaries).reshape(-1, *update.shape), to_matrix(states), times))
 
     no_change = np.zeros(update.shape)
-    no_change[:size] = affine.identity(size)
-    zeros = F.array_repeat(F.lit(0.0), size + update.scored)
-    return apply_update(F.coalesce(summary, vec_literal(no_change.ravel())), F.coalesce(state, zeros))
-
+    no_change[: update.size] = affine.identity(update.size)
+    zeros = F.array_repeat(F.lit(0.0), update.size + update.scored)
+    return advance(F.coalesce(summary, vec_literal(no_change.ravel())), F.coalesce(state, zeros))
 
-def _squared_error(factor: str, weights: str) -> Column:
-    @F.arrow_udf("double")
-    def factor_error(factors: pa.Array, states: pa.Array) -> pa.Array:
-        states = to_matrix(states)
-        return pa.array(squared_error(to_matrix(factors).reshape(len(states), -1, states.shape[1] + 1), states))
 
-    return factor_error(factor, weights)
+def _squared_error(factor: str, weights: str, width: int) -> Column:
+    """The sum of squared errors that a column of flattened loss factors stands for at each row's weights."""
+    term = f"get({factor}, i * {width + 1} + j) * get({weights}, j)"
+    error = f"aggregate(sequence(0, {width - 1}), get({factor}, i * {width + 1} + {width}), (sum, j) -> sum + {term})"
+    return F.expr(f"aggregate(sequence(0, {width}), 0D, (total, i) -> total + pow({error}, 2))")

@@ -14,7 +14,7 @@ from slopewise.model import WHOLE_TABLE, Fit, Model, Step, split_vector, startin
 from slopewise.operators.gradients import gradient_sum, gradient_total
 from slopewise.operators.scoring import error_measures
 from slopewise.optimizers import Batch, BlockBatch, LinearRule, MeanRule, MiniBatch, Optimizer, RowRule
-from slopewise.plans import affine
+from slopewise.plans import affine, parareal
 from slopewise.plans.moments import GroupMoments, Moments
 from slopewise.plans.pieces import Pieces
 from slopewise.plans.relay import BlockRelay, block_relay
@@ -92,7 +92,7 @@ class Trainer:
         """
         warm_starts, fits = warm_starts or {}, {}
         cold = [optimizer for optimizer in optimizers if optimizer not in warm_starts]
-        alone = [optimizer for optimizer in cold if self._needs_relay(optimizer) or isinstance(optimizer, MiniBatch)]
+        alone = [optimizer for optimizer in cold if self._is_sequential(optimizer) or isinstance(optimizer, MiniBatch)]
         with self._relay_for(optimizers) as relay:
 
             def fit(optimizer: Optimizer, start: Model | None = None) -> None:
@@ -152,11 +152,13 @@ class Trainer:
             effects |= {r["block_id"]: Effect(r["n_rows"], r["n_rows"], r[name]) for r in records}
             self._row_effects[update] = effects
 
-    def _needs_relay(self, optimizer: Optimizer) -> bool:
+    def _is_sequential(self, optimizer: Optimizer) -> bool:
+        """Whether the rule's steps cannot be worked into maps ahead of time."""
         return isinstance(optimizer, RowRule) and not composable(optimizer, self.examples.width)
 
     def _relay_for(self, optimizers: Iterable[Optimizer]) -> AbstractContextManager[BlockRelay | None]:
-        return block_relay(self.examples) if any(map(self._needs_relay, optimizers)) else nullcontext()
+        needed = any(self._is_sequential(rule) and not parareal.pays_off(self.examples, rule) for rule in optimizers)
+        return block_relay(self.examples) if needed else nullcontext()
 
     def _sorted_pieces(self, summaries: Mapping[str, Summary]) -> Pieces:
         n_bytes = len(self._blocks) * sum(summary.n_bytes for summary in summaries.values())
@@ -169,9 +171,10 @@ class Trainer:
     ) -> Fit:
         start = starting_model(start, optimizer, self.examples.width)
         visits = self._visits(optimizer, start, until)
-        if self._needs_relay(optimizer):
-            relayed = relay.run(optimizer, start.vector, [visit.block_id for visit in visits])
-            outcomes = ((n_rows, n_rows, state) for n_rows, state in relayed)
+        if self._is_sequential(optimizer):
+            run = relay.run if relay else partial(parareal.run, self.examples)
+            arrivals = run(optimizer, start.vector, [visit.block_id for visit in visits])
+            outcomes = ((n_rows, n_rows, state) for n_rows, state in arrivals)
         elif fits_in_matrix(self.examples.width):
             outcomes = self._apply_maps(optimizer, start.vector, visits)
         else:

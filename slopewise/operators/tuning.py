@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
@@ -80,11 +79,11 @@ def sweep_block_counts(
     records = pieces.collect({"update": UpdateMap(width, rate), "products": cross_products(width)})
     if not records:
         raise NoExamplesError()
-    rule, rows, judge = BlockBatch(rate, epochs), [], None
+    rule, rows, coarsest = BlockBatch(rate, epochs), [], None
     for count, first in firsts.items():
         group = [r | {"block_id": r["number"] - first} for r in records if 0 <= r["number"] - first < count]
         moments = GroupMoments.of_records(examples.in_blocks(count), "block_id", group)
-        judge = judge or moments
+        coarsest = coarsest or moments
         epoch_maps = {
             "block_batch": reduce(affine.compose, (block.step_map(rule) for block in moments.groups.values())),
             "averaged": local_mean([r["n_rows"] for r in group], [r["update"] for r in group]).value,
@@ -92,7 +91,7 @@ def sweep_block_counts(
         for name, epoch in epoch_maps.items():
             weights = affine.repeat(epoch, np.zeros(width), epochs)
             require_finite(weights, f"{epochs} epochs of {name} on {count} blocks")
-            rows.append((name, count, weights, judge.mse(weights)))
+            rows.append((name, count, weights, coarsest.mse(weights)))
     return local_frame(examples.spark, rows, "optimizer string, n_blocks int, weights array<double>, mse double")
 
 

@@ -1,10 +1,14 @@
 """How the work is laid out on Spark.
 
+``layout``     decides how many tasks a sort gets, and keeps them even however skewed the keys are.
 ``pieces``     cuts a table into per-task pieces, summarises them and merges the summaries in a tree.
+``runs``       is a task's view of its rows: a matrix, cut into runs that NumPy works on side by side.
 ``summaries``  says what a run of examples is reduced to, and how two such results combine.
 ``moments``    gives the sums that decide every mean gradient and loss: one scan for all epochs.
 ``resampling`` gives such sums over many resamples with replacement at once.
 ``affine``     turns a run of per-row updates into one affine map, so ordered descent runs in parallel.
+``packing``    keeps sorted examples compact for work that goes over them several times.
 ``relay``      hands a model from task to task for the rules that allow no such shortcut.
+``parareal``   runs Adagrad in parallel all the same, from guessed states that it corrects until they fit.
 ``joins``      looks up per-key values, now or as of a time, without a hot key landing on one task.
 """

@@ -58,7 +58,7 @@ def lane_maps(lanes: Runs, rate: float, beta: float | None) -> tuple[np.ndarray,
     The update is carried out on the identity map in place of a state, so errors too come out as
     affine functions of their run's starting state. ``beta`` is None for descent without momentum.
     """
-    width = lanes.values.shape[1] - 1
+    width = lanes.width
     size = width if beta is None else 2 * width
     maps = np.repeat(identity(size)[:, :, None], len(lanes), axis=2)
     errors = np.zeros((lanes.lengths.max(), size + 1, len(lanes)))

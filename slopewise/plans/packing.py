@@ -40,8 +40,8 @@ def pack(rows: DataFrame, by: str) -> DataFrame:
 
 
 def unpack(examples: pa.Array, width: int) -> Runs:
-    """One run per packed value; a null is a run without rows."""
-    packed = [value or b"" for value in examples.to_pylist()]
+    """One run per packed value."""
+    packed = examples.to_pylist()
     values = np.frombuffer(b"".join(packed)).reshape(-1, width + 1)
     return Runs(values, np.array([len(value) // (8 * (width + 1)) for value in packed]))
 

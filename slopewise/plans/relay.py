@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.frames import cached
@@ -31,7 +31,7 @@ from slopewise.plans.layout import range_sorted, rows_of_known_size, sort_tasks
 from slopewise.plans.packing import pack, packed_summary, unpack
 from slopewise.plans.pieces import PackedPieces
 from slopewise.plans.runs import Runs, to_matrix, to_vectors
-from slopewise.plans.summaries import Summary
+from slopewise.plans.summaries import Summary, UpdateMap, composable
 from slopewise.sinks.folders import checkpointed, scratch_folder
 from slopewise.sources.examples import Examples
 
@@ -48,6 +48,13 @@ MIN_ABREAST = 24
 """With fewer models than this in a task, plain floats are faster than NumPy arrays."""
 
 
+class Arrival(NamedTuple):
+    """The end of a visit to a block: its number of rows, and the state after them."""
+
+    n_rows: int
+    state: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class BlockRelay:
     """Examples packed for taking one model through their blocks, and the legs that each block lies in.
@@ -60,37 +67,39 @@ class BlockRelay:
     leg_pieces: int = 1
     stored: bool = False
 
-    def run(self, rule: RowRule, start: np.ndarray, blocks: Sequence[int]) -> list[tuple[int, np.ndarray]]:
-        """Visit these blocks in turn; gives each visit's number of rows and the state after it."""
+    def run(self, rule: RowRule, start: np.ndarray, blocks: Sequence[int]) -> list[Arrival]:
+        """Visit these blocks in turn."""
         route = ((leg, visit) for visit, block in enumerate(blocks) for leg in self.legs_of.get(block, ()))
         state, n_rows, after = start, Counter(), {}
         for leg, stops in groupby(route, key=lambda stop: stop[0]):
             visits = [visit for _, visit in stops]
-            for visit, result in zip(visits, self._run_leg(leg, rule, state, [blocks[v] for v in visits])):
-                n_rows[visit] += result.n_rows
-                after[visit] = state = np.array(result.state)
+            rows = self.pieces.rows.where(f"piece div {self.leg_pieces} = {leg}")
+            for visit, arrival in zip(visits, run_leg(rows, rule, state, [blocks[visit] for visit in visits])):
+                n_rows[visit] += arrival.n_rows
+                after[visit] = state = arrival.state
         state = start
-        return [(n_rows[visit], state := after.get(visit, state)) for visit in range(len(blocks))]
+        return [Arrival(n_rows[visit], state := after.get(visit, state)) for visit in range(len(blocks))]
+
 
-    def _run_leg(self, leg: int, rule: RowRule, start: np.ndarray, blocks: Sequence[int]) -> list[Row]:
-        """One task: visit the parts of these blocks that lie in the leg."""
-        width = self.pieces.width
+def run_leg(leg: DataFrame, rule: RowRule, start: np.ndarray, blocks: Sequence[int]) -> list[Arrival]:
+    """In one task, visit the parts of these blocks that lie in a bounded number of packed rows."""
+    width = len(start) // (1 + rule.has_memory)
 
-        def visit_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts_of = defaultdict(list)
-            for part in sorted((part for batch in batches for part in batch.to_pylist()), key=itemgetter("piece")):
-                parts_of[part["block_id"]].append(part)
-            state, results = start.tolist(), []
-            for block in blocks:
-                for part in parts_of[block]:
-                    rule.learn(_as_tuples(part["examples"], width), state)
-                results.append({"n_rows": sum(part["n_rows"] for part in parts_of[block]), "state": list(state)})
-            yield pa.RecordBatch.from_pylist(results)
+    def visit_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts_of = defaultdict(list)
+        for part in sorted((part for batch in batches for part in batch.to_pylist()), key=itemgetter("piece")):
+            parts_of[part["block_id"]].append(part)
+        state, results = start.tolist(), []
+        for block in blocks:
+            for part in parts_of[block]:
+                rule.learn(_as_tuples(part["examples"], width), state)
+            results.append({"n_rows": sum(part["n_rows"] for part in parts_of[block]), "state": list(state)})
+        yield pa.RecordBatch.from_pylist(results)
 
-        rows = self.pieces.rows.where(f"piece div {self.leg_pieces} = {leg}").coalesce(1)
-        # A leg is bounded as a whole, so no batch needs measuring.
-        with rows_of_known_size(rows.sparkSession, 0):
-            return rows.mapInArrow(visit_blocks, "n_rows bigint, state array<double>").collect()
+    # A leg is bounded as a whole, so no batch needs measuring.
+    with rows_of_known_size(leg.sparkSession, 0):
+        arrivals = leg.coalesce(1).mapInArrow(visit_blocks, "n_rows bigint, state array<double>").collect()
+    return [Arrival(n_rows, np.array(state)) for n_rows, state in arrivals]
 
 
 @contextmanager
@@ -152,10 +161,9 @@ class GroupRelay:
 
         @F.arrow_udf("array<double>")
         def after_rows(examples: pa.Array, states: pa.Array) -> pa.Array:
-            runs, states = unpack(examples, width), to_matrix(states)
-            with np.errstate(all="ignore"):
-                for _ in range(epochs):
-                    states = _learn_runs(rule, runs, states)
+            states, going = to_matrix(states).copy(), np.asarray(examples.is_valid())
+            if going.any():
+                states[going] = learn_runs(rule, unpack(examples.drop_null(), width), states[going], epochs)
             return to_vectors(states)
 
         return after_rows("examples", state)
@@ -213,15 +221,27 @@ def _as_tuples(examples: bytes | np.ndarray, width: int) -> Iterator[tuple[float
     return struct.iter_unpack(f"{width + 1}d", examples)
 
 
-def _learn_runs(rule: RowRule, runs: Runs, states: np.ndarray) -> np.ndarray:
+def learn_runs(rule: RowRule, runs: Runs, states: np.ndarray, epochs: int = 1) -> np.ndarray:
+    """Each run's state after ``epochs`` passes over its rows."""
+    if composable(rule, runs.width):
+        update = UpdateMap.for_rule(rule, runs.width)
+        with np.errstate(all="ignore"):
+            return update.advance(update.of(runs), states, epochs)
+    for _ in range(epochs):
+        states = _row_by_row(rule, runs, states)
+    return states
+
+
+def _row_by_row(rule: RowRule, runs: Runs, states: np.ndarray) -> np.ndarray:
     """Each run's state after one pass: abreast while many runs last, then the few longest one by one."""
     columns, n_done = states[runs.longest_first].T.copy(), 0
-    for rows in runs.abreast(MIN_ABREAST):
-        rule.learn([list(rows)], columns[:, : rows.shape[1]], np.sqrt)
-        n_done += 1
-    states = columns.T[np.argsort(runs.longest_first)]
-    for run in np.flatnonzero(runs.lengths > n_done):
-        state = states[run].tolist()
-        rule.learn(_as_tuples(runs[run][n_done:], runs.values.shape[1] - 1), state)
-        states[run] = state
+    with np.errstate(all="ignore"):
+        for rows in runs.abreast(MIN_ABREAST):
+            rule.learn([list(rows)], columns[:, : rows.shape[1]], np.sqrt)
+            n_done += 1
+        states = columns.T[np.argsort(runs.longest_first)]
+        for run in np.flatnonzero(runs.lengths > n_done):
+            state = states[run].tolist()
+            rule.learn(_as_tuples(runs[run][n_done:], runs.width), state)
+            states[run] = state
     return states

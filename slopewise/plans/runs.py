@@ -32,6 +32,10 @@ class Runs:
     def __iter__(self) -> Iterator[np.ndarray]:
         return iter(np.split(self.values, self.starts[1:]))
 
+    @property
+    def width(self) -> int:
+        return self.values.shape[1] - 1
+
     @cached_property
     def starts(self) -> np.ndarray:
         return np.cumsum(self.lengths) - self.lengths

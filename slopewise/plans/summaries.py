@@ -144,6 +144,20 @@ class UpdateMap(Summary):
         maps, later_errors = self.split(affine.compose(first_maps, second))
         return self._joined(maps, np.concatenate([first_errors, later_errors], axis=-2))
 
+    def advance(self, values: np.ndarray, states: np.ndarray, times: int) -> np.ndarray:
+        """The states after going ``times`` times through their runs, with NaN where that overflows.
+
+        If ``scored``, a state has one more element, to which the squared errors are added.
+        """
+        (maps, factors), (before, errors) = self.split(values), np.hsplit(states, [self.size])
+        after = before
+        with np.errstate(all="ignore"):
+            for _ in range(times):
+                after, errors = affine.apply(maps, after), errors + squared_error(factors, after)[:, None]
+            # A map has the rate folded in, so it can stay finite where the gradients themselves overflow.
+            overflowed = np.isinf((after - before) / self.rate)
+        return np.hstack([np.where(overflowed, np.nan, after), errors])
+
     def _joined(self, maps: np.ndarray, errors: np.ndarray) -> np.ndarray:
         return np.concatenate([maps, _triangular(errors)], axis=-2) if self.scored else maps
 

@@ -1,13 +1,15 @@
 """One model, kept current as examples arrive.
 
-The state of these streams is moments, never rows: Spark's streaming aggregate adds each batch to
-them, and the model is worked out from them anew. Arrival order and batch sizes cannot matter.
+These streams remember moments, never rows: each batch is added to them, and the weights are worked
+out from them anew. Arrival order and batch sizes cannot matter.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -19,9 +21,9 @@ from slopewise.functions import utc_hour
 from slopewise.model import starting_model
 from slopewise.optimizers import Batch, BlockBatch
 from slopewise.plans import affine
-from slopewise.plans.moments import moment_sums, moments_of_row
+from slopewise.plans.moments import Moments, moment_sums, moments_of_row
 from slopewise.sinks import OutputFolder
-from slopewise.sources import Examples
+from slopewise.sources.examples import EXAMPLE_COLUMNS, Examples
 from slopewise.streaming.feed import Feed
 
 MODEL_SCHEMA = "n_rows bigint, weights array<double>, mse double"
@@ -62,24 +64,27 @@ def keep_hourly_steps(examples: Examples, rate: float, folder: OutputFolder, at:
     timed = examples.where(F.col(at).isNotNull()).with_column("hour", F.unix_seconds(utc_hour(at)))
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        hours = {sums.hour: sums for sums in batch.collect()}
-        if not hours:
+        sums = moment_sums(timed.of_batch(batch), ["hour"]).collect()
+        if not sums:
             return
-        weights, redone = np.zeros(examples.width), F.unix_seconds("hour_start") >= min(hours)
+        weights, redone = np.zeros(examples.width), F.unix_seconds("hour_start") >= min(row.hour for row in sums)
         if table.exists(before=batch_id):
             stored = table.read(before=batch_id).withColumn("hour", F.unix_seconds("hour_start"))
-            hours = {sums.hour: sums for sums in stored.where(redone).collect()} | hours
+            sums += stored.where(redone).collect()
             if last_kept := stored.where(~redone).orderBy(F.desc("hour")).first():
                 weights = np.array(last_kept.weights)
-        steps = _hourly_steps(rule, weights, [hours[hour] for hour in sorted(hours)])
-        table.replace_where(redone, local_frame(folder.spark, steps, HOURLY_SCHEMA), batch_id)
+        steps = local_frame(folder.spark, _hourly_steps(rule, weights, sums), HOURLY_SCHEMA)
+        table.replace_where(redone, steps, batch_id)
 
-    return Feed(moment_sums(timed, ["hour"]), folder, record, lambda: table.read().drop("products"), "update")
+    return Feed(timed.rows.select("hour", *EXAMPLE_COLUMNS), folder, record, lambda: table.read().drop("products"))
 
 
-def _hourly_steps(rule: BlockBatch, weights: np.ndarray, hours: Iterable[Row]) -> Iterator[tuple]:
-    for sums in hours:
-        hour_start, moments = datetime.fromtimestamp(sums.hour, UTC), moments_of_row(sums, len(weights))
+def _hourly_steps(rule: BlockBatch, weights: np.ndarray, sums: Iterable[Row]) -> Iterator[tuple]:
+    """The history from ``weights`` on, given any number of rows of moments per hour."""
+    hours = defaultdict(partial(Moments.empty, len(weights)))
+    for row in sums:
+        hours[datetime.fromtimestamp(row.hour, UTC)] += moments_of_row(row, len(weights))
+    for hour_start, moments in sorted(hours.items()):
         mse_before, weights = moments.mse(weights), affine.apply(moments.step_map(rule), weights)
         require_finite(weights, f"the hour from {hour_start}")
-        yield hour_start, sums.n_rows, mse_before, weights, sums.products
+        yield hour_start, moments.n_rows, mse_before, weights, moments.products[np.triu_indices(len(weights) + 1)]

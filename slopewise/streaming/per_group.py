@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.frames import cached
 from slopewise.functions import all_finite
 from slopewise.operators.groups import state_after
 from slopewise.optimizers import LinearRule
@@ -45,18 +44,19 @@ def keep_group_models(
     )
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.unionByName(open_rows.read(before=batch_id)).distinct()) as rows:
-            latest = rows.agg(F.max(F.unix_micros(at))).first()[0]
-            is_open = F.unix_micros(at) == F.lit(latest).cast("bigint")
-            pieces = Pieces.by_group(examples.of_batch(rows.withColumn("is_open", is_open)), [by, "is_open"])
-            updates = pieces.summarize({"update": update}, last=[at])
-            changed = _changed_models(updates, models.read(before=batch_id), by, at, update)
-            with rows_of_known_size(batch.sparkSession, 2 * update.n_bytes):
-                concurrently(
-                    batch.sparkSession,
-                    lambda: open_rows.replace(rows.where(is_open), batch_id),
-                    lambda: models.upsert(changed, by, batch_id),
-                )
+        arrived = examples.of_batch(batch.unionByName(open_rows.read(before=batch_id)))
+        latest = arrived.rows.agg(F.max(F.unix_micros(at))).first()[0]
+        is_open = F.col(at) == F.timestamp_micros(F.lit(latest).cast("bigint"))
+        rows = arrived.rows.distinct()
+        pieces = Pieces.by_group(arrived.with_rows(rows.withColumn("is_open", is_open)), [by, "is_open"])
+        updates = pieces.summarize({"update": update}, last=[at])
+        changed = _changed_models(updates, models.read(before=batch_id), by, at, update)
+        with rows_of_known_size(batch.sparkSession, 2 * update.n_bytes):
+            concurrently(
+                batch.sparkSession,
+                lambda: open_rows.replace(rows.where(is_open), batch_id),
+                lambda: models.upsert(changed, by, batch_id),
+            )
 
     def published() -> DataFrame:
         return models.read().withColumn("state", F.when(all_finite("state"), F.col("state"))).selectExpr(
