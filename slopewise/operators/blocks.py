@@ -68,9 +68,11 @@ def pack_blocks(examples: Examples) -> DataFrame:
     if examples.width <= UNROLLED_WIDTH:
         # An aggregate of plain numbers is hashed and compiled; one that holds an array has to sort.
         features = f"array({', '.join(f'first(get(features, {j}))' for j in range(examples.width))})"
-    fields = ", ".join([*(f"`{name}`" for name in examples.key), f"{features} AS features", "first(label) AS label"])
+    key = ", ".join(f"`{name}`" for name in examples.key)
+    example = f"struct({key}, {features} AS features, first(label) AS label)"
+    # With the key in front, sorting never has to compare the nested example, which is slow.
     counted = examples.rows.groupBy("block_id", *examples.key).agg(
-        F.expr(f"struct(struct({fields}) AS example, count(*) AS copies) AS entry")
+        F.expr(f"struct({key}, {example} AS example, count(*) AS copies) AS entry")
     )
     return counted.groupBy("block_id").agg(
         F.expr("sum(entry.copies) AS n_rows"),
