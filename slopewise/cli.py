@@ -132,4 +132,4 @@ def _examples(table: DataFrame, options: argparse.Namespace) -> Examples:
         examples = from_pairs(table, options.width, options.key, options.features[0], options.label)
     else:
         raise ValueError("--width goes with one column of vectors, and without --intercept")
-    return examples.in_blocks(options.blocks)
+    return examples.from_files().in_blocks(options.blocks)

@@ -28,17 +28,17 @@ def as_point_examples(points: DataFrame) -> Examples:
 
 def point_examples(spark: SparkSession, data_dir: str) -> Examples:
     """The examples in ``flat_points``."""
-    return as_point_examples(read_table(spark, data_dir, "flat_points"))
+    return as_point_examples(read_table(spark, data_dir, "flat_points")).from_files()
 
 
 def pair_examples(spark: SparkSession, data_dir: str) -> Examples:
     """The examples in ``labelled_pairs``."""
-    return from_pairs(read_table(spark, data_dir, "labelled_pairs"), PAIR_WIDTH, key="pair_id")
+    return from_pairs(read_table(spark, data_dir, "labelled_pairs"), PAIR_WIDTH, key="pair_id").from_files()
 
 
 def wide_examples(spark: SparkSession, data_dir: str) -> Examples:
     """The examples in ``wide_pairs``."""
-    return from_pairs(read_table(spark, data_dir, "wide_pairs"), WIDE_WIDTH, key="wide_id")
+    return from_pairs(read_table(spark, data_dir, "wide_pairs"), WIDE_WIDTH, key="wide_id").from_files()
 
 
 def record_examples(spark: SparkSession, data_dir: str) -> Examples:

@@ -22,7 +22,7 @@ from slopewise.operators.groups import fit_groups
 from slopewise.operators.training import Trainer
 from slopewise.optimizers import Batch, Momentum, Normalized, Sgd
 from slopewise.sinks import OutputFolder, set_aside
-from slopewise.sources.tables import SCHEMAS, read_table
+from slopewise.sources.tables import SCHEMAS, read_table, with_file_positions
 from slopewise.threads import concurrently
 
 
@@ -75,7 +75,7 @@ def resume_source_models(spark: SparkSession, data_dir: str, output: str | None
 
 def predict_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every flat point with the model version that its source had when the point was observed."""
-    points = read_table(spark, data_dir, "flat_points")
+    points = with_file_positions(read_table(spark, data_dir, "flat_points"))
     scored = source_models(spark, data_dir).score_as_of(points, "observed_at", label="y")
     return scored.select("point_id", "model_id", "prediction", "residual")
 
@@ -94,7 +94,7 @@ def residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return source_models(spark, data_dir).score(point_examples(spark, data_dir).rows, "label", how="inner")
+    return source_models(spark, data_dir).score(point_examples(spark, data_dir).rows_to_spread, "label", how="inner")
 
 
 AS_OF_PREDICTIONS_SQL = f"""

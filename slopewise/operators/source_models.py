@@ -76,7 +76,7 @@ class SourceModels:
         that training started from. Weights and velocity are null if training diverged.
         """
         width = len(self.features)
-        rows = self._with_current(examples.rows.where("source_id IS NOT NULL"), "left", "saved_at")
+        rows = self._with_current(examples.rows_to_spread.where("source_id IS NOT NULL"), "left", "saved_at")
         unseen = examples.with_rows(rows.where(f"saved_at IS NULL OR `{loaded_at}` > saved_at"))
         models = self.current("model_id", "saved_at", "weights", "velocity").select(
             "source_id", "model_id", "saved_at", momentum_state(width).alias("state")

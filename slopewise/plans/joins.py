@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopewise.frames import cached
-from slopewise.plans.layout import range_sorted, task_limit
+from slopewise.plans.layout import range_sorted, task_limit, with_origin
 from slopewise.sinks.folders import checkpointed
 
 BROADCAST_VALUES = 4_000_000
@@ -46,7 +46,7 @@ def lookup_join(
     keyless = " OR ".join(f"`{name}` IS NULL" for name in on)
     salt = f"if({keyless}, _origin, _origin % coalesce(_n_salts, 1))"
     salted = (
-        rows.selectExpr("*", "spark_partition_id() AS _origin")
+        with_origin(rows)
         .join(hot_keys, list(on), "left")
         .selectExpr("* EXCEPT (_origin, _n_salts)", f"{salt} AS _salt")
     )

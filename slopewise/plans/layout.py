@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.sources.examples import Examples
+from slopewise.sources.tables import FILE_POSITION
 
 SORT_VALUES = 1 << 23
 """How many numbers a task is given to sort, once every core has work and while the session allows more tasks."""
 
+REGION_ROWS = 256
+
 SHORT_ROW_BYTES = 4096
 """Rows up to this size make a modest Arrow batch at Spark's default of 10,000 rows."""
 
@@ -36,16 +39,25 @@ def sort_tasks(examples: Examples) -> int:
     return min(max(needed, n_cores), limit)
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add ``_origin``, a number that differs among the many copies of a row, yet not between attempts of a task.
+
+    It stands for the row's partition and, if that is known, the region of the file that it lies in.
+    """
+    region = f"{FILE_POSITION} div {REGION_ROWS}" if FILE_POSITION in rows.columns else "0"
+    return rows.selectExpr("*", f"spark_partition_id() + {region} AS _origin")
+
+
 def range_sorted(rows: DataFrame, order: Sequence[str], n_partitions: int) -> DataFrame:
     """``rows`` in ascending order, nulls last, in up to ``n_partitions`` with about equally many rows.
 
-    Rows that tie are split by the partition they came from, so even a flood of copies is spread,
-    and a retried task still sends every row to the same place. The number of partitions is not left
-    to adaptive execution: it goes by compressed size, and would put such a flood back together.
+    Rows that tie are split by their origin, so even a flood of copies is spread. The number of
+    partitions is not left to adaptive execution: that goes by compressed size, and would put such a
+    flood back together.
     """
     ascending = [F.asc_nulls_last(name) for name in order]
     return (
-        rows.selectExpr("*", "spark_partition_id() AS _origin")
+        with_origin(rows)
         .repartitionByRange(n_partitions, *ascending, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*ascending)

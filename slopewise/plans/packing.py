@@ -1,42 +1,50 @@
 """Sorted examples packed into few rows, for work that goes over them several times.
 
-A packed row holds one group's ``examples`` within one piece as raw doubles. Spark stores and moves
-it as a single value, and NumPy reads it without any conversion.
+A packed row holds consecutive ``examples`` of one group as raw doubles. Spark stores and moves them
+as a single value, and NumPy reads them without any conversion.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from slopewise.plans.layout import range_sorted
 from slopewise.plans.runs import Runs, enlarged, run_lengths, side_by_side, to_vectors
 from slopewise.plans.summaries import Summary
-from slopewise.sources.examples import EXAMPLE_COLUMNS
+from slopewise.sources.examples import EXAMPLE_COLUMNS, Examples
 
 
-def pack(rows: DataFrame, by: str) -> DataFrame:
-    """One row per partition (``piece``) and group of the sorted ``rows``, with ``n_rows`` and the ``examples``.
+def pack(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group of consecutive ``rows``, with ``n_rows`` and the ``examples``. Groups must be bounded."""
 
-    The caller sees to it that no partition holds more of one group than fits in a row.
-    """
-
-    def pack_piece(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = TaskContext.get().partitionId()
+    def pack_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(enlarged(batches), by):
-            runs = Runs(side_by_side(batch, EXAMPLE_COLUMNS), run_lengths(batch, [by]))
+            runs = Runs(side_by_side(batch, EXAMPLE_COLUMNS), run_lengths(batch, by))
+            labels = {name: batch[name].take(runs.starts) for name in by}
             examples = pa.array([run.tobytes() for run in runs], pa.binary())
-            columns = [batch[by].take(runs.starts), runs.lengths, examples, np.full(len(runs), piece)]
-            yield pa.record_batch(columns, names=[by, "n_rows", "examples", "piece"])
+            yield pa.record_batch(labels | {"n_rows": runs.lengths, "examples": examples})
+
+    schema = StructType([StructField(name, rows.schema[name].dataType) for name in by])
+    schema = schema.add("n_rows", LongType()).add("examples", BinaryType())
+    return rows.select(*by, *EXAMPLE_COLUMNS).mapInArrow(pack_groups, schema)
 
-    types = {by: rows.schema[by].dataType, "n_rows": LongType(), "examples": BinaryType(), "piece": LongType()}
-    schema = StructType([StructField(name, kind) for name, kind in types.items()])
-    return rows.select(by, *EXAMPLE_COLUMNS).mapInArrow(pack_piece, schema)
+
+def sort_and_pack(examples: Examples, by: str, n_parts: int, most_rows: int) -> DataFrame:
+    """The examples in the order of ``by`` and their key, packed up to ``most_rows`` at a time, whatever the groups.
+
+    A packed row's turn is given by the ``part`` that it was sorted in and its ``place`` there, both from 0.
+    """
+    # The lower 33 bits of this id count the rows of a partition.
+    place = f"monotonically_increasing_id() % {1 << 33} div {most_rows} AS place"
+    in_order = range_sorted(examples.rows_to_spread, [by, *examples.key], n_parts)
+    numbered = in_order.selectExpr(f"`{by}`", *EXAMPLE_COLUMNS, "bigint(spark_partition_id()) AS part", place)
+    return pack(numbered, [by, "part", "place"])
 
 
 def unpack(examples: pa.Array, width: int) -> Runs:
@@ -57,14 +65,14 @@ def packed_summary(summary: Summary, width: int) -> Column:
     return summarize("examples")
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], by: str) -> Iterator[pa.RecordBatch]:
+def _whole_groups(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that end only where a group does."""
-    open_group = []
+    held = []
     for batch in batches:
-        n_closed = len(batch) - int(run_lengths(batch, [by])[-1])
-        if n_closed or (open_group and open_group[-1][by][-1] != batch[by][0]):
-            yield pa.concat_batches([*open_group, batch[:n_closed]])
-            open_group = []
-        open_group.append(batch[n_closed:])
-    if open_group:
-        yield pa.concat_batches(open_group)
+        n_closed = len(batch) - int(run_lengths(batch, by)[-1])
+        if n_closed or (held and any(held[-1][name][-1] != batch[name][0] for name in by)):
+            yield pa.concat_batches([*held, batch[:n_closed]])
+            held = []
+        held.append(batch[n_closed:])
+    if held:
+        yield pa.concat_batches(held)

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from slopewise.frames import cached
 from slopewise.optimizers import Adagrad, Optimizer
-from slopewise.plans.layout import range_sorted, sort_tasks
-from slopewise.plans.packing import pack, unpack
+from slopewise.plans.layout import sort_tasks
+from slopewise.plans.packing import sort_and_pack, unpack
 from slopewise.plans.pieces import PackedPieces
 from slopewise.plans.relay import Arrival, block_relay, learn_runs, run_leg
 from slopewise.plans.runs import run_lengths, to_matrix, to_vectors
@@ -41,6 +41,8 @@ MOST_STRETCHES = 1 << 15
 """With ``EPOCHS_PER_PASS`` and ``LANE_WIDTH``, this keeps the guesses that every task gets to about 25 MB."""
 
 STRETCHES_PER_TASK = 256
+"""Enough for NumPy to pay off when it takes one row of each at a time."""
+
 EPOCHS_PER_PASS = 3
 CHUNK_ROWS = 256
 MOST_PASSES = 50
@@ -86,11 +88,9 @@ def _chunks(examples: Examples) -> PackedPieces:
     n_tasks, n_blocks = sort_tasks(examples), len(examples.blocks)
     n_stretches = min(STRETCHES_PER_TASK * n_tasks, MOST_STRETCHES)
     n_pieces = math.ceil(examples.screening.n_input / (n_stretches * CHUNK_ROWS))
-    in_order = range_sorted(examples.rows, ["block_id", *examples.key], n_tasks)
-    chunk = f"monotonically_increasing_id() div {CHUNK_ROWS} * {n_blocks} + block_id AS chunk"
-    chunks = pack(in_order.selectExpr("features", "label", chunk), "chunk").selectExpr(
-        f"chunk div {n_blocks * n_pieces} * {n_blocks} + chunk % {n_blocks} AS stretch",
-        f"chunk div {n_blocks} % {n_pieces} AS piece",
+    chunks = sort_and_pack(examples, "block_id", n_tasks, CHUNK_ROWS).selectExpr(
+        f"(part * {n_stretches} + place div {n_pieces}) * {n_blocks} + block_id AS stretch",
+        f"place % {n_pieces} AS piece",
         "n_rows",
         "examples",
     )
@@ -117,25 +117,23 @@ class _Stretches:
         """The outcome of visiting these blocks from ``start``, or None if the guesses do not settle."""
         visits = [np.flatnonzero(self.numbers % self.n_blocks == block) for block in blocks]
         lengths = [len(visit) for visit in visits]
-        first_visit = next(filter(len, visits), visits[0])
+        route, stops = np.concatenate(visits), np.cumsum(lengths)
+        epochs = np.repeat(np.arange(len(blocks)) // self.n_blocks, lengths)
+        first_visit = next(filter(len, visits), route)
         head = first_visit[np.cumsum(self.sizes[first_visit]) <= HEAD_ROWS]
-        route = np.concatenate(visits)[len(head) :]
-        epochs = np.repeat(np.arange(len(blocks)) // self.n_blocks, lengths)[len(head) :]
-
-        # One state before each stretch on the way, and one after the last; ``guessed`` is a view of them.
-        states, stops = np.tile(start, (sum(lengths) + 1, 1)), np.cumsum(lengths)
-        guessed = states[len(head) :]
-        guessed[:] = self._run_in_turn(rule, start, head)
-        guesses = np.tile(start, (len(self.numbers), math.ceil(len(blocks) / self.n_blocks), 1))
-        n_passes, settled = 0, not len(route)
-        while not settled:
-            guesses[route, epochs], before = guessed[:-1], states[stops]
-            ends, n_passes = self._run_from(rule, guesses)[route, epochs], n_passes + 1
-            if n_passes > MOST_PASSES or not (np.isfinite(ends).all() and np.isfinite(self.products).all()):
-                return None
-            guessed[:] = _corrected(rule, guessed[:-1], ends, self.products[route])
-            settled = _agree(before, states[stops], TOLERANCE * math.sqrt(self.sizes[route].sum()))
-        return [Arrival(int(self.sizes[visit].sum()), state) for visit, state in zip(visits, states[stops])]
+        rest, tolerance = slice(len(head), None), TOLERANCE * math.sqrt(self.sizes[route].sum())
+
+        # There is one state before each stretch of the route, and one after the last.
+        states = np.tile(start, (len(route) + 1, 1))
+        states[rest] = self._run_in_turn(rule, start, head)
+        for _ in range(MOST_PASSES):
+            before = states[stops]
+            states[rest] = self._improved(rule, states[rest], route[rest], epochs[rest])
+            if not np.isfinite(states).all():
+                break
+            if _agree(before, states[stops], tolerance):
+                return [Arrival(int(self.sizes[visit].sum()), state) for visit, state in zip(visits, states[stops])]
+        return None
 
     def _run_in_turn(self, rule: Adagrad, start: np.ndarray, stretches: np.ndarray) -> np.ndarray:
         """The exact state after a few short stretches."""
@@ -146,8 +144,19 @@ class _Stretches:
         )
         return run_leg(chunks.repartition(1), rule, start, [0])[0].state
 
+    def _improved(self, rule: Adagrad, states: np.ndarray, route: np.ndarray, epochs: np.ndarray) -> np.ndarray:
+        """Better guesses of the states along a route, from one pass. They are NaN if anything overflowed."""
+        if not len(route):
+            return states
+        guesses = np.tile(states[0], (len(self.numbers), epochs[-1] + 1, 1))
+        guesses[route, epochs] = states[:-1]
+        ends = self._run_from(rule, guesses)[route, epochs]
+        if not (np.isfinite(ends).all() and np.isfinite(self.products).all()):
+            return np.full_like(states, np.nan)
+        return _corrected(rule, states[:-1], ends, self.products[route])
+
     def _run_from(self, rule: Adagrad, guesses: np.ndarray) -> np.ndarray:
-        """One pass: the state at the end of every stretch, from each of its guesses."""
+        """The state at the end of every stretch, from each of its guesses."""
         numbers, (_, n_guesses, size) = self.numbers, guesses.shape
 
         def run_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

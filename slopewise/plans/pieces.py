@@ -59,7 +59,8 @@ class Pieces:
         if not examples.key:
             return cls.as_stored(examples, by, n_groups)
         n_pieces = sort_tasks(examples)
-        return cls(range_sorted(examples.rows, examples.key, n_pieces), examples.width, n_pieces, tuple(by), n_groups)
+        in_order = range_sorted(examples.rows_to_spread, examples.key, n_pieces)
+        return cls(in_order, examples.width, n_pieces, tuple(by), n_groups)
 
     @classmethod
     def by_group(cls, examples: Examples, by: Sequence[str]) -> Pieces:

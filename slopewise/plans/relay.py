@@ -13,22 +13,23 @@ import struct
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import groupby, product
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slopewise import files
 from slopewise.frames import cached
 from slopewise.functions import vec_literal
 from slopewise.optimizers import RowRule
 from slopewise.plans.joins import lookup_join, split_by_size
-from slopewise.plans.layout import range_sorted, rows_of_known_size, sort_tasks
-from slopewise.plans.packing import pack, packed_summary, unpack
+from slopewise.plans.layout import rows_of_known_size, sort_tasks
+from slopewise.plans.packing import pack, packed_summary, sort_and_pack, unpack
 from slopewise.plans.pieces import PackedPieces
 from slopewise.plans.runs import Runs, to_matrix, to_vectors
 from slopewise.plans.summaries import Summary, UpdateMap, composable
@@ -41,9 +42,6 @@ SHORT_VALUES = 1 << 20
 LEG_VALUES = 1 << 21
 """About how many numbers a leg holds: enough work to outweigh the cost of a Spark job."""
 
-MOST_LEG_PIECES = 8
-"""While there are fewer legs than cores, up to this many tasks share the sorting of one."""
-
 MIN_ABREAST = 24
 """With fewer models than this in a task, plain floats are faster than NumPy arrays."""
 
@@ -63,7 +61,7 @@ class BlockRelay:
     """
 
     pieces: PackedPieces
-    legs_of: Mapping[int, range]
+    legs_of: Mapping[int, Sequence[int]]
     leg_pieces: int = 1
     stored: bool = False
 
@@ -105,17 +103,27 @@ def run_leg(leg: DataFrame, rule: RowRule, start: np.ndarray, blocks: Sequence[i
 @contextmanager
 def block_relay(examples: Examples) -> Iterator[BlockRelay]:
     """Sort and pack ``examples`` once, in parallel, for any number of runs inside the block."""
-    n_values = examples.screening.n_input * (examples.width + 1)
-    if n_values <= SHORT_VALUES:
-        yield BlockRelay(_packed(examples, "block_id", 1), dict.fromkeys(examples.blocks, range(1)))
-        return
-    n_legs = math.ceil(n_values / LEG_VALUES)
-    leg_pieces = min(math.ceil(sort_tasks(examples) / n_legs), MOST_LEG_PIECES)
-    with scratch_folder(examples.spark) as folder:
-        pieces = _stored(_packed(examples, "block_id", n_legs * leg_pieces), folder)
-        spans = pieces.rows.groupBy("block_id").agg(F.min("piece"), F.max("piece")).collect()
-        legs_of = {block: range(first // leg_pieces, last // leg_pieces + 1) for block, first, last in spans}
-        yield BlockRelay(pieces, legs_of, leg_pieces, stored=True)
+    if examples.screening.n_input * (examples.width + 1) <= SHORT_VALUES:
+        packed = sort_and_pack(examples, "block_id", 1, SHORT_VALUES).withColumnRenamed("part", "piece")
+        yield BlockRelay(PackedPieces(packed, examples.width, 1, ("block_id",)), dict.fromkeys(examples.blocks, (0,)))
+    else:
+        with scratch_folder(examples.spark) as folder:
+            yield _stored_relay(examples, folder)
+
+
+def _stored_relay(examples: Examples, folder: str) -> BlockRelay:
+    n_parts = sort_tasks(examples)
+    stored = _stored_legs(examples, "block_id", n_parts, folder)
+    spans = stored.groupBy("block_id", "part").agg(F.min("place"), F.max("place").alias("last")).collect()
+    n_places = max((span.last + 1 for span in spans), default=1)
+    numbered = stored.selectExpr("*", f"part * {n_places} + place AS piece")
+    # Every core sorts a part, so on a table of moderate size it takes several parts to fill a leg.
+    leg_pieces = math.ceil(_leg_rows(examples) * n_parts / examples.screening.n_input)
+    legs_of = defaultdict(set)
+    for block, part, first, last in spans:
+        legs_of[block].update((part * n_places + place) // leg_pieces for place in range(first, last + 1))
+    pieces = PackedPieces(numbered, examples.width, n_parts * n_places, ("block_id",))
+    return BlockRelay(pieces, {block: sorted(legs) for block, legs in legs_of.items()}, leg_pieces, stored=True)
 
 
 class Course(NamedTuple):
@@ -179,42 +187,43 @@ def group_relay(examples: Examples, by: str, reused: bool = False) -> Iterator[G
     rows, long = examples.rows, None
     with ExitStack() as resources:
         if examples.screening.n_input > most_rows:
-            groups = split_by_size(rows, by, most_rows)
+            groups = split_by_size(examples.rows_to_spread, by, most_rows)
             if groups.large is not None:
                 folder = resources.enter_context(scratch_folder(examples.spark))
-                n_legs = math.ceil(groups.n_large_rows * (examples.width + 1) / LEG_VALUES)
-                rows, long = groups.small, _in_waves(examples.with_rows(groups.large), by, n_legs, folder)
+                n_parts = min(sort_tasks(examples), math.ceil(groups.n_large_rows / _leg_rows(examples)))
+                rows, long = groups.small, _in_waves(examples.with_rows(groups.large), by, n_parts, folder)
         together = rows.repartition(sort_tasks(examples), by)
-        short = pack(together.sortWithinPartitions(by, *map(F.asc_nulls_last, examples.key)), by)
+        short = pack(together.sortWithinPartitions(by, *map(F.asc_nulls_last, examples.key)), [by])
         if reused:
             resources.enter_context(cached(short))
         yield GroupRelay(by, examples.width, short, long)
 
 
-def _in_waves(examples: Examples, by: str, n_legs: int, folder: str) -> PackedPieces:
+def _in_waves(examples: Examples, by: str, n_parts: int, folder: str) -> PackedPieces:
     """Number each group's legs from 0 and store them by that number, so that a wave reads only its own."""
     # Range boundaries come from a sample, so the legs must be fixed before they are looked at twice.
-    legs = _stored(_packed(examples, by, n_legs), f"{folder}/legs")
-    spans = legs.rows.groupBy(by).agg(F.min("piece").alias("_first"), F.max("piece").alias("_last"))
-    n_groups, n_waves = spans.selectExpr("count(*)", "max(_last - _first) + 1").first()
-    numbered = lookup_join(legs.rows, spans, [by], "inner", n_groups, len(spans.columns))
-    numbered = numbered.selectExpr(f"`{by}`", "n_rows", "examples", "piece - _first AS piece")
-    return _stored(replace(legs, rows=numbered, n_pieces=n_waves), f"{folder}/waves")
-
-
-def _packed(examples: Examples, by: str, n_pieces: int) -> PackedPieces:
-    rows = pack(range_sorted(examples.rows, [by, *examples.key], n_pieces), by)
-    return PackedPieces(rows, examples.width, n_pieces, (by,))
-
-
-def _stored(pieces: PackedPieces, folder: str) -> PackedPieces:
-    """The same pieces, each written to a subfolder of its own and read from there."""
-    spark = pieces.rows.sparkSession
-    with rows_of_known_size(spark, 8 * (pieces.width + 1)):
-        # Raw doubles barely compress, and reading them back is on the one path that cannot be spread out.
-        writer = pieces.rows.write.option("parquet.enable.dictionary", False)
-        writer.parquet(folder, partitionBy="piece", compression="none")
-    return replace(pieces, rows=spark.read.schema(pieces.rows.schema).parquet(folder))
+    legs, leg = _stored_legs(examples, by, n_parts, f"{folder}/legs"), [by, "part", "place"]
+    number = F.row_number().over(Window.partitionBy(by).orderBy("part", "place")) - 1
+    numbers = legs.select(*leg, number.cast("bigint").alias("piece"))
+    n_legs, n_waves = numbers.selectExpr("count(*)", "max(piece) + 1").first()
+    numbered = lookup_join(legs, numbers, leg, "inner", n_legs, len(numbers.columns))
+    return PackedPieces(_stored(numbered, f"{folder}/waves", ["piece"]), examples.width, n_waves, (by,))
+
+
+def _leg_rows(examples: Examples) -> int:
+    return max(1, LEG_VALUES // (examples.width + 1))
+
+
+def _stored_legs(examples: Examples, by: str, n_parts: int, folder: str) -> DataFrame:
+    with rows_of_known_size(examples.spark, 8 * (examples.width + 1)):
+        return _stored(sort_and_pack(examples, by, n_parts, _leg_rows(examples)), folder, ["part", "place"])
+
+
+def _stored(packed: DataFrame, folder: str, subfolders: list[str]) -> DataFrame:
+    # Raw doubles barely compress, and reading them back is on the one path that cannot be spread out.
+    writer = packed.write.option("parquet.enable.dictionary", False)
+    writer.parquet(folder, partitionBy=subfolders, compression="none")
+    return packed.sparkSession.read.schema(packed.schema).parquet(files.escaped(folder))
 
 
 def _as_tuples(examples: bytes | np.ndarray, width: int) -> Iterator[tuple[float, ...]]:

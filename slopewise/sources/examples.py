@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType
 
 from slopewise.errors import require_positive
 from slopewise.functions import all_finite, hash_block, is_finite, modulo_block, range_block
+from slopewise.sources.tables import with_file_positions
 
 DEFAULT_BLOCKS = 10
 EXAMPLE_COLUMNS = ("features", "label")
@@ -79,11 +80,17 @@ class Examples:
     key: tuple[str, ...]
     screening: Screening
     n_blocks: int | None = 1
+    in_files: bool = False
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def rows_to_spread(self) -> DataFrame:
+        """``rows`` as sorts and joins should get them: with their file positions, if they have any."""
+        return with_file_positions(self.rows) if self.in_files else self.rows
+
     @property
     def blocks(self) -> range:
         """The ids of all blocks, empty ones included."""
@@ -115,19 +122,23 @@ class Examples:
 
     def where(self, condition: Column | str) -> Examples:
         """Only the examples that meet the condition."""
-        return self.with_rows(self.rows.where(condition))
+        return replace(self, rows=self.rows.where(condition))
 
     def with_column(self, name: str, column: Column) -> Examples:
         """The same examples with one more column to group or order by."""
-        return self.with_rows(self.rows.withColumn(name, column))
+        return replace(self, rows=self.rows.withColumn(name, column))
+
+    def from_files(self) -> Examples:
+        """Declare that the input is read straight from Parquet files; see ``with_file_positions``."""
+        return replace(self, in_files=True)
 
     def with_rows(self, rows: DataFrame) -> Examples:
         """The same width, key and blocks over rows derived from these."""
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, in_files=False)
 
     def of_batch(self, rows: DataFrame) -> Examples:
         """Like ``with_rows``, for one batch of a stream of examples: the batch counts as the whole input."""
-        return replace(self, rows=rows, screening=Screening(rows, {}))
+        return replace(self.with_rows(rows), screening=Screening(rows, {}))
 
 
 def block_of(table: DataFrame, key: Sequence[str], n_blocks: int) -> Column:

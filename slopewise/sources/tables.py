@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FILE_POSITION = "_file_position"
 
 SCHEMAS = {
     "flat_points": (
@@ -32,6 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def with_file_positions(rows: DataFrame) -> DataFrame:
+    """Note where in its Parquet file each row lies. Sorts and joins can then split copies that lie together."""
+    return rows.withColumn(FILE_POSITION, F.expr("_metadata.row_index"))
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """Read a table's files as they arrive, under its declared schema.
 

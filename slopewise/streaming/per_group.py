@@ -10,6 +10,8 @@ next batch goes on from the *settled* state before them and takes them again.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from slopewise.sources import Examples
 from slopewise.streaming.feed import Feed
 from slopewise.threads import concurrently
 
+log = logging.getLogger(__name__)
+
 
 def keep_group_models(
     examples: Examples, by: str, rule: LinearRule, folder: OutputFolder, at: str = "loaded_at"
@@ -44,8 +48,8 @@ def keep_group_models(
     )
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        arrived = examples.of_batch(batch.unionByName(open_rows.read(before=batch_id)))
-        latest = arrived.rows.agg(F.max(F.unix_micros(at))).first()[0]
+        still_open = open_rows.read(before=batch_id)
+        arrived, latest = examples.of_batch(batch.unionByName(still_open)), _latest_instant(batch, still_open, at)
         is_open = F.col(at) == F.timestamp_micros(F.lit(latest).cast("bigint"))
         rows = arrived.rows.distinct()
         pieces = Pieces.by_group(arrived.with_rows(rows.withColumn("is_open", is_open)), [by, "is_open"])
@@ -70,6 +74,16 @@ def keep_group_models(
     return Feed(stream, folder, learn, published)
 
 
+def _latest_instant(batch: DataFrame, still_open: DataFrame, at: str) -> int | None:
+    """The latest time so far, in microseconds. Warns if the batch goes back before the rows left open."""
+    instant = f"unix_micros(`{at}`) AS instant"
+    both = batch.selectExpr(instant, "true AS is_new").union(still_open.selectExpr(instant, "false"))
+    first, reached, last = both.selectExpr("min(instant)", "max(if(is_new, NULL, instant))", "max(instant)").first()
+    if reached is not None and first < reached:
+        log.warning("rows came out of the order of %s: they are learned late, and repeats may count again", at)
+    return last
+
+
 def _changed_models(updates: DataFrame, stored: DataFrame, by: str, at: str, update: UpdateMap) -> DataFrame:
     """The new rows of the groups in a batch. A state ends with its sum of squared errors so far."""
     per_group = updates.groupBy(by).agg(

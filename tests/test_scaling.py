@@ -17,12 +17,16 @@ from tests.helpers import assert_rows, rows_of, session_settings
 N_ROWS = 60_000
 
 
-@pytest.fixture(scope="module")
-def skewed(spark):
+@pytest.fixture(scope="module", params=["in_many_partitions", "in_one_file"])
+def skewed(spark, request, tmp_path_factory):
     """A third of the rows are copies of one, in a group of their own, and a sixth have no group."""
     table = spark.range(N_ROWS, numPartitions=40).selectExpr("if(id % 3 = 0, 0, id) AS id")
     table = table.selectExpr("id", "if(id % 6 = 1, NULL, id % 999) AS source", "sin(id) AS x", "cos(id) AS y")
-    return from_columns(table, ["x"], "y", key="id")
+    if request.param == "in_many_partitions":
+        return from_columns(table, ["x"], "y", key="id")
+    path = str(tmp_path_factory.mktemp("skewed") / "table")
+    table.repartition(1).sortWithinPartitions("id").write.parquet(path)
+    return from_columns(spark.read.parquet(path), ["x"], "y", key="id").from_files()
 
 
 def largest_share(rows):
@@ -53,7 +57,7 @@ def test_sorts_take_more_tasks_as_the_input_grows_up_to_what_the_session_allows(
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_table_too_large_to_broadcast_is_joined_evenly(spark, skewed, as_if_large, how):
     table = spark.range(0, 999, 2).selectExpr("id AS source", "-id AS value")
-    rows = skewed.rows.select("source", "id")
+    rows = skewed.rows_to_spread.drop("features")
     joined = joins.lookup_join(rows, table, ["source"], how, n_entries=500, entry_size=2)
     assert largest_share(joined) < 0.2
     assert Counter(rows_of(joined)) == Counter(rows_of(rows.join(table, "source", how)))
@@ -72,7 +76,7 @@ def test_no_packed_row_holds_a_large_group_whole(skewed, monkeypatch):
     examples = skewed.where("source IS NOT NULL")
     with relay.group_relay(examples, "source") as groups:
         sizes = [n_rows for packed in (groups.short, groups.long.rows) for (n_rows,) in rows_of(packed[["n_rows"]])]
-    assert sum(sizes) == examples.rows.count() and max(sizes) <= 4000
+    assert sum(sizes) == examples.rows.count() and max(sizes) <= 2000
 
 
 def test_an_as_of_lookup_finds_every_version_on_every_page(spark, as_if_large):
