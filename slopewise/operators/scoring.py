@@ -48,12 +48,15 @@ def with_prediction(table: DataFrame, prediction: Column, label: str | None) ->
 def worst_residuals(scored: DataFrame, by: str, key: str, n_places: int = 3) -> DataFrame:
     """Each group's rows with the largest finite ``residual`` in absolute value, by ``place`` from 1.
 
-    Copies count once and ties go to the lower key. Spark keeps only the leading rows of a group in
-    each task before it brings the group together, so its size does not matter.
+    Copies count once and ties go to the lower key. Each task first keeps only its own leading rows of
+    a group, so the size of a group does not matter, and little is shuffled to remove the copies.
     """
-    ranking = Window.partitionBy(by).orderBy(F.abs("residual").desc(), key)
-    ranked = scored.where(is_finite("residual")).distinct().withColumn("place", F.row_number().over(ranking))
-    return ranked.where(F.col("place") <= n_places)
+    order = F.abs("residual").desc(), key
+    rank_in_task = F.dense_rank().over(Window.partitionBy(by, "_task").orderBy(*order))
+    finite = scored.where(is_finite("residual")).withColumn("_task", F.spark_partition_id())
+    leading = finite.withColumn("_rank", rank_in_task).where(f"_rank <= {n_places}").drop("_task", "_rank")
+    ranked = leading.distinct().withColumn("place", F.row_number().over(Window.partitionBy(by).orderBy(*order)))
+    return ranked.where(f"place <= {n_places}")
 
 
 def residual_quantiles(

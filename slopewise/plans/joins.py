@@ -12,7 +12,7 @@ from slopewise.frames import cached
 from slopewise.plans.layout import range_sorted, task_limit, with_origin
 from slopewise.sinks.folders import checkpointed
 
-BROADCAST_VALUES = 4_000_000
+BROADCAST_VALUES = 8_000_000
 """The most numbers, at eight bytes each, in a table that is sent to every executor."""
 
 ROW_OVERHEAD = 6
@@ -53,7 +53,8 @@ def lookup_join(
     repeated = table.join(hot_keys, list(on), "left").selectExpr(
         "* EXCEPT (_n_salts)", "explode(sequence(0, coalesce(_n_salts, 1) - 1)) AS _salt"
     )
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    # Without the hint, Spark could still broadcast the table, going by the size of its compressed files.
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
