@@ -99,7 +99,10 @@ class RowRule(Optimizer):
 
 @dataclass(frozen=True)
 class LinearRule(RowRule):
-    """A per-row rule whose step is linear in the row's error, so that steps compose into affine maps."""
+    """A per-row rule whose step is linear in the row's error, so that steps compose into affine maps.
+
+    Its ``learn`` is needed only for vectors too long for such a map.
+    """
 
 
 @dataclass(frozen=True)
@@ -150,8 +153,8 @@ class AdaptiveRule(RowRule):
     """A per-row rule that scales its step by the size of the gradients.
 
     Such rules can magnify rounding, so they add strictly left to right and give the same bits on
-    floats as on arrays. Their loop is the one part of training that cannot be spread over tasks,
-    which is why each also spells out the common case of two features: that halves its time.
+    floats as on arrays. In a relay all other tasks wait for their loop, which is why each also
+    spells out the common case of two features: that halves its time.
     """
 
     eps: float = 1e-8

@@ -16,6 +16,7 @@ SORT_VALUES = 1 << 23
 """How many numbers a task is given to sort, once every core has work and while the session allows more tasks."""
 
 REGION_ROWS = 256
+"""How many consecutive rows of a file have the same origin."""
 
 SHORT_ROW_BYTES = 4096
 """Rows up to this size make a modest Arrow batch at Spark's default of 10,000 rows."""

@@ -8,6 +8,7 @@ the time for one model grows with its rows. Different models run side by side.
 
 from __future__ import annotations
 
+import logging
 import math
 import struct
 from collections import Counter, defaultdict
@@ -36,12 +37,17 @@ from slopewise.plans.summaries import Summary, UpdateMap, composable
 from slopewise.sinks.folders import checkpointed, scratch_folder
 from slopewise.sources.examples import Examples
 
+log = logging.getLogger(__name__)
+
 SHORT_VALUES = 1 << 20
 """A model's examples that come to no more numbers than this are sorted and learned from in one go."""
 
 LEG_VALUES = 1 << 21
 """About how many numbers a leg holds: enough work to outweigh the cost of a Spark job."""
 
+SLOW_ROWS = 100_000_000
+"""Beyond this many rows an epoch takes minutes, on any cluster."""
+
 MIN_ABREAST = 24
 """With fewer models than this in a task, plain floats are faster than NumPy arrays."""
 
@@ -112,6 +118,8 @@ def block_relay(examples: Examples) -> Iterator[BlockRelay]:
 
 
 def _stored_relay(examples: Examples, folder: str) -> BlockRelay:
+    if examples.screening.n_input > SLOW_ROWS:
+        log.warning("%d rows will be taken in turn; fit_averaged would use all executors", examples.screening.n_input)
     n_parts = sort_tasks(examples)
     stored = _stored_legs(examples, "block_id", n_parts, folder)
     spans = stored.groupBy("block_id", "part").agg(F.min("place"), F.max("place").alias("last")).collect()

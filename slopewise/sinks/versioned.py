@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slopewise import files
+from slopewise.frames import local_frame
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -87,10 +88,12 @@ class VersionedTable:
         return folders
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        if self._schema is None and not folders:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
+        if not folders:
+            if self._schema is None:
+                raise FileNotFoundError(f"no table has been written to {self.path}")
+            return local_frame(self.spark, [], self._schema)
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         patterns = [files.escaped(folder) for folder in folders]
-        if len(patterns) <= 1:
+        if len(patterns) == 1:
             return reader.parquet(*patterns)
         return reader.option("basePath", self.path).parquet(*patterns).drop("_version")
