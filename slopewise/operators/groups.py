@@ -18,6 +18,9 @@ from slopewise.plans.runs import to_matrix, to_vectors
 from slopewise.plans.summaries import LossFactor, Summary, UpdateMap, composable
 from slopewise.sources.examples import Examples
 
+GROUP = "_group"
+"""What the caller's group column is called on the way, so that it cannot clash with the plans' own columns."""
+
 
 def fit_groups(
     examples: Examples,
@@ -31,8 +34,7 @@ def fit_groups(
     Gives one row per group and ``optimizer`` with ``n_rows``, the final ``weights`` and, if asked
     for, their ``mse`` on the group. A model that diverged has nulls and stops no other.
     """
-    examples = examples.where(F.col(by).isNotNull())
-    width = examples.width
+    examples, width = _in_groups(examples, by), examples.width
     weights = np.zeros(width) if start_weights is None else np.asarray(start_weights, dtype=float)
     courses = {
         f"_rule_{number}": Course(rule, np.pad(weights, (0, width * rule.has_memory)))
@@ -40,9 +42,9 @@ def fit_groups(
     }
     summaries = {"_factor": LossFactor(width)} if with_loss else {}
     if all(composable(rule, width) for rule in optimizers):
-        groups = _from_maps(examples, by, courses, summaries)
+        groups = _from_maps(examples, courses, summaries)
     else:
-        with group_relay(examples, by) as relay:
+        with group_relay(examples, GROUP) as relay:
             groups = relay.run(courses, summaries)
 
     results = ", ".join(f"'{rule.name}', slice({name}, 1, {width})" for name, (rule, _) in courses.items())
@@ -51,19 +53,22 @@ def fit_groups(
     if with_loss:
         models = models.withColumn("mse", _squared_error("_factor", "weights", width) / F.col("n_rows"))
         measures, sound = ["weights", "mse"], sound & is_finite("mse")
-    return models.select(by, "optimizer", "n_rows", *(F.when(sound, F.col(m)).alias(m) for m in measures))
+    kept = (F.when(sound, F.col(measure)).alias(measure) for measure in measures)
+    return models.select(F.col(GROUP).alias(by), "optimizer", "n_rows", *kept)
 
 
-def _from_maps(
-    examples: Examples, by: str, courses: Mapping[str, Course], summaries: Mapping[str, Summary]
-) -> DataFrame:
+def _in_groups(examples: Examples, by: str) -> Examples:
+    return examples.with_column(GROUP, F.col(f"`{by}`")).where(f"{GROUP} IS NOT NULL")
+
+
+def _from_maps(examples: Examples, courses: Mapping[str, Course], summaries: Mapping[str, Summary]) -> DataFrame:
     """What ``GroupRelay.run`` gives, for rules that let even the largest group be trained in parallel."""
     updates = {name: UpdateMap.for_rule(course.rule, examples.width) for name, course in courses.items()}
     states = {
         name: state_after(updates[name], F.col(name), vec_literal(start), rule.epochs)
         for name, (rule, start) in courses.items()
     }
-    return Pieces.by_group(examples, [by]).summarize({**updates, **summaries}).withColumns(states)
+    return Pieces.by_group(examples, [GROUP]).summarize({**updates, **summaries}).withColumns(states)
 
 
 def continue_groups(
@@ -76,12 +81,12 @@ def continue_groups(
     and the ``last`` columns of the group's last example. A group without a model starts from zeros.
     """
     update = UpdateMap.for_rule(rule, examples.width)
-    updates = Pieces.by_group(examples.where(F.col(by).isNotNull()), [by]).summarize({"_update": update}, last)
+    updates = Pieces.by_group(_in_groups(examples, by), [GROUP]).summarize({"_update": update}, last)
     changes = {
         "state": state_after(update, F.col("_update"), F.col("state"), rule.epochs),
         "n_rows": F.expr("coalesce(n_rows, 0)"),
     }
-    return models.join(updates, by, "full").withColumns(changes).drop("_update")
+    return models.join(updates.withColumnRenamed(GROUP, by), by, "full").withColumns(changes).drop("_update")
 
 
 def state_after(update: UpdateMap, summary: Column, state: Column, times: int = 1) -> Column:
