@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -24,10 +25,20 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this process itself created under a unique name."""
-    file_system, path = _locate(spark, folder)
-    file_system.delete(path, True)
+class OwnFolder:
+    """A folder under a name that nothing has had before. No other kind is ever removed."""
+
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        self._spark = spark
+        self._path = f"{prefix}-{uuid.uuid4().hex}"
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        file_system, path = _locate(self._spark, self._path)
+        file_system.delete(path, True)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:

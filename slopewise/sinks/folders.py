@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 import tempfile
 import threading
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slopewise import files
+from slopewise.files import OwnFolder
 from slopewise.sinks.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -46,11 +45,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder inside the shared one, removed again at the end of the block."""
-    folder = _unique_folder(spark, "scratch")
+    folder = _new_folder(spark, "scratch")
     try:
-        yield folder
+        yield folder.path
     finally:
-        files.remove_own_folder(spark, folder)
+        folder.remove()
 
 
 class OutputFolder:
@@ -58,7 +57,7 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
-        self.path = str(path) if path else _unique_folder(spark, "output")
+        self.path = str(path) if path else _new_folder(spark, "output").path
         log.info("output tables are in %s", self.path)
 
     def table(self, name: str, schema: str | None = None) -> VersionedTable:
@@ -66,5 +65,5 @@ class OutputFolder:
         return VersionedTable(self.spark, f"{self.path}/{name}", schema)
 
 
-def _unique_folder(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark)}/slopewise-{purpose}-{uuid.uuid4().hex}"
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/slopewise-{purpose}")

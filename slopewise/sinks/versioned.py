@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +29,7 @@ class VersionedTable:
         self.spark = spark
         self.path = str(path)
         self._schema = schema
-        self._own_snapshots: list[str] = []
+        self._own_snapshots: list[files.OwnFolder] = []
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version, or any below ``before``, is complete."""
@@ -52,7 +51,7 @@ class VersionedTable:
         """Make ``rows`` the whole table."""
         self._own_snapshots.append(self._commit(rows, version, partition_by))
         if len(self._own_snapshots) > KEPT_SNAPSHOTS:
-            files.remove_own_folder(self.spark, self._own_snapshots.pop(0))
+            self._own_snapshots.pop(0).remove()
 
     def replace_where(self, outdated: Column, rows: DataFrame, version: int | None = None) -> None:
         """Put ``rows`` in the place of those that are ``outdated``, in a table small enough for one file."""
@@ -68,12 +67,12 @@ class VersionedTable:
             changes = both.selectExpr("*", place).where("_place = 1").drop("_age", "_place")
         self.replace(changes, version)
 
-    def _commit(self, rows: DataFrame, version: int | None, partition_by: Sequence[str]) -> str:
+    def _commit(self, rows: DataFrame, version: int | None, partition_by: Sequence[str]) -> files.OwnFolder:
         if version is None:
             version = max(self._versions(), default=-1) + 1
-        folder = f"{self.path}/_version={version:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        files.touch(self.spark, f"{folder}/{COMMIT_MARKER}")
+        folder = files.OwnFolder(self.spark, f"{self.path}/_version={version:010d}")
+        rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+        files.touch(self.spark, f"{folder.path}/{COMMIT_MARKER}")
         self._schema = self._schema or rows.schema
         return folder
 
