@@ -19,10 +19,13 @@ from slopewise.plans.moments import GroupMoments, Moments
 from slopewise.plans.pieces import Pieces
 from slopewise.plans.relay import BlockRelay, block_relay
 from slopewise.plans.resampling import Resamples, Total
-from slopewise.plans.summaries import LANE_WIDTH, Summary, UpdateMap, composable, cross_products, fits_in_matrix
+from slopewise.plans.summaries import LANE_WIDTH, Summary, UpdateMap, cross_products, fits_in_matrix
 from slopewise.sources.examples import Examples
 from slopewise.threads import concurrently
 
+KEPT_BYTES = 1 << 29
+"""The most that the matrices of one fit may come to. Beyond it the examples are read anew for every step."""
+
 MIXED_BLOCK_BYTES = 1 << 20
 """If the summaries of all blocks are this small, every task keeps them all and the sort is by key alone."""
 
@@ -50,9 +53,9 @@ Outcome = tuple[int, int, np.ndarray]
 class Trainer:
     """Fits models to one set of examples, reading them as few times as the rules allow.
 
-    Except for the adaptive rules and for very long vectors, the examples are reduced to one affine
-    map per block in a single pass, however many epochs follow. The trainer keeps these, so further
-    fits with the same rule, from any start, and the loss at any weights, cost no more reading.
+    Unless the rule is adaptive or the result would be too large, the examples are reduced to one
+    affine map per block in a single pass, however many epochs follow. The trainer keeps these, so
+    further fits with the same rule, from any start, and the loss at any weights, cost no more reading.
     """
 
     def __init__(self, examples: Examples, moments: GroupMoments | None = None) -> None:
@@ -70,7 +73,7 @@ class Trainer:
 
     def loss(self, weights: Sequence[float]) -> float:
         """The mean squared error of all examples at these weights."""
-        if fits_in_matrix(self.examples.width):
+        if self._has_room_for(BlockBatch()):
             return self.moments.mse(weights)
         return error_measures(self.examples, np.array([weights]))[0].mse
 
@@ -126,7 +129,7 @@ class Trainer:
             return {WHOLE_TABLE: _mean_step(optimizer, self.moments.total)}
         if isinstance(optimizer, BlockBatch):
             return {block: _mean_step(optimizer, self.moments[block]) for block in self._blocks}
-        if not composable(optimizer, self.examples.width):
+        if not self._is_composed(optimizer):
             raise TypeError(f"an epoch of {optimizer.name} on these examples cannot be kept as an affine map")
         self.prepare([optimizer])
         return self._row_effects[UpdateMap.for_rule(optimizer, self.examples.width)]
@@ -137,7 +140,7 @@ class Trainer:
         The pass sorts the examples, unless they are at hand as sorted ``pieces``.
         """
         width = self.examples.width
-        wanted = dict.fromkeys(UpdateMap.for_rule(rule, width) for rule in optimizers if composable(rule, width))
+        wanted = dict.fromkeys(UpdateMap.for_rule(rule, width) for rule in optimizers if self._is_composed(rule))
         updates = {f"update_{i}": update for i, update in enumerate(wanted) if update not in self._row_effects}
         if not updates:
             return
@@ -152,9 +155,18 @@ class Trainer:
             effects |= {r["block_id"]: Effect(r["n_rows"], r["n_rows"], r[name]) for r in records}
             self._row_effects[update] = effects
 
+    def _has_room_for(self, optimizer: Optimizer) -> bool:
+        """Whether a matrix can be kept for every visit of the rule that is unlike the others."""
+        n_matrices = len(self._blocks) * (optimizer.epochs + 1 if isinstance(optimizer, MiniBatch) else 1)
+        size = self.examples.width * (1 + optimizer.has_memory) + 1
+        return fits_in_matrix(self.examples.width) and 8 * n_matrices * size**2 <= KEPT_BYTES
+
+    def _is_composed(self, optimizer: Optimizer) -> bool:
+        """Whether the rule's row updates are worked into maps ahead of time."""
+        return isinstance(optimizer, LinearRule) and self._has_room_for(optimizer)
+
     def _is_sequential(self, optimizer: Optimizer) -> bool:
-        """Whether the rule's steps cannot be worked into maps ahead of time."""
-        return isinstance(optimizer, RowRule) and not composable(optimizer, self.examples.width)
+        return isinstance(optimizer, RowRule) and not self._is_composed(optimizer)
 
     def _relay_for(self, optimizers: Iterable[Optimizer]) -> AbstractContextManager[BlockRelay | None]:
         needed = any(self._is_sequential(rule) and not parareal.pays_off(self.examples, rule) for rule in optimizers)
@@ -175,7 +187,7 @@ class Trainer:
             run = relay.run if relay else partial(parareal.run, self.examples)
             arrivals = run(optimizer, start.vector, [visit.block_id for visit in visits])
             outcomes = ((n_rows, n_rows, state) for n_rows, state in arrivals)
-        elif fits_in_matrix(self.examples.width):
+        elif self._has_room_for(optimizer):
             outcomes = self._apply_maps(optimizer, start.vector, visits)
         else:
             outcomes = self._scan_per_step(optimizer, start.vector, visits)
@@ -207,7 +219,7 @@ class Trainer:
             yield effect.n_rows, effect.n_draws, state
 
     def _scan_per_step(self, rule: MeanRule, state: np.ndarray, visits: list[Visit]) -> Iterator[Outcome]:
-        """Mean steps on vectors too long for a matrix of moments: each sums its gradients anew."""
+        """Mean steps without room for matrices of moments: each sums its gradients anew."""
         weights, carried = np.split(state, [self.examples.width])
         for visit in visits:
             examples = self.examples

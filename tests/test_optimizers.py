@@ -25,6 +25,7 @@ from slopewise import (
     linear_table,
 )
 from slopewise.frames import local_frame
+from slopewise.operators import training
 from slopewise.operators.averaging import fit_all_averaged
 from slopewise.operators.gradients import gradient_total, row_gradients
 from slopewise.plans import summaries
@@ -164,6 +165,16 @@ def test_mini_batches_are_drawn_alike_with_and_without_matrices(noisy, monkeypat
     assert final(examples, rule) == pytest.approx(from_moments, rel=1e-12)
 
 
+def test_a_trainer_without_room_for_matrices_collects_none_and_fits_the_same(noisy, monkeypatch):
+    examples, rules = noisy.in_blocks(2), [Batch(0.1, 2), BlockBatch(0.1, 1), Momentum(0.003, 2)]
+    expected = Trainer(examples).fit_all(rules)
+    monkeypatch.setattr(training, "KEPT_BYTES", 100)
+    monkeypatch.delattr(training, "GroupMoments")
+    monkeypatch.delattr(training, "UpdateMap")
+    for fit, with_room in zip(Trainer(examples).fit_all(rules), expected, strict=True):
+        assert fit.model.vector == pytest.approx(with_room.model.vector, rel=1e-10)
+
+
 @pytest.mark.parametrize("width", [3, 40])
 def test_gradients_are_the_slope_of_the_loss(spark, width):
     examples, rows = random_examples(spark, n_rows=50, width=width)
