@@ -76,11 +76,16 @@ def compare_row_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``mse`` is the loss at the final weights, ``online_mse`` that of each row just before its update.
     """
-    orders = {"key": "point_id", "block": "block_id", "observed": "observed_at", "source": "source_id"}
     examples = point_examples(spark, data_dir).in_blocks()
-    passes = [partial(online.progressive_loss, examples.ordered_by(first), Sgd()) for first in orders.values()]
-    moments, *results = concurrently(spark, lambda: Trainer(examples).moments, *passes)
-    rows = [(name, *end.weights, moments.mse(end.weights), end.mse) for name, (end,) in zip(orders, results)]
+    moments, (by_key, by_block), (by_time,), (by_source,) = concurrently(
+        spark,
+        lambda: Trainer(examples).moments,
+        lambda: online.in_key_and_block_order(examples, Sgd()),
+        lambda: online.progressive_loss(examples.ordered_by("observed_at"), Sgd()),
+        lambda: online.progressive_loss(examples.ordered_by("source_id"), Sgd()),
+    )
+    ends = {"key": by_key, "block": by_block, "observed": by_time, "source": by_source}
+    rows = [(name, *end.weights, moments.mse(end.weights), end.mse) for name, end in ends.items()]
     return local_frame(spark, rows, "row_order string, w1 double, w2 double, mse double, online_mse double")
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable
+from collections.abc import Hashable, Iterable, Mapping
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from slopewise.errors import NoExamplesError, require_finite
+from slopewise.model import WHOLE_TABLE
 from slopewise.optimizers import LinearRule
 from slopewise.plans import affine
 from slopewise.plans.pieces import Pieces
@@ -32,12 +35,29 @@ def progressive_loss(examples: Examples, rule: LinearRule, period: str | None =
     """
     update = UpdateMap.for_rule(rule, examples.width, scored=True)
     pieces = Pieces.by_group(examples, [period]) if period else Pieces.by_key(examples)
+    return _periods(update, pieces.collect({"update": update}), period)
+
+
+def in_key_and_block_order(examples: Examples, rule: LinearRule) -> list[Period]:
+    """Two whole passes, by key and block by block. One sort serves both, as a block's rows go by key too."""
+    update = UpdateMap.for_rule(rule, examples.width, scored=True)
+    listed = examples.with_column("_group", F.array(F.lit(WHOLE_TABLE), "block_id"))
+    records = Pieces.by_key(listed, ["_group"], 1 + len(examples.blocks)).collect({"update": update})
+    if not records:
+        raise NoExamplesError()
+    whole, *blocks = records
+    block_by_block = whole | {"update": reduce(update.combine, (block["update"] for block in blocks))}
+    return _periods(update, [whole]) + _periods(update, [block_by_block])
+
+
+def _periods(update: UpdateMap, records: Iterable[Mapping], period: str | None = None) -> list[Period]:
+    """What becomes of a zero state that goes through these summaries in turn."""
     state, periods = np.zeros(update.size), []
-    for record in pieces.collect({"update": update}):
+    for record in records:
         step, errors = update.split(record["update"])
         mse = float(squared_error(errors, state)) / record["n_rows"]
         state = affine.apply(step, state)
-        periods.append(Period(record.get(period), record["n_rows"], mse, state[: examples.width]))
+        periods.append(Period(record.get(period), record["n_rows"], mse, state[: update.width]))
         require_finite(periods[-1].weights, f"{period} {record[period]}" if period else "one pass")
     if not periods:
         raise NoExamplesError()

@@ -40,7 +40,7 @@ def watch_hourly_loss(
     A gradient that stays away from zero says that the weights need retraining. A repeated row
     counts once, and a late one revises its hour however late it is, so no key may ever be forgotten.
     The keys are therefore kept in the table ``counted`` rather than in the executors' memory; as
-    copies share their hour, a batch looks only at the hours that it touches.
+    copies share their hour, a batch looks only at the hours that it touches. New weights need a new folder.
     """
     if not examples.key:
         raise ValueError("telling repeated rows apart from new ones needs examples with a key")

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from slopewise import NoExamplesError
 from slopewise.jobs import comparisons
 from tests import by_hand
 from tests.helpers import assert_schema, assert_table, rows_of
@@ -74,6 +75,22 @@ def test_compare_inputs(spark, data):
     assert_table(comparisons.compare_inputs(spark, data), schema, expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        comparisons.loss_curve,
+        comparisons.compare_optimizers,
+        comparisons.compare_averaged_optimizers,
+        comparisons.steps_to_target_loss,
+        comparisons.compare_row_orders,
+        comparisons.compare_inputs,
+    ],
+)
+def test_a_table_without_usable_rows_is_an_error(spark, unusable_dir, job):
+    with pytest.raises(NoExamplesError):
+        job(spark, unusable_dir)
+
+
 def test_compare_input_speed_times_the_same_fits_on_every_form(spark, awkward_dir):
     result, examples = comparisons.compare_input_speed(spark, awkward_dir), by_hand.points(awkward_dir)
     assert_schema(
