@@ -1,7 +1,8 @@
 """Jobs that read a table as a stream of files.
 
 Each processes what has arrived and returns the result so far. Called again with the same
-``output`` folder, it goes on from where it stopped.
+``output`` folder, it goes on from where it stopped. A backlog is taken in batches of about ``batch_bytes``,
+so a crash loses one batch at most.
 """
 
 from __future__ import annotations
@@ -22,51 +23,66 @@ from slopewise.optimizers import Batch, Sgd
 from slopewise.sinks import OutputFolder
 from slopewise.sources import Examples, read_stream
 
+BATCH_BYTES = 64 << 30
 DEPLOYED_WEIGHTS = (1.5, 2.0)
 
 
-def stream_load_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_load_records(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Load raw lines into a typed table as they arrive, quarantine the bad ones, and keep counts per file."""
     folder = OutputFolder(spark, output)
-    lines = read_stream(spark, data_dir, "raw_records")
+    lines = read_stream(spark, data_dir, "raw_records", maxBytesPerTrigger=batch_bytes)
     return streaming.load_lines(lines, record_tables(folder, streamed=True), folder).catch_up()
 
 
-def stream_fit_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_fit_batch(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep the batch-descent model of all flat points current as they arrive, without rereading any."""
-    feed = streaming.keep_batch_model(_arriving_examples(spark, data_dir), Batch(), OutputFolder(spark, output))
+    examples, folder = _arriving_examples(spark, data_dir, batch_bytes), OutputFolder(spark, output)
+    feed = streaming.keep_batch_model(examples, Batch(), folder)
     return feed.catch_up().selectExpr("n_rows", *POINT_WEIGHTS, "mse")
 
 
-def stream_hourly_steps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_steps(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Learn online from the flat points, taking each hour's arrivals as one mini-batch."""
-    feed = streaming.keep_hourly_steps(_arriving_examples(spark, data_dir), 1e-6, OutputFolder(spark, output))
+    examples, folder = _arriving_examples(spark, data_dir, batch_bytes), OutputFolder(spark, output)
+    feed = streaming.keep_hourly_steps(examples, 1e-6, folder)
     return feed.catch_up().selectExpr("hour_start", "n_rows", "mse_before", *POINT_WEIGHTS)
 
 
-def stream_sgd_per_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_sgd_per_source(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep one online model per source, updated by stochastic descent as its flat points arrive."""
-    examples, folder = _arriving_examples(spark, data_dir), OutputFolder(spark, output)
+    examples, folder = _arriving_examples(spark, data_dir, batch_bytes), OutputFolder(spark, output)
     models = streaming.keep_group_models(examples, "source_id", Sgd(), folder).catch_up()
     return models.selectExpr("source_id", "n_rows", "last_at AS last_loaded_at", *POINT_WEIGHTS, "online_mse")
 
 
-def stream_predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_predict(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Score arriving flat points, labelled or not, with the current model of their source."""
-    points = read_stream(spark, data_dir, "flat_points").where(is_finite("x1") & is_finite("x2"))
-    models = source_models(spark, data_dir)
-    return streaming.score_arrivals(points, models, "point_id", OutputFolder(spark, output)).catch_up()
+    points = read_stream(spark, data_dir, "flat_points", maxBytesPerTrigger=batch_bytes)
+    usable, models = points.where(is_finite("x1") & is_finite("x2")), source_models(spark, data_dir)
+    return streaming.score_arrivals(usable, models, "point_id", OutputFolder(spark, output)).catch_up()
 
 
-def stream_loss_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_loss_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Watch the deployed weights' loss and mean gradient by hour of observation, to see when to retrain."""
-    examples, folder = _arriving_examples(spark, data_dir), OutputFolder(spark, output)
+    examples, folder = _arriving_examples(spark, data_dir, batch_bytes), OutputFolder(spark, output)
     hours = streaming.watch_hourly_loss(examples, DEPLOYED_WEIGHTS, folder).catch_up()
     return hours.selectExpr("hour_start", "n_rows", "mse", "get(gradient, 0) AS g1", "get(gradient, 1) AS g2")
 
 
-def _arriving_examples(spark: SparkSession, data_dir: str) -> Examples:
-    return as_point_examples(read_stream(spark, data_dir, "flat_points"))
+def _arriving_examples(spark: SparkSession, data_dir: str, batch_bytes: int) -> Examples:
+    return as_point_examples(read_stream(spark, data_dir, "flat_points", maxBytesPerTrigger=batch_bytes))
 
 
 FILE_COUNTS_SQL = f"""

@@ -1,11 +1,13 @@
 """Ways out of the library: tables of examples, rejected rows, models and histories."""
 
 from slopewise.sinks.folders import OutputFolder, scratch_folder, shared_folder
+from slopewise.sinks.keyed import KeyedTable
 from slopewise.sinks.models import load_model, save_fits, save_models
 from slopewise.sinks.quarantine import LoadedTables, set_aside
 from slopewise.sinks.versioned import VersionedTable
 
 __all__ = [
+    "KeyedTable",
     "LoadedTables",
     "OutputFolder",
     "VersionedTable",

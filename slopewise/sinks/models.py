@@ -6,8 +6,6 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import functions as F
-
 from slopewise.frames import local_frame
 from slopewise.model import Fit, Model, histories
 from slopewise.sinks.folders import OutputFolder
@@ -37,9 +35,10 @@ def save_fits(folder: OutputFolder, fits: Sequence[Fit]) -> None:
     )
 
 
-def load_model(folder: OutputFolder, optimizer: str) -> Model:
-    """The model of this optimizer that was last saved in the folder."""
-    row = folder.table("models", MODEL_SCHEMA).read().where(F.col("optimizer") == optimizer).first()
-    if row is None:
-        raise LookupError(f"{folder.path} holds no model trained by {optimizer!r}")
-    return Model(tuple(row.weights), tuple(row.state), row.optimizer, row.epochs, row.next_block)
+def load_model(folder: OutputFolder, optimizer: str | None = None) -> Model:
+    """The model of this optimizer that was last saved in the folder. If it holds just one, no name is needed."""
+    rows = [row for row in folder.table("models", MODEL_SCHEMA).read().collect() if optimizer in (None, row.optimizer)]
+    if len(rows) != 1:
+        raise LookupError(f"{folder.path} holds {len(rows)} models{f' trained by {optimizer!r}' if optimizer else ''}")
+    (row,) = rows
+    return Model(tuple(row.weights or ()), tuple(row.state or ()), row.optimizer, row.epochs, row.next_block)

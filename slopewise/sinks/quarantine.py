@@ -14,17 +14,19 @@ from slopewise.sources.examples import OK, Screening
 log = logging.getLogger(__name__)
 
 
-def set_aside(screening: Screening, folder: OutputFolder | None = None, n_used: int | None = None) -> int:
-    """Report the number of unusable rows and return it. With a folder, keep them in its table ``rejected``.
+def set_aside(
+    screening: Screening, folder: OutputFolder | None = None, n_used: int | None = None, table: str = "rejected"
+) -> int:
+    """Report the number of unusable rows and return it. With a folder, keep them in its ``table``.
 
     A caller that has already counted the usable rows passes ``n_used``, which saves a scan.
     """
     if folder is not None:
-        folder.table("rejected").replace(screening.rejected)
+        folder.table(table).replace(screening.rejected)
     if n_used is not None:
         n_input, n_rejected = screening.n_input, screening.n_input - n_used
     elif folder is not None:
-        n_input, n_rejected = screening.n_input, folder.table("rejected", "status string").read().count()
+        n_input, n_rejected = screening.n_input, folder.table(table, "status string").read().count()
     else:
         n_input, n_rejected = screening.table.agg(F.count("*"), F.count_if(screening.status != OK)).first()
     log.log(logging.WARNING if n_rejected else logging.INFO, "set aside %d of %d rows as unusable", n_rejected, n_input)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from slopewise import files
 from slopewise.frames import local_frame
 
 COMMIT_MARKER = "_COMMITTED"
+FOLDER_NAME = re.compile(r"_version=(?P<version>\d+)(\.(?P<attempt>\d+))?-\w+$")
 
 KEPT_SNAPSHOTS = 5
 """How many of its own snapshots a long-lived writer keeps for readers that are still at work."""
@@ -29,19 +31,24 @@ class VersionedTable:
         self.spark = spark
         self.path = str(path)
         self._schema = schema
-        self._own_snapshots: list[files.OwnFolder] = []
+        self._own: list[tuple[int, files.OwnFolder]] = []
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version, or any below ``before``, is complete."""
         return bool(self._versions(before))
 
+    def latest(self, before: int | None = None) -> int | None:
+        """The number of the latest version, or of the latest below ``before``."""
+        return max(self._versions(before), default=None)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest below ``before``; no rows if there is none."""
         return self._load(list(self._versions(before).values())[-1:])
 
-    def read_appended(self, before: int | None = None) -> DataFrame:
-        """The rows of all versions together, or of all below ``before``."""
-        return self._load(list(self._versions(before).values()))
+    def read_appended(self, before: int | None = None, after: int | None = None) -> DataFrame:
+        """The rows of all versions together, or of those below ``before`` and above ``after``."""
+        versions = self._versions(before).items()
+        return self._load([folder for number, folder in versions if after is None or number > after])
 
     def append(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to those that ``read_appended`` gives."""
@@ -49,9 +56,14 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
-        self._own_snapshots.append(self._commit(rows, version, partition_by))
-        if len(self._own_snapshots) > KEPT_SNAPSHOTS:
-            self._own_snapshots.pop(0).remove()
+        self._commit(rows, version, partition_by)
+        if len(self._own) > KEPT_SNAPSHOTS:
+            self._own.pop(0)[1].remove()
+
+    def discard_own(self, before: int) -> None:
+        """Remove the versions below ``before`` that this very writer made."""
+        while self._own and self._own[0][0] < before:
+            self._own.pop(0)[1].remove()
 
     def replace_where(self, outdated: Column, rows: DataFrame, version: int | None = None) -> None:
         """Put ``rows`` in the place of those that are ``outdated``, in a table small enough for one file."""
@@ -67,21 +79,23 @@ class VersionedTable:
             changes = both.selectExpr("*", place).where("_place = 1").drop("_age", "_place")
         self.replace(changes, version)
 
-    def _commit(self, rows: DataFrame, version: int | None, partition_by: Sequence[str]) -> files.OwnFolder:
+    def _commit(self, rows: DataFrame, version: int | None, partition_by: Sequence[str]) -> None:
+        versions = self._versions()
         if version is None:
-            version = max(self._versions(), default=-1) + 1
-        folder = files.OwnFolder(self.spark, f"{self.path}/_version={version:010d}")
+            version = max(versions, default=-1) + 1
+        attempt = int(FOLDER_NAME.search(versions[version])["attempt"] or 0) + 1 if version in versions else 0
+        folder = files.OwnFolder(self.spark, f"{self.path}/_version={version:010d}.{attempt:06d}")
         rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
         files.touch(self.spark, f"{folder.path}/{COMMIT_MARKER}")
         self._schema = self._schema or rows.schema
-        return folder
+        self._own.append((version, folder))
 
     def _versions(self, before: int | None = None) -> dict[int, str]:
-        """The folder of every complete version, by ascending number."""
+        """The folder of every version's last complete attempt, by ascending number."""
         folders = {}
         for marker in files.matching(self.spark, f"{files.escaped(self.path)}/_version=*/{COMMIT_MARKER}"):
             name = marker.split("/")[-2]
-            number = int(name.removeprefix("_version=").partition("-")[0])
+            number = int(FOLDER_NAME.search(name)["version"])
             if before is None or number < before:
                 folders[number] = f"{self.path}/{name}"
         return folders

@@ -19,16 +19,12 @@ class Feed:
     folder: OutputFolder
     on_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
-    output_mode: str = "append"
 
     @property
     def writer(self) -> DataStreamWriter:
         """The query, checkpointed in the output folder. Choose a trigger and start it."""
-        return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder.path}/checkpoint")
-            .foreachBatch(self.on_batch)
-        )
+        checkpointed = self.stream.writeStream.option("checkpointLocation", f"{self.folder.path}/checkpoint")
+        return checkpointed.foreachBatch(self.on_batch)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""

@@ -1,18 +1,21 @@
 """One model, kept current as examples arrive.
 
-These streams remember moments, never rows: each batch is added to them, and the weights are worked
-out from them anew. Arrival order and batch sizes cannot matter.
+These streams remember summaries, never rows: each batch is merged into them, and the weights are
+worked out from them anew. Arrival order and batch sizes cannot matter.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+import logging
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.errors import require_finite
@@ -21,70 +24,109 @@ from slopewise.functions import utc_hour
 from slopewise.model import starting_model
 from slopewise.optimizers import Batch, BlockBatch
 from slopewise.plans import affine
-from slopewise.plans.moments import Moments, moment_sums, moments_of_row
+from slopewise.plans.moments import Moments
+from slopewise.plans.pieces import Pieces
+from slopewise.plans.summaries import LossFactor, cross_products, squared_error
 from slopewise.sinks import OutputFolder
 from slopewise.sources.examples import EXAMPLE_COLUMNS, Examples
 from slopewise.streaming.feed import Feed
 
-MODEL_SCHEMA = "n_rows bigint, weights array<double>, mse double"
-HOURLY_SCHEMA = "hour_start timestamp, n_rows bigint, mse_before double, weights array<double>, products array<double>"
+log = logging.getLogger(__name__)
+
+SUMMARY_SCHEMA = "products array<double>, factor array<double>"
+MODEL_SCHEMA = f"n_rows bigint, weights array<double>, mse double, {SUMMARY_SCHEMA}"
+HOURLY_SCHEMA = f"hour_start timestamp, n_rows bigint, mse_before double, weights array<double>, {SUMMARY_SCHEMA}"
+
+TYPICAL_HOURS = 31 * 24
+"""How many hours one batch is laid out for; more cost memory but stay correct."""
 
 
 def keep_batch_model(examples: Examples, rule: Batch, folder: OutputFolder) -> Feed:
     """After each batch, publish the batch-descent model of all examples so far as the table ``model``.
 
     Its one row has ``n_rows``, ``weights`` and ``mse``; the last two are null until an example comes.
+    Weights that are not finite are published with a warning, as later examples may still mend them.
     """
-    table = folder.table("model", MODEL_SCHEMA)
-    untrained = local_frame(folder.spark, [(0, None, None)], MODEL_SCHEMA)
-    start = starting_model(None, rule, examples.width).vector
+    table, width = folder.table("model", MODEL_SCHEMA), examples.width
+    untrained = local_frame(folder.spark, [(0, None, None, None, None)], MODEL_SCHEMA)
+    start = starting_model(None, rule, width).vector
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (sums,) = batch.collect()
-        moments, model = moments_of_row(sums, examples.width), untrained
-        if moments.n_rows:
-            weights = affine.repeat(moments.step_map(rule), start, rule.epochs)[: examples.width]
-            model = local_frame(folder.spark, [(moments.n_rows, weights, moments.mse(weights))], MODEL_SCHEMA)
+        stored, model = table.read(before=batch_id).where("n_rows > 0").collect(), untrained
+        if parts := stored + _summarized(Pieces.as_stored(examples.of_batch(batch))):
+            seen = _Seen.of(parts, width)
+            weights = affine.repeat(seen.moments.step_map(rule), start, rule.epochs)[:width]
+            if not np.isfinite(weights).all():
+                log.warning("the weights after batch %d are not finite; try a lower rate", batch_id)
+            row = seen.moments.n_rows, weights, seen.mse(weights), *seen.flattened
+            model = local_frame(folder.spark, [row], MODEL_SCHEMA)
         table.replace(model, batch_id)
 
     def published() -> DataFrame:
-        return table.read() if table.exists() else untrained
+        return (table.read() if table.exists() else untrained).drop("products", "factor")
 
-    return Feed(moment_sums(examples, []), folder, publish, published, "complete")
+    return Feed(examples.rows.select(*EXAMPLE_COLUMNS), folder, publish, published)
 
 
 def keep_hourly_steps(examples: Examples, rate: float, folder: OutputFolder, at: str = "loaded_at") -> Feed:
     """Take one step per UTC hour of ``at`` along its examples' mean gradient, recorded in the table ``history``.
 
     An hour's row has ``n_rows``, the loss ``mse_before`` its step and the ``weights`` after it. It
-    also keeps its moments, so a batch redoes only the steps from the first hour that it adds to:
+    also keeps its summaries, so a batch redoes only the steps from the first hour that it adds to:
     on a stream in time order, that is the hour that was still filling.
     """
     table, rule = folder.table("history", HOURLY_SCHEMA), BlockBatch(rate)
     timed = examples.where(F.col(at).isNotNull()).with_column("hour", F.unix_seconds(utc_hour(at)))
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        sums = moment_sums(timed.of_batch(batch), ["hour"]).collect()
-        if not sums:
+        parts = _summarized(Pieces.as_stored(timed.of_batch(batch), ["hour"], TYPICAL_HOURS))
+        if not parts:
             return
-        weights, redone = np.zeros(examples.width), F.unix_seconds("hour_start") >= min(row.hour for row in sums)
+        weights, redone = np.zeros(examples.width), F.unix_seconds("hour_start") >= parts[0]["hour"]
         if table.exists(before=batch_id):
             stored = table.read(before=batch_id).withColumn("hour", F.unix_seconds("hour_start"))
-            sums += stored.where(redone).collect()
+            parts += stored.where(redone).collect()
             if last_kept := stored.where(~redone).orderBy(F.desc("hour")).first():
                 weights = np.array(last_kept.weights)
-        steps = local_frame(folder.spark, _hourly_steps(rule, weights, sums), HOURLY_SCHEMA)
+        steps = local_frame(folder.spark, _hourly_steps(rule, weights, parts), HOURLY_SCHEMA)
         table.replace_where(redone, steps, batch_id)
 
-    return Feed(timed.rows.select("hour", *EXAMPLE_COLUMNS), folder, record, lambda: table.read().drop("products"))
+    stream = timed.rows.select("hour", *EXAMPLE_COLUMNS)
+    return Feed(stream, folder, record, lambda: table.read().drop("products", "factor"))
+
+
+@dataclass(frozen=True, eq=False)
+class _Seen:
+    """What is kept of some examples. The loss comes from a ``LossFactor``, as moments cancel near a perfect fit."""
+
+    moments: Moments
+    factor: np.ndarray
+
+    @classmethod
+    def of(cls, parts: Iterable[Mapping], width: int) -> _Seen:
+        """From stored rows and new records, each with ``n_rows``, ``products`` and ``factor``."""
+        sizes, *matrices = zip(*map(itemgetter("n_rows", "products", "factor"), parts))
+        products, factors = (np.array([np.reshape(one, (width + 1, -1)) for one in column]) for column in matrices)
+        with np.errstate(all="ignore"):
+            moments = Moments(sum(sizes), sum(sizes), products.sum(axis=0))
+            return cls(moments, reduce(LossFactor(width).combine, factors))
+
+    @property
+    def flattened(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.moments.products.ravel(), self.factor.ravel()
+
+    def mse(self, weights: np.ndarray) -> float:
+        return float(squared_error(self.factor, weights)) / self.moments.n_rows
+
+
+def _summarized(pieces: Pieces) -> list[Mapping]:
+    return pieces.collect({"products": cross_products(pieces.width), "factor": LossFactor(pieces.width)})
 
 
-def _hourly_steps(rule: BlockBatch, weights: np.ndarray, sums: Iterable[Row]) -> Iterator[tuple]:
-    """The history from ``weights`` on, given any number of rows of moments per hour."""
-    hours = defaultdict(partial(Moments.empty, len(weights)))
-    for row in sums:
-        hours[datetime.fromtimestamp(row.hour, UTC)] += moments_of_row(row, len(weights))
-    for hour_start, moments in sorted(hours.items()):
-        mse_before, weights = moments.mse(weights), affine.apply(moments.step_map(rule), weights)
+def _hourly_steps(rule: BlockBatch, weights: np.ndarray, parts: Iterable[Mapping]) -> Iterator[tuple]:
+    """The history from ``weights`` on, given any number of summaries per hour."""
+    for hour, of_hour in groupby(sorted(parts, key=itemgetter("hour")), itemgetter("hour")):
+        hour_start, seen = datetime.fromtimestamp(hour, UTC), _Seen.of(of_hour, len(weights))
+        mse_before, weights = seen.mse(weights), affine.apply(seen.moments.step_map(rule), weights)
         require_finite(weights, f"the hour from {hour_start}")
-        yield hour_start, moments.n_rows, mse_before, weights, moments.products[np.triu_indices(len(weights) + 1)]
+        yield hour_start, seen.moments.n_rows, mse_before, weights, *seen.flattened

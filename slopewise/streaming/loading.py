@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slopewise.sinks import LoadedTables, OutputFolder
+from slopewise.sinks import KeyedTable, LoadedTables, OutputFolder
 from slopewise.sources.records import parse_lines
 from slopewise.streaming.feed import Feed
 
@@ -13,16 +13,18 @@ from slopewise.streaming.feed import Feed
 def load_lines(lines: DataFrame, tables: LoadedTables, folder: OutputFolder) -> Feed:
     """Append each ``raw_line`` to the typed examples or to the quarantine, and keep counts per ``file_name``.
 
-    The result is the table ``file_counts``, with ``n_accepted`` and ``n_rejected``.
+    The result is the table ``file_counts``, with ``n_accepted`` and ``n_rejected``. A batch writes
+    only the counts of its own files.
     """
-    counts = folder.table("file_counts", "file_name string, n_accepted bigint, n_rejected bigint")
+    counts = KeyedTable(folder, "file_counts", "file_name string, n_accepted bigint, n_rejected bigint", "file_name")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         # Counting from the stored rows reads two small columns instead of parsing the lines again.
         added = tables.load(parse_lines(batch), batch_id).selectExpr(
             "file_name", "bigint(status = 'ok') AS n_accepted", "bigint(status != 'ok') AS n_rejected"
         )
-        so_far = added.unionByName(counts.read(before=batch_id)).groupBy("file_name")
-        counts.replace(so_far.agg(*(F.sum(name).alias(name) for name in ("n_accepted", "n_rejected"))), batch_id)
+        earlier = counts.rows_for(added.select("file_name").distinct(), before=batch_id)
+        so_far = added.unionByName(earlier).groupBy("file_name")
+        counts.upsert(so_far.agg(*(F.sum(name).alias(name) for name in ("n_accepted", "n_rejected"))), batch_id)
 
     return Feed(lines, folder, load, counts.read)

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from slopewise.functions import all_finite
 from slopewise.operators.groups import state_after
 from slopewise.optimizers import LinearRule
-from slopewise.plans.layout import rows_of_known_size
 from slopewise.plans.pieces import Pieces
 from slopewise.plans.summaries import UpdateMap
-from slopewise.sinks import OutputFolder
+from slopewise.sinks import KeyedTable, OutputFolder
 from slopewise.sources import Examples
 from slopewise.streaming.feed import Feed
 from slopewise.threads import concurrently
@@ -41,10 +40,12 @@ def keep_group_models(
     stream = examples.rows.where(F.col(by).isNotNull()).select(by, *examples.key, "features", "label")
     update = UpdateMap.for_rule(rule, examples.width, scored=True)
     open_rows = folder.table("open_rows", stream.schema)
-    models = folder.table(
+    models = KeyedTable(
+        folder,
         "models",
         f"`{by}` {stream.schema[by].dataType.simpleString()}, last_at timestamp, "
         "n_settled bigint, settled array<double>, n_rows bigint, state array<double>",
+        key=by,
     )
 
     def learn(batch: DataFrame, batch_id: int) -> None:
@@ -54,13 +55,12 @@ def keep_group_models(
         rows = arrived.rows.distinct()
         pieces = Pieces.by_group(arrived.with_rows(rows.withColumn("is_open", is_open)), [by, "is_open"])
         updates = pieces.summarize({"update": update}, last=[at])
-        changed = _changed_models(updates, models.read(before=batch_id), by, at, update)
-        with rows_of_known_size(batch.sparkSession, 2 * update.n_bytes):
-            concurrently(
-                batch.sparkSession,
-                lambda: open_rows.replace(rows.where(is_open), batch_id),
-                lambda: models.upsert(changed, by, batch_id),
-            )
+        stored = models.rows_for(arrived.rows.select(by).distinct(), before=batch_id)
+        concurrently(
+            batch.sparkSession,
+            lambda: open_rows.replace(rows.where(is_open), batch_id),
+            lambda: models.upsert(_changed_models(updates, stored, by, at, update), batch_id),
+        )
 
     def published() -> DataFrame:
         return models.read().withColumn("state", F.when(all_finite("state"), F.col("state"))).selectExpr(

@@ -14,6 +14,7 @@ from slopewise.sinks import OutputFolder
 from slopewise.sources import Examples
 from slopewise.streaming.feed import Feed
 
+DAY_SECONDS = 24 * 60 * 60
 HOURLY_LOSS_SCHEMA = "hour_start timestamp, n_rows bigint, mse double, gradient array<double>"
 
 
@@ -39,8 +40,9 @@ def watch_hourly_loss(
 
     A gradient that stays away from zero says that the weights need retraining. A repeated row
     counts once, and a late one revises its hour however late it is, so no key may ever be forgotten.
-    The keys are therefore kept in the table ``counted`` rather than in the executors' memory; as
-    copies share their hour, a batch looks only at the hours that it touches. New weights need a new folder.
+    The keys are therefore kept in the table ``counted`` rather than in the executors' memory. It is
+    partitioned by day and sorted by hour; as copies share their hour, a batch reads only the hours that it
+    touches. New weights need a new folder.
     """
     if not examples.key:
         raise ValueError("telling repeated rows apart from new ones needs examples with a key")
@@ -50,15 +52,16 @@ def watch_hourly_loss(
         F.unix_seconds(utc_hour(at)).alias("hour"),
         "residual",
         *(F.get("gradient", j).alias(name) for j, name in enumerate(coords)),
-    )
+    ).withColumn("day", F.floor(F.col("hour") / DAY_SECONDS))
     counted, table = folder.table("counted", scored.schema), folder.table("hourly_loss", HOURLY_LOSS_SCHEMA)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(key)
         if counted.exists(before=batch_id):
-            touched = F.col("hour").isin([row.hour for row in batch.select("hour").distinct().collect()])
+            hours = [row.hour for row in batch.select("hour").distinct().collect()]
+            touched = F.col("day").isin({hour // DAY_SECONDS for hour in hours}) & F.col("hour").isin(hours)
             fresh = fresh.join(counted.read_appended(before=batch_id).where(touched), key, "left_anti")
-        counted.append(fresh, batch_id)
+        counted.append(fresh.sortWithinPartitions("day", "hour"), batch_id, partition_by=["day"])
         added = counted.read().selectExpr(
             "timestamp_seconds(hour) AS hour_start",
             "1L AS n_rows",

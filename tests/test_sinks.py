@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from slopewise import Model, OutputFolder, load_model
 from slopewise.frames import local_frame
-from slopewise.sinks import VersionedTable, save_models, scratch_folder, shared_folder, versioned
+from slopewise.sinks import KeyedTable, VersionedTable, keyed, save_models, scratch_folder, shared_folder, versioned
 from slopewise.sinks.folders import checkpointed
 from tests.helpers import assert_rows
 
@@ -44,6 +44,26 @@ def test_a_replayed_version_does_not_add_to_its_first_attempt(table, rows):
     assert_rows(table.read_appended(before=1), [(0, "a")])
 
 
+def test_the_last_attempt_at_a_version_always_wins(spark, table, rows):
+    for attempt in range(12):
+        VersionedTable(spark, table.path).append(rows((attempt, "a")), version=0)
+        assert_rows(table.read_appended(), [(attempt, "a")])
+
+
+def test_a_keyed_table_writes_only_changes_and_compacts_them_in_time(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(keyed, "CHANGES_PER_SNAPSHOT", 2)
+    folder, expected = OutputFolder(spark, str(tmp_path)), {}
+    table = KeyedTable(folder, "table", SCHEMA, "key")
+    for batch_id, key in enumerate([1, None, 1, 2, None, 3, 2, 4]):
+        table.upsert(rows((99, "first attempt")), batch_id)
+        earlier = table.rows_for(rows((key, None)), before=batch_id)
+        assert_rows(earlier, [(key, expected[key])] if key in expected else [])
+        expected[key] = str(batch_id)
+        table.upsert(rows((key, expected[key])), batch_id)
+        assert_rows(table.read(), expected.items())
+    assert_rows(folder.table("table/changes").read_appended().select("value"), [("4",), ("5",), ("7",)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     table.replace(rows((1, "a")))
     with pytest.raises(Exception, match="broken"):
