@@ -6,18 +6,21 @@ from pyspark import cloudpickle
 
 from slopewise.errors import DivergedError, NoExamplesError
 from slopewise.model import Fit, Model
-from slopewise.operators.averaging import fit_averaged
+from slopewise.operators.averaging import fit_averaged, fit_in_ranges
 from slopewise.operators.convergence import learn
 from slopewise.operators.groups import fit_groups
+from slopewise.operators.promotion import challenge_models
 from slopewise.operators.scoring import predict
 from slopewise.operators.source_models import SourceModels
+from slopewise.operators.sparse import fit_categories
 from slopewise.operators.study import run_study, train
-from slopewise.operators.training import Trainer
+from slopewise.operators.training import Trainer, fit_own_blocks
 from slopewise.optimizers import Adagrad, Batch, BlockBatch, MiniBatch, Momentum, Normalized, Sgd
 from slopewise.sinks import OutputFolder, load_model, save_fits
 from slopewise.sources import (
     Examples,
     from_columns,
+    from_keyed_rdd,
     from_lines,
     from_pair_rdd,
     from_pairs,
@@ -44,9 +47,14 @@ __all__ = [
     "Sgd",
     "SourceModels",
     "Trainer",
+    "challenge_models",
     "fit_averaged",
+    "fit_categories",
     "fit_groups",
+    "fit_in_ranges",
+    "fit_own_blocks",
     "from_columns",
+    "from_keyed_rdd",
     "from_lines",
     "from_pair_rdd",
     "from_pairs",

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.errors import DivergedError, NoExamplesError
 from slopewise.jobs import all_jobs
+from slopewise.model import starting_model
 from slopewise.operators.study import train
 from slopewise.optimizers import OPTIMIZERS, Optimizer
+from slopewise.sinks import OutputFolder, load_model
 from slopewise.sources import Examples, from_columns, from_pairs
 from slopewise.sources.examples import DEFAULT_BLOCKS
 
@@ -100,6 +102,8 @@ def _add_training_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--key", nargs="+", default=(), help="the columns that give a row its block and its turn")
     parser.add_argument("--blocks", type=int, default=DEFAULT_BLOCKS)
     parser.add_argument("--averaged", action="store_true", help="train the blocks side by side and average them")
+    parser.add_argument("--key-range", type=int, metavar="N", help="with --averaged: a block per N consecutive keys")
+    parser.add_argument("--start", metavar="FOLDER", help="go on from the model in the output of an earlier call")
     parser.add_argument("--output", help="a folder for the tables rejected, history and models")
     parser.add_argument("--optimizer", choices=OPTIMIZERS, default="batch")
     for name, value in SETTINGS.items():
@@ -112,9 +116,11 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fit one model to any Parquet table; gives the weights after every step."""
     try:
         optimizer, examples = _optimizer(options), _examples(spark.read.parquet(options.table), options)
-    except (TypeError, ValueError) as reason:
+        saved = load_model(OutputFolder(spark, options.start)) if options.start else None
+        start = starting_model(saved, optimizer, examples.width)
+    except (LookupError, TypeError, ValueError) as reason:
         options.refuse(str(reason))
-    return train(examples, optimizer, options.output, options.averaged).history
+    return train(examples, optimizer, options.output, options.averaged, start).history
 
 
 def _optimizer(options: argparse.Namespace) -> Optimizer:
@@ -132,4 +138,8 @@ def _examples(table: DataFrame, options: argparse.Namespace) -> Examples:
         examples = from_pairs(table, options.width, options.key, options.features[0], options.label)
     else:
         raise ValueError("--width goes with one column of vectors, and without --intercept")
-    return examples.from_files().in_blocks(options.blocks)
+    if options.key_range is None:
+        return examples.from_files().in_blocks(options.blocks)
+    if not options.averaged:
+        raise ValueError("--key-range goes with --averaged")
+    return examples.from_files().in_key_ranges(options.key_range)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections import deque
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -11,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.frames import local_frame
 from slopewise.jobs.inputs import POINT_WEIGHTS, SMALL_BLOCK_SPAN, as_point_examples, point_examples
+from slopewise.model import Fit
 from slopewise.operators import comparison, online
+from slopewise.operators.averaging import fit_averaged
 from slopewise.operators.training import Trainer
-from slopewise.optimizers import Adagrad, Batch, BlockBatch, MiniBatch, Momentum, Normalized, Sgd
+from slopewise.optimizers import Adagrad, Batch, BlockBatch, MiniBatch, Momentum, Normalized, Optimizer, Sgd
 from slopewise.sinks import scratch_folder
 from slopewise.sources import Examples, from_pairs, from_records, read_table
 from slopewise.threads import concurrently
@@ -106,23 +109,33 @@ def compare_input_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time five optimizers on the same examples stored as pairs, flat columns and typed records.
 
     Each form is written out first, or Spark would reduce all three to the same scan. The fits then
-    run one at a time and share nothing, so ``seconds`` covers all the way from files to weights.
+    run one at a time and share nothing, so ``seconds`` covers all the way from files to weights. The
+    forms take turns at going first, which is the slowest place. Every fit uses all rows and all
+    executors: the ``schedule`` of normalised descent is ``averaged_key_ranges``, that of the others ``in_order``.
     """
     optimizers = [Batch(), Sgd(), MiniBatch(), Momentum(), Normalized()]
     points = read_table(spark, data_dir, "flat_points")
     tables = {name: form.of(points) for name, form in INPUT_FORMS.items()}
-    rows = []
+    names, rows = deque(INPUT_FORMS), []
     with scratch_folder(spark) as folder:
         concurrently(spark, *(partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()))
         for optimizer in optimizers:
-            for name, form in INPUT_FORMS.items():
+            for name in names:
                 began = time.perf_counter()
                 stored = spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}")
-                fit = Trainer(form.load(stored).in_blocks()).fit(optimizer)
+                schedule, fit = _fit_in_parallel(INPUT_FORMS[name].load(stored), optimizer)
                 seconds = time.perf_counter() - began
-                rows.append((name, optimizer.name, fit.n_rows, seconds, fit.n_rows / seconds, *fit.model.weights))
+                speed = fit.n_rows / seconds
+                rows.append((name, optimizer.name, schedule, fit.n_rows, seconds, speed, *fit.model.weights))
+            names.rotate()
     schema = (
-        "input_form string, optimizer string, n_rows bigint, seconds double, rows_per_second double, "
-        "w1 double, w2 double"
+        "input_form string, optimizer string, schedule string, n_rows bigint, seconds double, "
+        "rows_per_second double, w1 double, w2 double"
     )
     return local_frame(spark, rows, schema)
+
+
+def _fit_in_parallel(examples: Examples, optimizer: Optimizer) -> tuple[str, Fit]:
+    if isinstance(optimizer, Normalized):
+        return "averaged_key_ranges", fit_averaged(examples.in_key_ranges(SMALL_BLOCK_SPAN), optimizer)
+    return "in_order", Trainer(examples.in_blocks()).fit(optimizer)

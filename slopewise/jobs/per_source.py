@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewise.frames import by_coord
 from slopewise.jobs.inputs import (
@@ -19,6 +20,7 @@ from slopewise.jobs.inputs import (
 )
 from slopewise.operators import scoring
 from slopewise.operators.groups import fit_groups
+from slopewise.operators.promotion import challenge_models, winning_models
 from slopewise.operators.training import Trainer
 from slopewise.optimizers import Batch, Momentum, Normalized, Sgd
 from slopewise.sinks import OutputFolder, set_aside
@@ -73,6 +75,26 @@ def resume_source_models(spark: SparkSession, data_dir: str, output: str | None
     return refreshed.selectExpr("source_id", "outcome", "n_new", *POINT_WEIGHTS, *velocity, "saved_at")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain every source's model, and publish it only if it beats the current one on the latest week by 0.1%.
+
+    Gives the table ``decisions``. The table ``published_models`` has each source's winner. Unusable
+    points go to ``rejected`` and unusable saved versions to ``rejected_models``; a call replaces all four.
+    """
+    folder, examples, saved = OutputFolder(spark, output), point_examples(spark, data_dir), source_models(spark, data_dir)
+    checks = {**examples.screening.checks, "no_source": F.isnotnull("source_id")}
+    decisions = folder.table("decisions")
+    concurrently(
+        spark,
+        lambda: decisions.replace(challenge_models(examples, saved, Batch())),
+        lambda: set_aside(replace(examples.screening, checks=checks), folder),
+        lambda: set_aside(saved.screening, folder, table="rejected_models"),
+    )
+    folder.table("published_models").replace(winning_models(decisions.read(), saved))
+    counts, losses = ("n_train", "n_test"), ("current_mse", "candidate_mse")
+    return decisions.read().selectExpr("source_id", *counts, "model_id", *POINT_WEIGHTS, *losses, "promoted")
+
+
 def predict_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every flat point with the model version that its source had when the point was observed."""
     points = with_file_positions(read_table(spark, data_dir, "flat_points"))

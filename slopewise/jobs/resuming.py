@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewise.frames import by_coord
-from slopewise.jobs.inputs import PAIR_WIDTH, POINT_WEIGHTS, pair_examples, point_examples
+from slopewise.frames import by_coord, local_frame
+from slopewise.jobs.inputs import PAIR_WIDTH, POINT_WEIGHTS, SMALL_BLOCK_SPAN, pair_examples, point_examples
 from slopewise.model import HISTORY_SCHEMA
 from slopewise.operators.configured_runs import run_configured
 from slopewise.operators.resuming import continue_states, fit_daily, fit_restartable
 from slopewise.operators.source_models import screen_states
+from slopewise.operators.study import train
 from slopewise.operators.training import Trainer
-from slopewise.optimizers import Batch, BlockBatch, Momentum
+from slopewise.optimizers import Batch, BlockBatch, Momentum, Normalized, Sgd
 from slopewise.sinks import OutputFolder, set_aside
 from slopewise.sources import read_table
 from slopewise.threads import concurrently
@@ -74,3 +75,22 @@ def fit_daily_increments(spark: SparkSession, data_dir: str, output: str | None
     """Continue one model with ten batch steps on each day's delivery of flat points, never rereading a day."""
     days = fit_daily(point_examples(spark, data_dir), Batch(), OutputFolder(spark, output))
     return days.selectExpr("load_day", "n_rows", "mse_before", "mse_after", *POINT_WEIGHTS)
+
+
+def train_in_stages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train one model on the pairs in five calls: batch, stochastic, momentum twice, and averaged normalised descent.
+
+    Each stage writes its tables to its own subfolder, ``stage_1`` and so on, and knows nothing of
+    the one before it but the model saved there. Gives the weights and any velocity after each epoch.
+    """
+    folder, examples = OutputFolder(spark, output), pair_examples(spark, data_dir)
+    stages = [Batch(), Sgd(), Momentum(epochs=1), Momentum(epochs=2), Normalized(rate=0.001)]
+    rows, saved = [], None
+    for stage, optimizer in enumerate(stages, start=1):
+        averaged, own = isinstance(optimizer, Normalized), f"{folder.path}/stage_{stage}"
+        blocks = examples.in_key_ranges(SMALL_BLOCK_SPAN) if averaged else examples.in_blocks()
+        fit, saved = train(blocks, optimizer, own, averaged, start=saved), own
+        epoch_ends = {step.epoch: step for step in fit.steps}.values()
+        rows += [(stage, epoch, step.weights, step.state) for epoch, step in enumerate(epoch_ends, start=1)]
+    epochs = local_frame(spark, rows, "stage int, epoch int, weights array<double>, state array<double>")
+    return by_coord(epochs, weight="weights", velocity="state")

@@ -1,14 +1,15 @@
 """Whole studies: five optimizers on one form of input, with their weights side by side after every step.
 
 Each writes the tables ``rejected``, ``history`` and ``models`` to its output folder, and fails on
-empty input or at the first step with non-finite weights.
+empty input or at the first step with non-finite weights. Exact normalised descent takes the rows in
+turn, so ``study_scaled_out`` is the study for a large table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slopewise.jobs.inputs import pair_examples, point_examples, record_examples
+from slopewise.jobs.inputs import SMALL_BLOCK_SPAN, pair_examples, point_examples, record_examples
 from slopewise.operators.study import run_study
 from slopewise.optimizers import Batch, BlockBatch, MiniBatch, Momentum, Normalized, Sgd
 
@@ -30,3 +31,10 @@ def study_typed_records(spark: SparkSession, data_dir: str, output: str | None =
     """Hold the raw lines to the record type (x1, x2, y), quarantine the rest, and study five optimizers."""
     optimizers = [Batch(carry=True), Sgd(), MiniBatch(draws_per_row=20), Momentum(), Normalized()]
     return run_study(record_examples(spark, data_dir).in_blocks(), optimizers, output)
+
+
+def study_scaled_out(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Study five optimizers on the flat points on all executors, with normalised descent averaged over key ranges."""
+    optimizers = [Batch(carry=True), Sgd(), MiniBatch(draws_per_row=30), Momentum(), Normalized()]
+    examples = point_examples(spark, data_dir).in_blocks()
+    return run_study(examples, optimizers, output, range_spans={Normalized(): SMALL_BLOCK_SPAN})

@@ -8,9 +8,11 @@ folder, it writes those rows, its history and its model there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from slopewise.frames import by_coord
+from slopewise.frames import by_coord, cached
 from slopewise.jobs.inputs import (
+    PAIR_WIDTH,
     POINT_WEIGHTS,
     SMALL_BLOCK_SPAN,
     pair_examples,
@@ -19,8 +21,13 @@ from slopewise.jobs.inputs import (
     wide_examples,
 )
 from slopewise.model import Fit
+from slopewise.operators.sparse import fit_categories
 from slopewise.operators.study import train
+from slopewise.operators.training import fit_own_blocks
 from slopewise.optimizers import Adagrad, Batch, BlockBatch, MiniBatch, Momentum, Normalized, Sgd
+from slopewise.plans.joins import lookup_join
+from slopewise.sinks import OutputFolder, set_aside
+from slopewise.sources import from_keyed_rdd, read_table
 
 VISIT = ("epoch", "block_id", "n_rows")
 POINT_VELOCITY = ("get(state, 0) AS v1", "get(state, 1) AS v2")
@@ -81,7 +88,7 @@ def fit_normalized(spark: SparkSession, data_dir: str, output: str | None = None
 def fit_adagrad(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the labelled pairs row by row with a rate per feature that shrinks from 0.1.
 
-    A large table takes about a dozen parallel passes; ``fit_averaged_adagrad`` needs one per epoch.
+    It takes about a dozen parallel passes at any size; ``fit_averaged_adagrad`` needs one per epoch.
     """
     fit = train(pair_examples(spark, data_dir).in_blocks(), Adagrad(), output)
     coords = by_coord(fit.history, weight="weights", accumulator="state")
@@ -137,6 +144,39 @@ def fit_averaged_adagrad(spark: SparkSession, data_dir: str, output: str | None
     return coords.selectExpr("epoch", "coord", _block_count(fit), "weight", "accumulator")
 
 
+def fit_keyed_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit the labelled pairs row by row as a keyed collection, with a block per source; gives the weights after each.
+
+    ``first_id`` and ``last_id`` are the smallest and largest id in a block. Pairs without a source are set aside.
+    """
+    folder = OutputFolder(spark, output)
+    pairs = read_table(spark, data_dir, "labelled_pairs").select("source_id", "pair_id", "features", "label")
+    elements = pairs.rdd.map(lambda row: (row[:2], row[2:]))
+    examples = from_keyed_rdd(spark, elements, PAIR_WIDTH)
+    with cached(examples.screening.table):
+        set_aside(examples.screening, folder)
+        ends = examples.rows.groupBy("block_id").agg(F.min("pair_id").alias("first_id"), F.max("pair_id").alias("last_id"))
+        folder.table("history").replace(fit_own_blocks(examples, Sgd()).join(ends.hint("merge"), "block_id"))
+    coords = by_coord(folder.table("history").read(), weight="weights")
+    return coords.select("epoch", "block_id", "coord", "n_rows", "first_id", "last_id", "weight")
+
+
+def fit_sparse_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit discounted revenue with a bias and a weight per part, supplier and customer, by ten epochs of Adagrad.
+
+    Gives the table ``model``, a row per weight with its line items' number and final loss. A line item
+    without a part, supplier, order or customer just lacks that weight.
+    """
+    folder, examples = OutputFolder(spark, output), revenue_examples(spark, data_dir)
+    orders = read_table(spark, data_dir, "orders").withColumnRenamed("o_orderkey", "l_orderkey")
+    items = lookup_join(examples.from_files().rows_to_spread, orders, ["l_orderkey"], "left", orders.count(), 2)
+    ids = {"bias": F.lit(0), "part": F.col("l_partkey"), "supplier": F.col("l_suppkey"), "customer": F.col("o_custkey")}
+    set_aside(examples.screening, folder)
+    model = folder.table("model")
+    model.replace(fit_categories(items, ids, F.col("label"), Adagrad(epochs=10)))
+    return model.read()
+
+
 def _by_weight(fit: Fit) -> DataFrame:
     return by_coord(fit.history, weight="weights")
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -15,10 +17,12 @@ from slopewise.model import WHOLE_TABLE, Fit, Model, Step, split_vector, startin
 from slopewise.operators.training import Trainer
 from slopewise.optimizers import LinearRule, RowRule
 from slopewise.plans import affine
+from slopewise.plans.layout import task_limit
 from slopewise.plans.pieces import Pieces
 from slopewise.plans.relay import Course, group_relay
-from slopewise.plans.summaries import UpdateMap, composable
+from slopewise.plans.summaries import Reduction, UpdateMap, composable
 from slopewise.sources.examples import Examples
+from slopewise.threads import concurrently
 
 
 class BlockMean(NamedTuple):
@@ -47,8 +51,38 @@ def fit_averaged(examples: Examples, optimizer: RowRule, start: Model | None = N
 
 
 def fit_all_averaged(examples: Examples, optimizers: Sequence[RowRule]) -> list[Fit]:
-    """``fit_averaged`` from zeros for each optimizer. They share one sort, and one pass per epoch."""
-    return _relayed_fits(examples, {rule: starting_model(None, rule, examples.width) for rule in optimizers})
+    """``fit_averaged`` from zeros for each optimizer. Those that need a pass per epoch share it, and one sort."""
+    composed = [rule for rule in optimizers if composable(rule, examples.width)]
+    starts = {rule: starting_model(None, rule, examples.width) for rule in optimizers if rule not in composed}
+    relayed, *others = concurrently(
+        examples.spark,
+        lambda: _relayed_fits(examples, starts) if starts else [],
+        *(partial(fit_averaged, examples, rule) for rule in composed),
+    )
+    fits = {fit.optimizer: fit for fit in (*relayed, *others)}
+    return [fits[rule] for rule in optimizers]
+
+
+def fit_in_ranges(examples: Examples, optimizer: RowRule, span: int) -> Fit:
+    """Visit the blocks in turn from zeros, but train a block's ranges of ``span`` keys side by side and average them.
+
+    Unlike ``fit_averaged`` this takes a step per visit, so its history lines up with those of
+    ``Trainer.fit``. The examples are shuffled once, and a visit works only on its own block.
+    """
+    # The block comes first in a cell's name, so that its cells are sorted and cached together.
+    cell = F.concat_ws(" ", "_block", "block_id")
+    cells = examples.with_column("_block", F.col("block_id")).in_key_ranges(span).with_column("_cell", cell)
+    state, one_pass, steps = starting_model(None, optimizer, examples.width).vector, replace(optimizer, epochs=1), []
+    with group_relay(cells, "_cell", reused=True) as ranges:
+        for step, (epoch, block) in enumerate(product(range(1, optimizer.epochs + 1), examples.blocks), start=1):
+            visited = ranges.where(F.col("_cell").startswith(f"{block} "))
+            mean = _mean(visited.run({"state": Course(one_pass, state)}), "state") or BlockMean(0, 0, state)
+            state = mean.value
+            require_finite(state[: examples.width], f"step {step} (epoch {epoch}) of {optimizer.name}")
+            steps.append(Step(step, epoch, block, mean.n_rows, mean.n_rows, *split_vector(state, examples.width)))
+            if step == len(examples.blocks) and not any(done.n_rows for done in steps):
+                raise NoExamplesError()
+    return Fit(examples.spark, optimizer, len(examples.blocks), steps)
 
 
 def _relayed_fits(examples: Examples, starts: Mapping[RowRule, Model]) -> list[Fit]:
@@ -61,7 +95,9 @@ def _relayed_fits(examples: Examples, starts: Mapping[RowRule, Model]) -> list[F
         for n_done in range(n_epochs):
             going = [rule for rule in starts if n_done < rule.epochs]
             courses = {f"state_{i}": Course(replace(rule, epochs=1), states[rule]) for i, rule in enumerate(going)}
-            mean = _mean(blocks.run(courses, {}).withColumn("states", F.concat(*courses)), "states")
+            mean = _mean(blocks.run(courses).withColumn("states", F.concat(*courses)), "states")
+            if mean is None:
+                raise NoExamplesError()
             for rule, state in zip(going, np.split(mean.value, np.cumsum([len(states[rule]) for rule in going]))):
                 require_finite(state[: examples.width], f"epoch {n_done + 1} of averaged {rule.name}")
                 states[rule] = state
@@ -78,12 +114,22 @@ def _as_fit(examples: Examples, rule: RowRule, start: Model, epochs: Sequence[Bl
 
 
 def _mean_map(examples: Examples, rule: LinearRule) -> BlockMean:
-    if examples.n_blocks is None:
-        update = UpdateMap.for_rule(rule, examples.width)
-        mean = _mean(Pieces.by_group(examples, ["block_id"]).summarize({"update": update}), "update")
-        return mean._replace(value=mean.value.reshape(update.shape))
-    effects = [effect for effect in Trainer(examples).epoch_effects(rule).values() if effect.n_rows]
-    return local_mean([effect.n_rows for effect in effects], [effect.map for effect in effects])
+    """The mean of the blocks' maps. If they are many or large, the executors add them up."""
+    if examples.n_blocks is not None and Trainer(examples).has_room_for(rule):
+        effects = Trainer(examples).epoch_effects(replace(rule, in_turn=False)).values()
+        effects = [effect for effect in effects if effect.n_rows]
+        return local_mean([effect.n_rows for effect in effects], [effect.map for effect in effects])
+    update = UpdateMap.for_rule(rule, examples.width)
+    blocks = Pieces.by_group(examples, ["block_id"]).summarize({"update": update})
+    sums = {
+        "rows": Reduction((1,), lambda rows: rows[:, 0].sum()),
+        "maps": Reduction(update.shape, lambda rows: rows[:, 0] @ rows[:, 1:]),
+    }
+    pieces = Pieces(blocks, examples.width, task_limit(examples.spark), by=(), columns=("n_rows", "update"))
+    total = pieces.collect_whole(sums)
+    if total is None:
+        raise NoExamplesError()
+    return BlockMean(total["n_rows"], int(total["rows"][0]), total["maps"] / total["rows"][0])
 
 
 def local_mean(sizes: list[int], values: list[np.ndarray]) -> BlockMean:
@@ -94,8 +140,8 @@ def local_mean(sizes: list[int], values: list[np.ndarray]) -> BlockMean:
         return BlockMean(len(sizes), sum(sizes), np.average(values, axis=0, weights=sizes))
 
 
-def _mean(blocks: DataFrame, column: str) -> BlockMean:
-    """The ``BlockMean`` of any number of blocks; only one row per array element comes back."""
+def _mean(blocks: DataFrame, column: str) -> BlockMean | None:
+    """The ``BlockMean`` of any number of blocks, or None of none; only one row per array element comes back."""
     means = (
         blocks.selectExpr("n_rows", f"posexplode(`{column}`) AS (position, value)")
         .groupBy("position")
@@ -108,5 +154,5 @@ def _mean(blocks: DataFrame, column: str) -> BlockMean:
         .sort_by("position")
     )
     if not means.num_rows:
-        raise NoExamplesError()
+        return None
     return BlockMean(means["n_blocks"][0].as_py(), means["n_rows"][0].as_py(), means["mean"].to_numpy())

@@ -27,6 +27,9 @@ SINGULAR_RATIO = 1e-8
 RANK_TOLERANCE = 1e-12
 """Features of equal size count as dependent along directions with singular values this much smaller."""
 
+LOSS_ROUNDING = 1e-9
+"""By this share, rounding may put the least possible loss above one that descent reached."""
+
 
 class StepSizeLimits(NamedTuple):
     """Above ``max_batch_rate`` batch descent diverges; above ``max_row_rate`` some row's step overshoots."""
@@ -92,7 +95,9 @@ def gap_to_optimum(examples: Examples, optimizer: Optimizer) -> DataFrame:
     reached = np.array(Trainer(examples, moments).fit(optimizer).model.weights)
     factor = moments.total_factor
     optimum = least_squares(factor)
-    least, loss = squared_error(factor, np.array([optimum, reached])) / moments.total.n_rows
+    least, loss, untrained = squared_error(factor, np.array([optimum, reached, 0 * reached])) / moments.total.n_rows
+    if least > loss * (1 + LOSS_ROUNDING) + untrained * LOSS_ROUNDING**2:
+        raise ArithmeticError(f"least squares came to a loss of {least}, but descent reached {loss}")
     rows = [(j + 1, optimum[j], reached[j], min(least, loss), loss) for j in range(examples.width)]
     schema = "coord int, optimum_weight double, descent_weight double, optimum_mse double, descent_mse double"
     return local_frame(examples.spark, rows, schema)

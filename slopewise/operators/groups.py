@@ -41,11 +41,13 @@ def fit_groups(
         for number, rule in enumerate(optimizers)
     }
     summaries = {"_factor": LossFactor(width)} if with_loss else {}
-    if all(composable(rule, width) for rule in optimizers):
-        groups = _from_maps(examples, courses, summaries)
-    else:
+    # Only the rules that leave no choice take a large group's rows in turn.
+    composed = {name: course for name, course in courses.items() if composable(course.rule, width)}
+    groups = _from_maps(examples, composed, summaries) if composed or summaries else None
+    if relayed := {name: course for name, course in courses.items() if name not in composed}:
         with group_relay(examples, GROUP) as relay:
-            groups = relay.run(courses, summaries)
+            states = relay.run(relayed)
+        groups = states if groups is None else groups.join(states.drop("n_rows").hint("merge"), GROUP)
 
     results = ", ".join(f"'{rule.name}', slice({name}, 1, {width})" for name, (rule, _) in courses.items())
     models = groups.selectExpr("*", f"stack({len(courses)}, {results}) AS (optimizer, weights)")
@@ -62,7 +64,7 @@ def _in_groups(examples: Examples, by: str) -> Examples:
 
 
 def _from_maps(examples: Examples, courses: Mapping[str, Course], summaries: Mapping[str, Summary]) -> DataFrame:
-    """What ``GroupRelay.run`` gives, for rules that let even the largest group be trained in parallel."""
+    """Each group's final states and summaries, with even the largest group spread over many tasks."""
     updates = {name: UpdateMap.for_rule(course.rule, examples.width) for name, course in courses.items()}
     states = {
         name: state_after(updates[name], F.col(name), vec_literal(start), rule.epochs)

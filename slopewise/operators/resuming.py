@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime, time, timedelta
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from slopewise.errors import DivergedError, NoExamplesError, require_finite
-from slopewise.frames import local_frame
+from slopewise.frames import local_frame, pages
 from slopewise.functions import all_finite, utc_day
 from slopewise.model import HISTORY_SCHEMA, Model
 from slopewise.operators.source_models import momentum_state
@@ -23,8 +24,12 @@ from slopewise.plans.runs import to_matrix, to_vectors
 from slopewise.sinks import OutputFolder, VersionedTable
 from slopewise.sources.examples import Examples
 
+log = logging.getLogger(__name__)
+
 DAILY_SCHEMA = "load_day date, n_rows bigint, mse_before double, mse_after double, weights array<double>"
 
+STATES_PER_PASS = 256
+
 TYPICAL_DAYS = 366
 """How many days one call is laid out for; more cost memory but stay correct."""
 
@@ -63,10 +68,25 @@ def continue_states(examples: Examples, rule: Momentum, states: DataFrame, key:
     unusable. Gives ``weights`` and ``velocity`` per state, ``epoch`` and ``block_id``. The examples
     are read once, for their block maps; tasks then apply those to any number of states.
     """
-    effects = Trainer(examples).epoch_effects(rule)
+    trainer, key_type = Trainer(examples), states.schema[key].dataType.simpleString()
+    schema = f"`{key}` {key_type}, epoch int, block_id int, weights array<double>, velocity array<double>"
+    plan = _maps_to_states if trainer.has_room_for(rule) else _states_to_maps
+    trained = plan(trainer, rule, states.select(key, momentum_state(examples.width).alias("state")), schema)
+    failed = trained.where(~all_finite("weights")).first()
+    if failed is not None:
+        raise DivergedError(
+            f"the weights of {key} {failed[key]} are not finite after block {failed.block_id} "
+            f"of epoch {failed.epoch}"
+        )
+    return trained
+
+
+def _maps_to_states(trainer: Trainer, rule: Momentum, states: DataFrame, schema: str) -> DataFrame:
+    """Small maps are sent to the tasks that hold the states."""
+    effects, key = trainer.epoch_effects(rule), states.columns[0]
     if not any(effect.n_rows for effect in effects.values()):
         raise NoExamplesError()
-    width, n_epochs, maps = examples.width, rule.epochs, {b: effect.map for b, effect in effects.items()}
+    width, n_epochs, maps = trainer.examples.width, rule.epochs, {b: effect.map for b, effect in effects.items()}
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -78,15 +98,20 @@ def continue_states(examples: Examples, rule: Momentum, states: DataFrame, key:
                     columns = [batch[key], *place, to_vectors(state[:, :width]), to_vectors(state[:, width:])]
                     yield pa.record_batch(columns, names=[key, "epoch", "block_id", "weights", "velocity"])
 
-    key_type = states.schema[key].dataType.simpleString()
-    schema = f"`{key}` {key_type}, epoch int, block_id int, weights array<double>, velocity array<double>"
-    trained = states.select(key, momentum_state(width).alias("state")).mapInArrow(train, schema)
-    failed = trained.where(~all_finite("weights")).first()
-    if failed is not None:
-        raise DivergedError(
-            f"the weights of {key} {failed[key]} are not finite after block {failed.block_id} "
-            f"of epoch {failed.epoch}"
-        )
+    return states.mapInArrow(train, schema)
+
+
+def _states_to_maps(trainer: Trainer, rule: Momentum, states: DataFrame, schema: str) -> DataFrame:
+    """Large maps stay where they are, and are sent the states a page at a time."""
+    chain, width, trained = trainer.chain(rule), trainer.examples.width, local_frame(states.sparkSession, [], schema)
+    if chain.links.isEmpty():
+        raise NoExamplesError()
+    halves = [F.slice("state", first, width) for first in (1, width + 1)]
+    for page in pages(states, STATES_PER_PASS):
+        keys, starts = zip(*page)
+        visits = chain.visits(np.array(starts), range(1, rule.epochs + 1))
+        key = F.lit(list(keys))[F.col("start")]
+        trained = trained.union(visits.select(key, "epoch", F.col("block_id").cast("int"), *halves))
     return trained
 
 
@@ -94,7 +119,8 @@ def fit_daily(examples: Examples, rule: Batch, folder: OutputFolder, loaded_at:
     """Go on training one model with the rule's epochs on each UTC day's examples, and return all its days.
 
     The folder's table ``daily_models`` keeps every day's ``weights``, with the day's loss before and
-    after. A call reads only the days after the last one saved, so call it once a day is complete.
+    after. A call learns only the days after the last one saved, so call it once a day is complete. If that
+    day has grown since, a warning says how many of its examples were missed.
     """
     if rule.carry:
         raise ValueError("only weights pass from one day to the next, so the rule cannot carry a mean")
@@ -102,6 +128,9 @@ def fit_daily(examples: Examples, rule: Batch, folder: OutputFolder, loaded_at:
     last, weights = _last_row(table, "load_day"), np.zeros(examples.width)
     if last is not None:
         midnight = datetime.combine(last.load_day + timedelta(days=1), time(), UTC)
+        on_last_day = (F.col(loaded_at) >= midnight - timedelta(days=1)) & (F.col(loaded_at) < midnight)
+        if (n_missed := examples.rows.where(on_last_day).count() - last.n_rows) > 0:
+            log.warning("%d examples of %s came after its model was saved and are not learned", n_missed, last.load_day)
         examples, weights = examples.where(F.col(loaded_at) >= midnight), np.array(last.weights)
     days = GroupMoments.scan(examples.with_column("load_day", utc_day(loaded_at)), "load_day", TYPICAL_DAYS)
     if last is None and not days.groups:

@@ -3,28 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from slopewise.model import Fit, histories
-from slopewise.operators.averaging import fit_averaged
+from slopewise.model import Fit, Model, histories, starting_model
+from slopewise.operators.averaging import fit_averaged, fit_in_ranges
 from slopewise.operators.comparison import weights_side_by_side
 from slopewise.operators.training import Trainer
-from slopewise.optimizers import Optimizer
-from slopewise.sinks import OutputFolder, save_fits, set_aside
+from slopewise.optimizers import Optimizer, RowRule
+from slopewise.sinks import OutputFolder, load_model, save_fits, set_aside
 from slopewise.sources.examples import Examples
 from slopewise.threads import concurrently
 
 
-def train(examples: Examples, optimizer: Optimizer, output: str | None = None, averaged: bool = False) -> Fit:
+def train(
+    examples: Examples,
+    optimizer: Optimizer,
+    output: str | None = None,
+    averaged: bool = False,
+    start: Model | str | None = None,
+) -> Fit:
     """Fit one model to a whole table's examples and report how many rows were set aside.
 
     With ``averaged`` the blocks are trained side by side instead of in turn. With an ``output``
     folder, the tables ``rejected``, ``history`` and ``models`` are written there.
+
+    ``start`` is a model to go on from, or the output folder of an earlier call. The same kind of
+    optimizer also takes over its state and its count of epochs. A model of the wrong width, or
+    with a null or non-finite weight, raises ``ValueError`` before any example is read.
     """
+    if not isinstance(start, Model | None):
+        start = load_model(OutputFolder(examples.spark, start))
+    start = starting_model(start, optimizer, examples.width)
 
     def fit() -> list[Fit]:
-        return [fit_averaged(examples, optimizer) if averaged else Trainer(examples).fit(optimizer)]
+        return [fit_averaged(examples, optimizer, start) if averaged else Trainer(examples).fit(optimizer, start)]
 
     return _run(examples, fit, OutputFolder(examples.spark, output) if output else None)[0]
 
@@ -34,17 +48,29 @@ def run_study(
     optimizers: Sequence[Optimizer],
     output: str | None = None,
     warm_starts: Mapping[Optimizer, Optimizer] | None = None,
+    range_spans: Mapping[RowRule, int] | None = None,
 ) -> DataFrame:
     """Train optimizers of different kinds and return their weights side by side, step by step.
 
     The tables ``rejected``, ``history`` and ``models`` go to ``output``, or else to a new folder
     inside the shared one. ``warm_starts`` maps an optimizer to the one whose result it starts from.
+    An optimizer in ``range_spans`` is trained by ``fit_in_ranges`` with that span.
     """
-    names = [optimizer.name for optimizer in optimizers]
+    names, spans = [optimizer.name for optimizer in optimizers], range_spans or {}
     if len(set(names)) < len(names):
         raise ValueError("a study tells its fits apart by the kind of optimizer; use a sweep for settings")
-    folder = OutputFolder(examples.spark, output)
-    fits = _run(examples, lambda: Trainer(examples).fit_all(optimizers, warm_starts), folder)
+    if warm_starts and spans.keys() & {*warm_starts, *warm_starts.values()}:
+        raise ValueError("an optimizer that is averaged over key ranges can take no part in a warm start")
+
+    def fit() -> list[Fit]:
+        in_order, *in_ranges = concurrently(
+            examples.spark,
+            lambda: Trainer(examples).fit_all([rule for rule in optimizers if rule not in spans], warm_starts),
+            *(partial(fit_in_ranges, examples, rule, span) for rule, span in spans.items()),
+        )
+        return [*in_order, *in_ranges]
+
+    fits = _run(examples, fit, OutputFolder(examples.spark, output))
     return weights_side_by_side(histories(fits).coalesce(1), names)
 
 

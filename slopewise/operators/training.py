@@ -4,27 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
+from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from slopewise.errors import NoExamplesError
+from slopewise.errors import NoExamplesError, require_finite
+from slopewise.functions import all_finite
 from slopewise.model import WHOLE_TABLE, Fit, Model, Step, split_vector, starting_model
 from slopewise.operators.gradients import gradient_sum, gradient_total
 from slopewise.operators.scoring import error_measures
-from slopewise.optimizers import Batch, BlockBatch, LinearRule, MeanRule, MiniBatch, Optimizer, RowRule
+from slopewise.optimizers import (
+    Adagrad,
+    Batch,
+    BlockBatch,
+    LinearRule,
+    MeanRule,
+    MiniBatch,
+    Normalized,
+    Optimizer,
+    RowRule,
+)
 from slopewise.plans import affine, parareal
+from slopewise.plans.chain import Chain
 from slopewise.plans.moments import GroupMoments, Moments
 from slopewise.plans.pieces import Pieces
 from slopewise.plans.relay import BlockRelay, block_relay
 from slopewise.plans.resampling import Resamples, Total
 from slopewise.plans.summaries import LANE_WIDTH, Summary, UpdateMap, cross_products, fits_in_matrix
+from slopewise.sinks.folders import checkpointed
 from slopewise.sources.examples import Examples
 from slopewise.threads import concurrently
 
 KEPT_BYTES = 1 << 29
-"""The most that the matrices of one fit may come to. Beyond it the examples are read anew for every step."""
+"""The most that the matrices of one fit may come to. Beyond it they stay on the executors."""
 
 MIXED_BLOCK_BYTES = 1 << 20
 """If the summaries of all blocks are this small, every task keeps them all and the sort is by key alone."""
@@ -53,9 +69,9 @@ Outcome = tuple[int, int, np.ndarray]
 class Trainer:
     """Fits models to one set of examples, reading them as few times as the rules allow.
 
-    Unless the rule is adaptive or the result would be too large, the examples are reduced to one
-    affine map per block in a single pass, however many epochs follow. The trainer keeps these, so
-    further fits with the same rule, from any start, and the loss at any weights, cost no more reading.
+    Unless the rule is adaptive, the examples are reduced to one affine map per block in a single
+    parallel pass, however many epochs follow. The maps are kept, here if they are small and else on
+    the executors, so further fits with the same rule, from any start, cost no more reading.
     """
 
     def __init__(self, examples: Examples, moments: GroupMoments | None = None) -> None:
@@ -63,6 +79,7 @@ class Trainer:
         self._blocks = examples.blocks
         self._moments = moments
         self._row_effects: dict[UpdateMap, dict[int, Effect]] = {}
+        self._chains: dict[Optimizer, Chain] = {}
 
     @property
     def moments(self) -> GroupMoments:
@@ -73,7 +90,7 @@ class Trainer:
 
     def loss(self, weights: Sequence[float]) -> float:
         """The mean squared error of all examples at these weights."""
-        if self._has_room_for(BlockBatch()):
+        if self.has_room_for(BlockBatch()):
             return self.moments.mse(weights)
         return error_measures(self.examples, np.array([weights]))[0].mse
 
@@ -95,7 +112,7 @@ class Trainer:
         """
         warm_starts, fits = warm_starts or {}, {}
         cold = [optimizer for optimizer in optimizers if optimizer not in warm_starts]
-        alone = [optimizer for optimizer in cold if self._is_sequential(optimizer) or isinstance(optimizer, MiniBatch)]
+        alone = [rule for rule in cold if isinstance(rule, RowRule | MiniBatch) and not self._is_composed(rule)]
         with self._relay_for(optimizers) as relay:
 
             def fit(optimizer: Optimizer, start: Model | None = None) -> None:
@@ -115,13 +132,32 @@ class Trainer:
     def final_weights(self, optimizer: Optimizer, blocks: Iterable[int] | None = None) -> np.ndarray:
         """The weights after all epochs from zeros, finite or not, visiting only ``blocks`` if given.
 
-        No history is kept, so the number of epochs may be of any size.
+        If an epoch is one affine map, no history is made, so the number of epochs may be of any size.
         """
-        effects = self.epoch_effects(optimizer)
-        maps = [effects[block].map for block in (effects if blocks is None else blocks)]
-        start = starting_model(None, optimizer, self.examples.width).vector
-        epoch = reduce(affine.compose, maps) if maps else affine.identity(len(start))
-        return affine.repeat(epoch, start, optimizer.epochs)[: self.examples.width]
+        width, blocks = self.examples.width, None if blocks is None else sorted(blocks)
+        start = starting_model(None, optimizer, width)
+        visited = F.lit(True) if blocks is None else F.col("block_id").isin(blocks)
+        if not self._has_epoch_map(optimizer):
+            trainer = Trainer(self.examples.where(visited))
+            with trainer._relay_for([optimizer]) as relay:
+                *_, (_, _, state) = trainer._outcomes(optimizer, relay, start, self._visits(optimizer, start, None))
+            return state[:width]
+        if self.has_room_for(optimizer):
+            effects = self.epoch_effects(optimizer)
+            maps = [effects[block].map for block in (effects if blocks is None else blocks)]
+            epoch = reduce(affine.compose, maps) if maps else affine.identity(len(start.vector))
+        else:
+            epoch = self.chain(optimizer).where(visited).epoch_map
+        return affine.repeat(epoch, start.vector, optimizer.epochs)[:width]
+
+    def chain(self, optimizer: Optimizer) -> Chain:
+        """What ``epoch_effects`` gives, for maps that there is no room for: they stay on the executors."""
+        if not self._has_epoch_map(optimizer):
+            raise TypeError(f"an epoch of {optimizer.name} on these examples is not an affine map")
+        rule = replace(optimizer, epochs=1)
+        if rule not in self._chains:
+            self._chains[rule] = Chain.of(self.examples, rule)
+        return self._chains[rule]
 
     def epoch_effects(self, optimizer: Optimizer) -> Mapping[int, Effect]:
         """The effect of each visit of an epoch, by block, for the rules whose epochs are all alike."""
@@ -155,22 +191,23 @@ class Trainer:
             effects |= {r["block_id"]: Effect(r["n_rows"], r["n_rows"], r[name]) for r in records}
             self._row_effects[update] = effects
 
-    def _has_room_for(self, optimizer: Optimizer) -> bool:
-        """Whether a matrix can be kept for every visit of the rule that is unlike the others."""
+    def has_room_for(self, optimizer: Optimizer) -> bool:
+        """Whether a matrix can be kept here for every visit of the rule that is unlike the others."""
         n_matrices = len(self._blocks) * (optimizer.epochs + 1 if isinstance(optimizer, MiniBatch) else 1)
         size = self.examples.width * (1 + optimizer.has_memory) + 1
         return fits_in_matrix(self.examples.width) and 8 * n_matrices * size**2 <= KEPT_BYTES
 
-    def _is_composed(self, optimizer: Optimizer) -> bool:
-        """Whether the rule's row updates are worked into maps ahead of time."""
-        return isinstance(optimizer, LinearRule) and self._has_room_for(optimizer)
+    def _has_epoch_map(self, optimizer: Optimizer) -> bool:
+        """Whether all epochs of the rule are worked into the same affine map."""
+        linear = isinstance(optimizer, Batch | BlockBatch | LinearRule) and not _is_relayed(optimizer)
+        return linear and fits_in_matrix(self.examples.width)
 
-    def _is_sequential(self, optimizer: Optimizer) -> bool:
-        return isinstance(optimizer, RowRule) and not self._is_composed(optimizer)
+    def _is_composed(self, optimizer: Optimizer) -> bool:
+        """Whether the rule's row updates are worked into maps that are kept here."""
+        return isinstance(optimizer, LinearRule) and not optimizer.in_turn and self.has_room_for(optimizer)
 
     def _relay_for(self, optimizers: Iterable[Optimizer]) -> AbstractContextManager[BlockRelay | None]:
-        needed = any(self._is_sequential(rule) and not parareal.pays_off(self.examples, rule) for rule in optimizers)
-        return block_relay(self.examples) if needed else nullcontext()
+        return block_relay(self.examples) if any(map(_is_relayed, optimizers)) else nullcontext()
 
     def _sorted_pieces(self, summaries: Mapping[str, Summary]) -> Pieces:
         n_bytes = len(self._blocks) * sum(summary.n_bytes for summary in summaries.values())
@@ -183,14 +220,7 @@ class Trainer:
     ) -> Fit:
         start = starting_model(start, optimizer, self.examples.width)
         visits = self._visits(optimizer, start, until)
-        if self._is_sequential(optimizer):
-            run = relay.run if relay else partial(parareal.run, self.examples)
-            arrivals = run(optimizer, start.vector, [visit.block_id for visit in visits])
-            outcomes = ((n_rows, n_rows, state) for n_rows, state in arrivals)
-        elif self._has_room_for(optimizer):
-            outcomes = self._apply_maps(optimizer, start.vector, visits)
-        else:
-            outcomes = self._scan_per_step(optimizer, start.vector, visits)
+        outcomes = self._outcomes(optimizer, relay, start, visits)
         steps = [
             Step(*visit, n_rows, n_draws, *split_vector(state, self.examples.width))
             for visit, (n_rows, n_draws, state) in zip(visits, outcomes)
@@ -199,6 +229,23 @@ class Trainer:
             raise NoExamplesError()
         return Fit(self.examples.spark, optimizer, len(self._blocks), steps)
 
+    def _outcomes(
+        self, rule: Optimizer, relay: BlockRelay | None, start: Model, visits: list[Visit]
+    ) -> Iterable[Outcome]:
+        """The rule alone decides whether its rows are taken in turn. Sizes only choose among parallel plans."""
+        blocks, width = [visit.block_id for visit in visits], self.examples.width
+        if _is_relayed(rule):
+            return [(n_rows, n_rows, state) for n_rows, state in relay.run(rule, start.vector, blocks)]
+        if isinstance(rule, RowRule) and not fits_in_matrix(width):
+            raise ValueError(f"{width} features are too many for parallel {rule.name}: average it, or ask for in_turn")
+        if isinstance(rule, Adagrad):
+            return [(n, n, state) for n, state in parareal.run(self.examples, rule, start.vector, blocks)]
+        if self.has_room_for(rule):
+            return self._apply_maps(rule, start.vector, visits)
+        if self._has_epoch_map(rule):
+            return _along_chain(self.chain(rule), start, visits)
+        return self._scan_per_step(rule, start.vector, visits)
+
     def _visits(self, optimizer: Optimizer, start: Model, until: int | None) -> list[Visit]:
         blocks = [WHOLE_TABLE] if isinstance(optimizer, Batch) else self._blocks
         n_done = start.epochs * len(blocks) + start.next_block
@@ -236,6 +283,41 @@ class Trainer:
             yield rows.count, drawn.count, np.append(weights, carried)
 
 
+def fit_own_blocks(examples: Examples, rule: BlockBatch | LinearRule, start: Model | None = None) -> DataFrame:
+    """Visit blocks with any ids, and any number of them, by ascending id. The history stays on the executors.
+
+    It has a row per ``epoch`` and non-empty ``block_id``, with ``n_rows``, and the ``weights`` and
+    ``state`` after the visit. Failures are those of ``Trainer.fit``.
+    """
+    width, start = examples.width, starting_model(start, rule, examples.width)
+    epochs = range(start.epochs + 1, start.epochs + rule.epochs + 1)
+    visits = Chain.of(examples, rule).visits(start.vector[None], epochs)
+    parts = f"slice(state, 1, {width}) AS weights", f"slice(state, {width + 1}, {width}) AS state"
+    history = checkpointed(visits.selectExpr("epoch", "block_id", "n_rows", *parts))
+    first = history.orderBy(all_finite("weights"), "epoch", "block_id").first()
+    if first is None:
+        raise NoExamplesError()
+    require_finite(first.weights, f"block {first.block_id} (epoch {first.epoch}) of {rule.name}")
+    return history
+
+
+def _is_relayed(rule: Optimizer) -> bool:
+    return isinstance(rule, Normalized) or (isinstance(rule, RowRule) and rule.in_turn)
+
+
+def _along_chain(chain: Chain, start: Model, visits: list[Visit]) -> Iterator[Outcome]:
+    state, epochs, after = start.vector, range(visits[0].epoch, visits[-1].epoch + 1), {}
+    walks = [(chain, epochs)]
+    if start.next_block:
+        walks = [(chain.where(f"block_id >= {start.next_block}"), epochs[:1]), (chain, epochs[1:])]
+    for blocks, walked in walks:
+        if walked:
+            after = {(row.epoch, row.block_id): row for row in blocks.visits(state[None], walked).collect()}
+        for row in (after.get((visit.epoch, visit.block_id)) for visit in visits if visit.epoch in walked):
+            n_rows, state = (row.n_rows, np.array(row.state)) if row else (0, state)
+            yield n_rows, n_rows, state
+
+
 def _resamples(rule: MiniBatch, visits: Sequence[Visit]) -> Resamples:
     """One resample per epoch, numbered by it, so that a continued fit never repeats its draws."""
     return Resamples(rule.draws_per_row, rule.seed, range(visits[0].epoch, visits[-1].epoch + 1))

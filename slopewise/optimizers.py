@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, MutableSequence, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 import numpy as np
@@ -87,7 +87,13 @@ class MiniBatch(MeanRule):
 
 @dataclass(frozen=True)
 class RowRule(Optimizer):
-    """A rule that steps after every row."""
+    """A rule that steps after every row.
+
+    With ``in_turn``, one task at a time takes the rows, instead of all executors at once. That is
+    quicker for a small table, and needs no matrices, so it takes vectors of any length.
+    """
+
+    in_turn: bool = field(default=False, kw_only=True)
 
     def learn(self, rows: Iterable[Sequence], state: MutableSequence, sqrt: Callable = math.sqrt) -> None:
         """Update ``state`` (weights, then memory) in place from ``rows`` (features, then label).
@@ -101,7 +107,7 @@ class RowRule(Optimizer):
 class LinearRule(RowRule):
     """A per-row rule whose step is linear in the row's error, so that steps compose into affine maps.
 
-    Its ``learn`` is needed only for vectors too long for such a map.
+    Its ``learn`` is needed only ``in_turn``, and for vectors too long for such a map.
     """
 
 
@@ -166,7 +172,11 @@ class AdaptiveRule(RowRule):
 
 @dataclass(frozen=True)
 class Normalized(AdaptiveRule):
-    """Steps of nearly fixed length: per row, ``w ← w − g·rate / √(g·g + eps)``."""
+    """Steps of nearly fixed length: per row, ``w ← w − g·rate / √(g·g + eps)``.
+
+    A step jumps with the sign of the error, so one model's rows are always taken in turn. To use all
+    executors, average over key ranges with ``fit_averaged`` or ``fit_in_ranges``.
+    """
 
     name: ClassVar[str] = "normalized"
 

@@ -1,10 +1,9 @@
-"""How rows are spread over tasks, and how they get from there to Python."""
+"""How rows are spread over tasks."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +12,11 @@ from slopewise.sources.examples import Examples
 from slopewise.sources.tables import FILE_POSITION
 
 SORT_VALUES = 1 << 23
-"""How many numbers a task is given to sort, once every core has work and while the session allows more tasks."""
+"""How many numbers a task is given, once every core has work."""
 
 REGION_ROWS = 256
 """How many consecutive rows of a file have the same origin."""
 
-SHORT_ROW_BYTES = 4096
-"""Rows up to this size make a modest Arrow batch at Spark's default of 10,000 rows."""
-
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def task_limit(spark: SparkSession) -> int:
     """The most partitions that a shuffle of this session has, or its number of cores if that is more."""
@@ -32,12 +26,9 @@ def task_limit(spark: SparkSession) -> int:
 
 
 def sort_tasks(examples: Examples) -> int:
-    """How many tasks should sort these examples: one per core, and more as the input grows."""
-    n_cores, limit = examples.spark.sparkContext.defaultParallelism, task_limit(examples.spark)
-    if limit == n_cores:
-        return limit
+    """How many tasks should take these examples: one per core, and more without limit as the input grows."""
     needed = math.ceil(examples.screening.n_input * (examples.width + 1) / SORT_VALUES)
-    return min(max(needed, n_cores), limit)
+    return max(needed, examples.spark.sparkContext.defaultParallelism)
 
 
 def with_origin(rows: DataFrame) -> DataFrame:
@@ -63,21 +54,3 @@ def range_sorted(rows: DataFrame, order: Sequence[str], n_partitions: int) -> Da
         .drop("_origin")
         .sortWithinPartitions(*ascending)
     )
-
-
-@contextmanager
-def rows_of_known_size(spark: SparkSession, row_bytes: int) -> Iterator[None]:
-    """For the jobs that this thread runs inside the block, no row sent to Python exceeds ``row_bytes``.
-
-    Spark measures an Arrow batch again after every row, which for short rows takes longer than the
-    rest of the transfer. Their count bounds a batch well enough, so the measuring is turned off.
-    The session is left as it is, and a limit that it sets itself still holds.
-    """
-    context = spark.sparkContext
-    before = context.getLocalProperty(BATCH_BYTES_SETTING)
-    if row_bytes <= SHORT_ROW_BYTES:
-        context.setLocalProperty(BATCH_BYTES_SETTING, str(2**31 - 1))
-    try:
-        yield
-    finally:
-        context.setLocalProperty(BATCH_BYTES_SETTING, before)

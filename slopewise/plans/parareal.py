@@ -5,9 +5,9 @@ from a guess of the state that reaches it. The guesses are then corrected in ord
 off the one before it was, and the pass is repeated until they stop changing. Every stretch then
 starts where the last one ended, so the result is that of the row-by-row loop, up to rounding.
 
-That takes about a dozen passes, however many rows and stretches there are. It works because
-Adagrad responds smoothly to its state. A normalised step jumps with the sign of the error, so
-normalised descent has to be relayed.
+That usually takes about a dozen passes, however many rows and stretches there are, and it always
+ends, since every pass makes one more stretch exact. It works because Adagrad responds smoothly to its
+state. A normalised step jumps with the sign of the error, so normalised descent has to be relayed.
 """
 
 from __future__ import annotations
@@ -23,29 +23,27 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from slopewise.frames import cached
-from slopewise.optimizers import Adagrad, Optimizer
+from slopewise.optimizers import Adagrad
 from slopewise.plans.layout import sort_tasks
 from slopewise.plans.packing import sort_and_pack, unpack
-from slopewise.plans.pieces import PackedPieces
-from slopewise.plans.relay import Arrival, block_relay, learn_runs, run_leg
+from slopewise.plans.pieces import PackedPieces, Pieces
+from slopewise.plans.relay import Arrival, learn_runs, run_leg
 from slopewise.plans.runs import run_lengths, to_matrix, to_vectors
-from slopewise.plans.summaries import LANE_WIDTH, cross_products
+from slopewise.plans.summaries import Reduction, cross_products
 from slopewise.sources.examples import Examples
+from slopewise.threads import concurrently
 
 log = logging.getLogger(__name__)
 
-WORTHWHILE_VALUES = 12_000_000
-"""Below this many numbers over all epochs, a relay is done before the passes would be."""
-
-MOST_STRETCHES = 1 << 15
-"""With ``EPOCHS_PER_PASS`` and ``LANE_WIDTH``, this keeps the guesses that every task gets to about 25 MB."""
+GUESSED_WEIGHTS = 1 << 20
+"""The most stretches times features. With ``EPOCHS_PER_PASS``, this keeps the guesses of a pass to about 50 MB."""
 
 STRETCHES_PER_TASK = 256
 """Enough for NumPy to pay off when it takes one row of each at a time."""
 
 EPOCHS_PER_PASS = 3
 CHUNK_ROWS = 256
-MOST_PASSES = 50
+MANY_PASSES = 50
 
 HEAD_ROWS = 1 << 16
 """At first the state changes too fast to be guessed. Taking up to this many rows in turn halves the passes."""
@@ -54,27 +52,13 @@ TOLERANCE = 1e-14
 """Guesses have settled once they change by less than this times the root of the number of steps."""
 
 
-def pays_off(examples: Examples, rule: Optimizer) -> bool:
-    """Whether ``run`` can take this rule, and is faster on these examples than a relay."""
-    if not isinstance(rule, Adagrad) or examples.width > LANE_WIDTH or not examples.key:
-        return False
-    return examples.screening.n_input * (examples.width + 1) * rule.epochs > WORTHWHILE_VALUES
-
-
 def run(examples: Examples, rule: Adagrad, start: np.ndarray, blocks: Sequence[int]) -> list[Arrival]:
-    """Visit these blocks, which follow each other as in an epoch. Guesses that do not settle lead to a relay."""
-    pieces, arrivals = _chunks(examples), []
-    with cached(pieces.rows):
-        stretches = _Stretches.of(pieces, len(examples.blocks))
+    """Visit these blocks, which follow each other as in an epoch."""
+    chunks, arrivals = _chunks(examples), []
+    with cached(chunks.rows), np.errstate(all="ignore"):
+        stretches = _Stretches.of(examples, chunks)
         for visits in batched(blocks, EPOCHS_PER_PASS * len(examples.blocks)):
-            settled = stretches.settle(rule, start, visits)
-            if settled is None:
-                break
-            arrivals, start = arrivals + settled, settled[-1].state
-    if len(arrivals) < len(blocks):
-        log.warning("parallel passes of %s did not settle, so the rows are taken in turn", rule.name)
-        with block_relay(examples) as relay:
-            arrivals += relay.run(rule, start, blocks[len(arrivals) :])
+            arrivals += stretches.settle(rule, arrivals[-1].state if arrivals else start, visits)
     return arrivals
 
 
@@ -86,8 +70,8 @@ def _chunks(examples: Examples) -> PackedPieces:
     its number leaves its block as the remainder.
     """
     n_tasks, n_blocks = sort_tasks(examples), len(examples.blocks)
-    n_stretches = min(STRETCHES_PER_TASK * n_tasks, MOST_STRETCHES)
-    n_pieces = math.ceil(examples.screening.n_input / (n_stretches * CHUNK_ROWS))
+    n_stretches = min(STRETCHES_PER_TASK * n_tasks, GUESSED_WEIGHTS // examples.width)
+    n_pieces = examples.screening.n_input // (n_stretches * CHUNK_ROWS) + 1
     chunks = sort_and_pack(examples, "block_id", n_tasks, CHUNK_ROWS).selectExpr(
         f"(part * {n_stretches} + place div {n_pieces}) * {n_blocks} + block_id AS stretch",
         f"place % {n_pieces} AS piece",
@@ -99,41 +83,48 @@ def _chunks(examples: Examples) -> PackedPieces:
 
 @dataclass(frozen=True, eq=False)
 class _Stretches:
-    """The ``chunks`` of all stretches, and in training order their numbers, sizes and sums ``Σxxᵀ``."""
+    """The ``chunks`` of all stretches; in training order their numbers, sizes and ``Σx²``; and the table's ``Σxxᵀ``."""
 
     chunks: PackedPieces
     n_blocks: int
     numbers: np.ndarray
     sizes: np.ndarray
+    squares: np.ndarray
     products: np.ndarray
 
     @classmethod
-    def of(cls, chunks: PackedPieces, n_blocks: int) -> _Stretches:
-        records = chunks.collect({"products": cross_products(chunks.width)})
+    def of(cls, examples: Examples, chunks: PackedPieces) -> _Stretches:
+        width = examples.width
+        records, whole = concurrently(
+            examples.spark,
+            lambda: chunks.collect({"squares": Reduction((width,), lambda rows: np.square(rows[:, :-1]).sum(axis=0))}),
+            lambda: Pieces.as_stored(examples).collect_whole({"products": cross_products(width)}),
+        )
         numbers, sizes = (np.array([record[name] for record in records], int) for name in ("stretch", "n_rows"))
-        return cls(chunks, n_blocks, numbers, sizes, np.array([record["products"][:-1, :-1] for record in records]))
+        products = whole["products"][:-1, :-1] if whole else np.zeros((width, width))
+        return cls(chunks, len(examples.blocks), numbers, sizes, np.array([r["squares"] for r in records]), products)
 
-    def settle(self, rule: Adagrad, start: np.ndarray, blocks: Sequence[int]) -> list[Arrival] | None:
-        """The outcome of visiting these blocks from ``start``, or None if the guesses do not settle."""
+    def settle(self, rule: Adagrad, start: np.ndarray, blocks: Sequence[int]) -> list[Arrival]:
+        """The outcome of visiting these blocks from ``start``."""
         visits = [np.flatnonzero(self.numbers % self.n_blocks == block) for block in blocks]
         lengths = [len(visit) for visit in visits]
         route, stops = np.concatenate(visits), np.cumsum(lengths)
         epochs = np.repeat(np.arange(len(blocks)) // self.n_blocks, lengths)
         first_visit = next(filter(len, visits), route)
         head = first_visit[np.cumsum(self.sizes[first_visit]) <= HEAD_ROWS]
-        rest, tolerance = slice(len(head), None), TOLERANCE * math.sqrt(self.sizes[route].sum())
+        tolerance = TOLERANCE * math.sqrt(self.sizes[route].sum())
 
         # There is one state before each stretch of the route, and one after the last.
         states = np.tile(start, (len(route) + 1, 1))
-        states[rest] = self._run_in_turn(rule, start, head)
-        for _ in range(MOST_PASSES):
-            before = states[stops]
-            states[rest] = self._improved(rule, states[rest], route[rest], epochs[rest])
-            if not np.isfinite(states).all():
+        states[len(head) :] = self._run_in_turn(rule, start, head)
+        for n_passes, n_exact in enumerate(range(len(head), len(route))):
+            if n_passes == MANY_PASSES:
+                log.warning("%s is slow to settle; a lower rate, or averaging, needs fewer passes", rule.name)
+            before = states[n_exact:].copy()
+            states[n_exact:] = self._improved(rule, before, route[n_exact:], epochs[n_exact:])
+            if _agree(before, states[n_exact:], tolerance):
                 break
-            if _agree(before, states[stops], tolerance):
-                return [Arrival(int(self.sizes[visit].sum()), state) for visit, state in zip(visits, states[stops])]
-        return None
+        return [Arrival(int(self.sizes[visit].sum()), state) for visit, state in zip(visits, states[stops])]
 
     def _run_in_turn(self, rule: Adagrad, start: np.ndarray, stretches: np.ndarray) -> np.ndarray:
         """The exact state after a few short stretches."""
@@ -145,15 +136,13 @@ class _Stretches:
         return run_leg(chunks.repartition(1), rule, start, [0])[0].state
 
     def _improved(self, rule: Adagrad, states: np.ndarray, route: np.ndarray, epochs: np.ndarray) -> np.ndarray:
-        """Better guesses of the states along a route, from one pass. They are NaN if anything overflowed."""
-        if not len(route):
-            return states
+        """Better guesses of the states along a route, from one pass. They are NaN after a stretch that overflowed."""
+        # An overflow may have come from a poor guess, so what follows it is tried again.
+        starts = np.where(np.isnan(states[:-1]), states[0], states[:-1])
         guesses = np.tile(states[0], (len(self.numbers), epochs[-1] + 1, 1))
-        guesses[route, epochs] = states[:-1]
+        guesses[route, epochs] = starts
         ends = self._run_from(rule, guesses)[route, epochs]
-        if not (np.isfinite(ends).all() and np.isfinite(self.products).all()):
-            return np.full_like(states, np.nan)
-        return _corrected(rule, states[:-1], ends, self.products[route])
+        return np.vstack([states[0], _corrected(rule, starts, ends, self.squares[route], self.products)])
 
     def _run_from(self, rule: Adagrad, guesses: np.ndarray) -> np.ndarray:
         """The state at the end of every stretch, from each of its guesses."""
@@ -174,32 +163,40 @@ class _Stretches:
         return to_matrix(ends.sort_by("place")["states"].combine_chunks()).reshape(guesses.shape)
 
 
-def _corrected(rule: Adagrad, starts: np.ndarray, ends: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """Better guesses before and after consecutive stretches, which went from ``starts`` to ``ends``.
+def _corrected(
+    rule: Adagrad, starts: np.ndarray, ends: np.ndarray, feature_squares: np.ndarray, products: np.ndarray
+) -> np.ndarray:
+    """Better guesses of the states after consecutive stretches, which went from ``starts`` to ``ends``.
 
     What a stretch adds to the accumulators is taken as it is. Of a change in its first weights, it
-    is taken to leave what steady descent at its average rates would.
+    is taken to leave what steady descent on the whole table would, in the time that its rates and rows come to.
     """
     (first_weights, first_squares), (last_weights, last_squares) = np.hsplit(starts, 2), np.hsplit(ends, 2)
-    squares = np.cumsum([first_squares[0], *(last_squares - first_squares)], axis=0)
+    added = np.where(np.isinf(first_squares), 0, last_squares - first_squares)
+    squares = np.cumsum([first_squares[0], *added], axis=0)
     roots = np.sqrt(squares + rule.eps)
-    average_rates, weights = 2 * rule.rate / (roots[:-1] + roots[1:]), [first_weights[0]]
-    for decay, first, last in zip(_decays(average_rates, products), first_weights, last_weights):
-        weights.append(last + decay @ (weights[-1] - first))
-    return np.hstack([weights, squares])
-
-
-def _decays(rates: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """Each stretch's ``exp(−2·diag(rates)·Σxxᵀ)``, which leaves the weight of an all-zero feature exactly alone."""
-    scales = np.sqrt(2 * rates)[:, :, None]
-    speeds, directions = np.linalg.eigh(scales * products * scales.mT)
-    decays = (scales * directions * np.exp(-speeds)[:, None]) @ (directions / scales).mT
-    used = products.any(axis=2, keepdims=True)
-    return np.where(used & used.mT, decays, np.eye(rates.shape[1]))
+    rates = _finite(2 * rule.rate / (roots[:-1] + roots[1:]))
+    usual_rates = np.median(rates, axis=0)
+    # The weight of a feature that is always zero, or whose steps have died away, is left exactly alone.
+    moving = np.flatnonzero(_finite(usual_rates * products.diagonal()))
+    scales = np.sqrt(2 * usual_rates[moving])[:, None]
+    speeds, directions = np.linalg.eigh(_finite(scales * products[np.ix_(moving, moving)] * scales.T))
+    durations = _finite((rates * feature_squares)[:, moving].sum(axis=1) / (speeds.sum() / 2))
+    into, back, weights = (directions / scales).T, scales * directions, [first_weights[0]]
+    for decay, first, last in zip(np.exp(-np.outer(durations, np.abs(speeds))), first_weights, last_weights):
+        change = weights[-1] - first
+        change[moving] = back @ (decay * (into @ change[moving]))
+        weights.append(last + change)
+    sound = np.logical_and.accumulate(np.isfinite(weights).all(axis=1, keepdims=True))
+    return np.where(sound, np.hstack([weights, squares]), np.nan)[1:]
+
+
+def _finite(values: np.ndarray) -> np.ndarray:
+    return np.where(np.isfinite(values), values, 0.0)
 
 
 def _agree(before: np.ndarray, after: np.ndarray, tolerance: float) -> bool:
     """Whether each accumulator agrees relative to itself, and each weight relative to the largest."""
-    weights, squares = np.hsplit(np.abs(after), 2)
+    weights, squares = np.hsplit(np.abs(_finite(after)), 2)
     sizes = np.hstack([np.full_like(weights, weights.max()), squares])
-    return bool((np.abs(after - before) <= tolerance * sizes).all())
+    return bool(np.isclose(after, before, rtol=0, atol=tolerance * sizes, equal_nan=True).all())

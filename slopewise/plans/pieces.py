@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from slopewise.plans.layout import range_sorted, rows_of_known_size, sort_tasks, task_limit
+from slopewise.plans.layout import range_sorted, sort_tasks
 from slopewise.plans.packing import packed_summary
 from slopewise.plans.runs import Runs, enlarged, fold_runs, run_lengths, side_by_side, to_matrix, to_vectors
 from slopewise.plans.summaries import Summary
@@ -49,8 +50,8 @@ class Pieces:
 
     @classmethod
     def as_stored(cls, examples: Examples, by: Sequence[str] = (), n_groups: int = 1) -> Pieces:
-        """A few groups, with rows in the order in which they are read. Needs no shuffle."""
-        n_pieces = task_limit(examples.spark)
+        """A few groups, with rows in the order in which they are read. Only small files are put together."""
+        n_pieces = sort_tasks(examples)
         return cls(examples.rows.coalesce(n_pieces), examples.width, n_pieces, tuple(by), n_groups)
 
     @classmethod
@@ -79,9 +80,7 @@ class Pieces:
         """The same as local records in ascending order of ``by``, for groups whose number is bounded."""
         merger = _Merger(self.by, (), dict(summaries))
         affordable = max(1, MERGE_BYTES // (merger.n_bytes * self.n_mixed))
-        longest_row = max(self._row_bytes, merger.n_bytes if self.n_pieces > affordable else 0)
-        with rows_of_known_size(self.rows.sparkSession, longest_row):
-            partials = self._thinned(merger, affordable).toArrow()
+        partials = self._thinned(merger, affordable).toArrow()
         if not partials.num_rows:
             return []
         in_order = partials.sort_by([(name, "ascending") for name in (*self.by, "piece")])
@@ -94,17 +93,14 @@ class Pieces:
         """The one record of examples that are not grouped, or None if there are no examples."""
         return next(iter(self.collect(summaries)), None)
 
-    @property
-    def _row_bytes(self) -> float:
-        return 8 * (self.width + len(self.by) + len(self.columns))
-
     def _partials(self, merger: _Merger) -> DataFrame:
         """One row per piece and group."""
         columns, mixed = self.columns, self.n_mixed > 1
 
         def summarize_piece(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             piece = TaskContext.get().partitionId()
-            partials = (merger.summarized(batch, columns, piece, mixed) for batch in enlarged(batches))
+            portions = enlarged(batches) if mixed else merger.few_groups_at_a_time(enlarged(batches))
+            partials = (merger.summarized(batch, columns, piece, mixed) for batch in portions)
             return merger.merge_mixed(partials) if mixed else merger.merge_consecutive(partials)
 
         rows = self.rows.select(*merger.labels, *columns)
@@ -126,8 +122,6 @@ class Pieces:
 class PackedPieces(Pieces):
     """Pieces whose ``rows`` come from ``pack``, so that they need no further sort."""
 
-    _row_bytes = math.inf
-
     def _partials(self, merger: _Merger) -> DataFrame:
         summaries = (packed_summary(summary, self.width).alias(name) for name, summary in merger.summaries.items())
         return self.rows.select(*self.by, "piece", "n_rows", *summaries)
@@ -173,6 +167,13 @@ class _Merger:
         """The row numbers that bring each group together. The sort is stable, so rows keep their order."""
         return pc.sort_indices(batch, [(name, "ascending") for name in self.by]).to_numpy()
 
+    def few_groups_at_a_time(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same rows, cut where small groups with large summaries would otherwise fill the memory."""
+        for batch in batches:
+            lengths = run_lengths(batch, self.by)
+            cuts = (np.cumsum(lengths) - lengths)[:: self.fan_in // 2].tolist()
+            yield from (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
+
     def summarized(self, batch: pa.RecordBatch, columns: Sequence[str], piece: int, mixed: bool) -> pa.RecordBatch:
         """One row per group in a batch of examples."""
         labels, values = batch.select(self.labels), side_by_side(batch, columns)

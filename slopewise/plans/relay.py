@@ -14,7 +14,7 @@ import struct
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, product
 from operator import itemgetter
 from typing import NamedTuple
@@ -29,11 +29,11 @@ from slopewise.frames import cached
 from slopewise.functions import vec_literal
 from slopewise.optimizers import RowRule
 from slopewise.plans.joins import lookup_join, split_by_size
-from slopewise.plans.layout import rows_of_known_size, sort_tasks
-from slopewise.plans.packing import pack, packed_summary, sort_and_pack, unpack
+from slopewise.plans.layout import sort_tasks
+from slopewise.plans.packing import pack, sort_and_pack, unpack
 from slopewise.plans.pieces import PackedPieces
 from slopewise.plans.runs import Runs, to_matrix, to_vectors
-from slopewise.plans.summaries import Summary, UpdateMap, composable
+from slopewise.plans.summaries import UpdateMap, composable
 from slopewise.sinks.folders import checkpointed, scratch_folder
 from slopewise.sources.examples import Examples
 
@@ -100,9 +100,7 @@ def run_leg(leg: DataFrame, rule: RowRule, start: np.ndarray, blocks: Sequence[i
             results.append({"n_rows": sum(part["n_rows"] for part in parts_of[block]), "state": list(state)})
         yield pa.RecordBatch.from_pylist(results)
 
-    # A leg is bounded as a whole, so no batch needs measuring.
-    with rows_of_known_size(leg.sparkSession, 0):
-        arrivals = leg.coalesce(1).mapInArrow(visit_blocks, "n_rows bigint, state array<double>").collect()
+    arrivals = leg.coalesce(1).mapInArrow(visit_blocks, "n_rows bigint, state array<double>").collect()
     return [Arrival(n_rows, np.array(state)) for n_rows, state in arrivals]
 
 
@@ -154,22 +152,28 @@ class GroupRelay:
     short: DataFrame
     long: PackedPieces | None = None
 
-    def run(self, courses: Mapping[str, Course], summaries: Mapping[str, Summary]) -> DataFrame:
-        """One row per group: ``by``, ``n_rows``, and under their names the courses' final states and the summaries."""
+    def where(self, condition: Column) -> GroupRelay:
+        """Only the groups that meet a condition on ``by``."""
+        long = self.long and replace(self.long, rows=self.long.rows.where(condition))
+        return replace(self, short=self.short.where(condition), long=long if long and not long.rows.isEmpty() else None)
+
+    def run(self, courses: Mapping[str, Course]) -> DataFrame:
+        """One row per group: ``by``, ``n_rows``, and under their names the courses' final states."""
         starts = {name: vec_literal(course.start) for name, course in courses.items()}
-        results = {name: packed_summary(summary, self.width) for name, summary in summaries.items()}
-        results |= {name: self._after(rule, starts[name], rule.epochs) for name, (rule, _) in courses.items()}
+        results = {name: self._after(rule, starts[name], rule.epochs) for name, (rule, _) in courses.items()}
         finished = self.short.withColumns(results).select(self.by, "n_rows", *results)
         if self.long is None:
             return finished
-        states = self.long.summarize(summaries).withColumns(starts)
-        n_epochs = max(rule.epochs for rule, _ in courses.values())
-        for epoch, wave in product(range(n_epochs), range(self.long.n_pieces)):
-            legs = self.long.rows.where(f"piece = {wave}").select(self.by, "examples")
-            going = {name: self._after(rule, F.col(name)) for name, (rule, _) in courses.items() if epoch < rule.epochs}
-            # Legs are few rows of much work each, so they must be spread by a shuffle, never broadcast.
-            states = checkpointed(states.hint("merge").join(legs, self.by, "left").withColumns(going).drop("examples"))
-        return finished.unionByName(states)
+        states, n_epochs = self.long.summarize({}).withColumns(starts), max(rule.epochs for rule, _ in courses.values())
+        with scratch_folder(states.sparkSession) as folder:
+            for epoch, wave in product(range(n_epochs), range(self.long.n_pieces)):
+                going = {name: rule for name, (rule, _) in courses.items() if epoch < rule.epochs}
+                legs = self.long.rows.where(f"piece = {wave}").select(self.by, "examples")
+                # Legs are few rows of much work each, so they must be spread by a shuffle, never broadcast.
+                joined = states.hint("merge").join(legs, self.by, "left")
+                after = joined.withColumns({name: self._after(rule, F.col(name)) for name, rule in going.items()})
+                states = _stored(after.drop("examples"), f"{folder}/{epoch}-{wave}", [])
+            return finished.unionByName(checkpointed(states))
 
     def _after(self, rule: RowRule, state: Column, epochs: int = 1) -> Column:
         """The state after each row's packed ``examples``, which may be null."""
@@ -223,14 +227,13 @@ def _leg_rows(examples: Examples) -> int:
 
 
 def _stored_legs(examples: Examples, by: str, n_parts: int, folder: str) -> DataFrame:
-    with rows_of_known_size(examples.spark, 8 * (examples.width + 1)):
-        return _stored(sort_and_pack(examples, by, n_parts, _leg_rows(examples)), folder, ["part", "place"])
+    return _stored(sort_and_pack(examples, by, n_parts, _leg_rows(examples)), folder, ["part", "place"])
 
 
 def _stored(packed: DataFrame, folder: str, subfolders: list[str]) -> DataFrame:
     # Raw doubles barely compress, and reading them back is on the one path that cannot be spread out.
     writer = packed.write.option("parquet.enable.dictionary", False)
-    writer.parquet(folder, partitionBy=subfolders, compression="none")
+    writer.parquet(folder, partitionBy=subfolders or None, compression="none")
     return packed.sparkSession.read.schema(packed.schema).parquet(files.escaped(folder))
 
 

@@ -20,7 +20,7 @@ LANE_WIDTH = 16
 """Up to this many features, many short lanes are faster than matrix products on whole runs."""
 
 MATRIX_WIDTH = 1024
-"""Beyond this many features, summaries that hold a matrix grow too large to keep one per block."""
+"""Beyond this many features, even one summary that holds a matrix is too large to pass around."""
 
 
 def fits_in_matrix(width: int) -> bool:

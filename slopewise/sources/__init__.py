@@ -1,6 +1,6 @@
 """Ways into the library: declared tables, and adapters that turn any table into checked examples."""
 
-from slopewise.sources.examples import Examples, Screening, from_columns, from_pair_rdd, from_pairs
+from slopewise.sources.examples import Examples, Screening, from_columns, from_keyed_rdd, from_pair_rdd, from_pairs
 from slopewise.sources.records import from_lines, from_records
 from slopewise.sources.synthetic import linear_table
 from slopewise.sources.tables import read_stream, read_table
@@ -9,6 +9,7 @@ __all__ = [
     "Examples",
     "Screening",
     "from_columns",
+    "from_keyed_rdd",
     "from_lines",
     "from_pair_rdd",
     "from_pairs",

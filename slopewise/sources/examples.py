@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 
@@ -19,6 +19,7 @@ from slopewise.sources.tables import with_file_positions
 
 DEFAULT_BLOCKS = 10
 EXAMPLE_COLUMNS = ("features", "label")
+PAIR_SCHEMA = "features array<double>, label double"
 OK = "ok"
 
 
@@ -197,14 +198,21 @@ def from_pairs(
 
 def from_pair_rdd(spark: SparkSession, pairs: RDD, width: int) -> Examples:
     """Examples from an RDD of (vector, label) tuples, keyed by their position as ``pair_id``."""
+    rows = pairs.zipWithIndex().map(lambda numbered: (numbered[1], *_as_doubles(*numbered[0])))
+    return from_pairs(spark.createDataFrame(rows, f"pair_id bigint, {PAIR_SCHEMA}"), width, key="pair_id")
 
-    def as_row(numbered: tuple) -> tuple:
-        (vector, label), position = numbered
-        features = None if vector is None else [None if value is None else float(value) for value in vector]
-        return position, features, None if label is None else float(label)
 
-    schema = "pair_id bigint, features array<double>, label double"
-    return from_pairs(spark.createDataFrame(pairs.zipWithIndex().map(as_row), schema), width, key="pair_id")
+def from_keyed_rdd(spark: SparkSession, elements: RDD, width: int) -> Examples:
+    """Examples from an RDD of ``((block_id, pair_id), (vector, label))``, which keep these integers.
+
+    The order of the RDD does not matter. An element that lacks either is rejected.
+    """
+    rows = elements.map(lambda element: (*element[0], *_as_doubles(*element[1])))
+    table = spark.createDataFrame(rows, f"own_block bigint, pair_id bigint, {PAIR_SCHEMA}")
+    checks = {"no_key": F.expr("own_block IS NOT NULL AND pair_id IS NOT NULL")}
+    screening = Screening(table, checks | from_pairs(table, width).screening.checks)
+    examples = usable_examples(screening, F.col("features"), F.col("label"), width, "pair_id")
+    return examples.with_blocks(F.col("own_block"), None)
 
 
 def usable_examples(
@@ -218,6 +226,11 @@ def usable_examples(
     return Examples(screening.table.where(screening.is_usable).withColumns(added), width, key, screening)
 
 
+def _as_doubles(vector: Iterable | None, label: float | None) -> tuple[list | None, float | None]:
+    features = None if vector is None else [None if value is None else float(value) for value in vector]
+    return features, None if label is None else float(label)
+
+
 def _type_of(table: DataFrame, name: str) -> DataType:
     if name not in table.columns:
         raise ValueError(f"the table has no column {name!r}; it has {', '.join(table.columns)}")

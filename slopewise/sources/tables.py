@@ -21,7 +21,8 @@ SCHEMAS = {
     ),
     "start_states": "state_id bigint, weights array<double>, velocity array<double>",
     "run_settings": "run_id bigint, optimizer string, learning_rate double, beta double, epochs int",
-    "lineitem": "l_orderkey bigint, l_extendedprice double, l_discount double",
+    "lineitem": "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_extendedprice double, l_discount double",
+    "orders": "o_orderkey bigint, o_custkey bigint",
 }
 
 
@@ -40,7 +41,7 @@ def with_file_positions(rows: DataFrame) -> DataFrame:
     return rows.withColumn(FILE_POSITION, F.expr("_metadata.row_index"))
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
     """Read a table's files as they arrive, under its declared schema.
 
     ``options`` are those of Spark's file source, such as ``maxFilesPerTrigger``.

@@ -40,6 +40,7 @@ def write_awkward_tables(folder: Path) -> None:
         "start_states": _states(rng),
         "run_settings": _settings(),
         "lineitem": _line_items(rng),
+        "orders": [{"o_orderkey": key, "o_custkey": key % 17 or None} for key in range(-3, 200)],
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -176,6 +177,7 @@ def _settings() -> list[dict]:
 def _line_items(rng: random.Random) -> list[dict]:
     rows = [
         {"l_orderkey": i // 4, "l_extendedprice": rng.uniform(900, 105_000), "l_discount": rng.randrange(11) / 100}
+        | {"l_partkey": (None, 0, -(2**63), i % 50)[min(i % 9, 3)], "l_suppkey": i % 7 or None}
         for i in range(900)
     ]
     changes = [{column: value} for column in ("l_extendedprice", "l_discount") for value in NOT_FINITE]

@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from slopewise.operators import configured_runs, scoring
-from slopewise.plans import joins, pieces, relay, runs
+from slopewise.operators import configured_runs, scoring, training
+from slopewise.plans import joins, parareal, pieces, relay, runs
 from tests.awkward import START, write_awkward_tables
 from tests.helpers import add_file, session_settings
 
@@ -37,6 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         # Half an hour off the UTC hours, so that any reliance on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
@@ -64,6 +65,8 @@ def unusable_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     add_file(folder, "wide_pairs", [])
     add_file(folder, "raw_records", [{"record_id": 1, "file_name": "a.csv"}])
     add_file(folder, "source_models", [])
+    add_file(folder, "lineitem", [{"l_orderkey": 1}])
+    add_file(folder, "orders", [])
     add_file(folder, "start_states", [{"state_id": 1, "weights": [0.0] * 8}])
     add_file(folder, "run_settings", [{"run_id": 1, "optimizer": "sgd", "learning_rate": 1e-6, "epochs": 1}])
     return str(folder)
@@ -76,11 +79,13 @@ def sample_dir() -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Shrink every size limit, so that small tables take the paths that large ones do."""
+    """Shrink batches, legs, pages and merges and forbid broadcasts, so that small tables are split like large ones."""
     monkeypatch.setattr(runs, "MIN_BATCH_BYTES", 1)
     monkeypatch.setattr(pieces, "MERGE_BYTES", 300)
     monkeypatch.setattr(relay, "SHORT_VALUES", 600)
     monkeypatch.setattr(relay, "LEG_VALUES", 600)
+    monkeypatch.setattr(parareal, "STRETCHES_PER_TASK", 10)
+    monkeypatch.setattr(parareal, "CHUNK_ROWS", 16)
     monkeypatch.setattr(joins, "PAGE_VERSIONS", 4)
     monkeypatch.setattr(joins, "PAGES_PER_TASK", 5)
     monkeypatch.setattr(scoring, "CANDIDATES_PER_PASS", 3)
@@ -94,6 +99,12 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
         yield
 
 
+@pytest.fixture
+def no_relay(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fail if a whole table's rows are about to be taken in turn."""
+    monkeypatch.delattr(training, "block_relay")
+
+
 @pytest.fixture
 def data(request: pytest.FixtureRequest) -> str:
     """A folder of tables. The awkward ones are also treated as if they were large."""

@@ -91,18 +91,20 @@ def test_a_table_without_usable_rows_is_an_error(spark, unusable_dir, job):
         job(spark, unusable_dir)
 
 
-def test_compare_input_speed_times_the_same_fits_on_every_form(spark, awkward_dir):
+def test_compare_input_speed_times_the_same_fits_on_every_form(spark, awkward_dir, no_relay):
     result, examples = comparisons.compare_input_speed(spark, awkward_dir), by_hand.points(awkward_dir)
     assert_schema(
         result,
-        "input_form string, optimizer string, n_rows bigint, seconds double, rows_per_second double, "
-        "w1 double, w2 double",
+        "input_form string, optimizer string, schedule string, n_rows bigint, seconds double, "
+        "rows_per_second double, w1 double, w2 double",
     )
     rows = {row[:2]: row[2:] for row in rows_of(result)}
-    finals = {name: h[-1].w for name, h in histories(examples, "sgd", "momentum", "normalized").items()}
+    finals = {name: h[-1].w for name, h in histories(examples, "sgd", "momentum").items()}
+    finals["normalized"] = by_hand.averaged(examples, by_hand.normalized(), lambda key: key // 1000)[-1][2]
     finals["minibatch"] = list(rows["flat", "minibatch"][-2:])
     del finals["block_batch"]
     assert set(rows) == {(form, name) for form in FORMS for name in finals}
-    for (_, name), (n_rows, seconds, speed, *w) in rows.items():
+    for (_, name), (schedule, n_rows, seconds, speed, *w) in rows.items():
+        assert schedule == ("averaged_key_ranges" if name == "normalized" else "in_order")
         assert n_rows == len(examples) and speed == pytest.approx(n_rows / seconds)
         assert w == pytest.approx(finals[name], rel=1e-9)

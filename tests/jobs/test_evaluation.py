@@ -3,6 +3,7 @@ import pytest
 
 from slopewise import NoExamplesError, OutputFolder, load_model
 from slopewise.jobs import evaluation
+from slopewise.operators import diagnostics
 from tests import by_hand
 from tests.by_hand import coords
 from tests.helpers import assert_matches_sql, assert_rows, assert_schema, assert_table, read_rows, rows_of
@@ -99,3 +100,9 @@ def test_reports_on_tables_without_usable_rows_are_null(spark, unusable_dir):
 def test_a_table_without_usable_rows_is_an_error(spark, unusable_dir, job):
     with pytest.raises(NoExamplesError):
         job(spark, unusable_dir)
+
+
+def test_an_optimum_that_descent_beats_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(diagnostics, "least_squares", lambda factor: np.zeros(len(factor) - 1))
+    with pytest.raises(ArithmeticError, match="least squares"):
+        evaluation.gap_to_optimum(spark, sample_dir)

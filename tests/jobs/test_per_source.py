@@ -1,10 +1,12 @@
 from bisect import bisect_left, bisect_right
+from datetime import timedelta
 
 from slopewise import OutputFolder
 from slopewise.jobs import per_source
 from tests import by_hand
+from tests.awkward import START
 from tests.by_hand import coords, finite_or_none
-from tests.helpers import assert_matches_sql, assert_rows, assert_schema, assert_table, rows_of
+from tests.helpers import add_file, assert_matches_sql, assert_rows, assert_schema, assert_table, rows_of
 
 
 def test_fit_sgd_per_source(spark, data):
@@ -94,3 +96,47 @@ def test_residual_quantiles(spark, data):
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             first, last = bisect_left(errors, estimate) + 1, bisect_right(errors, estimate)
             assert first <= last and first - slack <= share * n_rows <= last + slack
+
+
+def test_retrain_and_promote(spark, data):
+    sources, models, expected = by_hand.by_source(by_hand.points(data)), by_hand.current_models(data), []
+    cutoff = max(e.row["loaded_at"] for rows in sources.values() for e in rows) - timedelta(hours=168)
+    for source, rows in sources.items():
+        is_test = by_hand.grouped(rows, lambda e: e.row["loaded_at"] > cutoff)
+        old, recent, model = is_test.get(False, []), is_test.get(True, []), models.get(source, {})
+        w = finite_or_none(by_hand.batch(old, w=model.get("weights"))[-1].w) if old else [None, None]
+        current, candidate = (
+            finite_or_none([by_hand.mse(recent, weights)])[0] if recent and by_hand.is_vector(weights, 2) else None
+            for weights in (model.get("weights"), w)
+        )
+        promoted = candidate is not None and (current is None or candidate < 0.999 * current)
+        expected.append((source, len(old), len(recent), model.get("model_id"), *w, current, candidate, promoted))
+    schema = (
+        "source_id bigint, n_train bigint, n_test bigint, model_id bigint, w1 double, w2 double, "
+        "current_mse double, candidate_mse double, promoted boolean"
+    )
+    assert_table(per_source.retrain_and_promote(spark, data), schema, expected)
+
+
+def test_each_source_publishes_its_winner_once(spark, tmp_path):
+    def point(source, hours, x1=1000.0 / 2**0.5):
+        """At this size of feature, one step reaches the exact weights (2, 0)."""
+        loaded_at = START + timedelta(hours=hours)
+        return {"point_id": hours + source, "source_id": source, "loaded_at": loaded_at, "x1": x1, "x2": 0, "y": 2 * x1}
+
+    # Source 1 improves, 2 is perfect already, 3 has no model, 4 no old example, 5 diverges and 6 has no example.
+    points = [point(source, hours) for source in (1, 2, 3) for hours in (0, 168)]
+    points += [point(4, 100), point(5, 0, x1=1e100), point(5, 168)]
+    saved = {1: [1.0, 0.0], 2: [2.0, 0.0], 4: [1.0, 0.0], 5: [1.0, 0.0], 6: [3.0, 3.0], 7: [1.0]}
+    models = [{"model_id": -key, "source_id": key, "saved_at": START, "weights": w} for key, w in saved.items()]
+    data, output = add_file(add_file(tmp_path, "flat_points", points), "source_models", models), str(tmp_path / "out")
+    for _ in range(2):
+        per_source.retrain_and_promote(spark, data, output)
+    kept = [(source, -source, saved[source], False) for source in (2, 4, 5, 6)]
+    published = OutputFolder(spark, output).table("published_models").read()
+    assert_rows(published, [(1, -1, [2.0, 0.0], True), (3, None, [2.0, 0.0], True), *kept])
+    assert_rows(OutputFolder(spark, output).table("rejected_models").read().select("model_id"), [(-7,)])
+
+
+def test_nothing_is_retrained_without_usable_rows(spark, unusable_dir):
+    assert per_source.retrain_and_promote(spark, unusable_dir).count() == 0

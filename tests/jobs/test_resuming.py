@@ -1,12 +1,16 @@
+import math
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from slopewise import DivergedError, Momentum, NoExamplesError, OutputFolder, files
+from slopewise import DivergedError, Model, Momentum, NoExamplesError, OutputFolder, files, load_model, train
 from slopewise.jobs import resuming
 from slopewise.jobs.inputs import pair_examples
 from slopewise.operators.resuming import fit_restartable
+from slopewise.sinks import save_models
 from tests import by_hand
+from tests.awkward import START
 from tests.by_hand import coords
 from tests.helpers import add_file, assert_rows, assert_table, read_rows
 
@@ -127,9 +131,48 @@ def test_a_later_call_adds_only_the_days_after_the_last_one_saved(spark, awkward
         assert_rows(resuming.fit_daily_increments(spark, data, output), days_by_hand(by_hand.as_points(rows)))
 
 
+def test_examples_that_come_after_their_day_was_saved_are_reported(spark, tmp_path, caplog):
+    rows = [{"point_id": key, "loaded_at": START, "x1": 1.0, "x2": 2.0, "y": 3.0} for key in range(300)]
+    for delivery in (rows[:200], rows[200:]):
+        days = resuming.fit_daily_increments(spark, add_file(tmp_path, "flat_points", delivery), str(tmp_path / "out"))
+    assert days.first().n_rows == 200
+    assert "100 examples of 2025-03-03 came after its model was saved" in caplog.text
+
+
+def test_train_in_stages(spark, data, tmp_path, no_relay):
+    examples, nothing = by_hand.pairs(data), [None] * 8
+    batch = by_hand.batch(examples)
+    sgd = by_hand.visits(examples, by_hand.sgd(), w=batch[-1].w)[9::10]
+    momentum = [(v.w, v.memory) for v in by_hand.visits(examples, by_hand.momentum(), w=sgd[-1].w)[9::10]]
+    result = resuming.train_in_stages(spark, data, str(tmp_path))
+    # Normalised steps magnify the last bit, so the last stage is followed from the very model that was saved.
+    w, averaged = load_model(OutputFolder(spark, str(tmp_path / "stage_4"))).weights, []
+    ranges = by_hand.grouped(examples, lambda e: e.key // 1000).values()
+    for _ in range(3):
+        ends = [by_hand.normalized(0.001)(rows, w, None)[0] for rows in ranges]
+        w = np.average(ends, axis=0, weights=list(map(len, ranges))).tolist()
+        averaged.append((w, nothing))
+    stages = [[(v.w, nothing) for v in batch], [(v.w, nothing) for v in sgd], momentum[:1], momentum[1:], averaged]
+    expected = [
+        (stage, epoch, *coord)
+        for stage, epochs in enumerate(stages, start=1)
+        for epoch, state in enumerate(epochs, start=1)
+        for coord in coords(*state)
+    ]
+    assert_table(result, "stage int, epoch int, coord int, weight double, velocity double", expected)
+
+
+@pytest.mark.parametrize("weights", [None, [1.0] * 7, [None] * 8, [math.inf] * 8])
+def test_an_unsound_saved_model_is_refused(spark, sample_dir, tmp_path, weights):
+    save_models(OutputFolder(spark, str(tmp_path)), [(Model(weights, None, "sgd"), {})])
+    with pytest.raises(ValueError, match="8 finite weights"):
+        train(pair_examples(spark, sample_dir), Momentum(), start=str(tmp_path))
+
+
 @pytest.mark.parametrize(
     "job",
     [
+        resuming.train_in_stages,
         resuming.training_history,
         resuming.run_configured_fits,
         resuming.fit_resume,

@@ -54,9 +54,26 @@ def test_study_vector_pairs_starts_stochastic_descent_from_the_batch_result(spar
     assert_rows(result, side_by_side(batch, warm, *(by_hand.visits(examples, rule) for rule in cold)))
 
 
-def test_a_study_of_nothing_fails(spark, unusable_dir):
+def test_study_scaled_out_averages_each_visit_over_key_ranges(spark, data, tmp_path, no_relay):
+    def in_ranges(rows, w, unused):
+        ranges = by_hand.grouped(rows, lambda e: e.key // 1000).values()
+        ends = [by_hand.normalized()(part, w, unused)[0] for part in ranges]
+        return np.average(ends, axis=0, weights=list(map(len, ranges))).tolist(), unused
+
+    examples, result = by_hand.points(data), studies.study_scaled_out(spark, data, str(tmp_path))
+    assert_schema(result, schema("w_minibatch"))
+    per_row = [by_hand.visits(examples, rule) for rule in (by_hand.sgd(), by_hand.momentum(), in_ranges)]
+    assert_rows(result.drop("w_minibatch"), side_by_side(by_hand.batch(examples, carry=True), *per_row))
+    sampled = np.reshape([row[4] for row in sorted(rows_of(result))], (30, 2))
+    by_hand.assert_sampled_steps(examples, sampled, [30 * visit.n_rows for visit in per_row[0]])
+    folder = OutputFolder(spark, str(tmp_path))
+    assert [folder.table(name).read().count() for name in ("history", "models")] == [10 + 4 * 30, 5]
+
+
+@pytest.mark.parametrize("job", [studies.study_typed_records, studies.study_scaled_out])
+def test_a_study_of_nothing_fails(spark, unusable_dir, job):
     with pytest.raises(NoExamplesError):
-        studies.study_typed_records(spark, unusable_dir)
+        job(spark, unusable_dir)
 
 
 def test_a_diverging_study_names_the_step_and_saves_no_model(spark, tmp_path):

@@ -1,14 +1,16 @@
 import logging
 import math
+from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 
-from slopewise import NoExamplesError, OutputFolder, load_model
+from slopewise import DivergedError, NoExamplesError, OutputFolder, load_model
 from slopewise.jobs import training
 from tests import by_hand
 from tests.by_hand import coords
-from tests.helpers import assert_schema, assert_table, read_rows, rows_of
+from tests.helpers import add_file, assert_schema, assert_table, read_rows, rows_of
 
 VISIT = "epoch int, block_id int, n_rows bigint"
 
@@ -72,7 +74,51 @@ def test_fit_minibatch_subsample(spark, data):
     rows, examples = sorted(rows_of(result)), by_hand.points(data)
     assert [row[:4] for row in rows] == [v[:4] for v in by_hand.visits(examples, by_hand.mean_step())]
     assert all(abs(row[4] - 0.3 * row[3]) <= 4 + 7 * math.sqrt(0.3 * row[3]) for row in rows)
-    by_hand.assert_sampled_steps(examples, [row[5:] for row in rows], [row[4] for row in rows], sigmas=10)
+    draws = [row[4] for row in rows]
+    assert draws[:10] != draws[10:20] != draws[20:]
+    by_hand.assert_sampled_steps(examples, [row[5:] for row in rows], draws, sigmas=10)
+
+
+def test_fit_keyed_pairs(spark, data, tmp_path, no_relay):
+    blocks, w, expected = by_hand.by_source(by_hand.pairs(data)), [0.0] * 8, []
+    for epoch, (block, rows) in product((1, 2, 3), blocks.items()):
+        w, _ = by_hand.sgd()(rows, w, None)
+        expected += [(epoch, block, j, len(rows), rows[0].key, rows[-1].key, weight) for j, weight in coords(w)]
+    schema = "epoch int, block_id bigint, coord int, n_rows bigint, first_id bigint, last_id bigint, weight double"
+    assert_table(training.fit_keyed_pairs(spark, data, str(tmp_path)), schema, expected)
+    n_rejected = OutputFolder(spark, str(tmp_path)).table("rejected").read().count()
+    assert n_rejected == len(read_rows(data, "labelled_pairs")) - sum(map(len, blocks.values()))
+
+
+def test_fit_sparse_categories(spark, data):
+    customers, rows = {row["o_orderkey"]: row["o_custkey"] for row in read_rows(data, "orders")}, []
+    for item in read_rows(data, "lineitem"):
+        order, part, supplier, price, discount = item.values()
+        if by_hand.is_vector((price, discount), 2):
+            ids = {"bias": 0, "part": part, "supplier": supplier, "customer": customers.get(order)}
+            rows.append(([pair for pair in ids.items() if pair[1] is not None], price * (1 - discount) / 100_000))
+    weights, squares = defaultdict(float), defaultdict(float)
+
+    def errors():
+        of_feature = defaultdict(list)
+        for features, label in rows:
+            for feature in features:
+                of_feature[feature].append(sum(weights[own] for own in features) - label)
+        return of_feature.items()
+
+    for _ in range(10):
+        for feature, own in errors():
+            squares[feature] += (2 * sum(own)) ** 2
+            weights[feature] -= 0.1 * 2 * sum(own) / math.sqrt(squares[feature] + 1e-8)
+    expected = [(*feature, len(own), weights[feature], np.mean(np.square(own))) for feature, own in errors()]
+    schema = "kind string, feature_id bigint, n_rows bigint, weight double, mse double"
+    assert_table(training.fit_sparse_categories(spark, data), schema, expected)
+
+
+def test_keyed_pairs_that_diverge_name_the_block(spark, tmp_path):
+    rows = [{"pair_id": i, "source_id": min(i, 5), "features": [1e6] * 8, "label": 1.0} for i in range(99)]
+    with pytest.raises(DivergedError, match=r"block 5 \(epoch 1\) of sgd"):
+        training.fit_keyed_pairs(spark, add_file(tmp_path, "labelled_pairs", rows))
 
 
 def test_fit_sgd_unkeyed_uses_every_row_and_fits_well(spark, data):
@@ -147,6 +193,8 @@ def test_unusable_rows_are_reported_and_kept_with_the_model(spark, awkward_dir,
         training.fit_averaged,
         training.fit_averaged_momentum,
         training.fit_averaged_adagrad,
+        training.fit_keyed_pairs,
+        training.fit_sparse_categories,
     ],
 )
 def test_a_table_without_usable_rows_is_an_error(spark, unusable_dir, job):

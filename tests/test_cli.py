@@ -33,6 +33,21 @@ def test_train_fits_any_table_and_saves_the_model(spark, sample_dir, tmp_path, c
     assert load_model(OutputFolder(spark, str(tmp_path)), "momentum").weights == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("schedule", ["", "--averaged --key-range 1000"])
+def test_one_epoch_and_a_resumed_one_equal_two(spark, sample_dir, tmp_path, schedule):
+    def train(output, options):
+        shared = f"--features x1 x2 --label y --key point_id --optimizer momentum {schedule} {options}".split()
+        assert main(["train", f"{sample_dir}/flat_points.parquet", *shared, "--output", str(tmp_path / output)]) == 0
+        return load_model(OutputFolder(spark, str(tmp_path / output)))
+
+    train("begun", "--epochs 1")
+    resumed, unbroken = train("resumed", f"--epochs 1 --start {tmp_path / 'begun'}"), train("unbroken", "--epochs 2")
+    assert resumed.epochs == 2 and resumed.vector == pytest.approx(unbroken.vector, rel=1e-9)
+    if schedule:
+        by_ranges = by_hand.averaged(by_hand.points(sample_dir), by_hand.momentum(), lambda key: key // 1000, epochs=2)
+        assert unbroken.weights == pytest.approx(by_ranges[-1][2])
+
+
 def test_a_failed_fit_is_explained_and_sets_the_exit_status(spark, unusable_dir, caplog):
     assert main(["fit_batch", unusable_dir]) == 1
     assert "no usable examples" in caplog.text
@@ -45,6 +60,8 @@ def test_a_failed_fit_is_explained_and_sets_the_exit_status(spark, unusable_dir,
         ("--rate 0", "rate must be positive"),
         ("--width 2", "--width goes with one column"),
         ("--key absent", "no column 'absent'"),
+        ("--key point_id --key-range 10", "--key-range goes with --averaged"),
+        ("--start nowhere", "holds 0 models"),
         ("--conf verbose", "KEY=VALUE"),
     ],
 )

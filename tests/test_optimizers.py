@@ -28,7 +28,7 @@ from slopewise.frames import local_frame
 from slopewise.operators import training
 from slopewise.operators.averaging import fit_all_averaged
 from slopewise.operators.gradients import gradient_total, row_gradients
-from slopewise.plans import summaries
+from slopewise.plans import relay, summaries
 from tests import by_hand
 from tests.generated import random_examples
 
@@ -144,10 +144,10 @@ def test_every_width_gives_the_row_by_row_result(spark, monkeypatch, width, matr
     examples, rows = random_examples(spark, n_rows=300, width=width)
     updates = {
         BlockBatch(0.01, 2): by_hand.mean_step(0.01),
-        Sgd(0.002, 2): by_hand.sgd(0.002),
-        Momentum(0.0005, 2): by_hand.momentum(0.0005),
+        Sgd(0.002, 2, in_turn=not matrix_width): by_hand.sgd(0.002),
+        Momentum(0.0005, 2, in_turn=not matrix_width): by_hand.momentum(0.0005),
         Normalized(0.01, 2): by_hand.normalized(0.01),
-        Adagrad(0.1, 2): by_hand.adagrad(0.1),
+        Adagrad(0.1, 2, in_turn=not matrix_width): by_hand.adagrad(0.1),
     }
     expected = {rule: by_hand.visits(rows, update, epochs=2, n_blocks=2)[-1].w for rule, update in updates.items()}
     expected[Batch(0.01, 2, carry=True)] = by_hand.batch(rows, 0.01, epochs=2, carry=True)[-1].w
@@ -157,6 +157,20 @@ def test_every_width_gives_the_row_by_row_result(spark, monkeypatch, width, matr
     assert trainer.loss([0.5] * width) == pytest.approx(by_hand.mse(rows, [0.5] * width))
 
 
+@pytest.mark.parametrize("rule", [Sgd(), Adagrad()])
+def test_rows_are_never_taken_in_turn_unasked(noisy, monkeypatch, no_relay, rule):
+    monkeypatch.setattr(summaries, "MATRIX_WIDTH", 0)
+    with pytest.raises(ValueError, match="ask for in_turn"):
+        Trainer(noisy).fit(rule)
+
+
+def test_a_relayed_rule_does_not_draw_adagrad_into_its_relay(four_rows, monkeypatch):
+    relayed, run = [], relay.BlockRelay.run
+    monkeypatch.setattr(relay.BlockRelay, "run", lambda *call: relayed.append(call[1]) or run(*call))
+    Trainer(four_rows).fit_all([Normalized(epochs=1), Adagrad(epochs=1)])
+    assert relayed == [Normalized(epochs=1)]
+
+
 def test_mini_batches_are_drawn_alike_with_and_without_matrices(noisy, monkeypatch):
     rule, examples = MiniBatch(0.1, epochs=2, draws_per_row=0.3), noisy.in_blocks(2)
     from_moments = final(examples, rule)
@@ -165,7 +179,7 @@ def test_mini_batches_are_drawn_alike_with_and_without_matrices(noisy, monkeypat
     assert final(examples, rule) == pytest.approx(from_moments, rel=1e-12)
 
 
-def test_a_trainer_without_room_for_matrices_collects_none_and_fits_the_same(noisy, monkeypatch):
+def test_a_trainer_without_room_for_matrices_collects_none_and_fits_the_same(noisy, monkeypatch, no_relay):
     examples, rules = noisy.in_blocks(2), [Batch(0.1, 2), BlockBatch(0.1, 1), Momentum(0.003, 2)]
     expected = Trainer(examples).fit_all(rules)
     monkeypatch.setattr(training, "KEPT_BYTES", 100)

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from slopewise import Adagrad, DivergedError, NoExamplesError, Trainer
+from slopewise import Adagrad, Batch, DivergedError, NoExamplesError, Trainer, from_pairs
+from slopewise.frames import local_frame
 from slopewise.jobs.inputs import pair_examples
 from slopewise.plans import parareal
 from tests import by_hand
@@ -11,8 +12,7 @@ from tests.generated import random_examples
 
 
 @pytest.fixture(autouse=True)
-def as_if_worthwhile(monkeypatch):
-    monkeypatch.setattr(parareal, "WORTHWHILE_VALUES", 0)
+def short_stretches(monkeypatch, no_relay):
     monkeypatch.setattr(parareal, "STRETCHES_PER_TASK", 10)
     monkeypatch.setattr(parareal, "CHUNK_ROWS", 16)
     monkeypatch.setattr(parareal, "HEAD_ROWS", 500)
@@ -30,21 +30,37 @@ def test_more_epochs_than_a_pass_takes_from_the_middle_of_an_epoch(spark, caplog
     begun = trainer.fit(rule, until=2)
     steps = [*begun.steps, *trainer.fit(rule, begun.model).steps]
     assert_same_steps(steps, by_hand.visits(rows, by_hand.adagrad(), epochs=5, n_blocks=3))
-    assert "did not settle" not in caplog.text
+    assert "slow to settle" not in caplog.text
 
 
 def test_copies_an_empty_block_and_a_feature_that_is_always_zero(spark, awkward_dir, as_if_large, caplog):
     fit = Trainer(pair_examples(spark, awkward_dir).in_blocks()).fit(Adagrad(0.01))
     assert_same_steps(fit.steps, by_hand.visits(by_hand.pairs(awkward_dir), by_hand.adagrad(0.01)))
-    assert "did not settle" not in caplog.text
+    assert "slow to settle" not in caplog.text
 
 
-def test_guesses_that_do_not_settle_give_way_to_the_relay(spark, monkeypatch, caplog):
-    monkeypatch.setattr(parareal, "MOST_PASSES", 2)
+def test_guesses_that_are_slow_to_settle_are_reported_and_still_followed_through(spark, monkeypatch, caplog):
+    monkeypatch.setattr(parareal, "MANY_PASSES", 2)
     examples, rows = random_examples(spark, n_rows=1000, width=2)
     fit = Trainer(examples.in_blocks(2)).fit(Adagrad())
     assert_same_steps(fit.steps, by_hand.visits(rows, by_hand.adagrad(), n_blocks=2))
-    assert "did not settle" in caplog.text
+    assert "slow to settle" in caplog.text
+
+
+@pytest.mark.parametrize(("n_rows", "width"), [(1, 1), (3, 2), (400, 17), (100, 512)])
+def test_any_size_and_width_runs_in_parallel_beside_other_rules(spark, n_rows, width):
+    examples, rows = random_examples(spark, n_rows, width)
+    fit, _ = Trainer(examples.in_blocks(2)).fit_all([Adagrad(0.01, epochs=2), Batch()])
+    assert_same_steps(fit.steps, by_hand.visits(rows, by_hand.adagrad(0.01), epochs=2, n_blocks=2))
+
+
+def test_an_accumulator_may_overflow_while_the_weights_stay_finite(spark):
+    rows = [by_hand.Example(key, [1.0, key % 5], key % 3, {}) for key in range(100)]
+    rows[61] = rows[61]._replace(x=[1e100, 0.0])
+    table = local_frame(spark, [row[:3] for row in rows], "id bigint, features array<double>, label double")
+    fit = Trainer(from_pairs(table, 2, key="id").in_blocks(2)).fit(Adagrad())
+    assert_same_steps(fit.steps, by_hand.visits(rows, by_hand.adagrad(), n_blocks=2))
+    assert fit.model.state[0] == np.inf
 
 
 def test_failures_are_reported_as_for_any_fit(spark):

@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from slopewise import Adagrad, BlockBatch, MiniBatch, Momentum, Trainer, from_columns
+from slopewise import Adagrad, BlockBatch, MiniBatch, Momentum, Normalized, Sgd, Trainer, fit_groups, from_columns
 from slopewise.jobs import blocking, gradients, loading, per_source, vectors
 from slopewise.plans import joins, layout, relay
 from slopewise.plans.pieces import Pieces
@@ -40,18 +40,41 @@ def plan_of(frame, capsys):
 
 
 def test_a_flood_of_copies_is_sorted_by_several_tasks(skewed, monkeypatch):
-    monkeypatch.setattr(layout, "SORT_VALUES", 1)
+    monkeypatch.setattr(layout, "SORT_VALUES", 2 * N_ROWS // 8)
     assert largest_share(Pieces.by_key(skewed).rows) < 0.2
     assert largest_share(Pieces.by_group(skewed, ["source"]).rows) < 0.2
 
 
-def test_sorts_take_more_tasks_as_the_input_grows_up_to_what_the_session_allows(spark, skewed, monkeypatch):
+def test_sorts_take_more_tasks_as_the_input_grows_whatever_the_session_allows(spark, skewed, monkeypatch):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
         assert layout.sort_tasks(skewed) == spark.sparkContext.defaultParallelism
         monkeypatch.setattr(layout, "SORT_VALUES", 100)
         assert layout.sort_tasks(skewed) == 2 * N_ROWS / 100
         monkeypatch.setattr(layout, "SORT_VALUES", 1)
-        assert layout.sort_tasks(skewed) == 5000
+        assert layout.sort_tasks(skewed) == 2 * N_ROWS
+
+
+@pytest.mark.parametrize("n_rows", [10_000, 80_000])
+def test_rows_per_task_stay_bounded_as_the_input_grows(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(layout, "SORT_VALUES", 2000)
+    examples = from_columns(spark.range(0, n_rows, numPartitions=n_rows // 500), ["id"], "id", key="id")
+    for pieces in (Pieces.as_stored(examples), Pieces.by_key(examples)):
+        assert largest_share(pieces.rows) * N_ROWS <= 2000
+
+
+def test_a_busy_group_is_spread_for_every_rule_that_allows_it(skewed, monkeypatch):
+    shares, relayed, summarize, run = [], [], Pieces.summarize, relay.GroupRelay.run
+
+    def measured(pieces, summaries):
+        shares.append((len(summaries), largest_share(pieces.rows)))
+        return summarize(pieces, summaries)
+
+    monkeypatch.setattr(Pieces, "summarize", measured)
+    monkeypatch.setattr(relay.GroupRelay, "run", lambda *call: relayed.extend(call[1].values()) or run(*call))
+    fit_groups(skewed, "source", [Sgd(), Momentum(), Normalized()], with_loss=True)
+    ((n_summaries, share),) = shares
+    assert n_summaries == 3 and share < 0.2
+    assert [course.rule for course in relayed] == [Normalized()]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
