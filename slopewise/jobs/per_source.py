@@ -81,7 +81,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None =
     Gives the table ``decisions``. The table ``published_models`` has each source's winner. Unusable
     points go to ``rejected`` and unusable saved versions to ``rejected_models``; a call replaces all four.
     """
-    folder, examples, saved = OutputFolder(spark, output), point_examples(spark, data_dir), source_models(spark, data_dir)
+    folder = OutputFolder(spark, output)
+    examples, saved = point_examples(spark, data_dir), source_models(spark, data_dir)
     checks = {**examples.screening.checks, "no_source": F.isnotnull("source_id")}
     decisions = folder.table("decisions")
     concurrently(

@@ -153,9 +153,9 @@ def fit_keyed_pairs(spark: SparkSession, data_dir: str, output: str | None = Non
     pairs = read_table(spark, data_dir, "labelled_pairs").select("source_id", "pair_id", "features", "label")
     elements = pairs.rdd.map(lambda row: (row[:2], row[2:]))
     examples = from_keyed_rdd(spark, elements, PAIR_WIDTH)
+    ends = examples.rows.groupBy("block_id").agg(F.expr("min(pair_id) AS first_id"), F.expr("max(pair_id) AS last_id"))
     with cached(examples.screening.table):
         set_aside(examples.screening, folder)
-        ends = examples.rows.groupBy("block_id").agg(F.min("pair_id").alias("first_id"), F.max("pair_id").alias("last_id"))
         folder.table("history").replace(fit_own_blocks(examples, Sgd()).join(ends.hint("merge"), "block_id"))
     coords = by_coord(folder.table("history").read(), weight="weights")
     return coords.select("epoch", "block_id", "coord", "n_rows", "first_id", "last_id", "weight")

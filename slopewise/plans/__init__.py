@@ -7,6 +7,7 @@
 ``moments``    gives the sums that decide every mean gradient and loss: one scan for all epochs.
 ``resampling`` gives such sums over many resamples with replacement at once.
 ``affine``     turns a run of per-row updates into one affine map, so ordered descent runs in parallel.
+``chain``      keeps the maps of many blocks on the executors, and walks all parts of their order at once.
 ``packing``    keeps sorted examples compact for work that goes over them several times.
 ``relay``      hands a model from task to task for the rules that allow no such shortcut.
 ``parareal``   runs Adagrad in parallel all the same, from guessed states that it corrects until they fit.

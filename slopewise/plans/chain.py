@@ -42,8 +42,10 @@ class Chain:
         """The effect of each visit of one of the rule's epochs, from one parallel pass."""
         size = examples.width * (1 + rule.has_memory)
         n_parts = max(1, min(task_limit(examples.spark), PART_MAP_BYTES // (8 * size * (size + 1))))
-        parts = checkpointed(_block_maps(examples, rule)).repartitionByRange(n_parts, "block_id")
-        return cls(checkpointed(parts.sortWithinPartitions("block_id").withColumn("part", F.spark_partition_id())), size)
+        # Finding the ranges reads the maps once more, so they are stored first.
+        maps = checkpointed(_block_maps(examples, rule))
+        parts = maps.repartitionByRange(n_parts, "block_id").sortWithinPartitions("block_id")
+        return cls(checkpointed(parts.withColumn("part", F.spark_partition_id())), size)
 
     def where(self, condition: Column | str) -> Chain:
         """The chain of only the blocks that meet the condition."""
@@ -55,7 +57,7 @@ class Chain:
         return reduce(affine.compose, self._part_maps.values()) if self._part_maps else affine.identity(self.size)
 
     def visits(self, starts: np.ndarray, epochs: Sequence[int]) -> DataFrame:
-        """The ``state`` after each ``block_id``, with its ``n_rows``, in each ``epoch``, for each ``start`` by number."""
+        """A row per ``start`` (by number), ``epoch`` and ``block_id``, with ``n_rows`` and the ``state`` after it."""
         size, reaching, states = self.size, {}, starts
         for _ in epochs:
             for part, step in self._part_maps.items():

@@ -83,7 +83,7 @@ def _chunks(examples: Examples) -> PackedPieces:
 
 @dataclass(frozen=True, eq=False)
 class _Stretches:
-    """The ``chunks`` of all stretches; in training order their numbers, sizes and ``Σx²``; and the table's ``Σxxᵀ``."""
+    """All stretches' ``chunks``; in training order their numbers, sizes and ``Σx²``; and the table's ``Σxxᵀ``."""
 
     chunks: PackedPieces
     n_blocks: int

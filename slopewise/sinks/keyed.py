@@ -37,8 +37,9 @@ class KeyedTable:
 
     def rows_for(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows that these keys had before a batch. The rows of other keys are not merged."""
-        stored, wanted = self._stored(before), keys.select(F.col(self._key).alias("_wanted"))
-        return self._newest(stored.join(wanted, F.col(self._key).eqNullSafe(F.col("_wanted")), "left_semi")).drop("_batch")
+        key = F.col(self._key)
+        own = self._stored(before).join(keys.select(key.alias("_wanted")), key.eqNullSafe(F.col("_wanted")), "semi")
+        return self._newest(own).drop("_batch")
 
     def _stored(self, before: int | None) -> DataFrame:
         changes = self._changes.read_appended(before, after=self._snapshots.latest(before))
