@@ -47,7 +47,7 @@ def encode(documents: DataFrame, tokenizer_file: str, with_decoded: bool = False
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """A row for every row of ``encoded``: ``doc_id`` and the text ``decoded`` from its ``ids``, special tokens included.
+    """A row for every row of ``encoded``: ``doc_id`` and the text ``decoded`` from its ``ids``, special ones too.
 
     A file without a decoder gives its tokens joined by spaces. Null and unknown ids are skipped, a
     null list is empty, and bytes that are not UTF-8 become U+FFFD. Rows are treated as by ``encode``.

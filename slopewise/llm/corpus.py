@@ -28,6 +28,12 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``. Texts are much work, so one too small to give every core a part is dealt out."""
+    documents, n_cores = read_corpus(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return documents if documents.rdd.getNumPartitions() >= n_cores else documents.repartition(n_cores)
+
+
 def words(text: Column) -> Column:
     """The words of a text; a null text has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)

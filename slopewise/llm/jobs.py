@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.llm import bpe, jaccard, licenses, lines, mixing, quality, search, substrings, urls
-from slopewise.llm.corpus import read_corpus
+from slopewise.llm.corpus import read_corpus, read_documents
 from slopewise.sinks import OutputFolder
 
 URL_RULES = {
@@ -29,17 +29,17 @@ def default_tokenizer() -> str:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles have a Jaccard similarity of 85% or more."""
-    return jaccard.jaccard_components(read_corpus(spark, data_dir, "documents"), shingle_words=4, percent=85)
+    return jaccard.jaccard_components(read_documents(spark, data_dir), shingle_words=4, percent=85)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the known licences and licence notices in every document."""
-    return licenses.scan_licenses(read_corpus(spark, data_dir, "documents"))
+    return licenses.scan_licenses(read_documents(spark, data_dir))
 
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the long passages that occurred before it."""
-    return substrings.dedup_substrings(read_corpus(spark, data_dir, "documents"))
+    return substrings.dedup_substrings(read_documents(spark, data_dir))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix of one and a half times all words that takes no document more than twice."""
-    documents = read_corpus(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     return mixing.plan_mix(documents, mixing.weights_in_turn(documents, SOURCE_WEIGHTS), budget=1.5, max_copies=2)
 
 
@@ -62,7 +62,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Judge every document by the standard policy, and store the tables ``ledger`` and ``ablations``."""
     folder = OutputFolder(spark, output)
-    folder.table("ledger").replace(quality.quality_ledger(read_corpus(spark, data_dir, "documents")))
+    folder.table("ledger").replace(quality.quality_ledger(read_documents(spark, data_dir)))
     ledger = folder.table("ledger").read()
     folder.table("ablations").replace(quality.ablations(ledger))
     judged = quality.apply_policy(ledger.withColumn("base_failed", ~quality.BASE.passes()))
@@ -72,7 +72,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str, output: str | None = No
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document; give its number of tokens, and digests of its ids and of their text."""
-    documents = read_corpus(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     return bpe.encode(documents, tokenizer_file or default_tokenizer(), with_decoded=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
@@ -83,7 +83,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the lines that are within two edits of an earlier line."""
-    return lines.dedup_lines(read_corpus(spark, data_dir, "documents").select("doc_id", "text")).drop("document")
+    return lines.dedup_lines(read_documents(spark, data_dir).select("doc_id", "text")).drop("document")
 
 
 NEAR_DUPLICATE_COMPONENTS_SQL = r"""

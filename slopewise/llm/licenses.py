@@ -61,7 +61,7 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: licence texts and file headers with and without a title, and one-sentence notices."""
-    openings = [" ".join(parts) for parts in product(license_texts.SUBJECTS, license_texts.VERBS, license_texts.ARTICLES)]
+    openings = map(" ".join, product(license_texts.SUBJECTS, license_texts.VERBS, license_texts.ARTICLES))
     licenses = [
         F.struct(
             F.lit(name).alias("license"),
@@ -79,8 +79,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue from a folder with one licence per file, named ``<identifier>.txt`` as in the SPDX list."""
-    files = spark.read.text(folder, wholetext=True)
-    return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license"), F.expr("value AS text"))
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))
 
 
 def _canonical_lines(text: Column) -> Column:

@@ -81,8 +81,8 @@ def mix(documents: DataFrame, weights: DataFrame, **settings) -> DataFrame:
 
 def weights_in_turn(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Weights that repeat ``pattern`` over the sources, which are taken by code point with null last."""
-    order = F.asc_nulls_last("source")
-    ranges = materialized(documents.select("source").distinct().orderBy(order).withColumn("part", F.spark_partition_id()))
+    sources, order = documents.select("source").distinct(), F.asc_nulls_last("source")
+    ranges = materialized(sources.orderBy(order).withColumn("part", F.spark_partition_id()))
     sizes = dict(ranges.groupBy("part").count().collect())
     starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0))
     place = F.lit(starts)[F.col("part")] + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
@@ -109,7 +109,7 @@ def _with_targets(classes: DataFrame, weights: DataFrame, budget: float, max_cop
     totals = classes.groupBy("origin").agg(
         F.expr("sum(n_words) AS source_size"),
         F.expr("nvl(try_divide(sum(word_merit), sum(n_words)), 0) AS mean_merit"),
-        F.expr("sort_array(collect_list(struct(size_class, n_docs, n_words, doc_merit, word_merit)), false) AS classes"),
+        F.sort_array(F.collect_list(F.struct(*classes.drop("origin").columns)), asc=False).alias("classes"),
     )
     sources = materialized(totals.join(given, "origin", "left"))
     weight, cap = F.coalesce(F.col("weight").cast("double"), F.lit(0.0)), F.col("source_size") * max_copies

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from slopewise.functions.expressions import as_column
 from slopewise.llm.corpus import one_per_id
-from slopewise.llm.mtree import MTree
+from slopewise.llm.mtree import PAGE_ENTRIES, MTree
 from slopewise.llm.steps import map_rows
 from slopewise.plans.layout import task_limit
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 8192
-QUERIES_AT_ONCE = 256
+
+SHARD_COMPONENTS = 1 << 22
+"""Long vectors make shards smaller, so that none has many more numbers than this."""
 
 
 def quantized(vector: Column | str, scale: int = 1024) -> Column:
@@ -46,7 +48,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, vectors = (one_per_id(rows.select("vec_id", "vector"), "vec_id") for rows in (queries, vectors))
-    n_blocks, n_shards = queries.count() // BLOCK_QUERIES + 1, vectors.count() // SHARD_VECTORS + 1
+    n_vectors, width = vectors.selectExpr("count(*)", "nvl(max(array_size(vector)), 0)").first()
+    n_shards = max(n_vectors // SHARD_VECTORS, n_vectors * width // SHARD_COMPONENTS) + 1
+    n_blocks = queries.count() // BLOCK_QUERIES + 1
     grid = _dealt(vectors, "shard", n_shards, "block", n_blocks).withColumn("is_query", F.lit(False))
     grid = grid.unionByName(_dealt(queries, "block", n_blocks, "shard", n_shards).withColumn("is_query", F.lit(True)))
     cells = grid.selectExpr(f"shard * {n_blocks}L + block AS cell", "is_query", "vec_id", "vector")
@@ -77,7 +81,8 @@ def _search_cells(rows: Iterator[tuple], k: int) -> Iterator[tuple]:
         if not is_query:
             indexed_cell, tree = cell, MTree(*_matrix(members))
         elif cell == indexed_cell:
-            for some in batched(members, QUERIES_AT_ONCE):
+            # Each query has one page open, so together they hold no more vectors than the shard does.
+            for some in batched(members, len(tree.ids) // PAGE_ENTRIES + 1):
                 found = tree.search(*_matrix(some, tree.points.shape[1]), min(k, len(tree.ids)))
                 yield from zip(*(column.tolist() for column in found))
 

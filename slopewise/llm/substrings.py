@@ -102,7 +102,7 @@ class Chunker:
         return cuts.astype(np.int32), np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64)
 
     def rewritten(self, doc_id: int, text: str | None, *found: list | None) -> tuple:
-        """A document's result, from its repeated chunks: their first words, sizes and, if it has them first, digests."""
+        """A document's result, given its repeated chunks' starts, sizes and, where it has them first, digests."""
         repeated, later, seen = [], [], {None}
         for first_word, n_words, own_digest in zip(*(column or () for column in found)):
             repeated.append((first_word, first_word + n_words))

@@ -17,7 +17,7 @@ from slopewise.llm.vocabulary import Vocabulary, _young_characters
 from tests.helpers import assert_rows
 from tests.llm.helpers import plan_of, sentence, table
 
-TRICKY = ["<|endoftext|>", "<|startoftext|>", "</w>", "'s", "'LL", "ΑΣ", "İ", "e\u0301", "\x1c", "\x85", "  ", "\n", "aa"]
+TRICKY = [*"<|endoftext|> <|startoftext|> </w> 's 'LL ΑΣ İ e\u0301 aa".split(), "\x1c", "\x85", "  ", "\n"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -91,7 +91,7 @@ def test_every_stage_takes_effect_and_carries_odd_rows(spark, tmp_path):
     words, footer = prose(200, 1), sentence(8, 2)
     first, other = f"{' '.join(words)}\n{footer}", sentence(30_000, 3)
     texts = [first, first, " ".join(words[:-2]), f"{other}\n{footer}!", None, "", "too short"]
-    rows = [(doc_id, text, None, None, None) for doc_id, text in [*enumerate(texts), (0, first), (None, sentence(40, 4))]]
+    rows = [(*row, None, None, None) for row in [*enumerate(texts), (0, first), (None, sentence(40, 4))]]
     docs, ids = table(spark, rows, SCHEMAS["documents"]), []
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:

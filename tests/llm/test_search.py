@@ -32,7 +32,8 @@ def test_the_tree_skips_most_of_a_clustered_shard_and_misses_nothing(spread):
     every = points[:100] @ points.T
     np.fill_diagonal(every, -(10**12))
     best = np.argsort(-every, axis=1, kind="stable")[:, :10]
-    assert (ids.tolist(), scores.tolist()) == (best.ravel().tolist(), np.take_along_axis(every, best, 1).ravel().tolist())
+    assert ids.tolist() == best.ravel().tolist()
+    assert scores.tolist() == np.take_along_axis(every, best, axis=1).ravel().tolist()
     assert tree.n_computed < every.size / 5
 
 
