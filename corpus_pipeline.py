@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewise.llm import bpe, jaccard, lines, mixing, quality
-from slopewise.llm.corpus import WORD, read_corpus
+from slopewise.llm.corpus import WORD, read_documents
 from slopewise.llm.jobs import SOURCE_WEIGHTS, default_tokenizer
 from slopewise.sinks import OutputFolder
 
@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     carried along to the encoding, rows without an id or with a repeated one go in line dedup, and an
     empty table stays empty.
     """
-    folder, docs = OutputFolder(spark, output), read_corpus(spark, sf_dir, "documents")
+    folder, docs = OutputFolder(spark, output), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         folder.table(name).replace(stage(spark, docs, sf_dir))
         docs = folder.table(name).read()
