@@ -8,11 +8,12 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from functools import partial
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slopewise.errors import DivergedError, NoExamplesError
-from slopewise.jobs import all_jobs
+from slopewise.jobs import MODULES, all_jobs
 from slopewise.model import starting_model
 from slopewise.operators.study import train
 from slopewise.optimizers import OPTIMIZERS, Optimizer
@@ -22,15 +23,18 @@ from slopewise.sources.examples import DEFAULT_BLOCKS
 
 log = logging.getLogger(__name__)
 
-SESSION_DEFAULTS = {"spark.ui.enabled": "false"}
+SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
 SETTINGS = {field.name: field.default for rule in OPTIMIZERS.values() for field in fields(rule)}
 """Every setting that some optimizer has, with a value of its type."""
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if there was nothing to train on or training diverged."""
-    options = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> int:
+    """Run one command and return the exit status: 1 if there was nothing to train on or training diverged.
+
+    The commands are ``train`` and the library's jobs, or else the jobs of other ``modules``.
+    """
+    options = _parser(modules).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"slopewise {options.command}")
@@ -47,12 +51,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--result", metavar="PATH", help="write the whole result to this new Parquet folder")
     shared.add_argument("--show", type=int, default=40, metavar="N", help="else print this many of its rows")
     shared.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
-    parser = argparse.ArgumentParser("slopewise", description="Fit linear models by gradient descent on Spark.")
+    parser = argparse.ArgumentParser("slopewise", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
     def command(name: str, described_by: Callable) -> argparse.ArgumentParser:
@@ -60,8 +64,9 @@ def _parser() -> argparse.ArgumentParser:
         summary = about.partition("\n")[0].replace("%", "%%")
         return commands.add_parser(name, parents=[shared], help=summary, description=about)
 
-    _add_training_options(command("train", _train))
-    for name, job in all_jobs().items():
+    if modules is MODULES:
+        _add_training_options(command("train", _train))
+    for name, job in all_jobs(modules).items():
         _add_job_options(command(name, job), job)
     return parser
 

@@ -7,7 +7,8 @@ tables also take an ``output`` folder.
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -42,11 +43,11 @@ MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of a data folder that the job modules define."""
     return {
         name: member
-        for module in MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
         if not name.startswith("_") and "data_dir" in inspect.signature(member).parameters
