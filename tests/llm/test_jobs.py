@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from slopewise import OutputFolder
+from slopewise.cli import main
 from slopewise.llm import jobs
 from slopewise.llm.corpus import SCHEMAS, read_corpus
 from tests.helpers import assert_rows
@@ -38,6 +39,11 @@ def test_against_sql(spark, sample_dir, job, sql):
         assert_rows(job(spark, sample_dir).select(expected.columns), expected.fetchall())
 
 
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    assert main(["url_verdicts", sample_dir, "--result", str(tmp_path / "verdicts")], modules=[jobs]) == 0
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == read_corpus(spark, sample_dir, "pages").count()
+
+
 def test_verdicts_agree_with_the_quality_labels(spark, sample_dir, tmp_path):
     verdicts = jobs.quality_verdicts(spark, sample_dir, tmp_path)
     labelled = verdicts.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id").collect()
