@@ -6,8 +6,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from slopewise import DivergedError, NoExamplesError, OutputFolder, load_model
+from slopewise import Adagrad, DivergedError, NoExamplesError, OutputFolder, load_model, train
 from slopewise.jobs import training
+from slopewise.jobs.inputs import pair_examples
 from tests import by_hand
 from tests.by_hand import coords
 from tests.helpers import add_file, assert_schema, assert_table, read_rows, rows_of
@@ -49,11 +50,17 @@ def test_fit_normalized_to_the_last_bit(spark, data):
     assert_table(training.fit_normalized(spark, data), schema, expected, rel=0, tiny=0)
 
 
-def test_fit_adagrad_to_the_last_bit(spark, data):
+def test_fit_adagrad_in_parallel_up_to_rounding(spark, data, no_relay):
     history = by_hand.visits(by_hand.pairs(data), by_hand.adagrad())
     expected = [(v.step, j, *v[1:4], w, h) for v in history for j, w, h in coords(v.w, v.memory)]
     schema = f"step int, coord int, {VISIT}, weight double, accumulator double"
-    assert_table(training.fit_adagrad(spark, data), schema, expected, rel=0, tiny=0)
+    assert_table(training.fit_adagrad(spark, data), schema, expected, rel=1e-11, tiny=1e-13)
+
+
+def test_adagrad_in_turn_to_the_last_bit(spark, data):
+    history = by_hand.visits(by_hand.pairs(data), by_hand.adagrad())
+    fit = train(pair_examples(spark, data).in_blocks(), Adagrad(in_turn=True))
+    assert [step[-2:] for step in fit.steps] == [(tuple(visit.w), tuple(visit.memory)) for visit in history]
 
 
 def test_fit_minibatch(spark, data):
