@@ -19,6 +19,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in the files and folders that match a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    found = file_system.globStatus(path) or ()
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create a new, empty file."""
     file_system, path = _locate(spark, file)

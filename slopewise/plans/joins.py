@@ -66,9 +66,9 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     n_parts = SALTS_PER_TASK * task_limit(spark)
     ranking = rows.groupBy(*on).agg(F.expr("count(*) AS _size")).orderBy(F.desc("_size"))
-    largest = ranking.limit(n_parts).toArrow()
-    part_size = sum(largest["_size"].to_pylist()) // n_parts + 1
-    hot = spark.createDataFrame(largest, ranking.schema).where(f"_size > {part_size}")
+    largest = checkpointed(ranking.limit(n_parts))
+    part_size = (largest.agg(F.sum("_size")).first()[0] or 0) // n_parts + 1
+    hot = largest.where(f"_size > {part_size}")
     return hot.selectExpr("* EXCEPT (_size)", f"int(ceil(_size / {part_size})) AS _n_salts")
 
 
