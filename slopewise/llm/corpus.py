@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slopewise import files
 from slopewise.llm.steps import materialized
 from slopewise.sources.tables import table_path
 
@@ -15,6 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 SPACES = " \t\n\v\f\r"
 
+SMALLEST_SPLIT_BYTES = 4 << 20
+"""By default, Spark cuts files no finer than this."""
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>",
@@ -31,7 +35,8 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``. Texts are much work, so one too small to give every core a part is dealt out."""
     documents, n_cores = read_corpus(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    return documents if documents.rdd.getNumPartitions() >= n_cores else documents.repartition(n_cores)
+    is_small = files.size(spark, table_path(data_dir, "documents")) < n_cores * SMALLEST_SPLIT_BYTES
+    return documents.repartition(n_cores) if is_small else documents
 
 
 def words(text: Column) -> Column:
