@@ -236,7 +236,7 @@ class Trainer:
         blocks, width = [visit.block_id for visit in visits], self.examples.width
         if _is_relayed(rule):
             return [(n_rows, n_rows, state) for n_rows, state in relay.run(rule, start.vector, blocks)]
-        if isinstance(rule, RowRule) and not fits_in_matrix(width):
+        if isinstance(rule, LinearRule) and not fits_in_matrix(width):
             raise ValueError(f"{width} features are too many for parallel {rule.name}: average it, or ask for in_turn")
         if isinstance(rule, Adagrad):
             return [(n, n, state) for n, state in parareal.run(self.examples, rule, start.vector, blocks)]

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -29,7 +29,7 @@ from slopewise.plans.packing import sort_and_pack, unpack
 from slopewise.plans.pieces import PackedPieces, Pieces
 from slopewise.plans.relay import Arrival, learn_runs, run_leg
 from slopewise.plans.runs import run_lengths, to_matrix, to_vectors
-from slopewise.plans.summaries import Reduction, cross_products
+from slopewise.plans.summaries import Reduction
 from slopewise.sources.examples import Examples
 from slopewise.threads import concurrently
 
@@ -45,6 +45,9 @@ EPOCHS_PER_PASS = 3
 CHUNK_ROWS = 256
 MANY_PASSES = 50
 
+LANDMARKS = 128
+"""Corrections use the products of all features with up to this many. That affects only how soon guesses settle."""
+
 HEAD_ROWS = 1 << 16
 """At first the state changes too fast to be guessed. Taking up to this many rows in turn halves the passes."""
 
@@ -83,26 +86,23 @@ def _chunks(examples: Examples) -> PackedPieces:
 
 @dataclass(frozen=True, eq=False)
 class _Stretches:
-    """All stretches' ``chunks``; in training order their numbers, sizes and ``Σx²``; and the table's ``Σxxᵀ``."""
+    """All stretches' ``chunks``; in training order their numbers, sizes and ``Σx²``; and the ``_curvature``."""
 
     chunks: PackedPieces
     n_blocks: int
     numbers: np.ndarray
     sizes: np.ndarray
     squares: np.ndarray
-    products: np.ndarray
+    curvature: np.ndarray
 
     @classmethod
     def of(cls, examples: Examples, chunks: PackedPieces) -> _Stretches:
-        width = examples.width
-        records, whole = concurrently(
-            examples.spark,
-            lambda: chunks.collect({"squares": Reduction((width,), lambda rows: np.square(rows[:, :-1]).sum(axis=0))}),
-            lambda: Pieces.as_stored(examples).collect_whole({"products": cross_products(width)}),
+        summed_squares = Reduction((examples.width,), lambda rows: np.square(rows[:, :-1]).sum(axis=0))
+        records, curvature = concurrently(
+            examples.spark, lambda: chunks.collect({"squares": summed_squares}), lambda: _curvature(examples)
         )
         numbers, sizes = (np.array([record[name] for record in records], int) for name in ("stretch", "n_rows"))
-        products = whole["products"][:-1, :-1] if whole else np.zeros((width, width))
-        return cls(chunks, len(examples.blocks), numbers, sizes, np.array([r["squares"] for r in records]), products)
+        return cls(chunks, len(examples.blocks), numbers, sizes, np.array([r["squares"] for r in records]), curvature)
 
     def settle(self, rule: Adagrad, start: np.ndarray, blocks: Sequence[int]) -> list[Arrival]:
         """The outcome of visiting these blocks from ``start``."""
@@ -142,7 +142,26 @@ class _Stretches:
         guesses = np.tile(states[0], (len(self.numbers), epochs[-1] + 1, 1))
         guesses[route, epochs] = starts
         ends = self._run_from(rule, guesses)[route, epochs]
-        return np.vstack([states[0], _corrected(rule, starts, ends, self.squares[route], self.products)])
+        return np.vstack([states[0], self._corrected(rule, starts, ends, route)])
+
+    def _corrected(self, rule: Adagrad, starts: np.ndarray, ends: np.ndarray, route: np.ndarray) -> np.ndarray:
+        """Better guesses of the states after the stretches of a route, which went from ``starts`` to ``ends``.
+
+        What a stretch adds to the accumulators is taken as it is. Of a change in its first weights, it
+        is taken to leave what steady descent on the whole table would, in as many steps as it is worth.
+        """
+        (first_weights, first_squares), (last_weights, last_squares) = np.hsplit(starts, 2), np.hsplit(ends, 2)
+        added = np.where(np.isinf(first_squares), 0, last_squares - first_squares)
+        squares = np.cumsum([first_squares[0], *added], axis=0)
+        roots = np.sqrt(squares + rule.eps)
+        rates = _finite(2 * rule.rate / (roots[:-1] + roots[1:]))
+        usual_rates, mean_squares = np.median(rates, axis=0), _finite(self.squares.sum(axis=0) / self.sizes.sum())
+        durations = _finite(_finite(rates * self.squares[route]).sum(axis=1) / (usual_rates @ mean_squares))
+        left_of, weights = _steady_descent(usual_rates, self.curvature, mean_squares), [first_weights[0]]
+        for n_steps, first, last in zip(durations, first_weights, last_weights):
+            weights.append(last + left_of(weights[-1] - first, n_steps))
+        sound = np.logical_and.accumulate(np.isfinite(weights).all(axis=1, keepdims=True))
+        return np.where(sound, np.hstack([weights, squares]), np.nan)[1:]
 
     def _run_from(self, rule: Adagrad, guesses: np.ndarray) -> np.ndarray:
         """The state at the end of every stretch, from each of its guesses."""
@@ -163,32 +182,33 @@ class _Stretches:
         return to_matrix(ends.sort_by("place")["states"].combine_chunks()).reshape(guesses.shape)
 
 
-def _corrected(
-    rule: Adagrad, starts: np.ndarray, ends: np.ndarray, feature_squares: np.ndarray, products: np.ndarray
-) -> np.ndarray:
-    """Better guesses of the states after consecutive stretches, which went from ``starts`` to ``ends``.
-
-    What a stretch adds to the accumulators is taken as it is. Of a change in its first weights, it
-    is taken to leave what steady descent on the whole table would, in the time that its rates and rows come to.
-    """
-    (first_weights, first_squares), (last_weights, last_squares) = np.hsplit(starts, 2), np.hsplit(ends, 2)
-    added = np.where(np.isinf(first_squares), 0, last_squares - first_squares)
-    squares = np.cumsum([first_squares[0], *added], axis=0)
-    roots = np.sqrt(squares + rule.eps)
-    rates = _finite(2 * rule.rate / (roots[:-1] + roots[1:]))
-    usual_rates = np.median(rates, axis=0)
+def _curvature(examples: Examples) -> np.ndarray:
+    """A narrow matrix ``C`` whose ``C·Cᵀ`` is the mean ``xxᵀ`` or, for long vectors, its Nyström approximation."""
+    landmarks = np.arange(0, examples.width, math.ceil(examples.width / LANDMARKS))
+    products = Reduction((examples.width, len(landmarks)), lambda rows: rows[:, :-1].T @ rows[:, landmarks])
+    total = Pieces.as_stored(examples).collect_whole({"products": products})
+    if total is None:
+        return np.zeros(products.shape)
+    with np.errstate(all="ignore"):
+        means = total["products"] / total["n_rows"]
+        sizes = np.sqrt(means[landmarks].diagonal())
+        shares, directions = np.linalg.eigh(_finite(means[landmarks] / np.outer(sizes, sizes)))
+        return _finite(means / sizes) @ (directions / np.sqrt(shares))[:, shares > 1e-12]
+
+
+def _steady_descent(rates: np.ndarray, curvature: np.ndarray, mean_squares: np.ndarray) -> Callable:
+    """The function that gives what is left of a change in the weights after so many steps at these rates."""
+    scales = np.sqrt(2 * rates)[:, None]
+    directions, strengths, _ = np.linalg.svd(_finite(scales * curvature), full_matrices=False)
     # The weight of a feature that is always zero, or whose steps have died away, is left exactly alone.
-    moving = np.flatnonzero(_finite(usual_rates * products.diagonal()))
-    scales = np.sqrt(2 * usual_rates[moving])[:, None]
-    speeds, directions = np.linalg.eigh(_finite(scales * products[np.ix_(moving, moving)] * scales.T))
-    durations = _finite((rates * feature_squares)[:, moving].sum(axis=1) / (speeds.sum() / 2))
-    into, back, weights = (directions / scales).T, scales * directions, [first_weights[0]]
-    for decay, first, last in zip(np.exp(-np.outer(durations, np.abs(speeds))), first_weights, last_weights):
-        change = weights[-1] - first
-        change[moving] = back @ (decay * (into @ change[moving]))
-        weights.append(last + change)
-    sound = np.logical_and.accumulate(np.isfinite(weights).all(axis=1, keepdims=True))
-    return np.where(sound, np.hstack([weights, squares]), np.nan)[1:]
+    directions *= (rates * mean_squares > 0)[:, None]
+    into, back = _finite(directions / scales).T, scales * directions
+    own_speeds = _finite(2 * rates * np.maximum(mean_squares - np.square(curvature).sum(axis=1), 0))
+
+    def left_of(change: np.ndarray, n_steps: float) -> np.ndarray:
+        return np.exp(-n_steps * own_speeds) * (change + back @ (np.expm1(-n_steps * strengths**2) * (into @ change)))
+
+    return left_of
 
 
 def _finite(values: np.ndarray) -> np.ndarray:

@@ -147,7 +147,7 @@ def test_every_width_gives_the_row_by_row_result(spark, monkeypatch, width, matr
         Sgd(0.002, 2, in_turn=not matrix_width): by_hand.sgd(0.002),
         Momentum(0.0005, 2, in_turn=not matrix_width): by_hand.momentum(0.0005),
         Normalized(0.01, 2): by_hand.normalized(0.01),
-        Adagrad(0.1, 2, in_turn=not matrix_width): by_hand.adagrad(0.1),
+        Adagrad(0.1, 2): by_hand.adagrad(0.1),
     }
     expected = {rule: by_hand.visits(rows, update, epochs=2, n_blocks=2)[-1].w for rule, update in updates.items()}
     expected[Batch(0.01, 2, carry=True)] = by_hand.batch(rows, 0.01, epochs=2, carry=True)[-1].w
@@ -157,7 +157,7 @@ def test_every_width_gives_the_row_by_row_result(spark, monkeypatch, width, matr
     assert trainer.loss([0.5] * width) == pytest.approx(by_hand.mse(rows, [0.5] * width))
 
 
-@pytest.mark.parametrize("rule", [Sgd(), Adagrad()])
+@pytest.mark.parametrize("rule", [Sgd(), Momentum()])
 def test_rows_are_never_taken_in_turn_unasked(noisy, monkeypatch, no_relay, rule):
     monkeypatch.setattr(summaries, "MATRIX_WIDTH", 0)
     with pytest.raises(ValueError, match="ask for in_turn"):

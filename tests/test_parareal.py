@@ -47,7 +47,7 @@ def test_guesses_that_are_slow_to_settle_are_reported_and_still_followed_through
     assert "slow to settle" in caplog.text
 
 
-@pytest.mark.parametrize(("n_rows", "width"), [(1, 1), (3, 2), (400, 17), (100, 512)])
+@pytest.mark.parametrize(("n_rows", "width"), [(1, 1), (3, 2), (400, 17), (40, 1100)])
 def test_any_size_and_width_runs_in_parallel_beside_other_rules(spark, n_rows, width):
     examples, rows = random_examples(spark, n_rows, width)
     fit, _ = Trainer(examples.in_blocks(2)).fit_all([Adagrad(0.01, epochs=2), Batch()])
