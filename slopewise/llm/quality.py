@@ -6,6 +6,7 @@ bits, so another policy, or the effect of leaving a rule out, needs no text. All
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -112,15 +113,19 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 def _ledger(documents: DataFrame, carried: Column) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    measured = let(words(text), lambda all_words: let(lines, lambda all_lines: _measures(text, all_words, all_lines)))
+    # Most characters count for nothing, so they are passed over once instead of once per count.
+    unusual = F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "")
+    measured = let(F.struct(words(text).alias("words"), lines.alias("lines"), unusual.alias("unusual")), _measures)
     bits = " | ".join(f"if({RULES[name]}, {bit}L, 0L)" for name, bit in BITS.items())
     # No filter is pushed through a generator, so the text is measured once, however many rules use the result.
     return documents.select(carried, F.inline(F.array(measured))).selectExpr("*", f"{bits} AS failure_bits")
 
 
-def _measures(text: Column, all_words: Column, lines: Column) -> Column:
+def _measures(parts: Column) -> Column:
+    all_words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
+
     def count(characters: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"{characters}+", ""))
+        return F.length(unusual) - F.length(F.regexp_replace(unusual, f"{characters}+", ""))
 
     word_chars = F.length(F.concat_ws("", all_words))
     measures = {
@@ -128,8 +133,8 @@ def _measures(text: Column, all_words: Column, lines: Column) -> Column:
         "word_chars": word_chars,
         "n_symbols": count("[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.when(F.size(all_words) > WINDOW_WORDS, let(_windows(all_words), _covered)).otherwise(0),
-        "n_letters": word_chars - count(r"[^\p{L}\p{M}\x20\x09-\x0D]"),
+        "n_repeat_words": F.when(F.size(all_words) > WINDOW_WORDS, _repeat_words(all_words)).otherwise(0),
+        "n_letters": word_chars - count(r"[^\p{L}\p{M}]"),
         "n_capitals": count(r"\p{Lu}"),
         "n_lines": F.size(lines),
         "n_sentence_lines": F.size(F.filter(lines, _ends_like_a_sentence)),
@@ -141,21 +146,23 @@ def _ends_like_a_sentence(line: Column) -> Column:
     return F.substring(F.rtrim(line, F.lit(" \t\r")), -1, 1).isin(*".!?\"'”»。！？")
 
 
-def _windows(all_words: Column, length: int = WINDOW_WORDS) -> Column:
-    """Every run of ``length`` words, a power of two, as a string made of two runs half as long."""
+def _windows(all_words: Column, join: Callable[[Column, Column], Column], length: int = WINDOW_WORDS) -> Column:
+    """Every run of ``length`` words, a power of two, as the ``join`` of two runs half as long."""
     if length == 1:
         return all_words
 
     def paired(halves: Column) -> Column:
         n_windows = F.size(halves) - length // 2
-        first, second = (F.slice(halves, start, n_windows) for start in (1, 1 + length // 2))
-        return F.zip_with(first, second, lambda left, right: F.concat_ws(" ", left, right))
+        return F.zip_with(F.slice(halves, 1, n_windows), F.slice(halves, 1 + length // 2, n_windows), join)
+
+    return let(_windows(all_words, join, length // 2), paired)
 
-    return let(_windows(all_words, length // 2), paired)
 
+def _repeat_words(all_words: Column) -> Column:
+    """How many words lie in windows that occur more than once.
 
-def _covered(windows: Column) -> Column:
-    """How many words lie in windows that occur more than once. Only a text that has such windows sorts them."""
+    Hashes show cheaply that most texts have none. Only the others have their windows spelt out and sorted.
+    """
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -167,6 +174,8 @@ def _covered(windows: Column) -> Column:
         strides = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
         return F.aggregate(strides, F.lit(0), lambda total, stride: total + F.least(stride, F.lit(WINDOW_WORDS)))
 
+    hashes = _windows(all_words, lambda left, right: F.xxhash64(left, right))
+    all_differ = F.size(F.array_distinct(hashes)) > F.size(all_words) - WINDOW_WORDS
+    windows = _windows(all_words, lambda left, right: F.concat(left, F.lit(" "), right))
     placed = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
     return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), extent))
