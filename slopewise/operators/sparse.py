@@ -23,6 +23,7 @@ from slopewise.optimizers import Adagrad
 from slopewise.plans.layout import SORT_VALUES, task_limit
 from slopewise.plans.runs import enlarged
 from slopewise.sinks.folders import checkpointed, scratch_folder
+from slopewise.threads import concurrently
 
 FEATURE = ("kind_no", "feature_id")
 SHARD_SCHEMA = "shard bigint, labels binary, slots binary, kind_no array<int>, feature_id array<bigint>"
@@ -37,16 +38,18 @@ def fit_categories(rows: DataFrame, categories: Mapping[str, Column], label: Col
     """
     ids = [column.cast("bigint").alias(f"kind_{number}") for number, column in enumerate(categories.values())]
     packed = checkpointed(rows.select(label.cast("double").alias("label"), *ids).mapInArrow(_pack, SHARD_SCHEMA))
-    n_slots = packed.selectExpr("sum(size(feature_id))").first()[0]
+    n_rows, n_slots = packed.selectExpr("sum(length(labels) div 8)", "sum(size(feature_id))").first()
     if not n_slots:
         raise NoExamplesError()
-    n_tasks = max(task_limit(rows.sparkSession), math.ceil(4 * n_slots / SORT_VALUES))
+    n_tasks = max(task_limit(rows.sparkSession), math.ceil((n_rows * len(ids) + 4 * n_slots) / SORT_VALUES))
     slots = packed.select("shard", F.posexplode(F.arrays_zip(*FEATURE)).alias("slot", "feature"))
     with (
         cached(packed.repartition(n_tasks, "shard")) as shards,
         cached(slots.select("shard", "slot", "feature.*").repartition(n_tasks, *FEATURE)) as routes,
         scratch_folder(rows.sparkSession) as folder,
     ):
+        # Spark knows how a cached table is partitioned only once it is filled, and would otherwise shuffle it again.
+        concurrently(rows.sparkSession, shards.count, routes.count)
         model = routes.select(*FEATURE).distinct().selectExpr("*", "0D AS weight", "0D AS squares")
         for epoch in range(1, rule.epochs + 1):
             gradient = 2 * F.col("error")
