@@ -72,6 +72,22 @@ TEXTS = {
     RESERVED: "All rights reserved.",
 }
 
+# The canonical digests of the whole texts of the long licences. They change whenever the canonical form does.
+DIGESTS = {
+    "Apache-2.0": "45932509c4efb0a0d123e788b6190fb88cd4f828cd0f04d11e70243e8ada3166",
+    "CC0-1.0": "dccfd5e20f87444d557eea9eeb8559b283e4be2487b1ee64debd02eaaf7b8d85",
+    "GFDL-1.2": "78d58f0587ae01fbedcfc4ed3d1a5e9e676424eea629bf1e51a19f64a9b2561f",
+    "GFDL-1.3": "39fdf778c6b0b2208920ddf8fc5a0f803c0162952150db64e8bd940d9a4ccb72",
+    "GPL-1.0": "ab13ba9b353be9e8ed6ea71c3bd55a202f6699ed5e634a001594068c10db7895",
+    "GPL-2.0": "dcf8d48fb962e731bff3aa52ac76a1401c1300cf65c059bfe7554e119374874a",
+    "GPL-3.0": "855be35f6fc69200c88726c912f617822f07597086bf8d5d478b13bfcdfcf54a",
+    "LGPL-2.0": "42ae11ad86646e76f294e876ee1ffe06d316315706d154b1e08f8c66efcf3c52",
+    "LGPL-2.1": "41f4d7e27dd539fb6da42aff257851bdcd1bc0949a542df96892e4f240cc79e0",
+    "LGPL-3.0": "c5827aee274a62149a79a22556f6bc4ef548bb510b8012aa1af0367cf43ab513",
+    "MPL-1.1": "cb37811ffdee8b80992eea68eb439362b0cac48f2aa87cf51ecefa6fdbcc6718",
+    "MPL-2.0": "612f3d54bc6165dc8e36cefabd668f5af0b1f3e4c8de2fb8c81b9b07bb96aaa4",
+}
+
 # What each licence is called, in a title or a notice.
 NAMES = {
     "MIT": ["MIT License", "MIT License (MIT)"],

@@ -33,16 +33,15 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
 
     A text is looked up in its entirety, and so is each of its paragraphs and lines, since a notice
     usually stands among other text. A match of the whole document overrules those of its parts.
-    ``scope`` is the widest that matched. ``catalog`` has ``license`` and ``text``; the default is
-    ``known_licenses``. A text that it lists under several licences gets them all.
+    ``scope`` is the widest that matched. ``catalog`` has ``license`` and ``digest``; the default is
+    ``built_in_catalog``. A digest that it lists under several licences gets them all.
 
     A document without a match, as a null or empty one is, has empty lists and a null scope. Long
     texts are digested whole. Ids are made distinct by ``one_per_id``, other columns are ignored,
     and no rows give no rows.
     """
-    entries = known_licenses(documents.sparkSession) if catalog is None else catalog
-    known = entries.select("license", _digest(_canonical_lines(F.col("text"))).alias("digest"))
-    known = materialized(known.groupBy("digest").agg(F.collect_set("license").alias("licenses")))
+    entries = built_in_catalog(documents.sparkSession) if catalog is None else catalog
+    known = materialized(entries.groupBy("digest").agg(F.collect_set("license").alias("licenses")))
     known = known.where("digest IS NOT NULL AND size(licenses) > 0")
     texts = one_per_id(documents.select("doc_id", "text"))
     units = texts.select("doc_id", F.inline(let(_canonical_lines(F.col("text")), _units)))
@@ -59,8 +58,19 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
     )
 
 
-def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue: licence texts and file headers with and without a title, and one-sentence notices."""
+def catalog_of(texts: DataFrame) -> DataFrame:
+    """A catalogue from a table of ``license`` and ``text``."""
+    return texts.select("license", _digest(_canonical_lines(F.col("text"))).alias("digest"))
+
+
+def built_in_catalog(spark: SparkSession) -> DataFrame:
+    """The catalogue of the ``built_in_texts``, and of the long licences that are known by their digests alone."""
+    digests = F.create_map(*(F.lit(part) for entry in license_texts.DIGESTS.items() for part in entry))
+    return catalog_of(built_in_texts(spark)).union(spark.range(0, 1, numPartitions=1).select(F.explode(digests)))
+
+
+def built_in_texts(spark: SparkSession) -> DataFrame:
+    """Short licences and file headers with and without a title, and one-sentence notices: ``license`` and ``text``."""
     openings = map(" ".join, product(license_texts.SUBJECTS, license_texts.VERBS, license_texts.ARTICLES))
     licenses = [
         F.struct(
@@ -79,8 +89,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue from a folder with one licence per file, named ``<identifier>.txt`` as in the SPDX list."""
-    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license")
+    return catalog_of(spark.read.text(folder, wholetext=True).select(name, F.col("value").alias("text")))
 
 
 def _canonical_lines(text: Column) -> Column:

@@ -5,6 +5,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from slopewise.llm.lines import dedup_lines, within_edits
 from tests.llm.helpers import by_id, sentence, table
@@ -70,5 +71,17 @@ def test_odd_rows(spark):
     assert result[5].document.asDict() == rows.where("doc_id = 5").first().asDict() | {"text": "end"}
 
 
+def test_tasks_that_fail_midway_and_run_again_change_nothing(spark):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost before finishing")
+
+    rows = table(spark, [(doc_id, f"{sentence(9, doc_id)}\n{sentence(9, 99)}{doc_id}") for doc_id in range(20)])
+    rows = rows.select("doc_id", "text")
+    result = by_id(dedup_lines(rows.mapInArrow(fail_at_first, rows.schema)))
+    assert [result[doc_id].removed_lines for doc_id in range(20)] == [[]] + [[1]] * 19
+
+
 def test_no_rows(spark):
     assert dedup_lines(table(spark, [])).count() == 0

@@ -57,6 +57,13 @@ def test_the_sample_has_a_fixed_size_and_follows_the_chances(spark):
     assert samples[0] != samples[1]
 
 
+def test_one_source_of_equal_documents_is_ranked_by_all_tasks(spark, as_if_large):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "'x y' AS text", "'s' AS source")
+    tasks = plan_mix(rows, weights(spark, {"s": 1})).select("copies", F.spark_partition_id()).collect()
+    assert sum(copies for copies, _ in tasks) == 30_000
+    assert max(Counter(task for _, task in tasks).values()) < 5000
+
+
 def test_odd_rows(spark):
     texts = [(1, None, "a"), (2, "", "empty"), (3, "w " * 100_000, "a"), (4, "x", None), (5, "y", "unweighted")]
     rows = table(spark, [*texts, texts[3], (None, "z", "a")], DOCUMENTS)
