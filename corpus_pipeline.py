@@ -2,6 +2,9 @@
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``, or call ``run``. Every stage is
 written as Parquet and read again, so each can be inspected and none is computed twice.
+
+All stages take texts whole, however long, and give an empty table for an empty one. All but the last
+carry any further columns along, whatever their names and whether or not they are null.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewise.cli import SESSION_DEFAULTS
 from slopewise.llm import bpe, jaccard, lines, mixing, quality
 from slopewise.llm.corpus import WORD, read_documents
 from slopewise.llm.jobs import SOURCE_WEIGHTS, default_tokenizer
@@ -18,29 +22,43 @@ from slopewise.sinks import OutputFolder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard quality policy rejects, which includes null and empty texts."""
+    """Drop what the standard quality policy rejects, which includes null and empty texts.
+
+    Each row is judged alone, so null and repeated ids pass through. A text right at a limit stays.
+    """
     return quality.keep_passing(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within two edits of an earlier one, drop documents that lose all words, and recount ``n_chars``."""
+    """Remove lines within two edits of an earlier one, drop documents that lose all words, and recount ``n_chars``.
+
+    Of equal lines, that in the smallest id stays. Null and empty texts stay as they are. Rows without
+    an id go, and of rows with the same id one stays.
+    """
     cleaned = lines.dedup_lines(docs)
     left = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(WORD)).select("document.*")
     return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents whose five-word shingles are 80% alike or more."""
+    """Keep the smallest id of each group of documents whose five-word shingles are 80% alike or more.
+
+    Null and wordless texts are in no group and stay. Rows without an id go, and of rows with the same id one stays.
+    """
     return jaccard.drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: not at all, once, or twice under the same id."""
+    """Give each document as often as the mix takes it: not at all, once, or twice under the same id.
+
+    Null is the last source, null and wordless texts go, and ties go to the smaller id. Rows without an
+    id go, and rows with the same id count as one document.
+    """
     return mixing.mix(docs, mixing.weights_in_turn(docs, SOURCE_WEIGHTS), budget=1.5, max_copies=2)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``doc_id``, ``ids`` and ``n_tokens`` for every row, repeated ones included."""
+    """Give ``doc_id``, ``ids`` and ``n_tokens`` for every row, whatever its id. A null or empty text has no tokens."""
     return bpe.encode(docs, default_tokenizer()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -57,9 +75,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the ``documents`` in ``sf_dir``, and give the last one's table.
 
     Each stage's table is kept under its name in ``output``, or else in a new folder inside
-    ``spark.checkpoint.dir``. Odd rows are treated as each stage's operator states: further columns are
-    carried along to the encoding, rows without an id or with a repeated one go in line dedup, and an
-    empty table stays empty.
+    ``spark.checkpoint.dir``.
     """
     folder, docs = OutputFolder(spark, output), read_documents(spark, sf_dir)
     for name, stage in STAGES:
@@ -73,7 +89,7 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a folder for the table of each stage")
     options = parser.parse_args()
-    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName("corpus pipeline").config(map=SESSION_DEFAULTS).getOrCreate()
     run(spark, options.data_dir, options.output).selectExpr("count(*) AS n_rows", "sum(n_tokens) AS n_tokens").show()
 
 
