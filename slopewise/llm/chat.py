@@ -22,6 +22,7 @@ from slopewise.plans.layout import task_limit
 Template = Callable[[Sequence[Turn]], str]
 Span = tuple[int, int]
 
+PART = "struct<stretch: long, piece: long>"
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -61,7 +62,7 @@ def format_conversations(
     return map_rows(
         ordered.select("conv_id", "stretch", "whole", "role", "text"),
         examples,
-        "conv_id long, part struct<stretch: long, piece: long>, whole boolean, "
+        f"conv_id long, part {PART}, whole boolean, "
         f"text string, turn_spans {SPANS}, loss_spans {SPANS}, rewriting_turn int",
     )
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import sha256
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
+from slopewise.llm.chat import PART
 from slopewise.llm.chat_template import parse, unescape
-from slopewise.llm.steps import map_rows, materialized
+from slopewise.llm.steps import map_rows
 
-SCHEMA = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+SUMMARY = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -21,20 +23,27 @@ def read_back(formatted: DataFrame) -> DataFrame:
     ``loss_sha256`` cover the unescaped text under the loss mask. Only the parts of conversations that
     were cut are shuffled; SHA-256 takes them in order, so they stream through a task one at a time.
     """
-    examples = materialized(formatted.select("conv_id", "part", "whole", "text", "loss_spans"))
-    parts = examples.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    together = examples.where("whole").unionByName(parts)
-    return map_rows(together.select("conv_id", "text", "loss_spans.start", "loss_spans.end"), _summaries, SCHEMA)
+    examples = formatted.select("conv_id", "part", "whole", "text", "loss_spans.start", "loss_spans.end")
+    schema = f"conv_id long, part {PART}, summary struct<{SUMMARY}>, text string, starts array<int>, ends array<int>"
+    slimmed = map_rows(examples, _wholes_summed_up, schema)
+    in_order = slimmed.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_rows(in_order, _all_summed_up, f"conv_id long, summary struct<{SUMMARY}>").select("conv_id", "summary.*")
 
 
-def _summaries(rows: Iterator[tuple]) -> Iterator[tuple]:
-    return ((conv_id, *_summary(parts)) for conv_id, parts in groupby(rows, lambda row: row[0]))
+def _wholes_summed_up(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for conv_id, part, whole, *example in rows:
+        yield (conv_id, part, _summary([example]), None, None, None) if whole else (conv_id, part, None, *example)
 
 
-def _summary(parts: Iterable[tuple]) -> tuple:
+def _all_summed_up(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for (conv_id, summary), parts in groupby(rows, itemgetter(0, 2)):
+        yield conv_id, _summary(part[3:] for part in parts) if summary is None else tuple(summary.values())
+
+
+def _summary(parts: Iterable[Sequence]) -> tuple:
     turns, loss = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for _, rendered, starts, ends in parts:
+    for rendered, starts, ends in parts:
         formatted_chars += len(rendered)
         for role, text in parse(rendered):
             n_turns += 1
