@@ -25,6 +25,9 @@ from slopewise.plans.runs import enlarged
 from slopewise.sinks.folders import checkpointed, scratch_folder
 from slopewise.threads import concurrently
 
+BATCHES_PER_SHARD = 8
+"""That is about 16 MB. The larger a shard, the more of its rows share a message."""
+
 FEATURE = ("kind_no", "feature_id")
 SHARD_SCHEMA = "shard bigint, labels binary, slots binary, kind_no array<int>, feature_id array<bigint>"
 
@@ -64,8 +67,8 @@ def fit_categories(rows: DataFrame, categories: Mapping[str, Column], label: Col
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard per batch: its labels, each row's slot for each kind or -1, and the category in each slot."""
-    for number, batch in enumerate(enlarged(batches)):
+    """A row per shard: its labels, each row's slot for each kind or -1, and the category in each slot."""
+    for number, batch in enumerate(enlarged(batches, BATCHES_PER_SHARD)):
         kinds = [ids.dictionary_encode() for ids in batch.columns[1:]]
         sizes = [len(kind.dictionary) for kind in kinds]
         local = np.array([kind.indices.fill_null(-1) for kind in kinds])

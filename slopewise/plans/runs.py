@@ -102,13 +102,13 @@ def side_by_side(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     return np.hstack([to_matrix(batch[name]) for name in columns], dtype=float)
 
 
-def enlarged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in non-empty batches that are large enough for NumPy to pay off."""
+def enlarged(batches: Iterable[pa.RecordBatch], factor: int = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches that are large enough for NumPy to pay off, or ``factor`` times that."""
     held, n_bytes = [], 0
     for batch in filter(len, batches):
         held.append(batch)
         n_bytes += batch.nbytes
-        if n_bytes >= MIN_BATCH_BYTES:
+        if n_bytes >= factor * MIN_BATCH_BYTES:
             yield pa.concat_batches(held)
             held, n_bytes = [], 0
     if held:
