@@ -68,6 +68,7 @@ def compare_in_tiles(seated: DataFrame, compare: Comparison, schema: str) -> Dat
             elif low and high:
                 yield from compare(low, high)
 
-    # Tiles are small but laborious, so adaptive execution must not merge them by their size.
-    spread = dealt.repartition(task_limit(seated.sparkSession), *tile).sortWithinPartitions(*tile)
-    return map_rows(spread, run, schema)
+    # Tiles are few and laborious, so a group's are dealt to the tasks in turn rather than by chance or by size.
+    n_tasks = task_limit(seated.sparkSession)
+    task = F.expr(f"int(pmod(hash(group_key) + high_block * (high_block + 1L) div 2 + low_block, {n_tasks}))")
+    return map_rows(dealt.repartitionById(n_tasks, task).sortWithinPartitions(*tile), run, schema)
