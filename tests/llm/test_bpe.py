@@ -2,14 +2,16 @@
 
 import json
 import os
+import subprocess
 import sys
-from itertools import batched
+from itertools import batched, filterfalse
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from slopewise.llm.bpe import Decoder, Encoder, decode, encode
@@ -48,7 +50,7 @@ def test_any_text(codec, texts):
 
 def test_every_character(codec):
     characters = [chr(code) for code in range(min(sys.maxunicode, 0x1FFFF)) if not 0xD800 <= code <= 0xDFFF]
-    old = [letter for letter in characters if not _young_characters().match(letter)]
+    old = list(filterfalse(_young_characters().match, characters))
     groups = [*batched(old, 8), *batched(characters[::7], 8)]
     assert_same(codec, [" ".join(f"a{letter}\u0323.{letter}1" for letter in group) for group in groups])
 
@@ -78,6 +80,12 @@ def test_no_rows_and_no_shuffle(spark, codec):
     assert "Exchange" not in plan_of(encode(spark.range(9).selectExpr("id AS doc_id", "'x' AS text"), codec.path))
 
 
+def test_the_tables_travel_to_a_machine_without_this_package(codec, tmp_path):
+    load = "import pickle, sys; sys.modules['slopewise'] = None; pickle.load(sys.stdin.buffer)[0].ids(['Hello 😀'])"
+    sent = cloudpickle.dumps((codec.encoder, codec.decoder))
+    subprocess.run([sys.executable, "-c", load], input=sent, cwd=tmp_path, check=True)
+
+
 def test_an_unsupported_file_is_refused(codec, tmp_path):
     contents = json.loads(Path(codec.path).read_text())
     contents["model"]["dropout"] = 0.1
