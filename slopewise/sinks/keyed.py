@@ -15,6 +15,8 @@ class KeyedTable:
     """The table ``name`` of a folder, kept as a snapshot and the ``changes`` since. Later rows hide earlier ones."""
 
     def __init__(self, folder: OutputFolder, name: str, schema: str, key: str) -> None:
+        if folder.table(name).exists():
+            raise ValueError(f"{folder.path}/{name} is a plain table, whose rows would be ignored; use a new folder")
         self._snapshots, self._changes = (
             folder.table(f"{name}/{part}", f"{schema}, _batch bigint") for part in ("snapshots", "changes")
         )

@@ -64,6 +64,13 @@ def test_a_keyed_table_writes_only_changes_and_compacts_them_in_time(spark, tmp_
     assert_rows(folder.table("table/changes").read_appended().select("value"), [("4",), ("5",), ("7",)])
 
 
+def test_a_plain_table_is_not_mistaken_for_an_empty_keyed_one(spark, tmp_path, rows):
+    folder = OutputFolder(spark, str(tmp_path))
+    folder.table("table").replace(rows((1, "a")))
+    with pytest.raises(ValueError, match="plain table"):
+        KeyedTable(folder, "table", SCHEMA, "key")
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     table.replace(rows((1, "a")))
     with pytest.raises(Exception, match="broken"):
