@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slopewise.llm.corpus import SPACES, let, one_per_id
 from slopewise.llm.steps import materialized
-from slopewise.llm.tiles import compare_in_tiles, with_seats
+from slopewise.llm.tiles import compare_in_tiles, compare_unsettled, with_seats
 
 LETTER_CLASSES = 64
 
@@ -125,6 +125,17 @@ def _near_repeats(texts: DataFrame, firsts: DataFrame, max_edits: int) -> DataFr
     members = firsts.selectExpr("first_place.*", "n_bytes", "posexplode(keys) AS (key_no, group_key)")
     members = members.withColumn("guest", F.col("key_no") > max_edits)
     seats = with_seats(members, ["doc_id", "line_no"])
+    return compare_unsettled(seats, partial(_verified, texts, max_edits), _with_settled)
+
+
+def _with_settled(members: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Two lines that are both known to go need not meet."""
+    known = repeats.withColumn("settled", F.lit(True))
+    return members.join(known, ["doc_id", "line_no"], "left").fillna({"settled": False})
+
+
+def _verified(texts: DataFrame, max_edits: int, seats: DataFrame) -> DataFrame:
+    """The places of the seated lines that nearly equal an earlier one in some tile."""
     wanted = materialized(seats.groupBy("doc_id").agg(F.expr("collect_list(struct(line_no, seat)) AS seats")))
 
     def with_lines(lines: Column) -> Column:

@@ -20,6 +20,9 @@ BLOCK_BYTES = 8 << 20
 FEWEST_BLOCK_ROWS, MOST_BLOCK_ROWS = 64, 2048
 """Blocks grow with the root of their group: a middling group still has many tiles, and a large one is copied less."""
 
+CROWD_BLOCKS = 16
+"""A group with more blocks of hosts is a *crowd*, for which a second pass costs less than all of its tiles."""
+
 Comparison = Callable[[list[tuple], list[tuple] | None], Iterable[tuple]]
 """Takes a tile's two blocks, or one block and None if it is to be compared with itself."""
 
@@ -37,15 +40,45 @@ def with_seats(members: DataFrame, identity: Sequence[str]) -> DataFrame:
     block_rows = f"greatest(1, least({by_count}, {BLOCK_BYTES} / greatest(largest, 1)))"
     groups = sizes.where("n_members > greatest(n_guests, 1)").selectExpr(
         "group_key",
+        "largest",
         f"int(ceil((n_members - n_guests) / {block_rows})) AS host_blocks",
         f"int(ceil(n_guests / {block_rows})) AS guest_blocks",
     )
     lot = f"hash({', '.join(identity)})"
     block = f"if(guest, host_blocks + pmod({lot}, guest_blocks), pmod({lot}, host_blocks))"
-    seat = f"struct(group_key, {block} AS block, host_blocks + if(guest, 0, guest_blocks) AS n_partners)"
+    n_partners = "host_blocks + if(guest, 0, guest_blocks)"
+    seat = f"struct(group_key, {block} AS block, {n_partners} AS n_partners, host_blocks, largest)"
     return members.join(materialized(groups), "group_key").selectExpr(*identity, f"{seat} AS seat")
 
 
+def compare_unsettled(
+    seats: DataFrame,
+    compare_seated: Callable[[DataFrame], DataFrame],
+    with_settled: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """The findings of ``compare_seated`` for the ``seats``, sparing crowds the pairs that can add nothing.
+
+    All of a crowd meet its first block, which takes linear work. From those findings, ``with_settled``
+    marks as ``settled`` the members, known by identity and ``group_key``, of which no two need to meet.
+    They become the crowd's guests if that leaves fewer hosts, so every other pair still has its tile.
+    """
+    seats = materialized(seats)
+    identity, crowded = seats.drop("seat").columns, F.col("seat.host_blocks") > CROWD_BLOCKS
+    crowds = seats.where(crowded)
+    if crowds.isEmpty():
+        return compare_seated(seats)
+    beside_first = F.col("seat").withField("n_partners", F.expr("if(seat.block = 0, seat.n_partners, 1)"))
+    early = materialized(compare_seated(crowds.withColumn("seat", beside_first)).distinct())
+    members = crowds.selectExpr(
+        *identity, "seat.group_key", "seat.block >= seat.host_blocks AS guest", "seat.largest AS n_bytes"
+    )
+    members = materialized(with_settled(members, early))
+    choices = members.groupBy("group_key").agg(F.expr("count_if(settled) > count_if(guest) AS worthwhile"))
+    members = members.join(materialized(choices), "group_key")
+    reseated = with_seats(materialized(members.withColumn("guest", F.expr("if(worthwhile, settled, guest)"))), identity)
+    return early.unionByName(compare_seated(seats.where(~crowded).unionByName(reseated)))
+
+
 def compare_in_tiles(seated: DataFrame, compare: Comparison, schema: str) -> DataFrame:
     """The rows that ``compare`` yields for each tile. A member is a tuple of the columns other than ``seat``."""
     values = [name for name in seated.columns if name != "seat"]

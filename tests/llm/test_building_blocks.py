@@ -8,9 +8,19 @@ from slopewise.frames import local_frame
 from slopewise.llm.components import connected_components
 from slopewise.llm.corpus import one_per_id
 from slopewise.llm.steps import materialized
-from slopewise.llm.tiles import compare_in_tiles, with_seats
+from slopewise.llm.tiles import compare_in_tiles, compare_unsettled, with_seats
 from tests.llm.helpers import table
 
+MEMBERS = "id int, group_key int, guest boolean, n_bytes int"
+
+
+def pairs_met(seated):
+    def pairs(low, high):
+        met = product(low, high) if high else combinations(low, 2)
+        return ((*sorted(one + other), len(low) + len(high or ())) for one, other in met)
+
+    return compare_in_tiles(seated, pairs, "a int, b int, size int")
+
 
 def test_one_row_of_each_id_stays_with_all_its_columns(spark):
     rows = table(spark, [(1, "a"), (1, "b"), (2, None), (2, None), (None, "c"), (3, "")])
@@ -36,13 +46,16 @@ def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
 
 def test_a_large_group_is_compared_once_in_small_tiles_on_all_tasks(spark, small_blocks):
     members = [(number, 0, number >= 60, 1) for number in range(90)] + [(90, 1, False, 1), (91, 2, True, 1)]
-    seated = with_seats(local_frame(spark, members, "id int, group_key int, guest boolean, n_bytes int"), ["id"])
-
-    def pairs(low, high):
-        met = product(low, high) if high else combinations(low, 2)
-        return ((*sorted(one + other), len(low) + len(high or ())) for one, other in met)
-
-    found = compare_in_tiles(seated, pairs, "a int, b int, size int").selectExpr("*", "spark_partition_id()").collect()
+    seated = with_seats(local_frame(spark, members, MEMBERS), ["id"])
+    found = pairs_met(seated).selectExpr("*", "spark_partition_id()").collect()
     assert Counter(row[:2] for row in found) == Counter(pair for pair in combinations(range(90), 2) if pair[0] < 60)
     assert max(row[2] for row in found) < 30
     assert max(Counter(row[3] for row in found).values()) < len(found) / 3
+
+
+def test_a_crowd_is_spared_only_the_pairs_of_settled_members(spark, small_blocks):
+    members = [(number, 0, False, 1) for number in range(500)] + [(500, 1, False, 1), (501, 1, True, 1)]
+    seats = with_seats(local_frame(spark, members, MEMBERS), ["id"])
+    found = compare_unsettled(seats, pairs_met, lambda crowd, _: crowd.selectExpr("*", "id >= 3 AS settled")).collect()
+    assert {row[:2] for row in found} >= {(500, 501), *(pair for pair in combinations(range(500), 2) if pair[0] < 3)}
+    assert len(found) < 20 * len(members)
