@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from os.path import commonprefix
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -136,7 +137,7 @@ def _with_settled(members: DataFrame, repeats: DataFrame) -> DataFrame:
 
 def _verified(texts: DataFrame, max_edits: int, seats: DataFrame) -> DataFrame:
     """The places of the seated lines that nearly equal an earlier one in some tile."""
-    wanted = materialized(seats.groupBy("doc_id").agg(F.expr("collect_list(struct(line_no, seat)) AS seats")))
+    wanted = materialized(seats.groupBy("doc_id").agg(F.expr("collect_list(struct(line_no, settled, seat)) AS seats")))
 
     def with_lines(lines: Column) -> Column:
         return F.transform("seats", lambda seat: seat.withField("line", _trimmed(lines[seat["line_no"]])))
@@ -148,19 +149,28 @@ def _verified(texts: DataFrame, max_edits: int, seats: DataFrame) -> DataFrame:
 def _verify_tile(max_edits: int, low: list[tuple], high: list[tuple] | None) -> Iterator[tuple]:
     """The places of a tile's lines that nearly equal an earlier one."""
     members = sorted((*member, side) for side, block in enumerate((low, high or ())) for member in block)
-    _, _, lines, sides = zip(*members)
+    *_, lines, sides = zip(*members)
     sides, letters = np.array(sides), np.array([_letter_counts(line) for line in lines], np.int32)
-    for later, (doc_id, line_no, line, side) in enumerate(members[1:], start=1):
+    for later, (doc_id, line_no, settled, line, side) in enumerate(members[1:], start=1):
+        if settled:
+            continue
         # An edit changes at most two letter counts, which rules most strangers out at little cost.
         possible = np.abs(letters[:later] - letters[later]).sum(axis=1) <= 2 * max_edits
         if high:
             possible &= sides[:later] != side
         earlier = (lines[index] for index in np.flatnonzero(possible))
         # A repetitive line can meet itself, as the guest of its own segment.
-        if any(other != line and within_edits(other, line, max_edits) for other in earlier):
+        if any(other != line and within_edits(*_differing_parts(other, line), max_edits) for other in earlier):
             yield doc_id, line_no
 
 
+def _differing_parts(one: str, other: str) -> tuple[str, str]:
+    """Two lines without what they share at either end, which leaves their edit distance as it is."""
+    start = len(commonprefix([one, other]))
+    n_last = len(commonprefix([one[start:][::-1], other[start:][::-1]]))
+    return one[start : len(one) - n_last], other[start : len(other) - n_last]
+
+
 def _letter_counts(line: str) -> np.ndarray:
     code_points = np.frombuffer(line.encode("utf-32-le"), np.int32)
     return np.bincount(code_points % LETTER_CLASSES, minlength=LETTER_CLASSES)

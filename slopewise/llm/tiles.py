@@ -61,9 +61,11 @@ def compare_unsettled(
     All of a crowd meet its first block, which takes linear work. From those findings, ``with_settled``
     marks as ``settled`` the members, known by identity and ``group_key``, of which no two need to meet.
     They become the crowd's guests if that leaves fewer hosts, so every other pair still has its tile.
+    The seats that ``compare_seated`` is given have that column too.
     """
     seats = materialized(seats)
     identity, crowded = seats.drop("seat").columns, F.col("seat.host_blocks") > CROWD_BLOCKS
+    seats = seats.withColumn("settled", F.lit(False))
     crowds = seats.where(crowded)
     if crowds.isEmpty():
         return compare_seated(seats)
@@ -75,7 +77,8 @@ def compare_unsettled(
     members = materialized(with_settled(members, early))
     choices = members.groupBy("group_key").agg(F.expr("count_if(settled) > count_if(guest) AS worthwhile"))
     members = members.join(materialized(choices), "group_key")
-    reseated = with_seats(materialized(members.withColumn("guest", F.expr("if(worthwhile, settled, guest)"))), identity)
+    members = materialized(members.withColumn("guest", F.expr("if(worthwhile, settled, guest)")))
+    reseated = with_seats(members, [*identity, "settled"])
     return early.unionByName(compare_seated(seats.where(~crowded).unionByName(reseated)))
 
 

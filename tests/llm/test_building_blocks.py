@@ -19,7 +19,7 @@ def pairs_met(seated):
         met = product(low, high) if high else combinations(low, 2)
         return ((*sorted(one + other), len(low) + len(high or ())) for one, other in met)
 
-    return compare_in_tiles(seated, pairs, "a int, b int, size int")
+    return compare_in_tiles(seated.select("id", "seat"), pairs, "a int, b int, size int")
 
 
 def test_one_row_of_each_id_stays_with_all_its_columns(spark):

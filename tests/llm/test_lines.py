@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
-from slopewise.llm.lines import dedup_lines, within_edits
+from slopewise.llm.lines import _differing_parts, dedup_lines, within_edits
 from tests.llm.helpers import by_id, sentence, table
 
 
@@ -33,6 +33,12 @@ def test_the_banded_distance_equals_the_full_table(one, other, most):
     assert within_edits(one, other, most) == (edit_distance(one, other) <= most)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("ab😀", max_size=8), st.text("ab😀", max_size=8))
+def test_shared_ends_do_not_count_towards_the_distance(one, other):
+    assert edit_distance(*_differing_parts(one, other)) == edit_distance(one, other)
+
+
 @pytest.mark.parametrize("max_edits", [0, 2, 3])
 def test_exactly_the_lines_with_a_close_predecessor_go(spark, small_blocks, max_edits):
     rng = random.Random(max_edits)
