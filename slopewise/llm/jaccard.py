@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import xxhash
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from slopewise.llm.components import connected_components
 from slopewise.llm.corpus import one_per_id
 from slopewise.llm.steps import map_rows, materialized
-from slopewise.llm.tiles import compare_in_tiles, with_seats
+from slopewise.llm.tiles import compare_in_tiles, compare_unsettled, with_seats
 
 BITS_PER_SHINGLE = 8
 """Bitmaps grow with the band. One of fixed width would be all ones for a long text and rule nothing out."""
@@ -34,18 +35,22 @@ SHINGLES_PER_SPARE_KEY = 10
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_components(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = True
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A to Z lower-cased, as
     64-bit hashes; a shorter text is one shingle. Two documents are linked if their intersection is
     at least ``percent`` (51 to 100) of their union, a tie included. ``n_links`` counts a document's
     partners, and ``component_id`` is the smallest id that links lead to from it, its own included.
+    Without ``count_links`` there is no ``n_links``. The components are the same, but sets already known
+    to be connected are not compared, so a crowd of copies that are all alike costs only linear work.
 
     A null or wordless text has an empty set and no links. Texts are used whole, however long. Ids
     are made distinct by ``one_per_id``, other columns are ignored, and no rows give no rows.
     """
-    measure = _Similarity(shingle_words, percent)
+    measure = _Similarity(shingle_words, percent, count_links)
     texts = one_per_id(documents.select("doc_id", "text")).selectExpr("bigint(doc_id)", "binary(text)")
     profiles = materialized(
         map_rows(texts, measure.profiles, "doc_id long, n_shingles long, digest binary, n_spare int, keys array<long>")
@@ -54,7 +59,9 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: in
     sets = materialized(
         profiles.groupBy("digest", "n_shingles").agg(F.expr("min(doc_id) AS node"), F.expr("count(*) AS n_copies"))
     )
-    found = materialized(_links_in_tiles(texts, sets.join(_neighbourhoods(profiles, sets), "node"), measure))
+    seats = _seats_in_bands(sets.join(_neighbourhoods(profiles, sets), "node"), percent)
+    link = partial(_links_in_tiles, texts, measure)
+    found = materialized(link(seats) if count_links else compare_unsettled(seats, link, _with_settled))
     partners = found.groupBy("node").agg(F.expr("sum(n_partners) AS n_partners"))
     verdicts = (
         sets.join(partners, "node", "left")
@@ -62,15 +69,17 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: in
         .where("n_shingles > 0 AND (n_copies > 1 OR n_partners > 0)")
         .selectExpr("digest", "nvl(component, node) AS component_id", "n_copies - 1 + nvl(n_partners, 0) AS n_links")
     )
-    return profiles.join(materialized(verdicts), "digest", "left").selectExpr(
+    result = profiles.join(materialized(verdicts), "digest", "left").selectExpr(
         "doc_id", "n_shingles", "nvl(component_id, doc_id) AS component_id", "nvl(n_links, 0) AS n_links"
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``documents``, with all their columns, but of each of the ``jaccard_components`` only the smallest id."""
     distinct = one_per_id(documents)
-    others = jaccard_components(distinct, shingle_words, percent).where("doc_id <> component_id").select("doc_id")
+    components = jaccard_components(distinct, shingle_words, percent, count_links=False)
+    others = components.where("doc_id <> component_id").select("doc_id")
     packed = distinct.select("doc_id", F.struct("*").alias("row"))
     return packed.join(materialized(others), "doc_id", "left_anti").select("row.*")
 
@@ -90,16 +99,30 @@ def _neighbourhoods(profiles: DataFrame, sets: DataFrame) -> DataFrame:
     return connected_components(ties.join(sets, "node", "left_semi"))
 
 
-def _links_in_tiles(texts: DataFrame, sets: DataFrame, measure: _Similarity) -> DataFrame:
-    """For each tile and linked set in it: the documents that it links to there, and the smallest id it reaches."""
+def _seats_in_bands(sets: DataFrame, percent: int) -> DataFrame:
+    """Within its neighbourhood, a set is a host in its own size band and a guest in the one below."""
     # Bands are a hair wider than the largest ratio of linked sizes, so rounding cannot put a band between them.
-    band = f"floor(ln(n_shingles) / {math.log(100 / measure.percent) + 1e-9}D)"
+    band = f"floor(ln(n_shingles) / {math.log(100 / percent) + 1e-9}D)"
     members = materialized(sets.drop("digest")).selectExpr("*", "explode(array(false, true)) AS guest")
     members = members.selectExpr(
         "*", f"struct(component, {band} - int(guest) AS band) AS group_key", "8 * n_shingles AS n_bytes"
     )
-    seats = with_seats(members, ["node", "n_copies"]).groupBy("node", "n_copies").agg(F.collect_list("seat"))
-    wanted = texts.join(materialized(seats).toDF("doc_id", "n_copies", "seats"), "doc_id")
+    return with_seats(members, ["node", "n_copies"])
+
+
+def _with_settled(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Of a band, the sets in the largest component that the ``found`` links make need not meet each other."""
+    reached = members.join(connected_components(found.select("node", "root")), "node", "left")
+    reached = materialized(reached.withColumn("component", F.coalesce("component", "node")))
+    sizes = reached.groupBy("group_key", "component").count()
+    largest = sizes.groupBy("group_key").agg(F.expr("max(struct(count, component)).component AS main"))
+    return reached.join(materialized(largest), "group_key").withColumn("settled", F.expr("component = main"))
+
+
+def _links_in_tiles(texts: DataFrame, measure: _Similarity, seats: DataFrame) -> DataFrame:
+    """For each tile and linked set in it: the documents that it links to there, and the smallest id it reaches."""
+    by_set = materialized(seats.groupBy("node", "n_copies").agg(F.collect_list("seat")))
+    wanted = texts.join(by_set.toDF("doc_id", "n_copies", "seats"), "doc_id")
 
     def with_shingles(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((node, n_copies, measure.shingles(text).tobytes(), seats) for node, text, n_copies, seats in rows)
@@ -115,6 +138,7 @@ class _Similarity:
 
     shingle_words: int
     percent: int
+    count_links: bool = True
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 50 < self.percent <= 100:
@@ -161,18 +185,27 @@ class _Similarity:
             possible = first + np.flatnonzero(self._suffices((totals - differing) // 2, totals))
             if not possible.size:
                 continue
-            overlaps = _overlaps(sets[one], [sets[other] for other in possible])
-            linked = possible[self._suffices(overlaps, sizes[one] + sizes[possible])]
-            n_partners[one] += n_copies[linked].sum()
-            n_partners[linked] += n_copies[one]
-            met = np.unique(np.append(roots[linked], roots[one]))
-            roots[np.isin(roots, met)] = met[0]
+            for tried in [possible] if self.count_links else _while_apart(one, possible, roots):
+                overlaps = _overlaps(sets[one], [sets[other] for other in tried])
+                linked = tried[self._suffices(overlaps, sizes[one] + sizes[tried])]
+                n_partners[one] += n_copies[linked].sum()
+                n_partners[linked] += n_copies[one]
+                met = np.unique(np.append(roots[linked], roots[one]))
+                roots[np.isin(roots, met)] = met[0]
         return zip(*(column[n_partners > 0].tolist() for column in (nodes, n_partners, roots)))
 
     def _suffices(self, overlaps: np.ndarray, total_sizes: np.ndarray) -> np.ndarray:
         return 100 * overlaps >= self.percent * (total_sizes - overlaps)
 
 
+def _while_apart(one: int, others: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
+    """``others`` in growing batches, without those that have meanwhile come to share a root with ``one``."""
+    n_taken = 1
+    while (others := others[roots[others] != roots[one]]).size:
+        yield others[:n_taken]
+        others, n_taken = others[n_taken:], 8 * n_taken
+
+
 def _combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Hashes of ordered pairs of hashes."""
     return (first ^ (first >> np.uint64(29))) * ODD_MULTIPLIER + second

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from slopewise.llm import jaccard
 from slopewise.llm.jaccard import _Similarity, drop_near_duplicates, jaccard_components
 from tests.helpers import assert_table
 from tests.llm.helpers import prose, table
@@ -54,6 +55,21 @@ def test_components_and_link_counts_equal_those_of_all_pairs(spark, small_blocks
     assert_table(jaccard_components(table(spark, rows), length, percent), SCHEMA, all_pairs(rows, length, percent))
 
 
+def test_components_are_the_same_when_links_are_not_counted(spark, small_blocks):
+    rows = families()
+    result = jaccard_components(table(spark, rows), count_links=False)
+    assert_table(result, SCHEMA.removesuffix(", n_links long"), [row[:3] for row in all_pairs(rows, 5, 80)])
+
+
+def test_connecting_a_tile_of_near_copies_takes_one_intersection_each(monkeypatch):
+    measure, overlaps, tried = _Similarity(5, 80, count_links=False), jaccard._overlaps, []
+    monkeypatch.setattr(jaccard, "_overlaps", lambda one, others: tried.extend(others) or overlaps(one, others))
+    texts = [" ".join([*prose(50, 1), str(node)]).encode() for node in range(200)]
+    members = [(node, 1, measure.shingles(text).tobytes()) for node, text in enumerate(texts)]
+    assert [root for _, _, root in measure.link_tile(members[:100], members[100:])] == [0] * 200
+    assert len(tried) == 199
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     words, long = prose(24, 1), prose(60_000, 2)
     texts = [None, None, "", " \n", "Two Words", "two\vwords", "É", "é", " ".join(long), " ".join(long[9:])]
