@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import xxhash
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from slopewise.llm.components import connected_components
 from slopewise.llm.corpus import one_per_id
 from slopewise.llm.steps import map_rows, materialized
-from slopewise.llm.tiles import compare_in_tiles, compare_unsettled, with_seats
+from slopewise.llm.tiles import beside_first_block, compare_in_tiles, compare_unsettled, in_crowd, unseated, with_seats
 
 BITS_PER_SHINGLE = 8
 """Bitmaps grow with the band. One of fixed width would be all ones for a long text and rule nothing out."""
@@ -34,6 +35,9 @@ SHINGLES_PER_SPARE_KEY = 10
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+SEATED = ("node", "n_copies", "visitor")
+"""What is known of a set in a band. A *visitor* is of the band above, and meets the other visitors there."""
+
 
 def jaccard_components(
     documents: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = True
@@ -44,8 +48,9 @@ def jaccard_components(
     64-bit hashes; a shorter text is one shingle. Two documents are linked if their intersection is
     at least ``percent`` (51 to 100) of their union, a tie included. ``n_links`` counts a document's
     partners, and ``component_id`` is the smallest id that links lead to from it, its own included.
-    Without ``count_links`` there is no ``n_links``. The components are the same, but sets already known
-    to be connected are not compared, so a crowd of copies that are all alike costs only linear work.
+    Links among a crowd of slight variants of one text are counted in linear work. Without
+    ``count_links`` there is no ``n_links``. The components are the same, but sets already known to be
+    connected are not compared, which also spares a crowd of looser variants most of its pairs.
 
     A null or wordless text has an empty set and no links. Texts are used whole, however long. Ids
     are made distinct by ``one_per_id``, other columns are ignored, and no rows give no rows.
@@ -60,8 +65,10 @@ def jaccard_components(
         profiles.groupBy("digest", "n_shingles").agg(F.expr("min(doc_id) AS node"), F.expr("count(*) AS n_copies"))
     )
     seats = _seats_in_bands(sets.join(_neighbourhoods(profiles, sets), "node"), percent)
-    link = partial(_links_in_tiles, texts, measure)
-    found = materialized(link(seats) if count_links else compare_unsettled(seats, link, _with_settled))
+    if count_links:
+        found = materialized(_all_links(texts, measure, seats))
+    else:
+        found = materialized(compare_unsettled(seats, partial(_links_in_tiles, texts, measure), _with_settled))
     partners = found.groupBy("node").agg(F.expr("sum(n_partners) AS n_partners"))
     verdicts = (
         sets.join(partners, "node", "left")
@@ -107,7 +114,35 @@ def _seats_in_bands(sets: DataFrame, percent: int) -> DataFrame:
     members = members.selectExpr(
         "*", f"struct(component, {band} - int(guest) AS band) AS group_key", "8 * n_shingles AS n_bytes"
     )
-    return with_seats(members, ["node", "n_copies"])
+    return with_seats(members.withColumn("visitor", F.col("guest")), SEATED)
+
+
+def _all_links(texts: DataFrame, measure: _Similarity, seats: DataFrame) -> DataFrame:
+    """Rows as of ``_links_in_tiles`` that count every link once, without comparing the pairs of a crowd's clique.
+
+    The clique's members are all linked with each other, so its size tells their partners in it. They
+    become the crowd's guests if that leaves fewer hosts, and every other pair still has its tile.
+    """
+    crowds = seats.where(in_crowd())
+    if crowds.isEmpty():
+        return _links_in_tiles(texts, measure, seats)
+    seated = _with_shingles(texts, measure, beside_first_block(crowds))
+    inner = materialized(compare_in_tiles(seated, measure.clique_members, "node long, visitor boolean"))
+    members = unseated(crowds).join(inner.withColumn("in_clique", F.lit(True)), ["node", "visitor"], "left")
+    members = materialized(members.fillna({"in_clique": False}))
+    cliques = members.groupBy("group_key").agg(
+        F.expr("min(node) FILTER (WHERE in_clique) AS root"),
+        F.expr("sum(if(in_clique, n_copies, 0)) AS n_documents"),
+        F.expr("sum(if(in_clique AND visitor, n_copies, 0)) AS n_visiting"),
+        F.expr("count_if(in_clique) > count_if(visitor) AS worthwhile"),
+    )
+    members = members.join(materialized(cliques), "group_key")
+    members = materialized(members.withColumn("guest", F.expr("if(worthwhile, in_clique, visitor)")))
+    within = members.where("worthwhile AND in_clique").selectExpr(
+        "node", "n_documents - if(visitor, n_visiting, n_copies) AS n_partners", "root"
+    )
+    remaining = seats.where(~in_crowd()).unionByName(with_seats(members, SEATED))
+    return within.unionByName(_links_in_tiles(texts, measure, remaining))
 
 
 def _with_settled(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -121,15 +156,20 @@ def _with_settled(members: DataFrame, found: DataFrame) -> DataFrame:
 
 def _links_in_tiles(texts: DataFrame, measure: _Similarity, seats: DataFrame) -> DataFrame:
     """For each tile and linked set in it: the documents that it links to there, and the smallest id it reaches."""
-    by_set = materialized(seats.groupBy("node", "n_copies").agg(F.collect_list("seat")))
+    seated = _with_shingles(texts, measure, seats)
+    return compare_in_tiles(seated, measure.link_tile, "node long, n_partners long, root long")
+
+
+def _with_shingles(texts: DataFrame, measure: _Similarity, seats: DataFrame) -> DataFrame:
+    """``(node, n_copies, shingles, visitor, seat)`` for every seat; a text is shingled once for both of its seats."""
+    by_set = materialized(seats.groupBy("node", "n_copies").agg(F.collect_list(F.struct("visitor", "seat"))))
     wanted = texts.join(by_set.toDF("doc_id", "n_copies", "seats"), "doc_id")
 
-    def with_shingles(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def shingled(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((node, n_copies, measure.shingles(text).tobytes(), seats) for node, text, n_copies, seats in rows)
 
     schema = f"node long, n_copies long, shingles binary, seats {dict(wanted.dtypes)['seats']}"
-    seated = map_rows(wanted, with_shingles, schema).selectExpr("* EXCEPT (seats)", "explode(seats) AS seat")
-    return compare_in_tiles(seated, measure.link_tile, "node long, n_partners long, root long")
+    return map_rows(wanted, shingled, schema).selectExpr("* EXCEPT (seats)", "inline(seats)")
 
 
 @dataclass(frozen=True)
@@ -173,8 +213,8 @@ class _Similarity:
 
     def link_tile(self, low: list[tuple], high: list[tuple] | None) -> Iterator[tuple]:
         """Find a tile's links, and sum them up in one row per linked set."""
-        nodes, n_copies, packed = zip(*low, *(high or ()))
-        nodes, n_copies = np.array(nodes), np.array(n_copies)
+        nodes, n_copies, packed, visitors = zip(*low, *(high or ()))
+        nodes, n_copies, visitors = np.array(nodes), np.array(n_copies), np.array(visitors)
         sets = [np.frombuffer(shingles, np.uint64) for shingles in packed]
         sizes, bitmaps = np.array([len(shingles) for shingles in sets]), _bitmaps(sets)
         n_partners, roots = np.zeros_like(n_copies), nodes.copy()
@@ -183,6 +223,8 @@ class _Similarity:
             totals = sizes[one] + sizes[first:]
             differing = np.bitwise_count(bitmaps[one] ^ bitmaps[first:]).sum(axis=1, dtype=np.int64)
             possible = first + np.flatnonzero(self._suffices((totals - differing) // 2, totals))
+            if visitors[one]:
+                possible = possible[~visitors[possible]]
             if not possible.size:
                 continue
             for tried in [possible] if self.count_links else _while_apart(one, possible, roots):
@@ -194,6 +236,21 @@ class _Similarity:
                 roots[np.isin(roots, met)] = met[0]
         return zip(*(column[n_partners > 0].tolist() for column in (nodes, n_partners, roots)))
 
+    def clique_members(self, first: list[tuple], other: list[tuple] | None) -> Iterator[tuple]:
+        """The sets of a block that are so close to the *core* of their crowd that any two such are linked.
+
+        The core holds the shingles that most of the crowd's first block have. Two sets share all of it
+        but what either lacks, so each may use up half of what the threshold allows a pair.
+        """
+        pooled = np.frombuffer(b"".join(shingles for _, _, shingles, _ in first), np.uint64)
+        shingles, counts = np.unique(pooled, return_counts=True)
+        core = shingles[2 * counts > len(first)]
+        if core.size:
+            nodes, _, packed, visitors = zip(*(other or first))
+            sets = [np.frombuffer(shingles, np.uint64) for shingles in packed]
+            sizes = np.array([len(shingles) for shingles in sets])
+            yield from compress(zip(nodes, visitors), self._suffices(2 * _overlaps(core, sets) - core.size, 2 * sizes))
+
     def _suffices(self, overlaps: np.ndarray, total_sizes: np.ndarray) -> np.ndarray:
         return 100 * overlaps >= self.percent * (total_sizes - overlaps)
 

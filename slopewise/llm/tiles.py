@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.llm.steps import map_rows, materialized
@@ -28,7 +28,7 @@ Comparison = Callable[[list[tuple], list[tuple] | None], Iterable[tuple]]
 
 
 def with_seats(members: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The ``identity`` and ``seat`` of every member that has someone to be compared with.
+    """The ``identity`` and ``seat``, stored, of every member that has someone to be compared with.
 
     ``members`` also has ``group_key``, ``guest`` and ``n_bytes``, the size of what a tile will need
     of the member. That itself is not needed yet, so it has to be fetched for seated members only.
@@ -47,8 +47,27 @@ def with_seats(members: DataFrame, identity: Sequence[str]) -> DataFrame:
     lot = f"hash({', '.join(identity)})"
     block = f"if(guest, host_blocks + pmod({lot}, guest_blocks), pmod({lot}, host_blocks))"
     n_partners = "host_blocks + if(guest, 0, guest_blocks)"
-    seat = f"struct(group_key, {block} AS block, {n_partners} AS n_partners, host_blocks, largest)"
-    return members.join(materialized(groups), "group_key").selectExpr(*identity, f"{seat} AS seat")
+    seat = f"struct(group_key, {block} AS block, {n_partners} AS n_partners, host_blocks, guest_blocks, largest)"
+    return materialized(members.join(materialized(groups), "group_key").selectExpr(*identity, f"{seat} AS seat"))
+
+
+def in_crowd(count_guests: bool = False) -> Column:
+    """Whether a ``seat`` is in a crowd. With ``count_guests``, guests that meet several blocks help to make one."""
+    guest_blocks = "if(seat.host_blocks > 1, seat.guest_blocks, 0)" if count_guests else "0"
+    return F.expr(f"seat.host_blocks + {guest_blocks}") > CROWD_BLOCKS
+
+
+def beside_first_block(seats: DataFrame) -> DataFrame:
+    """The same seats, but each block meets only the first of its group, which takes linear work."""
+    n_partners = F.expr("if(seat.block = 0, seat.n_partners, 1)")
+    return seats.withColumn("seat", F.col("seat").withField("n_partners", n_partners))
+
+
+def unseated(seats: DataFrame) -> DataFrame:
+    """The holders of these seats, as the members that ``with_seats`` takes."""
+    return seats.selectExpr(
+        "* EXCEPT (seat)", "seat.group_key", "seat.block >= seat.host_blocks AS guest", "seat.largest AS n_bytes"
+    )
 
 
 def compare_unsettled(
@@ -63,23 +82,18 @@ def compare_unsettled(
     They become the crowd's guests if that leaves fewer hosts, so every other pair still has its tile.
     The seats that ``compare_seated`` is given have that column too.
     """
-    seats = materialized(seats)
-    identity, crowded = seats.drop("seat").columns, F.col("seat.host_blocks") > CROWD_BLOCKS
+    identity = seats.drop("seat").columns
     seats = seats.withColumn("settled", F.lit(False))
-    crowds = seats.where(crowded)
+    crowds = seats.where(in_crowd())
     if crowds.isEmpty():
         return compare_seated(seats)
-    beside_first = F.col("seat").withField("n_partners", F.expr("if(seat.block = 0, seat.n_partners, 1)"))
-    early = materialized(compare_seated(crowds.withColumn("seat", beside_first)).distinct())
-    members = crowds.selectExpr(
-        *identity, "seat.group_key", "seat.block >= seat.host_blocks AS guest", "seat.largest AS n_bytes"
-    )
-    members = materialized(with_settled(members, early))
+    early = materialized(compare_seated(beside_first_block(crowds)).distinct())
+    members = materialized(with_settled(unseated(crowds.drop("settled")), early))
     choices = members.groupBy("group_key").agg(F.expr("count_if(settled) > count_if(guest) AS worthwhile"))
     members = members.join(materialized(choices), "group_key")
     members = materialized(members.withColumn("guest", F.expr("if(worthwhile, settled, guest)")))
     reseated = with_seats(members, [*identity, "settled"])
-    return early.unionByName(compare_seated(seats.where(~crowded).unionByName(reseated)))
+    return early.unionByName(compare_seated(seats.where(~in_crowd()).unionByName(reseated)))
 
 
 def compare_in_tiles(seated: DataFrame, compare: Comparison, schema: str) -> DataFrame:

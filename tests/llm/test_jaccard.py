@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,11 +66,40 @@ def test_connecting_a_tile_of_near_copies_takes_one_intersection_each(monkeypatc
     measure, overlaps, tried = _Similarity(5, 80, count_links=False), jaccard._overlaps, []
     monkeypatch.setattr(jaccard, "_overlaps", lambda one, others: tried.extend(others) or overlaps(one, others))
     texts = [" ".join([*prose(50, 1), str(node)]).encode() for node in range(200)]
-    members = [(node, 1, measure.shingles(text).tobytes()) for node, text in enumerate(texts)]
+    members = [(node, 1, measure.shingles(text).tobytes(), False) for node, text in enumerate(texts)]
     assert [root for _, _, root in measure.link_tile(members[:100], members[100:])] == [0] * 200
     assert len(tried) == 199
 
 
+def test_a_crowd_on_the_edge_of_two_bands_has_the_link_counts_of_all_pairs(spark, small_blocks):
+    rng, texts = random.Random(2), []
+    # At 85%, a band ends at 130 shingles.
+    for seed in range(150):
+        words = prose(131, -1) + prose(rng.randrange(6), seed + 2)
+        for at in rng.sample(range(131), rng.choice([0, 0, 0, 0, 1, 1, 2, 3])):
+            words[at] = f"{seed}-{at}"
+        texts += [" ".join(words)] * rng.choice([1, 1, 3])
+    rows = list(enumerate(texts))
+    assert_table(jaccard_components(table(spark, rows), 4, 85), SCHEMA, all_pairs(rows, 4, 85))
+
+
+def test_the_links_of_a_clique_are_counted_without_its_pairs(spark, small_blocks, monkeypatch):
+    link, n_seats = jaccard._links_in_tiles, []
+    monkeypatch.setattr(jaccard, "_links_in_tiles", lambda *given: n_seats.append(given[-1].count()) or link(*given))
+    rows = [(doc_id, " ".join([*prose(60, 1), str(doc_id)])) for doc_id in range(400)]
+    assert_table(jaccard_components(table(spark, rows)), SCHEMA, [(doc_id, 57, 0, 399) for doc_id, _ in rows])
+    assert n_seats == [0]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sets(st.integers(0, 59), max_size=9), min_size=2, max_size=12), st.integers(51, 100))
+def test_any_two_members_of_a_clique_are_linked(changes, percent):
+    sets = [set(range(40)) ^ changed for changed in changes]
+    block = [(node, 1, np.array(sorted(held), np.uint64).tobytes(), False) for node, held in enumerate(sets)]
+    clique = [sets[node] for node, _ in _Similarity(1, percent).clique_members(block[:3], block)]
+    assert all(linked(one, other, percent) for one, other in combinations(clique, 2))
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     words, long = prose(24, 1), prose(60_000, 2)
     texts = [None, None, "", " \n", "Two Words", "two\vwords", "É", "é", " ".join(long), " ".join(long[9:])]
