@@ -3,24 +3,34 @@
 Cut a line into one segment more than there may be edits, and one segment survives them all. Segments
 are indexed by the length of their line and their place in it. A line probes that index with the few
 substrings where such a segment could have ended up, and whatever it meets there is verified.
+
+Lines filled into one template share a segment without being near each other. Any cuts will do if
+all lines under a key have the same, so such a crowd is cut anew, through the parts that vary.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
+from math import comb
 from os.path import commonprefix
+from statistics import mode
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewise.llm.corpus import SPACES, let, one_per_id
-from slopewise.llm.steps import materialized
-from slopewise.llm.tiles import compare_in_tiles, compare_unsettled, with_seats
+from slopewise.llm.steps import map_rows, materialized
+from slopewise.llm.tiles import compare_in_tiles, compare_unsettled, in_crowd, unseated, with_seats
 
 LETTER_CLASSES = 64
 
+RECUT_GAIN = 8
+"""New cuts give each line several keys for one, so they must leave this many times fewer pairs to be worth it."""
+
 
 def dedup_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
     """Every document without the lines that an earlier line of the corpus equals or nearly equals.
@@ -125,10 +135,56 @@ def _near_repeats(texts: DataFrame, firsts: DataFrame, max_edits: int) -> DataFr
     """The places of the distinct lines that an earlier one nearly equals; a place may come several times."""
     members = firsts.selectExpr("first_place.*", "n_bytes", "posexplode(keys) AS (key_no, group_key)")
     members = members.withColumn("guest", F.col("key_no") > max_edits)
-    seats = with_seats(members, ["doc_id", "line_no"])
+    seats = _with_crowds_recut(texts, with_seats(members, ["doc_id", "line_no"]), max_edits)
     return compare_unsettled(seats, partial(_verified, texts, max_edits), _with_settled)
 
 
+def _with_crowds_recut(texts: DataFrame, seats: DataFrame, max_edits: int) -> DataFrame:
+    """``seats`` with crowds split by cuts of their own for as long as that pays; near lines still share a group."""
+
+    def choose(samples: Iterator[tuple]) -> Iterator[tuple]:
+        return ((key, cuts) for key, lines in samples if (cuts := _scattering_cuts(lines, max_edits + 1)))
+
+    while not (crowds := seats.where(in_crowd(count_guests=True))).isEmpty():
+        crowds = materialized(_with_lines(texts, crowds))
+        shuffled = F.expr("sort_array(collect_list(struct(xxhash64(line), line))).line")
+        samples = crowds.where("seat.block = 0").groupBy("seat.group_key").agg(shuffled.alias("lines"))
+        cuts = materialized(map_rows(samples, choose, "group_key long, cuts array<int>"))
+        if cuts.isEmpty():
+            break
+        members = materialized(_under_new_keys(unseated(crowds).join(cuts, "group_key"), max_edits))
+        others = seats.join(cuts, F.expr("seat.group_key = group_key"), "left_anti")
+        seats = materialized(others.unionByName(with_seats(members, ["doc_id", "line_no"])))
+    return seats
+
+
+def _scattering_cuts(sample: list[str], n_segments: int) -> list[int] | None:
+    """Cuts, from 0 to the length, that give each segment an equal share of the variety; None if that gains little."""
+    length = mode(map(len, sample))
+    lines = [line for line in sample if len(line) == length]
+    letters = _code_points("".join(lines)).reshape(len(lines), length)
+    n_agreeing = (letters[1:] == letters[:-1]).sum(axis=0)
+    variety = np.log(len(lines) / (n_agreeing + 1))
+    shares = variety.sum() * np.arange(1, n_segments) / n_segments
+    cuts = [0, *np.searchsorted(variety.cumsum() - variety / 2, shares).tolist(), length]
+    groups = Counter((number, line[start:end]) for number, (start, end) in enumerate(pairwise(cuts)) for line in lines)
+    return cuts if RECUT_GAIN * sum(comb(size, 2) for size in groups.values()) < comb(len(lines), 2) else None
+
+
+def _under_new_keys(members: DataFrame, max_edits: int) -> DataFrame:
+    """Index the hosts of each crowd by the segments between its ``cuts``, and let all its lines probe for them."""
+    probes = (
+        members.withColumn("segment", F.expr(f"explode(sequence(0, {max_edits}))"))
+        .withColumn("shift", F.expr("explode(sequence(-segment, segment))"))
+        .where(f"abs(length(line) - element_at(cuts, -1) - shift) <= {max_edits} - segment")
+    )
+    part = "substring(line, cuts[segment] + shift + 1, cuts[segment + 1] - cuts[segment])"
+    keyed = probes.withColumn("group_key", F.expr(f"xxhash64(group_key, segment, {part})"))
+    return keyed.groupBy("doc_id", "line_no", "group_key").agg(
+        F.expr("every(guest OR shift <> 0) AS guest"), F.expr("max(length(line)) AS n_bytes")
+    )
+
+
 def _with_settled(members: DataFrame, repeats: DataFrame) -> DataFrame:
     """Two lines that are both known to go need not meet."""
     known = repeats.withColumn("settled", F.lit(True))
@@ -137,13 +193,19 @@ def _with_settled(members: DataFrame, repeats: DataFrame) -> DataFrame:
 
 def _verified(texts: DataFrame, max_edits: int, seats: DataFrame) -> DataFrame:
     """The places of the seated lines that nearly equal an earlier one in some tile."""
-    wanted = materialized(seats.groupBy("doc_id").agg(F.expr("collect_list(struct(line_no, settled, seat)) AS seats")))
+    seated = _with_lines(texts, seats).select("doc_id", "line_no", "settled", "line", "seat")
+    return compare_in_tiles(seated, partial(_verify_tile, max_edits), "doc_id long, line_no int")
+
+
+def _with_lines(texts: DataFrame, seats: DataFrame) -> DataFrame:
+    """``seats`` with the ``line`` of each; a text is split once for all of its seats."""
+    entry = F.struct(*seats.drop("doc_id").columns)
+    wanted = materialized(seats.groupBy("doc_id").agg(F.collect_list(entry).alias("seats")))
 
-    def with_lines(lines: Column) -> Column:
+    def looked_up(lines: Column) -> Column:
         return F.transform("seats", lambda seat: seat.withField("line", _trimmed(lines[seat["line_no"]])))
 
-    seated = texts.join(wanted, "doc_id").select("doc_id", F.inline(let(F.split("text", "\n"), with_lines)))
-    return compare_in_tiles(seated, partial(_verify_tile, max_edits), "doc_id long, line_no int")
+    return texts.join(wanted, "doc_id").select("doc_id", F.inline(let(F.split("text", "\n"), looked_up)))
 
 
 def _verify_tile(max_edits: int, low: list[tuple], high: list[tuple] | None) -> Iterator[tuple]:
@@ -172,8 +234,11 @@ def _differing_parts(one: str, other: str) -> tuple[str, str]:
 
 
 def _letter_counts(line: str) -> np.ndarray:
-    code_points = np.frombuffer(line.encode("utf-32-le"), np.int32)
-    return np.bincount(code_points % LETTER_CLASSES, minlength=LETTER_CLASSES)
+    return np.bincount(_code_points(line) % LETTER_CLASSES, minlength=LETTER_CLASSES)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.int32)
 
 
 def _without_lines(documents: DataFrame, removals: DataFrame) -> DataFrame:

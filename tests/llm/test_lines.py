@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
-from slopewise.llm.lines import _differing_parts, dedup_lines, within_edits
+from slopewise.llm.lines import _differing_parts, _scattering_cuts, _verified, dedup_lines, within_edits
 from tests.llm.helpers import by_id, sentence, table
 
 
@@ -59,6 +59,37 @@ def test_exactly_the_lines_with_a_close_predecessor_go(spark, small_blocks, max_
     assert {row.doc_id: row.text for row in dedup_lines(rows, max_edits, min_chars=10).collect()} == expected
 
 
+def filled_in(rng):
+    return f"This entry of the catalogue was last changed in revision {rng.getrandbits(48):012x} by é{rng.randrange(10)}"
+
+
+def test_lines_of_one_template_are_scattered_and_no_near_repeat_is_lost(spark, small_blocks, monkeypatch):
+    def verified(texts, max_edits, seats):
+        n_dealt.append(seats.selectExpr("sum(seat.n_partners)").first()[0])
+        return _verified(texts, max_edits, seats)
+
+    rng, n_dealt = random.Random(1), []
+    monkeypatch.setattr("slopewise.llm.tiles.CROWD_BLOCKS", 8)
+    monkeypatch.setattr("slopewise.llm.lines._verified", verified)
+    originals = [filled_in(rng) for _ in range(1500)]
+    variants = [line[:at] + misspelt(line[at:], 1 + at % 3, rng) for at in range(72) for line in originals[at::500]]
+    sources = [line for at in range(72) for line in originals[at::500]]
+    result = by_id(dedup_lines(table(spark, enumerate(originals + variants))))
+    expected = [line * (edit_distance(line.strip(), source) > 2) for line, source in zip(variants, sources)]
+    assert [result[doc_id].text for doc_id in range(len(result))] == originals + expected
+    # Uncut, every line would be dealt to over 400 tiles.
+    assert sum(n_dealt) < 10 * len(result)
+
+
+def test_new_cuts_go_through_the_part_that_varies_and_leave_near_copies_alone():
+    rng = random.Random(2)
+    start, *inner, end = _scattering_cuts([filled_in(rng) for _ in range(200)] + ["a stranger"], 3)
+    assert (start, end) == (0, 75) and 57 < inner[0] < inner[1] < 69
+    line = sentence(20, 1)
+    assert _scattering_cuts([f"{line[:at]}#{line[at + 1 :]}" for at in range(len(line))], 3) is None
+    assert _scattering_cuts([line], 3) is None
+
+
 def test_odd_rows(spark):
     long = sentence(20_000, 1)
     texts = [None, "", "\n \n", "cat\n\ncat\r\ncar", f" cat\n{long}\n", f"x{long[:-1]}\nend", f"xyz{long}"]
