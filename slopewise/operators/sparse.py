@@ -1,18 +1,19 @@
 """Linear models with one weight per category, which grow with the data and never leave the executors.
 
-The rows are packed once into *shards*, in which each category has a local slot, and then stay where they
-are. In every epoch a shard is sent the weights that it uses, and answers with one gradient sum for each.
-However many rows a category has, it thus costs at most one message per shard.
+The rows are packed once into *shards* and the weights into *homes* (see ``slopewise.plans.shards``). In every
+epoch a shard is sent the weights that it uses, and answers with one gradient sum for each. However many
+rows a category has, it thus costs at most one number each way per shard, and the rows stay where they are.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -20,16 +21,23 @@ from slopewise import files
 from slopewise.errors import NoExamplesError, require_finite
 from slopewise.frames import cached
 from slopewise.optimizers import Adagrad
-from slopewise.plans.layout import SORT_VALUES, task_limit
-from slopewise.plans.runs import enlarged
+from slopewise.plans.batches import small_batches
+from slopewise.plans.shards import (
+    CATEGORY,
+    HEADER,
+    MESSAGE_SCHEMA,
+    in_grid,
+    inboxes,
+    outbox,
+    records,
+    shards_and_homes,
+    spread,
+)
 from slopewise.sinks.folders import checkpointed, scratch_folder
 from slopewise.threads import concurrently
 
-BATCHES_PER_SHARD = 8
-"""That is about 16 MB. The larger a shard, the more of its rows share a message."""
-
-FEATURE = ("kind_no", "feature_id")
-SHARD_SCHEMA = "shard bigint, labels binary, slots binary, kind_no array<int>, feature_id array<bigint>"
+MODEL_SCHEMA = "home int, weights binary, squares binary, largest double"
+SCORE_SCHEMA = "kind_no int, feature_id bigint, n_rows bigint, weight double, mse double"
 
 
 def fit_categories(rows: DataFrame, categories: Mapping[str, Column], label: Column, rule: Adagrad) -> DataFrame:
@@ -39,73 +47,106 @@ def fit_categories(rows: DataFrame, categories: Mapping[str, Column], label: Col
     row per ``kind`` and ``feature_id``, with its ``n_rows``, its ``weight`` and its rows' final ``mse``.
     Raises ``NoExamplesError`` if no row has a category, and ``DivergedError`` at a non-finite weight.
     """
-    ids = [column.cast("bigint").alias(f"kind_{number}") for number, column in enumerate(categories.values())]
-    packed = checkpointed(rows.select(label.cast("double").alias("label"), *ids).mapInArrow(_pack, SHARD_SCHEMA))
-    n_rows, n_slots = packed.selectExpr("sum(length(labels) div 8)", "sum(size(feature_id))").first()
-    if not n_slots:
-        raise NoExamplesError()
-    n_tasks = max(task_limit(rows.sparkSession), math.ceil((n_rows * len(ids) + 4 * n_slots) / SORT_VALUES))
-    slots = packed.select("shard", F.posexplode(F.arrays_zip(*FEATURE)).alias("slot", "feature"))
-    with (
-        cached(packed.repartition(n_tasks, "shard")) as shards,
-        cached(slots.select("shard", "slot", "feature.*").repartition(n_tasks, *FEATURE)) as routes,
-        scratch_folder(rows.sparkSession) as folder,
-    ):
-        # Spark knows how a cached table is partitioned only once it is filled, and would otherwise shuffle it again.
-        concurrently(rows.sparkSession, shards.count, routes.count)
-        model = routes.select(*FEATURE).distinct().selectExpr("*", "0D AS weight", "0D AS squares")
-        for epoch in range(1, rule.epochs + 1):
-            gradient = 2 * F.col("error")
-            squares = F.col("squares") + gradient * gradient
-            weight = F.col("weight") - rule.rate * gradient / F.sqrt(squares + rule.eps)
-            stepped = _with_sums(model, routes, shards, error=1).withColumns({"weight": weight, "squares": squares})
-            model = _stored(stepped.drop("error"), f"{folder}/{epoch}", f"epoch {epoch} of sparse {rule.name}")
-        scored = _with_sums(model, routes, shards, n_rows=0, squared_error=2)
-        kind = F.lit(list(categories))[F.col("kind_no")].alias("kind")
-        mse = F.expr("squared_error / n_rows AS mse")
-        return checkpointed(scored.select(kind, "feature_id", F.col("n_rows").cast("bigint"), "weight", mse))
-
-
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per shard: its labels, each row's slot for each kind or -1, and the category in each slot."""
-    for number, batch in enumerate(enlarged(batches, BATCHES_PER_SHARD)):
-        kinds = [ids.dictionary_encode() for ids in batch.columns[1:]]
-        sizes = [len(kind.dictionary) for kind in kinds]
-        local = np.array([kind.indices.fill_null(-1) for kind in kinds])
-        slots = np.where(local < 0, -1, local + np.cumsum([0, *sizes[:-1]])[:, None])
-        shard = {
-            "shard": (TaskContext.get().partitionId() << 32) + number,
-            "labels": batch["label"].to_numpy().tobytes(),
-            "slots": slots.astype(np.int32).tobytes(),
-            "kind_no": np.repeat(np.arange(len(kinds), dtype=np.int32), sizes),
-            "feature_id": np.concatenate([kind.dictionary.to_numpy() for kind in kinds]),
-        }
-        yield pa.record_batch({name: [value] for name, value in shard.items()})
-
-
-def _with_sums(model: DataFrame, routes: DataFrame, shards: DataFrame, **powers: int) -> DataFrame:
-    """The model with a column per name in ``powers``: the sum of that power of the error over a category's rows."""
+    spark, kinds = rows.sparkSession, [f"kind_{number}" for number in range(len(categories))]
+    ids = [column.cast("bigint").alias(kind) for kind, column in zip(kinds, categories.values())]
+    with small_batches(spark), scratch_folder(spark) as folder:
+        # Finding the grid reads the rows several times, and they may be costly to derive.
+        rows = _stored(rows.select(label.cast("double").alias("label"), *ids), f"{folder}/rows")
+        n_rows, *n_ids = rows.select(F.count("*"), *map(F.approx_count_distinct, kinds)).first()
+        if not any(n_ids):
+            raise NoExamplesError()
+        grid, n_shards = in_grid(rows, n_rows, dict(zip(kinds, n_ids)))
+        shards, homes = shards_and_homes(grid, n_shards)
+        with cached(shards), cached(homes):
+            # Spark knows how a cached table is partitioned only once it is filled, and would else shuffle it again.
+            concurrently(spark, shards.count, homes.count)
+            zeros = "unhex(repeat('00', 8 * n_places))"
+            model = homes.selectExpr("home", f"{zeros} AS weights", f"{zeros} AS squares")
+            for epoch in range(1, rule.epochs + 1):
+                stepped, extreme = _stepped(_with_sums(model, homes, shards, n_shards, [1]), rule), Observation()
+                model = _stored(stepped.observe(extreme, F.expr("max(largest) AS weight")), f"{folder}/{epoch}")
+                require_finite(extreme.get["weight"], f"epoch {epoch} of sparse {rule.name}")
+            scored = _with_sums(model, homes, shards, n_shards, [0, 2]).mapInArrow(_score, SCORE_SCHEMA)
+            kind = F.lit(list(categories))[F.col("kind_no")].alias("kind")
+            return checkpointed(scored.select(kind, "feature_id", "n_rows", "weight", "mse"))
+
+
+def _with_sums(
+    model: DataFrame, homes: DataFrame, shards: DataFrame, n_shards: int, powers: Sequence[int]
+) -> DataFrame:
+    """The homes with their part of the model, and an ``inbox`` of the shards' sums of these powers of the error."""
+
+    def send_weights(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for home in records(batches):
+            weights = np.frombuffer(home["weights"])
+            needed = (weights[np.frombuffer(places, np.int32)] for places in home["places"])
+            yield outbox(home["home"], home["shards"], needed)
 
     def sum_errors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch.to_struct_array()):
-            labels, weights = np.frombuffer(shard["labels"].as_buffer()), np.append(0.0, shard["weights"].values)
-            slots = np.frombuffer(shard["slots"].as_buffer(), np.int32).reshape(-1, len(labels)) + 1
+        for _, chunks in groupby(records(batches), key=itemgetter("shard")):
+            header = next(chunks)
+            if header["chunk"] == HEADER:
+                yield _answers(header, chunks, powers)
+
+    held = homes.join(spread(model, "home", n_shards).hint("shuffle_hash"), "home")
+    sent = held.select("home", "shards", "places", "weights").mapInArrow(send_weights, MESSAGE_SCHEMA)
+    at_header = F.expr(f"shard = receiver AND chunk = {HEADER}")
+    supplied = shards.join(inboxes(sent, "receiver", n_shards).hint("shuffle_hash"), at_header, "left")
+    answers = supplied.sortWithinPartitions("shard", "chunk").mapInArrow(sum_errors, MESSAGE_SCHEMA)
+    return held.join(inboxes(answers, "home", n_shards).hint("shuffle_hash"), "home")
+
+
+def _answers(header: Mapping[str, Any], chunks: Iterable[Mapping[str, Any]], powers: Sequence[int]) -> pa.RecordBatch:
+    """Stream through a shard's chunks, and answer each weight that it was sent with the sums over its rows."""
+    senders, received = zip(*((message["sender"], np.frombuffer(message["content"])) for message in header["inbox"]))
+    order = np.frombuffer(header["slots"], np.int32)
+    of_senders = np.split(order, np.cumsum([len(numbers) for numbers in received])[:-1])
+    weights, sums = np.zeros(len(order) + 1), np.zeros((len(powers), len(order) + 1))
+    for slots, numbers in zip(of_senders, received):
+        weights[slots] = numbers
+    with np.errstate(all="ignore"):
+        for chunk in chunks:
+            labels = np.frombuffer(chunk["labels"])
+            of_kinds = np.frombuffer(chunk["slots"], np.int32).reshape(-1, len(labels))
+            errors = sum(weights[slots] for slots in of_kinds) - labels
+            for total, terms in zip(sums, (errors**power for power in powers)):
+                for slots in of_kinds:
+                    np.add.at(total, slots, terms)
+    return outbox(header["shard"], senders, (sums[:, slots] for slots in of_senders))
+
+
+def _totals(home: Mapping[str, Any], n_powers: int) -> np.ndarray:
+    """The answers to a home added up: a row per power, and a column per place."""
+    totals = np.zeros((n_powers, home["n_places"]))
+    for places, message in zip(home["places"], home["inbox"], strict=True):
+        totals[:, np.frombuffer(places, np.int32)] += np.frombuffer(message["content"]).reshape(n_powers, -1)
+    return totals
+
+
+def _stepped(homes: DataFrame, rule: Adagrad) -> DataFrame:
+    """The model after one step, with the size of each home's ``largest`` weight."""
+
+    def step(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for home in records(batches):
             with np.errstate(all="ignore"):
-                errors = np.tile(weights[slots].sum(axis=0) - labels, len(slots))
-                sums = {name: np.bincount(slots.ravel(), errors**power)[1:] for name, power in powers.items()}
-            yield pa.record_batch({name: shard[name].values for name in FEATURE} | sums)
-
-    sent = routes.join(model.hint("shuffle_hash"), list(FEATURE))
-    in_slots = sent.groupBy("shard").agg(F.expr("sort_array(collect_list(struct(slot, weight))).weight AS weights"))
-    schema = ", ".join(["kind_no int, feature_id bigint", *(f"{name} double" for name in powers)])
-    answers = shards.join(in_slots.hint("shuffle_hash"), "shard").mapInArrow(sum_errors, schema)
-    # Only the model has a weight and only the answers have sums, so adding up stands in for a join.
-    together = answers.unionByName(model, allowMissingColumns=True).groupBy(*FEATURE)
-    return together.agg(*(F.sum(name).alias(name) for name in ("weight", "squares", *powers)))
-
-
-def _stored(model: DataFrame, path: str, step: str) -> DataFrame:
-    extreme = Observation()
-    model.observe(extreme, F.expr("max(abs(weight)) AS weight")).write.parquet(path)
-    require_finite(extreme.get["weight"], step)
-    return model.sparkSession.read.schema(model.schema).parquet(files.escaped(path))
+                gradients = 2 * _totals(home, 1)[0]
+                squares = np.frombuffer(home["squares"]) + gradients * gradients
+                weights = np.frombuffer(home["weights"]) - rule.rate * gradients / np.sqrt(squares + rule.eps)
+            after = np.int32(home["home"]), weights.tobytes(), squares.tobytes(), np.abs(weights).max()
+            yield pa.record_batch([[value] for value in after], names=["home", "weights", "squares", "largest"])
+
+    return homes.select("home", "n_places", "places", "weights", "squares", "inbox").mapInArrow(step, MODEL_SCHEMA)
+
+
+def _score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for home in records(batches):
+        categories, weights = np.frombuffer(home["categories"], CATEGORY), np.frombuffer(home["weights"])
+        with np.errstate(all="ignore"):
+            n_rows, squared_error = _totals(home, 2)
+        scores = {"n_rows": n_rows.astype(np.int64), "weight": weights, "mse": squared_error / n_rows}
+        yield pa.record_batch({name: categories[name].copy() for name in CATEGORY.names} | scores)
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(files.escaped(path))

@@ -11,5 +11,7 @@
 ``packing``    keeps sorted examples compact for work that goes over them several times.
 ``relay``      hands a model from task to task for the rules that allow no such shortcut.
 ``parareal``   runs Adagrad in parallel all the same, from guessed states that it corrects until they fit.
+``shards``     lays out rows of categories so that few numbers travel between them and their weights.
+``batches``    keeps what Spark sends to Python at a time small, however long the rows are.
 ``joins``      looks up per-key values, now or as of a time, without a hot key landing on one task.
 """
