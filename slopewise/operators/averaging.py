@@ -17,6 +17,7 @@ from slopewise.model import WHOLE_TABLE, Fit, Model, Step, split_vector, startin
 from slopewise.operators.training import Trainer
 from slopewise.optimizers import LinearRule, RowRule
 from slopewise.plans import affine
+from slopewise.plans.batches import small_batches
 from slopewise.plans.layout import task_limit
 from slopewise.plans.pieces import Pieces
 from slopewise.plans.relay import Course, group_relay
@@ -142,17 +143,18 @@ def local_mean(sizes: list[int], values: list[np.ndarray]) -> BlockMean:
 
 def _mean(blocks: DataFrame, column: str) -> BlockMean | None:
     """The ``BlockMean`` of any number of blocks, or None of none; only one row per array element comes back."""
-    means = (
-        blocks.selectExpr("n_rows", f"posexplode(`{column}`) AS (position, value)")
+    # A plain explode makes Spark filter out empty arrays first, for which it would train every block twice.
+    by_position = (
+        blocks.selectExpr("n_rows", f"posexplode_outer(`{column}`) AS (position, value)")
         .groupBy("position")
         .agg(
             F.expr("count(*) AS n_blocks"),
             F.expr("sum(n_rows) AS n_rows"),
             F.expr("sum(n_rows * value) / sum(n_rows) AS mean"),
         )
-        .toArrow()
-        .sort_by("position")
     )
+    with small_batches(blocks.sparkSession):
+        means = by_position.toArrow().sort_by("position")
     if not means.num_rows:
         return None
     return BlockMean(means["n_blocks"][0].as_py(), means["n_rows"][0].as_py(), means["mean"].to_numpy())

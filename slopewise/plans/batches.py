@@ -13,8 +13,20 @@ BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 1 << 22
 """About the most that a task works on at a time. Spark's usual 10,000 rows can be all of a task's packed rows."""
 
-_limiting = threading.Lock()
-_limited: list[SparkSession] = []
+
+class _Limited:
+    """The sessions that are under the limit, once for each open block."""
+
+    def __init__(self) -> None:
+        self.lock = threading.Lock()
+        self.sessions: list[SparkSession] = []
+
+    def __reduce__(self) -> tuple:
+        """Task code travels with all that it refers to, and neither a lock nor a session can."""
+        return type(self), ()
+
+
+_limited = _Limited()
 
 
 @contextmanager
@@ -23,16 +35,16 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
 
     Blocks may overlap, also in different threads; the last to end lifts the limit.
     """
-    with _limiting:
-        needed = spark in _limited or spark.conf.get(BATCH_LIMIT, None) is None
+    with _limited.lock:
+        needed = spark in _limited.sessions or spark.conf.get(BATCH_LIMIT, None) is None
         if needed:
             spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
-            _limited.append(spark)
+            _limited.sessions.append(spark)
     try:
         yield
     finally:
         if needed:
-            with _limiting:
-                _limited.remove(spark)
-                if spark not in _limited:
+            with _limited.lock:
+                _limited.sessions.remove(spark)
+                if spark not in _limited.sessions:
                     spark.conf.unset(BATCH_LIMIT)

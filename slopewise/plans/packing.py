@@ -48,10 +48,12 @@ def sort_and_pack(examples: Examples, by: str, n_parts: int, most_rows: int) ->
 
 
 def unpack(examples: pa.Array, width: int) -> Runs:
-    """One run per packed value."""
-    packed = examples.to_pylist()
-    values = np.frombuffer(b"".join(packed)).reshape(-1, width + 1)
-    return Runs(values, np.array([len(value) // (8 * (width + 1)) for value in packed]))
+    """One run per packed value. The numbers are read where they lie, without a copy."""
+    _, offsets, data = examples.buffers()
+    offset_type = np.int64 if pa.types.is_large_binary(examples.type) else np.int32
+    bounds = np.frombuffer(offsets, offset_type, examples.offset + len(examples) + 1)[examples.offset :]
+    values = np.frombuffer(memoryview(data).toreadonly()[bounds[0] : bounds[-1]]).reshape(-1, width + 1)
+    return Runs(values, np.diff(bounds).astype(np.int64) // (8 * (width + 1)))
 
 
 def packed_summary(summary: Summary, width: int) -> Column:

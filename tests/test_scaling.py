@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from slopewise import Adagrad, BlockBatch, MiniBatch, Momentum, Normalized, Sgd, Trainer, fit_groups, from_columns
 from slopewise.jobs import blocking, gradients, loading, per_source, vectors
+from slopewise.operators.averaging import fit_averaged
 from slopewise.plans import joins, layout, relay
 from slopewise.plans.pieces import Pieces
 from tests.generated import random_examples
@@ -146,3 +147,15 @@ def test_tasks_that_fail_midway_and_run_again_change_no_fit(spark, as_if_large):
     rules = [BlockBatch(0.1, 1), MiniBatch(0.1, 1), Momentum(0.001, 1), Adagrad(0.1, 1)]
     for retried, smooth in zip(Trainer(flaky).fit_all(rules), Trainer(examples).fit_all(rules), strict=True):
         assert retried.model.vector == pytest.approx(smooth.model.vector, rel=1e-10)
+
+
+def test_an_averaged_epoch_trains_every_row_once(spark, monkeypatch):
+    n_trained, learn_runs = spark.sparkContext.accumulator(0), relay.learn_runs
+
+    def counted(rule, runs, *rest):
+        n_trained.add(len(runs.values))
+        return learn_runs(rule, runs, *rest)
+
+    monkeypatch.setattr(relay, "learn_runs", counted)
+    fit_averaged(random_examples(spark, n_rows=400, width=2)[0].in_key_ranges(50), Normalized(epochs=2))
+    assert n_trained.value == 2 * 400
