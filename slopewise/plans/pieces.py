@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from slopewise.plans.batches import BATCH_BYTES, small_batches
 from slopewise.plans.layout import range_sorted, sort_tasks
 from slopewise.plans.packing import packed_summary
-from slopewise.plans.runs import Runs, enlarged, fold_runs, run_lengths, side_by_side, to_matrix, to_vectors
+from slopewise.plans.runs import Runs, enlarged, fold_runs, run_lengths, side_by_side, sliced, to_matrix, to_vectors
 from slopewise.plans.summaries import Summary
 from slopewise.sources.examples import EXAMPLE_COLUMNS, Examples
 
@@ -80,7 +81,8 @@ class Pieces:
         """The same as local records in ascending order of ``by``, for groups whose number is bounded."""
         merger = _Merger(self.by, (), dict(summaries))
         affordable = max(1, MERGE_BYTES // (merger.n_bytes * self.n_mixed))
-        partials = self._thinned(merger, affordable).toArrow()
+        with small_batches(self.rows.sparkSession):
+            partials = self._thinned(merger, affordable).toArrow()
         if not partials.num_rows:
             return []
         in_order = partials.sort_by([(name, "ascending") for name in (*self.by, "piece")])
@@ -99,7 +101,7 @@ class Pieces:
 
         def summarize_piece(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             piece = TaskContext.get().partitionId()
-            portions = enlarged(batches) if mixed else merger.few_groups_at_a_time(enlarged(batches))
+            portions = merger.portions(batches) if mixed else merger.few_groups_at_a_time(merger.portions(batches))
             partials = (merger.summarized(batch, columns, piece, mixed) for batch in portions)
             return merger.merge_mixed(partials) if mixed else merger.merge_consecutive(partials)
 
@@ -167,6 +169,10 @@ class _Merger:
         """The row numbers that bring each group together. The sort is stable, so rows keep their order."""
         return pc.sort_indices(batch, [(name, "ascending") for name in self.by]).to_numpy()
 
+    def portions(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same rows, a few megabytes at a time; more only where that is needed to outweigh merging a summary."""
+        return enlarged(sliced(batches, BATCH_BYTES), max(1, 2 * self.n_bytes // BATCH_BYTES))
+
     def few_groups_at_a_time(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The same rows, cut where small groups with large summaries would otherwise fill the memory."""
         for batch in batches:
@@ -210,7 +216,7 @@ class _Merger:
     def merge_consecutive(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Merge a stream in which a group, once left, never comes back. Only the open group is held."""
         held = []
-        for batch in filter(len, batches):
+        for batch in sliced(batches, BATCH_BYTES):
             groups = self.merged(pa.concat_batches([*(rest.cast(batch.schema) for rest in held), batch]))
             if len(groups) > 1:
                 yield groups[:-1]

@@ -113,3 +113,10 @@ def enlarged(batches: Iterable[pa.RecordBatch], factor: int = 1) -> Iterator[pa.
             held, n_bytes = [], 0
     if held:
         yield pa.concat_batches(held)
+
+
+def sliced(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, not copied, in non-empty batches. Those of twice ``n_bytes`` or more are cut to about that."""
+    for batch in filter(len, batches):
+        n_rows = -(-len(batch) // max(1, batch.nbytes // n_bytes))
+        yield from (batch[start : start + n_rows] for start in range(0, len(batch), n_rows))

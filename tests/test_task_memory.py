@@ -4,9 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from slopewise import Normalized, fit_averaged, from_columns
+from slopewise import Normalized, fit_averaged, from_columns, from_pairs
 from slopewise.plans import packing, relay
 from slopewise.plans.batches import BATCH_LIMIT, small_batches
+from slopewise.plans.pieces import Pieces
+from slopewise.plans.summaries import Reduction
 
 MB = 1 << 20
 
@@ -48,3 +50,11 @@ def test_the_batch_limit_lasts_until_its_last_user_ends_and_yields_to_the_sessio
         assert spark.conf.get(BATCH_LIMIT) == "1000"
     finally:
         spark.conf.unset(BATCH_LIMIT)
+
+
+def test_long_vectors_are_summarised_a_few_at_a_time(spark):
+    table = spark.range(6000, numPartitions=1).selectExpr("array_repeat(sin(id), 512) AS features", "1D AS label")
+    pieces = Pieces(from_pairs(table, 512).rows, 512, n_pieces=1, by=())
+    largest = {"n_bytes": Reduction((1,), lambda rows: rows.nbytes, np.maximum)}
+    for result in (pieces.collect_whole(largest), pieces.summarize(largest).first()):
+        assert result["n_rows"] == 6000 and result["n_bytes"][0] < 8 * MB
