@@ -19,6 +19,9 @@ from slopewise.plans.runs import Runs, enlarged, run_lengths, side_by_side, to_v
 from slopewise.plans.summaries import Summary
 from slopewise.sources.examples import EXAMPLE_COLUMNS, Examples
 
+SLICE_BYTES = 1 << 20
+"""How much of the packed examples is summarised at once. Working out their maps takes about ten times as much."""
+
 
 def pack(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group of consecutive ``rows``, with ``n_rows`` and the ``examples``. Groups must be bounded."""
@@ -57,16 +60,30 @@ def unpack(examples: pa.Array, width: int) -> Runs:
 
 
 def packed_summary(summary: Summary, width: int) -> Column:
-    """The flattened summary of each row's packed ``examples``."""
+    """The flattened summary of each row's packed ``examples``, worked out a slice at a time."""
+    most_rows = max(1, max(SLICE_BYTES, 2 * summary.n_bytes) // (8 * (width + 1)))
 
     @F.arrow_udf("array<double>")
     def summarize(examples: pa.Array) -> pa.Array:
         with np.errstate(all="ignore"):
-            return to_vectors(summary.of(unpack(examples, width)))
+            return to_vectors(_in_slices(summary, unpack(examples, width), most_rows))
 
     return summarize("examples")
 
 
+def _in_slices(summary: Summary, runs: Runs, most_rows: int) -> np.ndarray:
+    """``summary.of(runs)``, from up to ``most_rows`` rows at a time."""
+    results = np.empty((len(runs), *summary.shape))
+    for start in range(0, len(runs.values), most_rows):
+        values = runs.values[start : start + most_rows]
+        first, end = np.searchsorted(runs.starts, start, "right") - 1, np.searchsorted(runs.starts, start + len(values))
+        parts = summary.of(Runs(values, np.diff(runs.starts[first + 1 : end] - start, prepend=0, append=len(values))))
+        if runs.starts[first] < start:
+            parts[:1] = summary.combine(results[first : first + 1], parts[:1])
+        results[first:end] = parts
+    return results
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that end only where a group does."""
     held = []

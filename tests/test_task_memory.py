@@ -4,11 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from slopewise import Normalized, fit_averaged, from_columns, from_pairs
-from slopewise.plans import packing, relay
+from slopewise import Momentum, Normalized, fit_averaged, from_columns, from_pairs
+from slopewise.frames import local_frame
+from slopewise.plans import affine, packing, relay
 from slopewise.plans.batches import BATCH_LIMIT, small_batches
 from slopewise.plans.pieces import Pieces
-from slopewise.plans.summaries import Reduction
+from slopewise.plans.summaries import Reduction, UpdateMap
 
 MB = 1 << 20
 
@@ -58,3 +59,16 @@ def test_long_vectors_are_summarised_a_few_at_a_time(spark):
     largest = {"n_bytes": Reduction((1,), lambda rows: rows.nbytes, np.maximum)}
     for result in (pieces.collect_whole(largest), pieces.summarize(largest).first()):
         assert result["n_rows"] == 6000 and result["n_bytes"][0] < 8 * MB
+
+
+def test_a_long_packed_row_is_summarised_in_slices_and_in_order(spark):
+    legs = np.split(np.random.default_rng(0).normal(size=(40_000, 9)), [5, 39_000])
+    packed = local_frame(spark, [(leg.tobytes(),) for leg in legs], "examples binary").coalesce(1)
+    rule = Momentum()
+    summaries = Reduction((1,), lambda rows: rows.nbytes, np.maximum), UpdateMap.for_rule(rule, 8)
+    results = packed.select(*(packing.packed_summary(summary, 8) for summary in summaries)).collect()
+    for leg, ((n_bytes,), update) in zip(legs, results, strict=True):
+        state = [1.0] * 16
+        rule.learn(leg, state)
+        assert n_bytes <= MB
+        assert affine.apply(np.reshape(update, (16, 17)), np.ones(16)) == pytest.approx(state, rel=1e-9)
