@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from slopewise.plans.batches import BATCH_BYTES
 from slopewise.plans.layout import range_sorted
-from slopewise.plans.runs import Runs, enlarged, run_lengths, side_by_side, to_vectors
+from slopewise.plans.runs import Runs, enlarged, run_lengths, side_by_side, sliced, to_vectors
 from slopewise.plans.summaries import Summary
 from slopewise.sources.examples import EXAMPLE_COLUMNS, Examples
 
@@ -25,17 +26,9 @@ SLICE_BYTES = 1 << 20
 
 def pack(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group of consecutive ``rows``, with ``n_rows`` and the ``examples``. Groups must be bounded."""
-
-    def pack_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(enlarged(batches), by):
-            runs = Runs(side_by_side(batch, EXAMPLE_COLUMNS), run_lengths(batch, by))
-            labels = {name: batch[name].take(runs.starts) for name in by}
-            examples = pa.array([run.tobytes() for run in runs], pa.binary())
-            yield pa.record_batch(labels | {"n_rows": runs.lengths, "examples": examples})
-
     schema = StructType([StructField(name, rows.schema[name].dataType) for name in by])
     schema = schema.add("n_rows", LongType()).add("examples", BinaryType())
-    return rows.select(*by, *EXAMPLE_COLUMNS).mapInArrow(pack_groups, schema)
+    return rows.select(*by, *EXAMPLE_COLUMNS).mapInArrow(lambda batches: _packed(batches, by), schema)
 
 
 def sort_and_pack(examples: Examples, by: str, n_parts: int, most_rows: int) -> DataFrame:
@@ -84,14 +77,29 @@ def _in_slices(summary: Summary, runs: Runs, most_rows: int) -> np.ndarray:
     return results
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that end only where a group does."""
-    held = []
-    for batch in batches:
-        n_closed = len(batch) - int(run_lengths(batch, by)[-1])
-        if n_closed or (held and any(held[-1][name][-1] != batch[name][0] for name in by)):
-            yield pa.concat_batches([*held, batch[:n_closed]])
-            held = []
-        held.append(batch[n_closed:])
-    if held:
-        yield pa.concat_batches(held)
+def _packed(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The packed rows. A group that spans batches grows in one buffer, which is handed on without a copy."""
+    open_group, n_rows, held = None, 0, bytearray()
+    for batch in enlarged(sliced(batches, BATCH_BYTES)):
+        runs = Runs(side_by_side(batch, EXAMPLE_COLUMNS), run_lengths(batch, by))
+        labels, first = batch.select(by).take(runs.starts), 0
+        if n_rows and open_group.equals(labels[:1]):
+            held += runs[0].tobytes()
+            n_rows, first = n_rows + runs.lengths[0], 1
+        if first == len(runs):
+            continue
+        if n_rows:
+            yield _with_examples(open_group, np.array([n_rows]), held)
+        if first < len(runs) - 1:
+            closed = runs.values[runs.starts[first] : runs.starts[-1]]
+            yield _with_examples(labels[first:-1], runs.lengths[first:-1], closed.tobytes())
+        open_group, n_rows, held = labels[-1:], runs.lengths[-1], bytearray(runs[-1].tobytes())
+    if n_rows:
+        yield _with_examples(open_group, np.array([n_rows]), held)
+
+
+def _with_examples(labels: pa.RecordBatch, lengths: np.ndarray, data: bytes | bytearray) -> pa.RecordBatch:
+    """Packed rows for the groups whose examples lie one after the other in ``data``."""
+    offsets = pa.array(np.append(0, np.cumsum(lengths)) * (len(data) // lengths.sum()), pa.int32())
+    examples = pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(data)])
+    return labels.append_column("n_rows", pa.array(lengths, pa.int64())).append_column("examples", examples)

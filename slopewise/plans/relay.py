@@ -91,11 +91,13 @@ def run_leg(leg: DataFrame, rule: RowRule, start: np.ndarray, blocks: Sequence[i
 
     def visit_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts_of = defaultdict(list)
-        for part in sorted((part for batch in batches for part in batch.to_pylist()), key=itemgetter("piece")):
-            parts_of[part["block_id"]].append(part)
+        for batch in filter(len, batches):
+            parts = batch.select(["block_id", "piece", "n_rows"]).to_pylist()
+            for part, examples in zip(parts, unpack(batch["examples"], width), strict=True):
+                parts_of[part["block_id"]].append(part | {"examples": examples})
         state, results = start.tolist(), []
         for block in blocks:
-            for part in parts_of[block]:
+            for part in sorted(parts_of[block], key=itemgetter("piece")):
                 rule.learn(_as_tuples(part["examples"], width), state)
             results.append({"n_rows": sum(part["n_rows"] for part in parts_of[block]), "state": list(state)})
         yield pa.RecordBatch.from_pylist(results)

@@ -1,5 +1,7 @@
 """A Python worker holds a few megabytes of examples at a time, however many its task has."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +11,7 @@ from slopewise.frames import local_frame
 from slopewise.plans import affine, packing, relay
 from slopewise.plans.batches import BATCH_LIMIT, small_batches
 from slopewise.plans.pieces import Pieces
+from slopewise.plans.runs import to_vectors
 from slopewise.plans.summaries import Reduction, UpdateMap
 
 MB = 1 << 20
@@ -72,3 +75,23 @@ def test_a_long_packed_row_is_summarised_in_slices_and_in_order(spark):
         rule.learn(leg, state)
         assert n_bytes <= MB
         assert affine.apply(np.reshape(update, (16, 17)), np.ones(16)) == pytest.approx(state, rel=1e-9)
+
+
+def test_a_leg_is_held_only_once_while_it_is_packed(spark, monkeypatch):
+    def arriving():
+        for start in range(0, len(values), 10_000):
+            rows = values[start : start + 10_000]
+            yield pa.record_batch({"leg": [7] * len(rows), "features": to_vectors(rows[:, :-1]), "label": rows[:, -1]})
+
+    values = np.random.default_rng(0).normal(size=(400_000, 9))
+    table = local_frame(spark, [], "leg bigint, features array<double>, label double")
+    monkeypatch.setattr(type(table), "mapInArrow", lambda frame, task, schema: task)
+    task = packing.pack(table, ["leg"])
+    tracemalloc.start()
+    try:
+        (leg,) = task(arriving())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * values.nbytes
+    assert leg.to_pylist() == [{"leg": 7, "n_rows": len(values), "examples": values.tobytes()}]
