nearest_embeddings: let queries open tree pages together

Symptom: Exact top-k search (op4) took 890 CPU seconds per input GB on 51,282 vectors, 712 of them in Python.
Evidence: In a profile of one shard, the M-tree search took 3.5 of 3.7 s; each query opened its pages alone, copying the query and a vector for every inner product.
Fix: Queries waiting for the same page, or for a few sibling leaves, are scored in one matrix product; the tree still prunes by radius and parent distance, and results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 168 -> 131 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3240 -> 340 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 43 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 0.6 GB of input CPU 148 -> 124 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -8,19 +8,26 @@ neighbours in a true metric, and the triangle inequality holds for them.
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from heapq import heappop, heappush
+from itertools import batched
 
 import numpy as np
 
 PAGE_ENTRIES = 32
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
+LEAVES_AT_ONCE = 8
+"""How many leaves below one page share a matrix product; one alone is too little work for a call to NumPy."""
+
 ROUNDING = 1e-6
 """Bounds are relaxed by this share of the largest distance, far more than rounding can move them."""
 
 ENTRY = np.dtype([("point", np.int32), ("child", np.int32), ("radius", float), ("to_parent", float)])
 """A vector, the page below it, the radius that covers all down there, and its distance to the vector above it."""
 
-NOTHING = -1
+ROOT, NOTHING = 0, -1
 
 
 class MTree:
@@ -36,58 +43,93 @@ class MTree:
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query ids, ids and scores of each query's ``k`` best other vectors, ties to the smaller id.
 
-        In every step each query opens the pending page that may hold its nearest vector, until even
-        that one lies beyond its ``k``-th best. ``n_computed`` counts the inner products this takes.
+        The queries that wait for a page open it together, in one matrix product, but for those whose ``k``-th
+        best is nearer by then. The page that may hold the nearest vector goes first, except that every query
+        searches the subtree nearest to it before any detour. ``n_computed`` counts the inner products this takes.
         """
         squares = np.square(queries, dtype=float).sum(axis=1) + self._longest_square
-        slack = ROUNDING * np.sqrt(squares)
         # Doubles add integers exactly up to 2⁵³; beyond that, Python's integers do.
         exact = float if squares.max() < 2**53 else object
         queries, points = queries.astype(exact), self.points.astype(exact)
-        pending, to_page = np.full((2, len(queries), len(self.pages)), np.inf)
-        pending[:, 0] = to_page[:, 0] = 0
-        best = _Best(len(queries), k, len(points))
-        while True:
-            last = best.scores[:, -1]
-            reach = np.where(last == LOWEST, np.finfo(float).max, _distance(squares, last) + slack)
-            nearest = pending.argmin(axis=1)
-            active = np.flatnonzero(pending[np.arange(len(queries)), nearest] <= reach)
-            if not active.size:
-                who, place = np.nonzero(best.points < len(points))
-                return query_ids[who], self.ids[best.points[who, place]], best.scores[who, place]
-            opened = nearest[active]
-            pending[active, opened] = np.inf
-            pages = self.pages[opened]
-            # The stored distances to the parent rule entries out before anything is computed for them.
-            at_least = np.abs(to_page[active, opened, None] - pages["to_parent"]) - pages["radius"]
-            row, slot = np.nonzero((pages["point"] != NOTHING) & (at_least <= reach[active, None]))
-            who, point, child = active[row], pages["point"][row, slot], pages["child"][row, slot]
-            scores = np.einsum("ij,ij->i", queries[who], points[point])
-            self.n_computed += len(scores)
-            inner = child != NOTHING
-            below, distances = (who[inner], child[inner]), _distance(squares[who[inner]], scores[inner])
-            to_page[below], pending[below] = distances, distances - pages["radius"][row[inner], slot[inner]]
-            found = ~inner & (self.ids[point] != query_ids[who])
-            best.offer(who[found], slot[found], point[found], scores[found].clip(LOWEST, HIGHEST).astype(np.int64))
+        best = _Best(squares, k, len(points))
+        root = np.array([(NOTHING, ROOT, np.inf, 0)], ENTRY)
+        pending = [_Visit(False, 0, root, np.arange(len(queries)), np.zeros((len(queries), 1)))]
+        while pending:
+            visit = heappop(pending)
+            who, entries = self._within_reach(visit, best.reach)
+            if not (who.size and entries.size):
+                continue
+            scores = queries[who] @ points[entries["point"]].T
+            self.n_computed += scores.size
+            if entries["child"][0] != NOTHING:
+                for below in self._visits_below(visit, entries, who, _distance(squares[who, None], scores)):
+                    heappush(pending, below)
+            else:
+                is_other = self.ids[entries["point"]] != query_ids[who, None]
+                best.offer(who, entries["point"], scores if exact is float else scores.clip(LOWEST, HIGHEST), is_other)
+        who, place = np.nonzero(best.points < len(points))
+        return query_ids[who], self.ids[best.points[who, place]], best.scores[who, place]
+
+    def _within_reach(self, visit: _Visit, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries that still need a visit, and the entries of its pages that they may need."""
+        gaps = visit.distances - reach[visit.who, None]
+        pages = self.pages[visit.parents["child"]]
+        # The stored distances to the parent rule entries out before anything is computed for them.
+        near = pages["to_parent"] + pages["radius"] >= gaps.min(axis=0)[:, None]
+        return visit.who[(gaps <= visit.parents["radius"]).any(axis=1)], pages[near & (pages["point"] != NOTHING)]
+
+    def _visits_below(
+        self, visit: _Visit, entries: np.ndarray, who: np.ndarray, distances: np.ndarray
+    ) -> Iterator[_Visit]:
+        """The visits to the pages below ``entries``: to an inner page alone, and to leaves several at once."""
+        is_leaf = self.pages["child"][entries["child"], 0] == NOTHING
+        groups = [*batched(np.flatnonzero(~is_leaf), 1), *batched(np.flatnonzero(is_leaf), LEAVES_AT_ONCE)]
+        at_root, nearest = visit.parents["child"][0] == ROOT, distances.min(axis=1)
+        for slots in map(list, groups):
+            parents, to_parents = entries[slots], distances[:, slots]
+            at_least = (to_parents - parents["radius"]).min(axis=1)
+            detours = to_parents.min(axis=1) > nearest if at_root else np.full(len(who), visit.is_detour)
+            for is_detour, some in ((False, ~detours), (True, detours)):
+                if some.any():
+                    yield _Visit(is_detour, at_least[some].min(), parents, who[some], to_parents[some])
+
+
+@dataclass(order=True)
+class _Visit:
+    """The queries ``who`` that wait for the pages below ``parents``, each with its ``distances`` to those."""
+
+    is_detour: bool
+    at_least: float
+    parents: np.ndarray = field(compare=False)
+    who: np.ndarray = field(compare=False)
+    distances: np.ndarray = field(compare=False)
 
 
 class _Best:
-    """Each query's best points so far, in order. An empty place has the lowest score and no valid point."""
-
-    def __init__(self, n_queries: int, k: int, n_points: int) -> None:
-        self._no_point = n_points
-        self.scores, self.points = np.full((n_queries, k), LOWEST), np.full((n_queries, k), n_points)
-
-    def offer(self, who: np.ndarray, slots: np.ndarray, points: np.ndarray, scores: np.ndarray) -> None:
-        good = scores >= self.scores[who, -1]
-        changed, row = np.unique(who[good], return_inverse=True)
-        k, page = self.scores.shape[1], (len(changed), PAGE_ENTRIES)
-        all_scores = np.hstack([np.full(page, LOWEST), self.scores[changed]])
-        all_points = np.hstack([np.full(page, self._no_point), self.points[changed]])
-        all_scores[row, slots[good]], all_points[row, slots[good]] = scores[good], points[good]
+    """Each query's best points so far, in order. An empty place has the lowest score and no valid point.
+
+    A point that is further from a query than its ``reach`` cannot get a place.
+    """
+
+    def __init__(self, squares: np.ndarray, k: int, n_points: int) -> None:
+        self._squares, self._no_point = squares, n_points
+        self.scores, self.points = np.full((len(squares), k), LOWEST), np.full((len(squares), k), n_points)
+        self.reach = np.full(len(squares), np.inf)
+
+    def offer(self, who: np.ndarray, points: np.ndarray, scores: np.ndarray, allowed: np.ndarray) -> None:
+        """Offer ``points`` to the queries ``who``, each of which has a row of ``scores`` and of ``allowed``."""
+        good = allowed & (scores >= self.scores[who, -1:].astype(scores.dtype))
+        n_good = good.sum(axis=1)
+        changed, slots = who[n_good > 0], np.arange(n_good.max()) < n_good[n_good > 0, None]
+        k = self.scores.shape[1]
+        all_scores = np.hstack([self.scores[changed], np.full(slots.shape, LOWEST)])
+        all_points = np.hstack([self.points[changed], np.full(slots.shape, self._no_point)])
+        all_scores[:, k:][slots], all_points[:, k:][slots] = scores[good], np.broadcast_to(points, good.shape)[good]
         order = np.lexsort((all_points, ~all_scores))[:, :k]
         self.scores[changed] = np.take_along_axis(all_scores, order, axis=1)
         self.points[changed] = np.take_along_axis(all_points, order, axis=1)
+        squares, last = self._squares[changed], self.scores[changed, -1]
+        self.reach[changed] = np.where(last == LOWEST, np.inf, _distance(squares, last) + ROUNDING * np.sqrt(squares))
 
 
 def _distance(squares: np.ndarray, scores: np.ndarray) -> np.ndarray:

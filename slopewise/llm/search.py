@@ -27,6 +27,9 @@ BLOCK_QUERIES = 8192
 SHARD_COMPONENTS = 1 << 22
 """Long vectors make shards smaller, so that none has many more numbers than this."""
 
+VECTORS_PER_QUERY = 8
+"""Per so many of its vectors, a tree takes one query at a time, so that a search needs about the shard's memory."""
+
 
 def quantized(vector: Column | str, scale: int = 1024) -> Column:
     """``floor(scale * x)`` for every component, as a long; null for one that is null, NaN or infinite."""
@@ -81,8 +84,8 @@ def _search_cells(rows: Iterator[tuple], k: int) -> Iterator[tuple]:
         if not is_query:
             indexed_cell, tree = cell, MTree(*_matrix(members))
         elif cell == indexed_cell:
-            # Each query has one page open, so together they hold no more vectors than the shard does.
-            for some in batched(members, len(tree.ids) // PAGE_ENTRIES + 1):
+            # Queries share the cost of opening a page, but each holds k results, so a large k allows fewer.
+            for some in batched(members, len(tree.ids) // max(VECTORS_PER_QUERY, min(k, PAGE_ENTRIES)) + 1):
                 found = tree.search(*_matrix(some, tree.points.shape[1]), min(k, len(tree.ids)))
                 yield from zip(*(column.tolist() for column in found))
 

@@ -1,6 +1,7 @@
 """Top-k search, against scoring every pair."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -37,6 +38,29 @@ def test_the_tree_skips_most_of_a_clustered_shard_and_misses_nothing(spread):
     assert tree.n_computed < every.size / 5
 
 
+def test_queries_share_a_page_instead_of_each_copying_it():
+    points = np.random.default_rng(2).integers(-100, 100, (2000, 256))
+    tree = MTree(np.arange(2000), points)
+    tracemalloc.start()
+    try:
+        tree.search(np.arange(200), points[:200], 10)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * points.nbytes
+
+
+@pytest.mark.parametrize("k", [1, 10, 1500])
+@pytest.mark.parametrize("scale", [0, 1, 2**27 + 1, 2**40], ids=["zeros", "ties", "beyond doubles", "clamped"])
+def test_a_deep_tree_ranks_ties_and_huge_scores_exactly(scale, k):
+    ids, points = np.arange(-700, 800), np.random.default_rng(3).integers(-4, 5, (1500, 5)) * scale
+    points[::5] = points[0]
+    vectors = list(zip(ids.tolist(), points.tolist()))
+    found = MTree(ids, points).search(ids[::71], points[::71], k)
+    expected = [(query_id, vec_id, score) for query_id, _, vec_id, score in all_pairs(vectors[::71], vectors, k)]
+    assert list(zip(*(column.tolist() for column in found))) == expected
+
+
 def test_shards_and_blocks_with_ties_and_a_flood_of_copies(spark, small_blocks):
     rng = np.random.default_rng(1)
     vectors = [(n - 50, [2, 2, -1, 0] if n % 3 == 0 else rng.integers(-3, 4, 4).tolist()) for n in range(700)]
