nearest_embeddings: compute each vector once when dealing it to shards

Symptom: Exact top-k search (op4) spent 156 JVM seconds per input GB, most in the stage that deals vectors to shards.
Evidence: The plan quantized every vector twice, because the filter for null components was pushed below the projection, and that filter was an interpreted lambda.
Fix: An unusable vector is given no grid cells instead of being filtered, by the built-in test that training uses; it is still dropped before the shuffle.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 168 -> 131 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3240 -> 340 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 43 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 0.6 GB of input CPU 148 -> 124 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slopewise.functions import all_finite
 from slopewise.functions.expressions import as_column
 from slopewise.llm.corpus import one_per_id
 from slopewise.llm.mtree import PAGE_ENTRIES, MTree
@@ -69,11 +70,13 @@ def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> D
     """The usable rows, each in one line of the grid and in every cell along it."""
     if dict(rows.dtypes)["vector"] not in {f"array<{kind}>" for kind in ("tinyint", "smallint", "int", "bigint")}:
         raise TypeError("vector must be an array of integers; see quantized()")
-    return rows.where("forall(vector, x -> x IS NOT NULL)").selectExpr(
+    # An unusable row gets no cells. With a filter, Spark would work out a computed vector again just to test it.
+    along = F.when(all_finite("vector"), F.sequence(F.lit(0), F.lit(n_other - 1)))
+    return rows.withColumn(other, F.explode(along)).selectExpr(
         "bigint(vec_id)",
         "cast(vector AS array<bigint>)",
         f"pmod(hash(vec_id), {n_own}) AS {own}",
-        f"explode(sequence(0, {n_other - 1})) AS {other}",
+        other,
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from slopewise.llm.mtree import HIGHEST, LOWEST, MTree
 from slopewise.llm.search import quantized, top_k
 from tests.helpers import assert_table
-from tests.llm.helpers import table
+from tests.llm.helpers import plan_of, table
 
 VECTORS = "vec_id long, vector array<long>"
 SCHEMA = "query_id long, rank int, vec_id long, score long"
@@ -75,6 +75,14 @@ def test_odd_rows(spark):
     assert_table(top_k(rows, rows), SCHEMA, all_pairs(usable, usable, 10))
 
 
+@pytest.mark.parametrize("kind", ["tinyint", "smallint", "int", "bigint"])
+def test_vectors_with_nulls_take_no_part_whatever_their_integers(spark, kind):
+    usable = [(0, [-128, 127]), (1, []), (2, [0]), (3, [5, 1])]
+    unusable = [(4, None), (5, [None]), (6, [127, None]), (None, [9, 9])]
+    rows = table(spark, [*usable, usable[3], *unusable], f"vec_id int, vector array<{kind}>")
+    assert_table(top_k(rows, rows), SCHEMA, all_pairs(usable, usable, 10))
+
+
 def test_components_are_rounded_down_and_unusable_ones_become_null(spark):
     rows = table(spark, [(1, [0.5, -0.0001, math.nan, -math.inf, None])], "vec_id long, embedding array<float>")
     assert rows.select(quantized("embedding")).first()[0] == [512, -1, None, None, None]
@@ -82,6 +90,15 @@ def test_components_are_rounded_down_and_unusable_ones_become_null(spark):
         top_k(*[rows.withColumnRenamed("embedding", "vector")] * 2)
 
 
+def test_a_computed_vector_is_worked_out_once_for_each_side(spark, tmp_path):
+    embeddings = [(1, [1.0]), (2, [2.0]), (3, [math.nan]), (4, None), (None, [3.0])]
+    spark.createDataFrame(embeddings, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings")
+    rows = spark.read.parquet(f"{tmp_path}/embeddings").withColumn("vector", quantized("embedding", scale=2))
+    result = top_k(rows, rows)
+    assert plan_of(result).count("FLOOR(") == 2
+    assert_table(result, SCHEMA, [(1, 1, 2, 8), (2, 1, 1, 8)])
+
+
 def test_no_queries_or_no_vectors(spark):
     none, one = table(spark, [], VECTORS), table(spark, [(1, [1])], VECTORS)
     for queries, vectors in ((none, one), (one, none), (one, one)):
