nearest_embeddings: hand vectors to the search as NumPy arrays

Symptom: Exact top-k search (op4) still spent 131 Python seconds per input GB on 51,282 vectors.
Evidence: Turning one shard's Arrow vectors into lists of Python integers took 0.45 s, more than searching it, and the lists were turned straight back into arrays.
Fix: map_rows can give named columns as NumPy arrays, and top_k asks for its vectors that way; other callers get lists as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 168 -> 131 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3240 -> 340 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 43 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 0.6 GB of input CPU 148 -> 124 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -61,7 +61,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     n_tasks = min(n_blocks * n_shards, task_limit(vectors.sparkSession))
     ordered = cells.repartitionById(n_tasks, (F.col("cell") % n_tasks).cast("int"))
     ordered = ordered.sortWithinPartitions("cell", "is_query", "vec_id")
-    found = map_rows(ordered, lambda rows: _search_cells(rows, k), "query_id long, vec_id long, score long")
+    schema = "query_id long, vec_id long, score long"
+    found = map_rows(ordered, lambda rows: _search_cells(rows, k), schema, as_numpy=["vector"])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

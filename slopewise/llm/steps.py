@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -40,15 +40,26 @@ def materialized(frame: DataFrame) -> DataFrame:
     return checkpointed(step)
 
 
-def map_rows(frame: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """Stream each partition's rows, as tuples, through ``transform``. They travel in Arrow batches both ways."""
+def map_rows(
+    frame: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, as_numpy: Sequence[str] = ()
+) -> DataFrame:
+    """Stream each partition's rows, as tuples, through ``transform``. They travel in Arrow batches both ways.
+
+    The columns ``as_numpy``, which must be arrays of numbers without nulls, come as NumPy arrays instead of lists.
+    """
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
+    def values_of(name: str, column: pa.Array) -> list:
+        if name not in as_numpy:
+            return column.to_pylist()
+        # A view would keep its whole batch in memory.
+        return [numbers.copy() for numbers in column.to_numpy(zero_copy_only=False)]
+
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                yield from zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).columns))
+                yield from zip(*map(values_of, batch.schema.names, batch.slice(start, ROWS_AT_ONCE).columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(transform(rows_of(batches)), ROWS_AT_ONCE):

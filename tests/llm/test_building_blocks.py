@@ -1,4 +1,4 @@
-"""Distinct ids, stored steps, connected components and tiles."""
+"""Distinct ids, stored and streamed steps, connected components and tiles."""
 
 import random
 from collections import Counter
@@ -7,7 +7,7 @@ from itertools import combinations, pairwise, product
 from slopewise.frames import local_frame
 from slopewise.llm.components import connected_components
 from slopewise.llm.corpus import one_per_id
-from slopewise.llm.steps import materialized
+from slopewise.llm.steps import map_rows, materialized
 from slopewise.llm.tiles import compare_in_tiles, compare_unsettled, with_seats
 from tests.llm.helpers import table
 
@@ -37,6 +37,16 @@ def test_a_stored_step_has_no_lineage_and_changes_no_setting(spark):
     assert spark.conf.getAll == settings
 
 
+def test_only_the_named_columns_reach_python_as_numpy_arrays(spark):
+    def described(rows):
+        return ((type(named).__name__, named.tolist(), type(other).__name__, other) for named, other in rows)
+
+    vectors = [[2**53 + number] * (number % 4) for number in range(600)]
+    rows = local_frame(spark, zip(vectors, vectors), "named array<long>, other array<long>").coalesce(1)
+    seen = map_rows(rows, described, "a string, b array<long>, c string, d array<long>", as_numpy=["named"])
+    assert seen.collect() == [("ndarray", vector, "list", vector) for vector in vectors]
+
+
 def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
     chain = random.Random(1).sample(range(-20, 40), 60)
     links = [*pairwise(chain), *((999, tip) for tip in range(100, 400)), (500, 500), (600, 601), (601, 600), (7, None)]
