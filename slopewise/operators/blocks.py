@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,15 @@ from slopewise.functions.expressions import UNROLLED_WIDTH
 from slopewise.model import WHOLE_TABLE
 from slopewise.sources.examples import DEFAULT_BLOCKS, Examples, Screening, block_of, column_names
 
+PACK_VALUES = 1 << 20
+"""How many numbers a task packs into blocks, once every core has two tasks. It holds them several times over."""
+
+CROWDED_ROWS = 10_000
+"""A block with more rows than this may hold a flood of copies."""
+
+MOST_CROWDED = 1000
+"""How many crowded blocks are packed apart. Any other has less than a thousandth of the rows."""
+
 
 def rebalance(table: DataFrame, n_partitions: int = DEFAULT_BLOCKS) -> DataFrame:
     """Deal the rows out in turn, whatever their keys, and tag each with its ``partition_id``.
@@ -59,19 +69,43 @@ def block_counts(screening: Screening, key: str | Sequence[str], n_blocks: int =
 def pack_blocks(examples: Examples) -> DataFrame:
     """One row per block: ``n_rows`` and its ``examples`` (key, features, label) in training order.
 
-    A block has to fit in one row, so use blocks from ``in_key_ranges``. Copies travel as a count:
-    what is gathered is then bounded by the span of keys, and they are spelled out only at the end.
+    A block has to fit in one row, so use blocks from ``in_key_ranges``. The rows are read once to size
+    the blocks, and then shuffled once, by block. Copies are gathered as a count and spelled out only
+    at the end; in a crowded block they are counted even before they are shuffled.
     """
     if not examples.key:
         raise ValueError("packing examples in training order needs a key")
+    n_rows, crowded = _crowded_blocks(examples.rows)
+    is_crowded = F.col("block_id").isin(crowded).eqNullSafe(True)
+    n_cores = examples.spark.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_rows * (examples.width + 1) / PACK_VALUES), 2 * n_cores)
+    by_block = examples.rows.where(~is_crowded).repartition(n_tasks, "block_id")
+    # An aggregate that holds an array sorts its rows, which takes less memory than hashing them if few are copies.
     features = "first(features)"
+    packed = _packed(by_block, examples.key, features)
+    if not crowded:
+        return packed
     if examples.width <= UNROLLED_WIDTH:
-        # An aggregate of plain numbers is hashed and compiled; one that holds an array has to sort.
+        # An aggregate of plain numbers is hashed, so it holds a flood of copies as one row.
         features = f"array({', '.join(f'first(get(features, {j}))' for j in range(examples.width))})"
-    key = ", ".join(f"`{name}`" for name in examples.key)
+    return packed.unionByName(_packed(examples.rows.where(is_crowded), examples.key, features))
+
+
+def _crowded_blocks(rows: DataFrame) -> tuple[int, list[int]]:
+    """The number of all rows, and the ids of the largest blocks among those with over ``CROWDED_ROWS``."""
+    # The rollup gives the total as a row without an id, and no count is larger.
+    sizes = rows.rollup("block_id").count().where(f"block_id IS NULL OR count > {CROWDED_ROWS}")
+    largest = sizes.orderBy(F.desc("count")).take(MOST_CROWDED + 1)
+    n_rows = largest[0]["count"] if largest else 0
+    return n_rows, [block_id for block_id, _ in largest if block_id is not None]
+
+
+def _packed(rows: DataFrame, key_columns: Sequence[str], features: str) -> DataFrame:
+    """The packed blocks of ``rows``. ``features`` is the aggregate that gives the features of a key's copies."""
+    key = ", ".join(f"`{name}`" for name in key_columns)
     example = f"struct({key}, {features} AS features, first(label) AS label)"
     # With the key in front, sorting never has to compare the nested example, which is slow.
-    counted = examples.rows.groupBy("block_id", *examples.key).agg(
+    counted = rows.groupBy("block_id", *key_columns).agg(
         F.expr(f"struct({key}, {example} AS example, count(*) AS copies) AS entry")
     )
     return counted.groupBy("block_id").agg(
